@@ -7,6 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reeltrace.functions.layout import in_day_folder
 from reeltrace.functions.sql import one_of
 from reeltrace.plans import delivery
 from reeltrace.plans.reports import CREATIVE_REPORT, URL_REPORT
@@ -51,7 +52,7 @@ def daily_return(spark: SparkSession, tables: str) -> DataFrame:
     run = trial_run(spark, tables)
     done = delivery.daily_return(run)
     return URL_REPORT.read(done.published, run.outbox).selectExpr(
-        "file.path AS result_path",
+        f"{in_day_folder(URL_REPORT.root, 'file.day', 'file.name')} AS result_path",
         "record_no",
         "ad_idc",
         *RESULT_FIELDS,
