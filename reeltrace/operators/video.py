@@ -9,10 +9,18 @@ from __future__ import annotations
 
 import io
 import subprocess
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 from itertools import groupby
 
 import numpy as np
+from pyspark.sql import DataFrame
+
+from reeltrace.functions.statuses import HAS_FILE
+from reeltrace.operators.fingerprints import decoded_by, file_fingerprints
+from reeltrace.operators.matching import label_files, stored_digests
+from reeltrace.operators.skew import lookup
+from reeltrace.settings import MatchRule
 
 _MAGIC = b"YUV4MPEG2"
 _GRID = 4
@@ -33,6 +41,30 @@ def video_signatures(content: bytes) -> list[str]:
     return [signature for signature, _ in groupby(map(_signature, _brightness_planes(content)))]
 
 
+def label_videos(
+    ledger: DataFrame,
+    videos: DataFrame,
+    creatives: DataFrame,
+    rule: MatchRule = MatchRule(),
+    decode: Callable[[bytes], Sequence[str]] = video_signatures,
+) -> DataFrame:
+    """Match the video of each downloaded row against ``(label, content)`` creatives, decoding both sides.
+
+    Nothing is stored, so this shows what a decoder would do before an index is rebuilt with it.
+    """
+    extractor = decoded_by(decode)
+    downloaded = ledger.where(HAS_FILE).selectExpr("id", "video_path")
+    files = stored_digests(downloaded, videos)
+    labels = label_files(files, videos, extractor(creatives), rule, partial(file_fingerprints, extractor=extractor))
+    return lookup(downloaded, labels.withColumnRenamed("file_path", "video_path"), "video_path").selectExpr(
+        "id",
+        "CASE WHEN sample_size IS NULL THEN 'invalid' WHEN label IS NULL THEN 'unmatched' ELSE 'matched' END outcome",
+        "label",
+        "n_shared",
+        "sample_size",
+    )
+
+
 def _brightness_planes(content: bytes) -> Iterator[np.ndarray]:
     stream = io.BytesIO(content)
     header = {field[:1]: field[1:] for field in stream.readline().split()[1:]}

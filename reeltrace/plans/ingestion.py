@@ -34,7 +34,7 @@ _DAY_RECORD = "video_date DATE, num BIGINT, status BOOLEAN, started_at TIMESTAMP
 
 
 class DayRefused(ValueError):
-    """An operator asked for a day that has been delivered already."""
+    """An operator asked for a day that doesn't exist or has been delivered already."""
 
 
 def ingest_creatives(run: Run) -> DataFrame:
@@ -45,7 +45,11 @@ def ingest_creatives(run: Run) -> DataFrame:
 
 def rerun_day(run: Run, day: str) -> DataFrame:
     """An operator's run of one absent or held ``yyyyMMdd`` day, which no share of failures holds back."""
-    days = _open_days(run, [parse_day(day)])
+    try:
+        wanted = parse_day(day)
+    except ValueError as error:
+        raise DayRefused(f"{day!r} is no yyyyMMdd day") from error
+    days = _open_days(run, [wanted])
     if not days:
         raise DayRefused(f"the creatives of {day} have been delivered already")
     return ingest_days(run, days, gated=False)

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, replace
 from datetime import date, time
+from typing import Any
 
 ALL_PUBLISHERS = "*"
 
@@ -92,3 +94,8 @@ class Settings:
     gate: FailureGate = FailureGate()
     calendar: Calendar = Calendar()
     fields: FieldLimits = FieldLimits()
+
+    @classmethod
+    def from_mapping(cls, sections: Mapping[str, Mapping[str, Any]]) -> Settings:
+        """The defaults, overridden section by section as in a TOML file. An unknown name is an error."""
+        return cls(**{name: replace(getattr(cls, name), **values) for name, values in sections.items()})
