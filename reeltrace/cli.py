@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from reeltrace.operators.calendar import on_days, parse_day
@@ -46,8 +46,7 @@ def export_results(run: Run, days: list | None) -> None:
 
 def export_creatives(run: Run, days: list | None) -> None:
     """Publish the creative reports and manifests of some days, or of all, from the creative ledger."""
-    dated = run.state.read(CREATIVE_LEDGER).where("video_date IS NOT NULL")
-    CREATIVE_REPORT.deliver(on_days(dated, "video_date", days), run.outbox)
+    CREATIVE_REPORT.deliver(on_days(run.state.read(CREATIVE_LEDGER), "video_date", days), run.outbox)
 
 
 def merge_matcher_log(run: Run, log: str) -> None:

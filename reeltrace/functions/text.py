@@ -33,4 +33,5 @@ def parse_day_key(text: str) -> str:
 def csv_field(value: str) -> str:
     """A value as an RFC 4180 field, quoted only where needed. Null is empty."""
     text = f"coalesce(CAST({value} AS STRING), '')"
-    return rf"""IF({text} RLIKE r'[",\r\n]', concat('"', replace({text}, '"', '""'), '"'), {text})"""
+    special = " OR ".join(f"contains({text}, '{character}')" for character in (",", '"', r"\r", r"\n"))
+    return f"""IF({special}, concat('"', replace({text}, '"', '""'), '"'), {text})"""

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from reeltrace.operators.first_come import CLAIMS_PER_BLOCK, CONTESTED, FREE, TAKEN, sweep
 from reeltrace.operators.similarity import feature_sets, overlaps, probes_of, rank_scenes
-from reeltrace.operators.skew import having, lacking, lookup
+from reeltrace.operators.skew import having, lacking, lookup, shortlist
 from reeltrace.runtime import cut, cut_measuring, exprs, spill, union_all
 from reeltrace.settings import MatchRule
 
@@ -73,7 +73,7 @@ def match_or_register(
 def new_entries(labelled: DataFrame, fingerprints: DataFrame) -> DataFrame:
     """The index rows for the arrivals that registered."""
     registered = labelled.where("registered").selectExpr("file_md5", "label")
-    return fingerprints.join(registered, "file_md5").selectExpr("label", "hashes")
+    return fingerprints.join(shortlist(registered), "file_md5").selectExpr("label", "hashes")
 
 
 def _hits_on_entries(sets: DataFrame, rule: MatchRule, crowd: int, block: int, max_passes: int) -> DataFrame:

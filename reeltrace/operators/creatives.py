@@ -48,6 +48,7 @@ def verify_creatives(list_lines: DataFrame, blobs: DataFrame) -> DataFrame:
         "position",
         "source_path",
         "local_path",
+        "local IS NOT NULL AS has_local",
         "stale",
     )
 

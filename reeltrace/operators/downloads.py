@@ -16,7 +16,7 @@ from reeltrace.functions.layout import task_folder
 from reeltrace.functions.sql import once
 from reeltrace.functions.statuses import IS_OWNER
 from reeltrace.functions.urls import fallback_url
-from reeltrace.operators.skew import lacking, lookup
+from reeltrace.operators.skew import lacking, lookup, pick
 from reeltrace.runtime import cut
 from reeltrace.settings import DownloadRule
 from reeltrace.sources.fetching import Fetcher
@@ -48,10 +48,11 @@ def with_owner(rows: DataFrame, owners: DataFrame, rule: DownloadRule = Download
         .groupBy(*NAME, "url_date")
         .agg(F.expr("min(struct(id, message_id, url_date, file_md5, video_path)) AS owner"))
     )
-    per_name = per_day.groupBy(*NAME).agg(F.expr("collect_list(owner) AS owners"))
-    return lookup(rows, per_name, *NAME).selectExpr(
-        "* EXCEPT (owners)", f"array_min(filter(owners, other -> {_covers('other', rule)})) AS owner"
-    )
+    # Each owner serves the days after those that owners with smaller ids reach, up to its own expiry.
+    better = "PARTITION BY file_name, domain ORDER BY owner ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    terms = per_day.selectExpr(*NAME, "owner", f"struct(max(url_date) OVER ({better}) AS url_date) AS rival")
+    serves = f"{_covers('owner', rule)} AND ({_covers('rival', rule)}) IS NOT TRUE"
+    return lookup(rows, terms, *NAME, where=serves).drop("rival")
 
 
 def response_outcomes(responses: DataFrame) -> DataFrame:
@@ -74,7 +75,7 @@ def response_outcomes(responses: DataFrame) -> DataFrame:
 def fetch_each(rows: DataFrame, fetcher: Fetcher) -> DataFrame:
     """The response for each distinct ``url`` that can be reached, without reuse or fallback."""
     urls, known = rows.selectExpr("url").distinct(), fetcher.known(rows.sparkSession)
-    responses = known.join(urls, "url", "semi")
+    responses = pick(known, urls, "url")
     if fetcher.transfer is None:
         return responses
     return responses.unionByName(fetcher.fetch(lacking(urls, known, "url").selectExpr("array(url) AS urls")))

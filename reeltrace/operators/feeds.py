@@ -18,7 +18,7 @@ FILE = ("folder_day", "csv_file")
 _FILES_PER_BLOCK = 65_536
 
 
-def judge_files(
+def file_verdicts(
     parsed: DataFrame, ledger: DataFrame, day_order: str = "folder_day", block: int = CLAIMS_PER_BLOCK
 ) -> DataFrame:
     """Give each parsed file a ``verdict``, as if files were loaded singly by ``day_order`` and name.

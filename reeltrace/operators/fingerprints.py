@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from reeltrace.functions.sql import once
 from reeltrace.functions.text import words
 from reeltrace.operators.blobs import distinct_contents
-from reeltrace.operators.skew import spread
+from reeltrace.operators.skew import shortlist, spread
 from reeltrace.runtime import exprs
 from reeltrace.sources.batches import Record, flat_map
 
@@ -53,12 +53,14 @@ def content_fingerprints(blobs: DataFrame, extractor: Extractor = signature_text
 def file_fingerprints(files: DataFrame, blobs: DataFrame, extractor: Extractor = signature_text) -> DataFrame:
     """Extract once for each digest among ``(file_path, file_md5)`` rows, reading one of its files."""
     chosen = files.where("file_md5 IS NOT NULL").groupBy("file_md5").agg(*exprs("min(file_path) AS file_path"))
-    return extractor(spread(blobs.join(chosen, "file_path").selectExpr("file_md5", "content")))
+    return extractor(spread(blobs.join(shortlist(chosen), "file_path").selectExpr("file_md5", "content")))
 
 
 def _features(framed: DataFrame) -> DataFrame:
-    run = f"concat_ws(' ', slice(frames, start, {FRAMES_PER_FEATURE}))"
-    starts = f"sequence(1, array_size(frames) - {FRAMES_PER_FEATURE - 1})"
+    # Inside a lambda, slice() copies the whole array on each call, so the frames are indexed one by one.
+    members = ", ".join(f"frames[start + {offset}]" for offset in range(FRAMES_PER_FEATURE))
+    run = f"array_join(array({members}), ' ')"
+    starts = f"sequence(0, array_size(frames) - {FRAMES_PER_FEATURE})"
     enough = f"array_size(frames) >= {FRAMES_PER_FEATURE}"
     hashes = f"IF({enough}, array_distinct(transform({starts}, start -> md5({run}))), NULL)"
     return framed.selectExpr(

@@ -33,13 +33,13 @@ def entries(list_lines: DataFrame) -> DataFrame:
     )
 
 
-def judge_days(list_lines: DataFrame, feed_files: DataFrame) -> DataFrame:
+def day_verdicts(list_lines: DataFrame, feed_files: DataFrame) -> DataFrame:
     """A verdict for each day with a manifest entry. The first bad entry fails the whole day."""
     return _per_day(check_entries(list_lines, feed_files))
 
 
 def describe_days(list_lines: DataFrame, feed_files: DataFrame) -> DataFrame:
-    """:func:`judge_days` for every day on which anything landed, with the files that no entry names."""
+    """:func:`day_verdicts` for every day on which anything landed, with the files that no entry names."""
     names = feed_files.selectExpr("folder_day", "csv_file")
     unlisted = lacking(names, entries(list_lines), "folder_day", "csv_file")
     evidence = [

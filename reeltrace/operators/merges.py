@@ -1,4 +1,4 @@
-"""Ledger changes as functions from a table and some changes to the new table."""
+"""Ledger changes as functions from old rows and some changes to the new versions of those rows."""
 
 from __future__ import annotations
 
@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltrace.functions.sql import literal
-from reeltrace.operators.skew import lacking, lookup
+from reeltrace.operators.skew import lacking, lookup, shortlist
 from reeltrace.runtime import exprs
 
 
-def assign(rows: DataFrame, where: str, values: Mapping[str, str], as_of: datetime) -> DataFrame:
+def assign(rows: DataFrame, values: Mapping[str, str], as_of: datetime, where: str = "true") -> DataFrame:
     """Like SQL's ``UPDATE``: set columns, and ``updated_at``, in the rows that meet a condition."""
     values = {**values, "updated_at": literal(as_of)}
     return rows.selectExpr(
@@ -22,28 +22,24 @@ def assign(rows: DataFrame, where: str, values: Mapping[str, str], as_of: dateti
 
 
 def update(
-    rows: DataFrame,
-    changes: DataFrame,
-    on: Sequence[str],
-    values: Mapping[str, str],
-    as_of: datetime,
-    where: str = "true",
+    rows: DataFrame, changes: DataFrame, values: Mapping[str, str], as_of: datetime, where: str = "true"
 ) -> DataFrame:
-    """:func:`assign` to the rows that have a change, whose columns the expressions see as ``new``."""
-    paired = lookup(rows, changes.selectExpr(*on, "struct(*) AS new"), *on)
-    return assign(paired, f"new IS NOT NULL AND ({where})", values, as_of).drop("new")
+    """The new versions of the rows whose ``id`` has a change. Expressions see its columns as ``new``."""
+    paired = rows.join(changes.selectExpr("id", "struct(*) AS new"), "id").where(where)
+    return assign(paired, values, as_of).drop("new")
 
 
 def upsert(
     rows: DataFrame, changes: DataFrame, on: Sequence[str], as_of: datetime, whole: DataFrame | None = None
 ) -> DataFrame:
-    """Write changes over all rows with the same key, which keep ``id`` and ``created_at``, or add them.
+    """``rows`` with changes written over all that have the same key, or added. Other rows stay.
 
-    Each change has a distinct positive ``slot``; an added row's id is that far above the largest id. Pass
-    the ``whole`` table if ``rows`` is only a part of it.
+    Overwritten rows keep ``id`` and ``created_at``. Each change has a distinct positive ``slot``; an added
+    row's id is that far above the largest id. Pass the ``whole`` table if ``rows`` is only a part of it.
     """
     written = [column for column in changes.columns if column in rows.columns]
-    kept = update(rows, changes, on, {column: f"new.{column}" for column in written}, as_of)
+    paired = lookup(rows, changes.selectExpr(*on, "struct(*) AS new"), *on)
+    kept = assign(paired, {column: f"new.{column}" for column in written}, as_of, "new IS NOT NULL").drop("new")
     last_id = (rows if whole is None else whole).agg(F.expr("greatest(max(id), 0)")).scalar()
     added = lacking(changes, rows, *on).withColumn("id", last_id + F.expr("slot"))
     stamps = (f"{literal(as_of)} AS {column}" for column in ("created_at", "updated_at"))
@@ -51,14 +47,14 @@ def upsert(
 
 
 def claim(ledger: DataFrame, where: str, as_of: datetime) -> DataFrame:
-    """Mark rows as being worked on: failed lookups for another lookup, the others for a download."""
-    return assign(ledger, where, {"status": "IF(status = 'query_failed', 'query', 'downloading')"}, as_of)
+    """Mark the rows that meet a condition as taken: failed lookups for a lookup, the others for a download."""
+    return assign(ledger, {"status": "IF(status = 'query_failed', 'query', 'downloading')"}, as_of, where)
 
 
 def claim_batch(ledger: DataFrame, batch: DataFrame, as_of: datetime) -> DataFrame:
     """Claim a selected batch for download, except rows that changed after the batch's newest change."""
     selected = batch.selectExpr("id").withColumn("seen_at", batch.agg(F.expr("max(updated_at)")).scalar())
-    return update(ledger, selected, ["id"], {"status": "'downloading'"}, as_of, "updated_at <= new.seen_at")
+    return update(ledger, selected, {"status": "'downloading'"}, as_of, "updated_at <= new.seen_at")
 
 
 def apply_downloads(ledger: DataFrame, outcomes: DataFrame, as_of: datetime) -> DataFrame:
@@ -81,7 +77,7 @@ def apply_downloads(ledger: DataFrame, outcomes: DataFrame, as_of: datetime) ->
     }
     for column in ("brother_id", "file_md5", "video_path"):
         values[column] = f"IF(new.file IS NULL, {column}, new.file.{column})"
-    return update(ledger, folded, ["id"], values, as_of)
+    return update(ledger, folded, values, as_of)
 
 
 def apply_matches(ledger: DataFrame, outcomes: DataFrame, as_of: datetime) -> DataFrame:
@@ -102,13 +98,14 @@ def apply_matches(ledger: DataFrame, outcomes: DataFrame, as_of: datetime) -> Da
         "feature_dir": "coalesce(new.feature_dir, feature_dir)",
         "query_count": _raised("query_count"),
     }
-    return update(ledger, folded, ["id"], values, as_of)
+    return update(ledger, folded, values, as_of)
 
 
 def apply_labels(ledger: DataFrame, labels: DataFrame, as_of: datetime) -> DataFrame:
     """Put each ``file_md5``'s ``label`` on all its rows, whatever their status. Equal labels aren't touched."""
-    differs = "match_meta IS DISTINCT FROM new.label"
-    return update(ledger, labels, ["file_md5"], {"match_meta": "new.label"}, as_of, differs)
+    current = ledger.where("file_md5 IS NOT NULL").selectExpr("id", "file_md5", "match_meta")
+    outdated = lookup(current, labels, "file_md5", how="inner", where="match_meta IS DISTINCT FROM label")
+    return update(ledger, shortlist(outdated.selectExpr("id", "label")), {"match_meta": "new.label"}, as_of)
 
 
 def _raised(counter: str) -> str:

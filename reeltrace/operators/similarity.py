@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltrace.functions.sql import once
-from reeltrace.operators.skew import lookup
 from reeltrace.runtime import cut, exprs, union_all
 from reeltrace.settings import MatchRule
 
@@ -42,35 +41,35 @@ def feature_sets(samples: DataFrame, index: DataFrame | None = None) -> DataFram
 
 
 def rank_scenes(sets: DataFrame, rule: MatchRule, mutual: bool = False) -> DataFrame:
-    """The sets that can match at all, with only their shared ``features`` and the ``probes`` to join on.
+    """The sets that can match at all, with the ``probes`` to join on.
 
-    With ``mutual``, samples can match each other and not only index entries.
+    ``features`` keeps only what can be shared, renumbered scene by scene. With ``mutual``, samples can
+    match each other and not only index entries.
     """
     postings = sets.selectExpr("item", "is_sample", "explode(features) AS feature")
-    holders = postings.groupBy("feature").agg(
+    # Grouping by the inverted key makes the join shuffle the groups anew, so that it can split a hot feature.
+    holders = postings.groupBy(F.expr("~feature AS inverted")).agg(
         *exprs(
             "count_if(is_sample) AS n_samples",
             "count_if(NOT is_sample) AS n_entries",
-            "bit_xor(xxhash64(item)) AS scene",
+            "shiftright(bit_xor(xxhash64(item)), 1) AS scene",
         )
     )
     useful = holders.where(f"n_samples > 0 AND (n_entries > 0 OR ({mutual} AND n_samples > 1))")
     # Spark can't estimate what an explode yields and might try to broadcast it.
-    shared = lookup(postings.drop("is_sample"), useful.hint("merge"), "feature", how="inner")
-    scenes = (
+    shared = postings.join(useful.hint("merge"), F.expr("feature = ~inverted"))
+    reach = "sum(n) OVER (PARTITION BY item ORDER BY n_samples + n_entries DESC, scene DESC)"
+    gathered = (
         shared.repartition("item")
         .groupBy("item", "scene", "n_samples", "n_entries")
-        .agg(F.expr("collect_list(feature) AS features"))
-        .selectExpr(
-            "*",
-            """sum(size(features))
-               OVER (PARTITION BY item ORDER BY n_samples + n_entries DESC, scene DESC) AS reach""",
-        )
-    )
-    gathered = scenes.groupBy("item").agg(
-        *exprs(
-            "flatten(collect_list(features)) AS features",
-            "collect_list(struct(scene, n_samples, n_entries, reach)) AS scenes",
+        .agg(F.expr("count(*) AS n"))
+        .selectExpr("*", f"{reach} AS reach")
+        .groupBy("item")
+        .agg(
+            *exprs(
+                "flatten(collect_list(sequence(scene + 1, scene + n))) AS features",
+                "collect_list(struct(scene, n_samples, n_entries, reach)) AS scenes",
+            )
         )
     )
     sample_percent = min(rule.sample_percent, rule.entry_percent) if mutual else rule.sample_percent

@@ -9,25 +9,40 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltrace.functions.sql import literals
-from reeltrace.runtime import cut
+from reeltrace.runtime import cut, cut_measuring
 
+BROADCAST_BYTES = 48 * 1024 * 1024
+
+_ROW_OVERHEAD_BYTES = 32
 # monotonically_increasing_id() keeps the partition in the bits above these and the row's index in them.
 _INDEX_BITS = 33
 
 
-def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") -> DataFrame:
-    """Join ``rows``, where a key may be hot, to a ``table`` with at most one row per key.
+def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left", where: str = "true") -> DataFrame:
+    """Join ``rows``, where a key may be hot, to a ``table`` that has at most one fitting row for each.
 
     Adaptive execution splits a hot partition only if both sides come straight from a shuffle, which an
     aggregated table doesn't. Joining on the keys' hash as well gives the table a shuffle of its own.
-    Rows with a null key can't match, so they are scattered instead of piling up in one partition.
+    Rows with a null key can't match, so they are salted instead of piling up in one partition.
     """
-    key_hash = f"xxhash64({', '.join(keys)})"
-    keyless = " OR ".join(f"{key} IS NULL" for key in keys)
-    left = rows.selectExpr("*", f"IF({keyless}, xxhash64({rows.columns[0]}), {key_hash}) AS _key_hash")
-    right = table.selectExpr("*", f"{key_hash} AS _key_hash")
+    own, key_hash = rows.columns, f"xxhash64({', '.join(keys)})"
     added = [] if how in ("semi", "anti") else [column for column in table.columns if column not in keys]
-    return left.join(right, ["_key_hash", *keys], how).selectExpr(*rows.columns, *added)
+    keyless = " OR ".join(f"{key} IS NULL" for key in keys)
+    right = table.selectExpr(*added, f"{key_hash} AS _hash", *(f"{key} AS _{key}" for key in keys))
+    tests = [f"IF({keyless}, xxhash64({own[0]}), {key_hash}) = _hash", *(f"{key} = _{key}" for key in keys)]
+    return rows.join(right, F.expr(" AND ".join([*tests, f"({where})"])), how).selectExpr(*own, *added)
+
+
+def shortlist(rows: DataFrame) -> DataFrame:
+    """Store narrow rows and measure them. If they prove small they are broadcast, else shuffled as usual."""
+    text = ", ".join(f"string({column})" for column in rows.columns)
+    stored, size = cut_measuring(rows, f"sum(octet_length(concat_ws('', {text})) + {_ROW_OVERHEAD_BYTES})")
+    return F.broadcast(stored) if (size or 0) <= BROADCAST_BYTES else stored
+
+
+def pick(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose unique ``key`` is wanted. For wide rows, which aren't shuffled if few are wanted."""
+    return rows.join(shortlist(wanted.selectExpr(key).distinct()), key, "semi")
 
 
 def having(rows: DataFrame, others: DataFrame, *keys: str) -> DataFrame:
@@ -40,9 +55,9 @@ def lacking(rows: DataFrame, others: DataFrame, *keys: str) -> DataFrame:
     return lookup(rows, others.selectExpr(*keys).distinct(), *keys, how="anti")
 
 
-def spread(rows: DataFrame) -> DataFrame:
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal rows out to all cores, ahead of work that costs far more than the rows' size suggests."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
 
 
 def numbered(rows: DataFrame, order: Sequence[str], name: str) -> tuple[DataFrame, int]:

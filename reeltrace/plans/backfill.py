@@ -15,7 +15,6 @@ from reeltrace.plans.ingestion import register
 from reeltrace.plans.run import Run
 from reeltrace.runtime import cut
 from reeltrace.schemas import CREATIVE_LEDGER, FINGERPRINT_INDEX, MEDIA_FILES, URL_LEDGER
-from reeltrace.sources.state import Commit, parts_of
 
 JOB = "backfill_unmatched"
 
@@ -25,9 +24,9 @@ def backfill_unmatched(run: Run) -> DataFrame:
 
     Returns each ``file_md5`` tried with its ``label`` and ``outcome``: matched, registered or error.
     """
-    blobs = run.state.read(MEDIA_FILES)
+    ledger, blobs = run.state.read(URL_LEDGER), run.state.read(MEDIA_FILES)
     waiting = cut(
-        unmatched_digests(run.state.read(URL_LEDGER), run.today).selectExpr(
+        unmatched_digests(ledger, run.today).selectExpr(
             "file_md5 AS ledger_md5",
             "video_path",
             "struct(url_date, id) AS turn",
@@ -46,7 +45,7 @@ def backfill_unmatched(run: Run) -> DataFrame:
     )
     with run.state.commit() as commit:
         register(commit, run, new_entries(labelled, fingerprints))
-        _spread_labels(commit, run, outcomes.where("label IS NOT NULL"))
+        commit.update(URL_LEDGER, apply_labels(ledger, outcomes.where("label IS NOT NULL"), run.as_of))
         errors = labelled.where("label IS NULL")
         note_problems(commit, run, JOB, errors.selectExpr("turn.url_date", "ledger_md5", "turn.id", "'unreadable'"))
         run.finish(commit, JOB)
@@ -55,12 +54,6 @@ def backfill_unmatched(run: Run) -> DataFrame:
 
 def propagate_creative_labels(run: Run) -> None:
     """Put each creative's label on every URL whose file has the same digest."""
+    labels = labels_by_digest(run.state.read(CREATIVE_LEDGER))
     with run.state.commit() as commit:
-        _spread_labels(commit, run, labels_by_digest(run.state.read(CREATIVE_LEDGER)))
-
-
-def _spread_labels(commit: Commit, run: Run, labels: DataFrame) -> None:
-    current = run.state.read(URL_LEDGER).selectExpr("url_date", "file_md5", "match_meta")
-    outdated = lookup(current, labels, "file_md5", how="inner").where("match_meta IS DISTINCT FROM label")
-    days = parts_of(URL_LEDGER, outdated)
-    commit.rewrite(URL_LEDGER, days, lambda rows: apply_labels(rows, labels, run.as_of), "file_md5 IS NOT NULL")
+        commit.update(URL_LEDGER, apply_labels(run.state.read(URL_LEDGER), labels, run.as_of))

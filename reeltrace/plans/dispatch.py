@@ -25,9 +25,8 @@ from reeltrace.operators.worklists import (
     retry_summary,
 )
 from reeltrace.plans.run import Run
-from reeltrace.runtime import cut, cut_measuring, union_all
+from reeltrace.runtime import cut, union_all
 from reeltrace.schemas import DOWNLOAD_TASKS, QUARANTINE, TASK_MESSAGES, URL_LEDGER, Table
-from reeltrace.sources.state import parts_of
 
 
 def dispatch_new_downloads(run: Run) -> None:
@@ -53,9 +52,9 @@ def dispatch_download_retries(run: Run) -> None:
     tasks = waiting.orderBy(*order).limit(limits.retry_batch).selectExpr(
         *order, "updated_at", f"'{RETRY_QUEUE}' AS queue_name", f"{download_body('attempts')} AS body"
     )
-    batch, days = cut_measuring(tasks, "collect_set(url_date)")
+    batch = cut(tasks)
     with run.state.commit() as commit:
-        commit.rewrite(URL_LEDGER, days, lambda rows: claim_batch(rows, batch, run.as_of), where=due)
+        commit.update(URL_LEDGER, claim_batch(ledger.where(due), batch, run.as_of), among=due)
         commit.send(batch, order, run.as_of, limits.retry_batch)
 
 
@@ -82,10 +81,7 @@ def unseen_messages(run: Run, messages: DataFrame, log: Table) -> DataFrame:
 
 def _drain(run: Run, due: str, queue: str, body: str, order: Sequence[str], batch_size: int) -> None:
     rows = run.state.read(URL_LEDGER).where(due)
-    days = parts_of(URL_LEDGER, rows)
-    if not days:
-        return
     with run.state.commit() as commit:
-        commit.rewrite(URL_LEDGER, days, lambda waiting: claim(waiting, due, run.as_of), where=due)
+        commit.update(URL_LEDGER, claim(rows, due, run.as_of), among=due)
         tasks = rows.selectExpr(*order, f"'{queue}' AS queue_name", f"{body} AS body")
         commit.send(tasks, order, run.as_of, batch_size)

@@ -13,8 +13,8 @@ from reeltrace.functions.layout import FEED_ROOT, LIST_NAME
 from reeltrace.functions.sql import literal, one_of
 from reeltrace.functions.text import unpack_names
 from reeltrace.operators.calendar import due_input_days
-from reeltrace.operators.feeds import FILE, judge_files, new_ledger_rows, overlong_records
-from reeltrace.operators.manifests import entries, judge_days
+from reeltrace.operators.feeds import FILE, file_verdicts, new_ledger_rows, overlong_records
+from reeltrace.operators.manifests import entries, day_verdicts
 from reeltrace.plans.bookkeeping import day_rows, note_problems, raise_alerts, record_days
 from reeltrace.plans.run import Run
 from reeltrace.runtime import concurrently, cut, exprs, union_all
@@ -50,8 +50,8 @@ def verify_days(run: Run, days: Collection[date]) -> None:
     if not days:
         return
     started, lines = run.epoch_now(), run.inbox.lines(FEED_ROOT, days)
-    judged = judge_days(lines, run.inbox.feeds(days)).selectExpr("folder_day", "struct(verdict, first_bad_line)")
-    verdicts = dict.fromkeys(days, ("no_manifest", None)) | dict(judged.collect())
+    checked = day_verdicts(lines, run.inbox.feeds(days)).selectExpr("folder_day", "struct(verdict, first_bad_line)")
+    verdicts = dict.fromkeys(days, ("no_manifest", None)) | dict(checked.collect())
     sound = [day for day, (verdict, _) in verdicts.items() if verdict == "ok"]
     failed = [(day, LIST_NAME, line, verdict) for day, (verdict, line) in verdicts.items() if verdict != "ok"]
 
@@ -125,10 +125,10 @@ def _load(
     ledger = run.state.read(URL_LEDGER)
     parsed, previous_id = concurrently(
         run.spark,
-        lambda: cut(parse_feeds(feed_files)),
+        lambda: cut(parse_feeds(feed_files).hint("rebalance", *FILE, "csv_file_number")),
         lambda: ledger.agg(F.expr("greatest(max(id), 0)")).first()[0],
     )
-    verdicts = judge_files(parsed, ledger, day_order)
+    verdicts = file_verdicts(parsed, ledger, day_order)
     commit.append(URL_LEDGER, new_ledger_rows(parsed, verdicts, previous_id, run.as_of))
 
     rejected = verdicts.where("verdict != 'loaded'").selectExpr(*FILE, "bigint(NULL)", "verdict")

@@ -7,7 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from reeltrace.functions.layout import CREATIVE_ROOT, LOCAL_COPY_ROOT, day_path
+from reeltrace.functions.layout import CREATIVE_ROOT, LOCAL_COPY_ROOT
 from reeltrace.functions.sql import literal, literals, one_of
 from reeltrace.functions.statuses import CREATIVE_FAILURES
 from reeltrace.functions.text import content_id
@@ -17,10 +17,11 @@ from reeltrace.operators.catalogue import match_or_register, new_entries
 from reeltrace.operators.creatives import gate_days, verify_creatives
 from reeltrace.operators.fingerprints import content_fingerprints
 from reeltrace.operators.merges import upsert
+from reeltrace.operators.skew import shortlist
 from reeltrace.plans.bookkeeping import day_rows, note_problems, raise_alerts, record_days
 from reeltrace.plans.reports import CREATIVE_REPORT
 from reeltrace.plans.run import Run
-from reeltrace.runtime import cut, cut_measuring
+from reeltrace.runtime import cut
 from reeltrace.schemas import CREATIVE_DAYS, CREATIVE_LEDGER, FINGERPRINT_INDEX, MEDIA_FILES, Table
 from reeltrace.sources.state import Commit
 
@@ -69,9 +70,7 @@ def ingest_days(run: Run, days: Sequence[date], gated: bool = True, finishes: st
         return _RESULTS.empty(run.spark)
     started, sources = run.now(), run.inbox.creatives(days)
     blobs = sources.unionByName(in_day_folders(run.state.read(MEDIA_FILES), LOCAL_COPY_ROOT, days))
-    checked, stale_days = cut_measuring(
-        verify_creatives(run.inbox.lines(CREATIVE_ROOT, days), blobs), "collect_set(IF(stale, video_date, NULL))"
-    )
+    checked = cut(verify_creatives(run.inbox.lines(CREATIVE_ROOT, days), blobs))
     fingerprints = run.fingerprints(checked.selectExpr("file_path", "file_md5").dropna(), blobs)
     results = cut(_label(run, checked, fingerprints, days))
     verdicts = gate_days(results, run.settings.gate).collect()
@@ -79,7 +78,7 @@ def ingest_days(run: Run, days: Sequence[date], gated: bool = True, finishes: st
     released = [day.video_date for day in verdicts if not (gated and day.held)]
 
     with run.state.commit() as commit:
-        _refresh_copies(commit, run, checked.where("stale"), sources, stale_days)
+        _refresh_copies(commit, run, checked.where("stale"), sources)
         register(commit, run, new_entries(results, fingerprints))
         _record_results(commit, run, results, listed)
         if released:
@@ -138,14 +137,13 @@ def _label(run: Run, checked: DataFrame, fingerprints: DataFrame, days: Sequence
     )
 
 
-def _refresh_copies(commit: Commit, run: Run, stale: DataFrame, sources: DataFrame, days: list[date]) -> None:
-    moves = stale.selectExpr("source_path AS file_path", "local_path").distinct()
-    fresh = sources.join(moves, "file_path").selectExpr(
-        "local_path AS file_path", f"{literal(run.as_of)} AS modified_at", "content"
+def _refresh_copies(commit: Commit, run: Run, stale: DataFrame, sources: DataFrame) -> None:
+    moves = shortlist(stale.selectExpr("source_path AS file_path", "local_path", "has_local").distinct())
+    copies = sources.join(moves, "file_path").selectExpr(
+        "local_path AS file_path", f"{literal(run.as_of)} AS modified_at", "content", "has_local"
     )
-    replaced = moves.selectExpr("local_path AS file_path")
-    folders = [day_path(LOCAL_COPY_ROOT, day) for day in days]
-    commit.rewrite(MEDIA_FILES, folders, lambda old: old.join(replaced, "file_path", "anti").unionByName(fresh))
+    commit.append(MEDIA_FILES, copies.where("NOT has_local"))
+    commit.update(MEDIA_FILES, copies.where("has_local"))
 
 
 def _record_results(commit: Commit, run: Run, results: DataFrame, days: Collection[date]) -> None:
@@ -159,5 +157,6 @@ def _record_results(commit: Commit, run: Run, results: DataFrame, days: Collecti
         "file_size",
         "position AS slot",
     )
-    whole, key = run.state.read(CREATIVE_LEDGER), ["video_date", "number"]
-    commit.rewrite(CREATIVE_LEDGER, days, lambda rows: upsert(rows, changes, key, run.as_of, whole))
+    whole = run.state.read(CREATIVE_LEDGER)
+    recorded = whole.where(one_of("video_date", days))
+    commit.update(CREATIVE_LEDGER, upsert(recorded, changes, ["video_date", "number"], run.as_of, whole))

@@ -25,7 +25,7 @@ from reeltrace.operators.blobs import digests
 from reeltrace.operators.calendar import on_days
 from reeltrace.runtime import qualified
 from reeltrace.sources import files, folders
-from reeltrace.sources.exports import Export, read_published, render_csv
+from reeltrace.sources.exports import Export, Filing, read_published, render_csv
 
 # The customer's formats: the text for a missing label, and what parts a name from its digest in a manifest.
 NO_LABEL = "Fail"
@@ -36,15 +36,16 @@ _META_ID = f"coalesce(match_meta, '{NO_LABEL}')"
 
 @dataclass(frozen=True)
 class Report:
-    """CSV files in day folders below ``root``, one for each ``source`` file that the customer sent.
+    """CSV files in day folders below ``root``: one for each ``day`` and each value of the ``split_by`` columns.
 
-    ``day``, ``source``, ``name`` and the columns are SQL over ledger rows.
+    ``name`` and ``gzipped`` are SQL over those columns, and ``columns`` maps header names to SQL over rows.
     """
 
     root: str
     day: str
-    source: str
+    split_by: Sequence[str]
     name: str
+    gzipped: str
     order: Sequence[str]
     columns: Mapping[str, str]
 
@@ -60,10 +61,10 @@ class Report:
         return published
 
     def render(self, rows: DataFrame) -> AbstractContextManager[Export]:
-        path = in_day_folder(self.root, self.day, storable_name("_name"))
-        named = rows.selectExpr("*", f"{self.name} AS _name")
-        file = f"struct({path} AS path, {self.day} AS day, {self.source} AS source, _name AS name)"
-        return render_csv(named.selectExpr("*", f"{file} AS file"), self.order, self.columns)
+        path = in_day_folder(self.root, self.day, storable_name(self.name))
+        fields = ", ".join([f"{path} AS path", f"{self.day} AS day", f"{self.name} AS name", *self.split_by])
+        filing = Filing([self.day, *self.split_by], self.order, f"struct({fields})", self.gzipped)
+        return render_csv(rows.where(f"{self.day} IS NOT NULL"), filing, self.columns)
 
     def publish(self, export: Export, target: str) -> DataFrame:
         """Put rendered files in place. A manifest that vouches for their older versions is emptied first."""
@@ -106,8 +107,9 @@ class Report:
 URL_REPORT = Report(
     root=RESULT_ROOT,
     day="url_date",
-    source="csv_file",
+    split_by=("csv_file",),
     name=result_name("csv_file"),
+    gzipped="endswith(csv_file, '.gz')",
     order=("csv_file_number", "id"),
     columns={
         "ad_idc": "ad_idc",
@@ -120,8 +122,9 @@ URL_REPORT = Report(
 CREATIVE_REPORT = Report(
     root=CREATIVE_REPORT_ROOT,
     day="video_date",
-    source=literal(LIST_NAME),
+    split_by=(),
     name=f"concat('ads_', {day_key('video_date')}, '-1.csv.gz')",
+    gzipped="true",
     order=("number", "id"),
     columns={"filename": "filename", "metaID": _META_ID},
 )

@@ -15,7 +15,7 @@ from reeltrace.operators.blobs import digests
 from reeltrace.operators.downloads import download, fetch_each, ledger_owners, with_response
 from reeltrace.operators.matching import classify_runs, ledger_donors, match, run_outcomes
 from reeltrace.operators.merges import apply_downloads, apply_matches, claim
-from reeltrace.operators.skew import lookup
+from reeltrace.operators.skew import lookup, pick
 from reeltrace.operators.tasks import MATCH_QUEUE, match_body
 from reeltrace.operators.worklists import (
     due_download_retry,
@@ -25,7 +25,7 @@ from reeltrace.operators.worklists import (
     retry_horizon,
 )
 from reeltrace.plans.run import Run
-from reeltrace.runtime import concurrently, cut, cut_measuring, union_all
+from reeltrace.runtime import concurrently, cut, union_all
 from reeltrace.schemas import (
     FETCH_RESPONSES,
     FINGERPRINT_INDEX,
@@ -45,22 +45,18 @@ def resolve_urls(run: Run) -> None:
     retry = due_download_retry(scope, limits, retry_horizon(newest_day(ledger), limits))
     due = f"({due_first_download(scope)} OR {retry} OR {due_match_retry(limits, run.as_of)})"
     active = f"{due} OR {AWAITS_DOWNLOAD} OR {AWAITS_MATCH}"
-    claimed = claim(ledger.where(active), due, run.as_of)
+    claimed = cut(claim(ledger.where(active), due, run.as_of))
     downloads, responses = _download_claimed(run, claimed, ledger)
-    downloads = cut(downloads)
 
     def keep_bytes() -> None:
         with run.state.commit() as commit:
             store_fetched(commit, run, downloads, responses)
 
-    _, (downloaded, days) = concurrently(
-        run.spark,
-        keep_bytes,
-        lambda: cut_measuring(apply_downloads(claimed, downloads, run.as_of), "collect_set(url_date)"),
-    )
-    matches = _match_downloaded(run, downloaded, ledger)
+    progressed = apply_downloads(claimed, downloads, run.as_of).unionByName(claimed.where(AWAITS_MATCH))
+    _, downloaded = concurrently(run.spark, keep_bytes, lambda: cut(progressed))
+    matched = apply_matches(downloaded, _match_downloaded(run, downloaded, ledger), run.as_of)
     with run.state.commit() as commit:
-        commit.rewrite(URL_LEDGER, days, lambda _: apply_matches(downloaded, matches, run.as_of), where=active)
+        commit.update(URL_LEDGER, matched.unionByName(downloaded.where(f"NOT {AWAITS_MATCH}")), among=active)
         run.finish(commit, JOB)
 
 
@@ -68,9 +64,8 @@ def download_claimed_urls(run: Run) -> DataFrame:
     """Get the file of every claimed row and queue each success for matching. Returns the outcomes."""
     ledger = run.state.read(URL_LEDGER)
     outcomes, responses = _download_claimed(run, ledger, ledger)
-    outcomes, days = cut_measuring(outcomes, "collect_set(url_date)")
     with run.state.commit() as commit:
-        commit.rewrite(URL_LEDGER, days, lambda rows: apply_downloads(rows, outcomes, run.as_of), AWAITS_DOWNLOAD)
+        commit.update(URL_LEDGER, apply_downloads(ledger.where(AWAITS_DOWNLOAD), outcomes, run.as_of), AWAITS_DOWNLOAD)
         store_fetched(commit, run, outcomes, responses)
         queue_for_matching(commit, run, outcomes)
     return outcomes
@@ -79,9 +74,9 @@ def download_claimed_urls(run: Run) -> DataFrame:
 def match_downloaded_urls(run: Run) -> DataFrame:
     """Label every row that has a file and no answer yet. Returns the outcomes."""
     ledger = run.state.read(URL_LEDGER)
-    outcomes, days = cut_measuring(_match_downloaded(run, ledger, ledger), "collect_set(url_date)")
+    outcomes = cut(_match_downloaded(run, ledger, ledger))
     with run.state.commit() as commit:
-        commit.rewrite(URL_LEDGER, days, lambda rows: apply_matches(rows, outcomes, run.as_of), AWAITS_MATCH)
+        commit.update(URL_LEDGER, apply_matches(ledger.where(AWAITS_MATCH), outcomes, run.as_of), AWAITS_MATCH)
     return outcomes
 
 
@@ -108,19 +103,20 @@ def merge_matcher_runs(run: Run, matcher_results: DataFrame) -> None:
     """Merge a plug-in matcher's log into the ledger, each run once. Runs for unknown ids are set aside."""
     seen = union_all(run.state.read(table).selectExpr("run_id") for table in (MERGED_RUNS, UNKNOWN_RUNS))
     runs = classify_runs(matcher_results).where("outcome != 'extracted'").distinct().join(seen, "run_id", "anti")
-    row_days = run.state.read(URL_LEDGER).selectExpr("id AS url_id", "url_date")
-    runs, days = cut_measuring(lookup(runs, row_days, "url_id"), "collect_set(url_date)")
+    runs = cut(runs)
+    rows = cut(pick(run.state.read(URL_LEDGER), run_outcomes(runs), "id"))
+    placed = lookup(runs, rows.selectExpr("id AS url_id", "true AS known"), "url_id")
     with run.state.commit() as commit:
-        commit.rewrite(URL_LEDGER, days, lambda rows: apply_matches(rows, run_outcomes(runs), run.as_of))
-        commit.append(MERGED_RUNS, runs.where("url_date IS NOT NULL"))
-        commit.append(UNKNOWN_RUNS, runs.where("url_date IS NULL"))
+        commit.update(URL_LEDGER, apply_matches(rows, run_outcomes(runs), run.as_of))
+        commit.append(MERGED_RUNS, placed.where("known"))
+        commit.append(UNKNOWN_RUNS, placed.where("known IS NULL"))
 
 
 def store_fetched(commit: Commit, run: Run, outcomes: DataFrame, responses: DataFrame) -> None:
     """Add the bytes of fetched outcomes to the media store, unless it has their path already."""
     fetched = outcomes.where("outcome = 'fetched'").selectExpr("video_path AS file_path", "fetched_url AS url")
     absent = fetched.dropDuplicates(["file_path"]).join(run.state.read(MEDIA_FILES), "file_path", "anti")
-    contents = lookup(absent, responses.selectExpr("url", "content"), "url", how="inner")
+    contents = lookup(absent, pick(responses, fetched, "url"), "url", how="inner")
     commit.append(MEDIA_FILES, contents.selectExpr("*", f"{literal(run.as_of)} AS modified_at"))
 
 
@@ -139,7 +135,8 @@ def match_tasks(run: Run, tasks: DataFrame, donors: DataFrame) -> DataFrame:
 
 def _download_claimed(run: Run, rows: DataFrame, ledger: DataFrame) -> tuple[DataFrame, DataFrame]:
     tasks = rows.where(AWAITS_DOWNLOAD).selectExpr("*", "struct(url_date, id) AS turn")
-    return download(tasks, ledger_owners(ledger), run.fetcher, run.settings.download)
+    outcomes, responses = download(tasks, ledger_owners(ledger), run.fetcher, run.settings.download)
+    return cut(outcomes), responses
 
 
 def _match_downloaded(run: Run, rows: DataFrame, ledger: DataFrame) -> DataFrame:

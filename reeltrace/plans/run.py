@@ -9,7 +9,7 @@ from datetime import UTC, date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from reeltrace.operators.fingerprints import Extractor, file_fingerprints, signature_text
-from reeltrace.operators.skew import lookup
+from reeltrace.operators.skew import lookup, pick
 from reeltrace.schemas import FEATURES
 from reeltrace.settings import Settings
 from reeltrace.sources.fetching import Fetcher
@@ -62,4 +62,4 @@ class Run:
         unknown = lookup(files, self.state.read(FEATURES).selectExpr("file_md5"), "file_md5", how="anti")
         with self.state.commit() as commit:
             commit.append(FEATURES, file_fingerprints(unknown, blobs, self.extractor))
-        return self.state.read(FEATURES).join(files.selectExpr("file_md5").distinct(), "file_md5")
+        return pick(self.state.read(FEATURES), files, "file_md5")

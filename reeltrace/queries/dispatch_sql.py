@@ -40,7 +40,7 @@ typed AS (
            if(json_type(task, '$.download_count') IN ('BIGINT', 'UBIGINT'),
               try_cast(task ->> 'download_count' AS INT), NULL) AS attempts
     FROM messages WHERE queue_name IN ('download', 'download_retry')
-), judged AS (
+), checked AS (
     SELECT *, CASE WHEN task IS NULL THEN 'not_object' WHEN len(lacking) > 0 THEN 'missing_key'
                    WHEN url_id IS NULL OR day IS NULL THEN 'bad_value' ELSE 'valid' END AS verdict
     FROM typed
@@ -49,7 +49,7 @@ SELECT message_id, queue_name, verdict,
        if(verdict = 'missing_key', array_to_string(lacking, ','), NULL) AS missing_keys,
        if(verdict = 'valid', url_id, NULL) AS url_id, if(verdict = 'valid', day, NULL) AS task_date,
        if(verdict = 'valid', coalesce(attempts, 0), NULL) AS download_count
-FROM judged"""
+FROM checked"""
 
 RETRY_BACKLOG = f"""
 WITH marked AS (

@@ -32,8 +32,8 @@ def url_match_report(spark: SparkSession, tables: str) -> DataFrame:
 def creative_match_report(spark: SparkSession, tables: str) -> DataFrame:
     """Export each day's creatives with their labels, in list order."""
     target = scratch_folder(spark, "results")
-    dated = read(spark, tables, CREATIVE_LEDGER).where("video_date IS NOT NULL")
-    return CREATIVE_REPORT.read(CREATIVE_REPORT.export(dated, target), target).selectExpr(
+    published = CREATIVE_REPORT.export(read(spark, tables, CREATIVE_LEDGER), target)
+    return CREATIVE_REPORT.read(published, target).selectExpr(
         "file.path AS result_path", "record_no", "file.day AS video_date", "filename", "metaID AS meta_id"
     )
 

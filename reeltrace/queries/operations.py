@@ -15,8 +15,7 @@ from reeltrace.plans.run import Run
 from reeltrace.queries.exports import RESULT_FIELDS
 from reeltrace.queries.snapshot import TAKEN_AT, read, restore_feeds, restore_lists, trial_run
 from reeltrace.runtime import concurrently, union_all
-from reeltrace.schemas import ALERTS, CREATIVE_DAYS, CREATIVE_LEDGER, FEED_FILES, INPUT_DAYS, LIST_LINES, RETURN_DAYS
-from reeltrace.sources.state import parts_of
+from reeltrace.schemas import ALERTS, CREATIVE_DAYS, FEED_FILES, INPUT_DAYS, LIST_LINES, RETURN_DAYS
 
 
 def due_days(spark: SparkSession, tables: str) -> DataFrame:
@@ -44,7 +43,7 @@ def feed_to_report(spark: SparkSession, tables: str) -> DataFrame:
         lambda: restore_lists(read(spark, tables, LIST_LINES), FEED_ROOT, run.inbox),
     )
     return URL_REPORT.read(cycle.feed_to_report(run), run.outbox).selectExpr(
-        "ad_idc", "file.day AS url_date", "file.source AS csv_file", "record_no", *RESULT_FIELDS
+        "ad_idc", "file.day AS url_date", "file.csv_file", "record_no", *RESULT_FIELDS
     )
 
 
@@ -62,11 +61,12 @@ def daily_alerts(spark: SparkSession, tables: str) -> DataFrame:
 def upsert_day_ledgers(spark: SparkSession, tables: str) -> DataFrame:
     """Run import, delivery and ingestion, each from the snapshot, and give the day ledgers that they leave."""
     runs, (imported, delivered, ingested) = _run_daily_jobs(spark, tables)
+    listed_days = [day for (day,) in ingested.select("video_date").distinct().collect()]
     delivery_status = "CASE status WHEN true THEN 'delivered' WHEN false THEN 'held' END"
     ledgers = (
         ("input", INPUT_DAYS, "daily", "status", f"size({unpack_names('im_files')})", imported.days),
         ("return", RETURN_DAYS, "daily", "status", f"size({unpack_names('ul_files')})", delivered.days),
-        ("creative", CREATIVE_DAYS, "video_date", delivery_status, "num", parts_of(CREATIVE_LEDGER, ingested)),
+        ("creative", CREATIVE_DAYS, "video_date", delivery_status, "num", listed_days),
     )
     summaries = []
     for run, (name, table, day, status, n_files, written) in zip(runs, ledgers):

@@ -13,7 +13,7 @@ from reeltrace.plans.run import Run
 from reeltrace.runtime import scratch_folder
 from reeltrace.schemas import CORE_TABLES, FEED_FILES, FETCH_RESPONSES, LIST_LINES, MEDIA_FILES, Table
 from reeltrace.settings import Scope, Settings
-from reeltrace.sources.exports import render_lines
+from reeltrace.sources.exports import Filing, render_lines
 from reeltrace.sources.fetching import Fetcher
 from reeltrace.sources.folders import write_files
 from reeltrace.sources.inbox import Inbox
@@ -63,8 +63,8 @@ def trial_run(spark: SparkSession, tables: str, in_folders: Collection[Table] =
 def restore_lists(list_lines: DataFrame, root_dir: str, inbox: Inbox) -> None:
     """Put a snapshot's manifests or creative lists back into their day folders, unchanged."""
     path = in_day_folder(root_dir, "folder_day", literal(LIST_NAME))
-    lines = list_lines.where(f"root_dir = '{root_dir}'").selectExpr("*", f"struct({path} AS path) AS file")
-    with render_lines(lines, ["line_no"], r"concat(line_text, '\n')") as export:
+    filing = Filing(["folder_day"], ["line_no"], f"struct({path} AS path)")
+    with render_lines(list_lines.where(f"root_dir = '{root_dir}'"), filing, r"concat(line_text, '\n')") as export:
         export.publish(inbox.root)
 
 

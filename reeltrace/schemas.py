@@ -9,10 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 @dataclass(frozen=True)
 class Table:
-    """A declared schema. ``part`` is the expression by which rows are clustered and rewritten."""
+    """A declared schema. A table that is updated has a ``key``, and a ``part`` by which it is rewritten.
+
+    The number of parts follows the calendar or is fixed, whatever the traffic.
+    """
 
     name: str
     ddl: str
+    key: tuple[str, ...] = ()
     part: str | None = None
 
     @property
@@ -39,12 +43,14 @@ URL_LEDGER = Table(
     is_valid_url BOOLEAN, is_valid_file BOOLEAN, is_ingested BOOLEAN, download_speed INT, download_count INT,
     file_size BIGINT, duration INT, video_path STRING, feature_dir STRING, query_count INT, match_meta STRING,
     created_at TIMESTAMP, updated_at TIMESTAMP""",
+    key=("id",),
     part="url_date",
 )
 CREATIVE_LEDGER = Table(
     "creative_ledger",
     """id BIGINT, status STRING, video_date DATE, video_path STRING, number BIGINT, file_size BIGINT,
     match_meta STRING, filename STRING, created_at TIMESTAMP, updated_at TIMESTAMP""",
+    key=("id",),
     part="video_date",
 )
 INPUT_DAYS = Table(
@@ -66,6 +72,7 @@ FINGERPRINT_INDEX = Table("fingerprint_index", "label STRING, hashes ARRAY<STRIN
 MEDIA_FILES = Table(
     "media_files",
     "file_path STRING, modified_at TIMESTAMP, content BINARY",
+    key=("file_path",),
     part="substring_index(file_path, '/', 3)",
 )
 FEATURES = Table("features", "file_md5 STRING, outcome STRING, n_frames INT, hashes ARRAY<STRING>")
@@ -115,12 +122,14 @@ URL_MATCH_STATE = Table(
     "url_match_state",
     """url_id BIGINT, n_attempts BIGINT, last_run_id BIGINT, last_outcome STRING, status STRING,
     match_meta STRING""",
+    key=("url_id",),
     part="pmod(shiftright(url_id, 20), 4096)",
 )
 QUEUE_VOLUME = Table(
     "queue_volume",
     """queue_name STRING, hour_start TIMESTAMP, n_deliveries BIGINT, n_messages BIGINT, n_redelivered BIGINT,
     body_bytes BIGINT""",
+    key=("queue_name", "hour_start"),
     part="unix_seconds(hour_start) DIV 86400",
 )
 HANDOFFS = Table(

@@ -35,3 +35,16 @@ def flat_map(
             yield pa.RecordBatch.from_pylist(held, arrow_schema)
 
     return rows.mapInArrow(run, declared)
+
+
+def gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Merge small batches, such as one per file, because each hand-over to Spark has a fixed cost."""
+    held, count, size = [], 0, 0
+    for batch in batches:
+        held.append(batch)
+        count, size = count + batch.num_rows, size + batch.get_total_buffer_size()
+        if count >= _BATCH_ROWS or size >= _BATCH_BYTES:
+            yield pa.concat_batches(held)
+            held, count, size = [], 0, 0
+    if held:
+        yield pa.concat_batches(held)

@@ -1,11 +1,8 @@
 """Write one named, sorted file per group, however large a group is.
 
-Rows are range-partitioned by file and order, so a large group is sorted, rendered and compressed by many
+Rows are range-partitioned by group and order, so a large group is sorted, rendered and compressed by many
 tasks. Each writes a *slice*. A file is then its header and its slices copied end to end, which is valid
 for gzip too. Slices have unique names and files appear by rename, so a repeated task does no harm.
-
-Every step carries a ``file`` struct: the ``path`` below the target folder and whatever else describes the
-group. A file is gzipped if its path ends in ``.gz``.
 """
 
 from __future__ import annotations
@@ -14,7 +11,7 @@ import gzip
 import hashlib
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager, nullcontext
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from dataclasses import dataclass
 from itertools import groupby
 from operator import itemgetter
@@ -30,12 +27,26 @@ from reeltrace.functions.text import csv_field
 from reeltrace.operators.skew import spread
 from reeltrace.runtime import cut, qualified, scratch_folder
 from reeltrace.sources import files
-from reeltrace.sources.batches import Record, flat_map
+from reeltrace.sources.batches import Record, flat_map, gathered
 from reeltrace.sources.feeds import csv_columns, csv_rows
 from reeltrace.sources.folders import below
 
 _COPY_BYTES = 8 * 1024 * 1024
-_GZIP_LEVEL = 6
+_GZIP_LEVEL = 3
+
+
+@dataclass(frozen=True)
+class Filing:
+    """Which rows share a file, and in what order.
+
+    ``file`` is SQL over the ``group`` columns for a struct that describes the file: its ``path`` below the
+    target folder, and anything else that the caller wants back. ``gzipped`` is a test on the same columns.
+    """
+
+    group: Sequence[str]
+    order: Sequence[str]
+    file: str
+    gzipped: str = "false"
 
 
 @dataclass(frozen=True)
@@ -51,57 +62,61 @@ class Export:
         Returns each ``file`` with its ``file_md5``, its ``n_records`` and the byte ``ranges`` of its slices.
         """
         target, header = qualified(self.slices.sparkSession, target), self.header.encode()
-        plans = self.slices.groupBy("file").agg(
-            F.expr("sort_array(collect_list(struct(task, slice_path, n_records))) AS slices")
+        plans = (
+            spread(self.slices, "file")
+            .groupBy("file", "gzipped")
+            .agg(F.expr("sort_array(collect_list(struct(task, slice_path, n_records))) AS slices"))
         )
         schema = (
-            f"{_file_field(plans)}, file_md5 STRING, n_records BIGINT, "
+            f"{_field(plans, 'file')}, gzipped BOOLEAN, file_md5 STRING, n_records BIGINT, "
             "ranges ARRAY<STRUCT<start: BIGINT, length: BIGINT, first_record: BIGINT>>"
         )
-        return cut(flat_map(spread(plans), lambda plan: [_assemble(plan, target, header)], schema))
+        return cut(flat_map(plans, lambda plan: [_assemble(plan, target, header)], schema))
 
 
 @contextmanager
-def render_lines(rows: DataFrame, order: Sequence[str], line: str, header: str = "") -> Iterator[Export]:
-    """Render the expression ``line`` for each row of each ``file``. The slices last as long as the block."""
-    folder = scratch_folder(rows.sparkSession, "slices")
-    lines = rows.selectExpr("file", "file.path AS _path", *order, f"{line} AS _line")
-    ordered = lines.repartitionByRange("_path", *order).sortWithinPartitions("_path", *order)
-    slices = ordered.selectExpr("file", "CAST(_line AS BINARY) AS line").mapInArrow(
-        lambda batches: _write_slices(batches, folder),
-        f"{_file_field(rows)}, slice_path STRING, n_records BIGINT",
+def render_lines(rows: DataFrame, filing: Filing, line: str, header: str = "") -> Iterator[Export]:
+    """Render the expression ``line`` for each row. The slices last as long as the ``with`` block."""
+    folder, keys = scratch_folder(rows.sparkSession, "slices"), [*filing.group, *filing.order]
+    group = ", ".join(filing.group)
+    lines = (
+        rows.repartitionByRange(*keys)
+        .sortWithinPartitions(*keys)
+        .selectExpr(
+            f"struct({group}) AS key", f"xxhash64({group}) AS run", f"{filing.gzipped} AS gzipped", f"{line} AS line"
+        )
+    )
+    slices = lines.mapInArrow(
+        lambda batches: gathered(_write_slices(batches, folder)),
+        f"{_field(lines, 'key')}, gzipped BOOLEAN, slice_path STRING, n_records BIGINT",
+    )
+    described = slices.selectExpr("*", "key.*").selectExpr(
+        f"{filing.file} AS file", "gzipped", "slice_path", "n_records", "spark_partition_id() AS task"
     )
     try:
-        yield Export(cut(slices.selectExpr("*", "spark_partition_id() AS task")), header)
+        yield Export(cut(described), header)
     finally:
         if files.exists(folder):
             system, path = files.locate(folder)
             system.delete_dir(path)
 
 
-@contextmanager
-def render_csv(rows: DataFrame, order: Sequence[str], columns: Mapping[str, str]) -> Iterator[Export]:
+def render_csv(rows: DataFrame, filing: Filing, columns: Mapping[str, str]) -> AbstractContextManager[Export]:
     """Like :func:`render_lines`, for RFC 4180 CSV. ``columns`` maps header names to expressions."""
     record = f"concat_ws(',', {', '.join(map(csv_field, columns.values()))})"
     if len(columns) == 1:
         record = f"""coalesce(nullif({record}, ''), '""')"""
-    with render_lines(rows, order, rf"concat({record}, '\r\n')", ",".join(columns) + "\r\n") as export:
-        yield export
+    return render_lines(rows, filing, rf"concat({record}, '\r\n')", ",".join(columns) + "\r\n")
 
 
 def export_groups(
-    rows: DataFrame,
-    target: str,
-    group: str,
-    order: Sequence[str],
-    columns: Sequence[str],
-    compress: bool = True,
+    rows: DataFrame, target: str, group: str, order: Sequence[str], columns: Sequence[str], compress: bool = True
 ) -> DataFrame:
     """One CSV file for each value of the expression ``group``; null counts as the empty string."""
-    key = f"coalesce(CAST({group} AS STRING), '')"
-    name = f"concat({slug(key)}, '{'.csv.gz' if compress else '.csv'}')"
-    filed = rows.selectExpr("*", f"named_struct('path', {name}, 'group_key', {key}) AS file")
-    with render_csv(filed, order, {column: column for column in columns}) as export:
+    keyed = rows.selectExpr("*", f"coalesce(CAST({group} AS STRING), '') AS group_key")
+    name = f"concat({slug('group_key')}, '{'.csv.gz' if compress else '.csv'}')"
+    filing = Filing(["group_key"], order, f"struct({name} AS path, group_key)", gzipped=str(compress))
+    with render_csv(keyed, filing, {column: column for column in columns}) as export:
         return export.publish(target)
 
 
@@ -111,57 +126,58 @@ def read_published(published: DataFrame, target: str, columns: Sequence[str]) ->
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for file, piece in zip(batch["file"], batch["piece"].to_pylist()):
-                path, number = file["path"].as_py(), piece["first_record"]
-                with files.open_file(f"{target}/{path}") as source:
-                    rows = csv_rows(source.get_stream(piece["start"], piece["length"]), path.endswith(".gz"))
+            for at, piece in enumerate(batch.to_pylist()):
+                number = piece["first_record"]
+                with files.open_file(f"{target}/{piece['file']['path']}") as source:
+                    rows = csv_rows(source.get_stream(piece["start"], piece["length"]), piece["gzipped"])
                     for fields in csv_columns(rows, range(len(columns))):
                         count = len(fields[0])
-                        place = [pa.repeat(file, count), pa.array(np.arange(number, number + count))]
+                        place = [batch["file"].take(np.full(count, at)), np.arange(number, number + count)]
                         yield pa.record_batch(place + fields, ["file", "record_no", *columns])
                         number += count
 
-    schema = ", ".join([_file_field(published), "record_no BIGINT", *(f"{name} STRING" for name in columns)])
-    return spread(published.selectExpr("file", "explode(ranges) AS piece")).mapInArrow(read, schema)
+    schema = ", ".join([_field(published, "file"), "record_no BIGINT", *(f"{name} STRING" for name in columns)])
+    pieces = spread(published.selectExpr("file", "gzipped", "inline(ranges)"))
+    return pieces.mapInArrow(lambda batches: gathered(read(batches)), schema)
 
 
-def _file_field(rows: DataFrame) -> str:
-    return f"file {rows.schema['file'].dataType.simpleString()}"
+def _field(rows: DataFrame, name: str) -> str:
+    return f"{name} {rows.schema[name].dataType.simpleString()}"
 
 
-def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:
-    """Cut sorted batches wherever the path changes."""
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, bool, pa.RecordBatch]]:
+    """Cut sorted batches wherever the group changes."""
     for batch in batches:
-        paths, start = pc.run_end_encode(batch["file"].field("path")), 0
-        for path, end in zip(paths.values.to_pylist(), paths.run_ends.to_pylist()):
-            yield path, batch.slice(start, end - start)
+        runs, start = pc.run_end_encode(batch["run"]), 0
+        for run, end in zip(runs.values.to_pylist(), runs.run_ends.to_pylist()):
+            yield run, batch["gzipped"][start].as_py(), batch.slice(start, end - start)
             start = end
 
 
 def _write_slices(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
-    for path, runs in groupby(_runs(batches), key=itemgetter(0)):
-        slice_path, count = f"{folder}/{uuid.uuid4().hex}", 0
-        with files.create(slice_path) as raw:
-            packed = path.endswith(".gz")
-            with gzip.GzipFile("", "wb", _GZIP_LEVEL, raw, mtime=0) if packed else nullcontext(raw) as sink:
-                for _, run in runs:
-                    sink.write(b"".join(run["line"].to_numpy(zero_copy_only=False)))
-                    count += run.num_rows
-        yield pa.record_batch({"file": run["file"].take([0]), "slice_path": [slice_path], "n_records": [count]})
+    attempt = f"{folder}/{uuid.uuid4().hex}"
+    for number, ((_, gzipped), runs) in enumerate(groupby(_runs(batches), key=itemgetter(0, 1))):
+        path, count = f"{attempt}/{number}", 0
+        with files.create(path) as raw:
+            with gzip.GzipFile("", "wb", _GZIP_LEVEL, raw, mtime=0) if gzipped else nullcontext(raw) as sink:
+                for *_, rows in runs:
+                    sink.write(b"".join(rows["line"].cast(pa.binary()).to_numpy(zero_copy_only=False)))
+                    count += rows.num_rows
+        written = {"gzipped": [gzipped], "slice_path": [path], "n_records": [count]}
+        yield pa.record_batch({"key": rows["key"].take([0])} | written)
 
 
 def _assemble(plan: Record, target: str, header: bytes) -> Record:
-    path = plan["file"]["path"]
-    head = gzip.compress(header, mtime=0) if header and path.endswith(".gz") else header
+    head = gzip.compress(header, mtime=0) if header and plan["gzipped"] else header
     digest, ranges, count = hashlib.md5(head), [], 0
-    with files.create(below(target, path)) as sink:
+    with files.create(below(target, plan["file"]["path"])) as sink:
         sink.write(head)
         for piece in plan["slices"]:
             start = sink.tell()
             with files.open_file(piece["slice_path"]) as source:
-                while block := source.read(_COPY_BYTES):
+                while block := source.read(min(source.size(), _COPY_BYTES)):
                     sink.write(block)
                     digest.update(block)
             ranges.append({"start": start, "length": sink.tell() - start, "first_record": count + 1})
             count += piece["n_records"]
-    return {"file": plan["file"], "file_md5": digest.hexdigest(), "n_records": count, "ranges": ranges}
+    return plan | {"file_md5": digest.hexdigest(), "n_records": count, "ranges": ranges}

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from reeltrace.functions.text import parse_day_key
+from reeltrace.sources.batches import gathered
 
 # The columns that a feed's header must name.
 FEED_FIELDS = ("ad_idc", "url", "filename", "publisher_name")
@@ -39,7 +40,7 @@ def parse_feeds(feed_files: DataFrame, first: int | None = None) -> DataFrame:
     read to its end, the head row's ``damage`` says why and no records follow.
     """
     packed = feed_files.selectExpr("folder_day", "csv_file", "content")
-    return packed.mapInArrow(lambda batches: _parse_files(batches, first), _PARSED)
+    return packed.mapInArrow(lambda batches: gathered(_parse_files(batches, first)), _PARSED)
 
 
 def feed_records(parsed: DataFrame) -> DataFrame:

@@ -44,7 +44,7 @@ class HttpTransfer:
                 return OK, bytes(received)
             except HTTPError:
                 return SERVER_REFUSED, bytes(received)
-            except (InvalidURL, UnicodeError):
+            except (InvalidURL, ValueError):
                 return BAD_URL, b""
             except (OSError, HTTPException):
                 if time.monotonic() >= deadline:

@@ -12,9 +12,8 @@ from reeltrace.functions.sql import one_of
 from reeltrace.operators.matching import classify_runs
 from reeltrace.operators.tasks import DOWNLOAD_QUEUES, MATCH_QUEUE, with_url_id
 from reeltrace.plans.run import Run
-from reeltrace.runtime import cut, exprs
+from reeltrace.runtime import exprs
 from reeltrace.schemas import HANDOFFS, QUEUE_VOLUME, URL_MATCH_STATE, Table
-from reeltrace.sources.state import parts_of
 from reeltrace.streaming.runner import for_each_batch, writer
 
 
@@ -37,7 +36,7 @@ def track_match_state(run: Run, matcher_results: DataFrame, interval: str | None
         "IF(last.answered, 'query_success', 'query_failed') AS status",
         "answer.label AS match_meta",
     )
-    return for_each_batch(run, "match_state", states, _upsert(URL_MATCH_STATE, "url_id"), interval, "update")
+    return for_each_batch(run, "match_state", states, _upsert(URL_MATCH_STATE), interval, "update")
 
 
 def track_queue_volume(run: Run, messages: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -61,8 +60,7 @@ def track_queue_volume(run: Run, messages: DataFrame, interval: str | None = Non
         )
         .selectExpr("*", "n_deliveries - n_messages AS n_redelivered")
     )
-    store = _upsert(QUEUE_VOLUME, "queue_name", "hour_start")
-    return for_each_batch(run, "queue_volume", hours, store, interval, "update")
+    return for_each_batch(run, "queue_volume", hours, _upsert(QUEUE_VOLUME), interval, "update")
 
 
 def track_handoffs(
@@ -103,16 +101,11 @@ def handoff_folder(run: Run) -> str:
     return f"{run.state.root}/{HANDOFFS.name}"
 
 
-def _upsert(table: Table, *key: str) -> Callable[[Run, DataFrame], None]:
+def _upsert(table: Table) -> Callable[[Run, DataFrame], None]:
     """Updates carry totals, not increments, so writing a batch twice is the same as writing it once."""
 
     def store(run: Run, updates: DataFrame) -> None:
-        updates = cut(updates)
         with run.state.commit() as commit:
-            commit.rewrite(
-                table,
-                parts_of(table, updates),
-                lambda rows: rows.join(updates, list(key), "anti").unionByName(updates),
-            )
+            commit.update(table, updates)
 
     return store

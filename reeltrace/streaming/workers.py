@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from reeltrace.operators.downloads import download, ledger_owners
 from reeltrace.operators.matching import ledger_donors
 from reeltrace.operators.merges import apply_downloads, apply_matches
+from reeltrace.operators.skew import pick
 from reeltrace.operators.tasks import read_download_tasks, read_match_tasks
 from reeltrace.plans.dispatch import unseen_messages
 from reeltrace.plans.resolution import match_tasks, queue_for_matching, store_fetched
@@ -95,7 +96,6 @@ def _merge(
     outcomes: DataFrame,
     apply: Callable[[DataFrame, DataFrame, datetime], DataFrame],
 ) -> None:
-    ledger = run.state.read(URL_LEDGER).selectExpr(*{*before.types, "url_date"})
-    touched, days = cut_measuring(ledger.join(outcomes.selectExpr("id").distinct(), "id"), "collect_set(url_date)")
+    touched = cut(pick(run.state.read(URL_LEDGER), outcomes, "id"))
     commit.append(before, touched.join(run.state.read(before), "id", "anti"))
-    commit.rewrite(URL_LEDGER, days, lambda rows: apply(rows, outcomes, run.as_of))
+    commit.update(URL_LEDGER, apply(touched, outcomes, run.as_of))

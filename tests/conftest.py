@@ -1,11 +1,16 @@
 import os
 import time
+from itertools import count
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
+from reeltrace.queries.snapshot import trial_run
 from reeltrace.runtime import build_session
-from tests.snapshots import awkward_tables, write_snapshot
+from reeltrace.sources import files
+from tests.helpers import Stopped
+from tests.snapshots import awkward_tables, write_snapshot, write_table
 
 SHARED_SNAPSHOTS = ("sf0.001", "sf0.01", "sf0.1", "odd")
 
@@ -31,6 +36,7 @@ def spark(tmp_path_factory):
     options = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "8g",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
     }
@@ -61,3 +67,45 @@ def settings(spark):
     yield change
     for name, value in changed.items():
         spark.conf.set(name, value)
+
+
+@pytest.fixture
+def start(spark, tmp_path_factory):
+    """Start a run from tables that the test gives as lists of dicts."""
+
+    def run_from(in_folders=(), **tables):
+        return trial_run(spark, write_snapshot(tmp_path_factory.mktemp("snapshot"), **tables), in_folders)
+
+    return run_from
+
+
+@pytest.fixture
+def frame(spark, tmp_path_factory):
+    """Turn a list of dicts into a DataFrame with a declared schema."""
+
+    def build(table, rows):
+        path = tmp_path_factory.mktemp("table") / "rows.parquet"
+        write_table(path, table, rows)
+        return table.read(spark, str(path))
+
+    return build
+
+
+@pytest.fixture
+def stop_at_commit(monkeypatch):
+    """Make the process seem to die just before, or just after, the n-th commit from now is recorded."""
+
+    def arrange(number, after=False, error=Stopped):
+        write, seen = files.write_bytes, count(1)
+
+        def write_or_stop(path, content):
+            stops = "/commits/" in path and next(seen) == number
+            if after or not stops:
+                write(path, content)
+            if stops:
+                raise error
+
+        mortal_files = SimpleNamespace(**vars(files) | {"write_bytes": write_or_stop})
+        monkeypatch.setattr("reeltrace.sources.state.files", mortal_files)
+
+    return arrange

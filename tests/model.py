@@ -333,6 +333,20 @@ class Model:
             self.alerts.add((day, "results_delivered"))
         return set(files)
 
+    def daily_cycle(self):
+        n_entries, by_day = len(self.index.entries), defaultdict(list)
+        for stage in (self.daily_input, self.resolve_urls, self.ingest_creatives, self.backfill_unmatched):
+            stage()
+        published, registered = self.daily_return(), {label for label, _ in self.index.entries[n_entries:]}
+        for row in self.ledger:
+            by_day[row["url_date"]].append(row)
+        for day, rows in by_day.items():
+            statuses = [row["status"] for row in rows]
+            labels = [row["match_meta"] for row in rows if row["match_meta"] is not None]
+            failed = statuses.count("download_failed") + statuses.count("query_failed")
+            distinct = len(set(labels)), len(registered & set(labels))
+            yield day, len(rows), statuses.count("new"), failed, len(labels), *distinct, day in published
+
     def tasks(self, *queues):
         """The distinct messages, in order, whose body is an object with an integer id."""
         bodies = {row["message_id"]: row["body"] for row in self.table("task_messages") if row["queue_name"] in queues}
@@ -347,7 +361,7 @@ class Model:
     def stream_download(self):
         tasks, rows = [], {row["id"]: row for row in self.ledger}
         for task in self.tasks("download", "download_retry"):
-            if {"csv_file", "csv_file_number", "date", "domain", "filename", "url"} <= set(task) and day_of(task["date"]):
+            if set("csv_file csv_file_number date domain filename url".split()) <= set(task) and day_of(task["date"]):
                 texts = {key: value if isinstance(value, str) else None for key, value in task.items()}
                 count = task.get("download_count")
                 task.update(url=texts["url"], domain=texts["domain"], file_name=texts["filename"])

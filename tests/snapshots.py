@@ -250,9 +250,10 @@ class _Awkward:
         keys += self.one([[]] * 12 + [[""], [ledger[0]["ad_idc"]]])
         records = []
         for key in keys:
-            fields = dict(zip(FEED_HEADER, (key, self.one(self.urls), self.one(self.NAMES), self.one(self.PUBLISHERS))))
-            record = [fields.get(column) for column in header]
-            records += self.one([[record]] * 5 + [[[], record], [[*record, "x"]], [record[: header.index("ad_idc") + 1] if "ad_idc" in header else record]])
+            values = (key, self.one(self.urls), self.one(self.NAMES), self.one(self.PUBLISHERS))
+            record = [dict(zip(FEED_HEADER, values)).get(column) for column in header]
+            short = record[: header.index("ad_idc") + 1] if "ad_idc" in header else record
+            records += self.one([[record]] * 5 + [[[], record], [[*record, "x"]], [short]])
         feed = feed_file(day, name, records, header, self.one(["\n", "\r\n"]))
         if self.random.random() < 0.1:
             feed["content"] = feed["content"][:-5] if name.endswith(".gz") else feed["content"] + b"\xc3"
