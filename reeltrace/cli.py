@@ -7,7 +7,7 @@ import logging
 import pkgutil
 import tomllib
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -20,7 +20,14 @@ from reeltrace.plans import backfill, cycle, delivery, dispatch, imports, ingest
 from reeltrace.plans.reports import CREATIVE_REPORT, URL_REPORT
 from reeltrace.plans.run import Run
 from reeltrace.runtime import build_session, qualified
-from reeltrace.schemas import CORE_TABLES, CREATIVE_LEDGER, FETCH_RESPONSES, MATCHER_RESULTS, URL_LEDGER
+from reeltrace.schemas import (
+    CORE_TABLES,
+    CREATIVE_LEDGER,
+    FETCH_RESPONSES,
+    FINGERPRINT_INDEX,
+    MATCHER_RESULTS,
+    URL_LEDGER,
+)
 from reeltrace.settings import Settings
 from reeltrace.sources import files
 from reeltrace.sources.fetching import Fetcher
@@ -39,12 +46,21 @@ def adopt(run: Run, tables: str) -> None:
                 commit.adopt(table, path)
 
 
-def export_results(run: Run, days: list | None) -> None:
+def compact(run: Run) -> None:
+    """Rewrite both ledgers and the index into few files, and log the folders that are no longer used."""
+    with run.state.commit() as commit:
+        for table in (URL_LEDGER, CREATIVE_LEDGER, FINGERPRINT_INDEX):
+            commit.replace(table, run.state.read(table))
+    for folder in run.state.unused_folders():
+        logging.getLogger(__name__).info("no longer used: %s", folder)
+
+
+def export_results(run: Run, days: list[date] | None) -> None:
     """Publish the URL results and manifests of some days, or of all, whatever the calendar says."""
     URL_REPORT.deliver(on_days(run.state.read(URL_LEDGER), "url_date", days), run.outbox)
 
 
-def export_creatives(run: Run, days: list | None) -> None:
+def export_creatives(run: Run, days: list[date] | None) -> None:
     """Publish the creative reports and manifests of some days, or of all, from the creative ledger."""
     CREATIVE_REPORT.deliver(on_days(run.state.read(CREATIVE_LEDGER), "video_date", days), run.outbox)
 
@@ -82,6 +98,7 @@ OPTIONS = {
 }
 JOBS = {
     "adopt": (adopt, "tables"),
+    "compact": (compact,),
     "daily-cycle": (cycle.daily_cycle,),
     "feed-to-report": (cycle.feed_to_report,),
     "daily-input": (imports.daily_input,),

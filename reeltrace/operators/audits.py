@@ -99,7 +99,7 @@ def store_problems(blobs: DataFrame, ledger: DataFrame) -> DataFrame:
 
 
 def outdated_results(ledger: DataFrame, return_days: DataFrame) -> DataFrame:
-    """Delivered result files with rows that changed after their export began."""
+    """Delivered result files with rows that changed after their export began. ``return_days`` has a row a day."""
     delivered = return_days.where("status = 'upload_ok' AND ex_start > 0").selectExpr(
         "daily AS url_date", "try_multiply(ex_start, 1000000) AS exported_micros"
     )

@@ -44,7 +44,8 @@ def match_or_register(
     contents = arrivals.groupBy("file_md5").agg(
         *exprs("min(turn) AS turn", "max(turn) AS last_turn", "min_by(own_label, turn) AS label")
     )
-    sets = feature_sets(fingerprints.selectExpr("file_md5", "hashes").join(contents, "file_md5"), index)
+    newcomers = fingerprints.selectExpr("file_md5", "hashes").join(contents, "file_md5")
+    sets = feature_sets(newcomers, index, rule.entry_percent)
     hits = _hits_on_entries(sets, rule, crowd, block, max_passes)
 
     option = "struct(-n_shared AS rank, label, entry_turn AS since)"

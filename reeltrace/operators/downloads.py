@@ -17,7 +17,7 @@ from reeltrace.functions.sql import once
 from reeltrace.functions.statuses import IS_OWNER
 from reeltrace.functions.urls import fallback_url
 from reeltrace.operators.skew import lacking, lookup, pick
-from reeltrace.runtime import cut
+from reeltrace.runtime import cut, cut_measuring, union_all
 from reeltrace.settings import DownloadRule
 from reeltrace.sources.fetching import Fetcher
 
@@ -48,11 +48,12 @@ def with_owner(rows: DataFrame, owners: DataFrame, rule: DownloadRule = Download
         .groupBy(*NAME, "url_date")
         .agg(F.expr("min(struct(id, message_id, url_date, file_md5, video_path)) AS owner"))
     )
-    # Each owner serves the days after those that owners with smaller ids reach, up to its own expiry.
-    better = "PARTITION BY file_name, domain ORDER BY owner ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    terms = per_day.selectExpr(*NAME, "owner", f"struct(max(url_date) OVER ({better}) AS url_date) AS rival")
-    serves = f"{_covers('owner', rule)} AND ({_covers('rival', rule)}) IS NOT TRUE"
-    return lookup(rows, terms, *NAME, where=serves).drop("rival")
+    asked = rows.where(is_reusable(rule)).selectExpr(*NAME, "url_date").distinct()
+    # Sorted by expiry, newest first, the owners that qualify for a day are exactly those that come before it.
+    expiries = per_day.selectExpr(*NAME, f"date_add(url_date, {rule.reuse_days}) AS url_date", "owner")
+    best = "min(owner) OVER (PARTITION BY file_name, domain ORDER BY url_date DESC)"
+    answers = union_all([asked, expiries]).selectExpr("*", f"{best} AS best").where("owner IS NULL")
+    return lookup(rows, answers.selectExpr(*NAME, "url_date", "best AS owner"), *NAME, "url_date")
 
 
 def response_outcomes(responses: DataFrame) -> DataFrame:
@@ -99,7 +100,7 @@ def download(
 ) -> tuple[DataFrame, DataFrame]:
     """Settle tasks: ledger-shaped rows with a unique sortable ``turn``.
 
-    Returns the outcomes (``reused``, ``fetched`` or ``failed``) and the responses behind them, in which an
+    Returns the stored outcomes (``reused``, ``fetched`` or ``failed``) and the responses behind them, in which an
     outcome's ``fetched_url`` finds its bytes.
     """
     kept = ("id", "turn", *NAME, "url_date", "csv_file", "csv_file_number")
@@ -110,17 +111,15 @@ def download(
         "IF(owner IS NULL, url, NULL) AS url",
         once(f"IF({retried}, {fallback_url('url')}, NULL)") + " AS fallback",
     )
-    responses = fetcher.known(tasks.sparkSession)
-    if fetcher.transfer is None:
-        return _settle(wanted, responses, rule).drop("untried"), responses
-
     wanted = cut(wanted)
+    addresses = wanted.selectExpr("explode(array(url, fallback)) AS url")
+    responses = pick(fetcher.known(tasks.sparkSession), addresses, "url")
+    is_pending = "outcome != 'reused' AND size(untried) > 0"
     for wave in count():
-        outcomes = cut(_settle(wanted, responses, rule))
-        pending = outcomes.where("outcome != 'reused' AND size(untried) > 0")
-        if pending.isEmpty():
+        outcomes, any_pending = cut_measuring(_settle(wanted, responses, rule), f"bool_or({is_pending})")
+        if fetcher.transfer is None or not any_pending:
             return outcomes.drop("untried"), responses
-        responses = responses.unionByName(fetcher.fetch(_lanes(pending, wave, rule)))
+        responses = responses.unionByName(fetcher.fetch(_lanes(outcomes.where(is_pending), wave, rule)))
 
 
 def _covers(owner: str, rule: DownloadRule, day: str = "url_date") -> str:

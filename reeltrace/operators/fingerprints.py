@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from reeltrace.functions.sql import once
 from reeltrace.functions.text import words
 from reeltrace.operators.blobs import distinct_contents
-from reeltrace.operators.skew import shortlist, spread
+from reeltrace.operators.skew import pick, spread
 from reeltrace.runtime import exprs
 from reeltrace.sources.batches import Record, flat_map
 
@@ -22,10 +22,13 @@ Extractor = Callable[[DataFrame], DataFrame]
 FRAMES_PER_FEATURE = 5
 
 
-def signature_text(contents: DataFrame) -> DataFrame:
-    """The extractor for content that already is frame signatures: UTF-8 text, separated by white space."""
+def signature_text(contents: DataFrame, storable: bool = True) -> DataFrame:
+    """The extractor for content that already is frame signatures: UTF-8 text, separated by white space.
+
+    Features that are only compared with each other needn't be ``storable`` MD5s; numbers are much cheaper.
+    """
     frames = words("try_validate_utf8(CAST(content AS STRING))")
-    return _features(contents.selectExpr("* EXCEPT (content)", f"{once(frames)} AS frames"))
+    return _features(contents.selectExpr("* EXCEPT (content)", f"{once(frames)} AS frames"), storable)
 
 
 def decoded_by(decode: Callable[[bytes], Sequence[str]]) -> Extractor:
@@ -53,16 +56,17 @@ def content_fingerprints(blobs: DataFrame, extractor: Extractor = signature_text
 def file_fingerprints(files: DataFrame, blobs: DataFrame, extractor: Extractor = signature_text) -> DataFrame:
     """Extract once for each digest among ``(file_path, file_md5)`` rows, reading one of its files."""
     chosen = files.where("file_md5 IS NOT NULL").groupBy("file_md5").agg(*exprs("min(file_path) AS file_path"))
-    return extractor(spread(blobs.join(shortlist(chosen), "file_path").selectExpr("file_md5", "content")))
+    contents = pick(blobs.selectExpr("file_path", "content"), chosen, "file_path")
+    return extractor(spread(contents).selectExpr("md5(content) AS file_md5", "content"))
 
 
-def _features(framed: DataFrame) -> DataFrame:
+def _features(framed: DataFrame, storable: bool = True) -> DataFrame:
     # Inside a lambda, slice() copies the whole array on each call, so the frames are indexed one by one.
     members = ", ".join(f"frames[start + {offset}]" for offset in range(FRAMES_PER_FEATURE))
-    run = f"array_join(array({members}), ' ')"
+    feature = f"md5(array_join(array({members}), ' '))" if storable else f"xxhash64({members})"
     starts = f"sequence(0, array_size(frames) - {FRAMES_PER_FEATURE})"
     enough = f"array_size(frames) >= {FRAMES_PER_FEATURE}"
-    hashes = f"IF({enough}, array_distinct(transform({starts}, start -> md5({run}))), NULL)"
+    hashes = f"IF({enough}, array_distinct(transform({starts}, start -> {feature})), NULL)"
     return framed.selectExpr(
         "* EXCEPT (frames)",
         f"CASE WHEN {enough} THEN 'ok' WHEN frames IS NULL THEN 'not_decodable' ELSE 'too_short' END outcome",

@@ -14,7 +14,7 @@ from reeltrace.functions.statuses import IS_MATCHED, IS_UNMATCHED
 from reeltrace.operators.blobs import digests
 from reeltrace.operators.fingerprints import file_fingerprints
 from reeltrace.operators.similarity import best_matches
-from reeltrace.operators.skew import lookup, numbered
+from reeltrace.operators.skew import lookup, numbered, pick
 from reeltrace.runtime import cut, exprs
 from reeltrace.settings import MatchRule
 
@@ -53,9 +53,8 @@ def stored_digests(paths: DataFrame, blobs: DataFrame) -> DataFrame:
 
     The digest comes from the bytes. It can differ from the ledger's if a file was damaged later.
     """
-    wanted = paths.selectExpr("video_path AS file_path").distinct()
-    readable = digests(blobs.where("content IS NOT NULL"))
-    return cut(readable.join(wanted, "file_path").selectExpr("file_path", "file_md5"))
+    named = pick(digests(blobs), paths.selectExpr("video_path AS file_path"), "file_path")
+    return cut(named.selectExpr("file_path", "file_md5")).where("file_md5 IS NOT NULL")
 
 
 def label_files(

@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltrace.functions.sql import once
-from reeltrace.runtime import cut, exprs, union_all
+from reeltrace.operators.skew import pick
+from reeltrace.runtime import cut, cut_measuring, exprs, union_all
 from reeltrace.settings import MatchRule
 
 BEST_FIRST = "struct(-n_shared AS rank, label)"
@@ -29,15 +30,32 @@ BEST_FIRST = "struct(-n_shared AS rank, label)"
 _FILES_PER_TILE = 256
 _MAX_TILES = 64
 
+# Samples count as few up to this many features, and up to this share of all features.
+_FEW_FEATURES = 2_000_000
+_FEW_SHARE = 0.02
 
-def feature_sets(samples: DataFrame, index: DataFrame | None = None) -> DataFrame:
-    """Store the rows that have ``hashes`` as ``features``, each with a numeric ``item`` and its ``size``."""
+
+def feature_sets(samples: DataFrame, index: DataFrame | None = None, entry_percent: int = 0) -> DataFrame:
+    """Store the rows that have ``hashes`` as ``features``, each with a numeric ``item`` and its ``size``.
+
+    If the samples are few beside the index, as in a streaming batch, their features are broadcast and only
+    entries that share ``entry_percent`` with all of them together are kept. The index then isn't shuffled.
+    """
     rows = samples.selectExpr("*", "true AS is_sample")
     if index is not None:
         rows = union_all([rows, index.selectExpr("label", "hashes", "false AS is_sample")])
     keys = "array_distinct(transform(array_compact(hashes), hash -> xxhash64(hash)))"
-    sets = rows.selectExpr("* EXCEPT (hashes)", f"{once(keys)} AS features").where("size(features) > 0")
-    return cut(sets.selectExpr("monotonically_increasing_id() AS item", "size(features) AS size", "*"))
+    keyed = rows.selectExpr("* EXCEPT (hashes)", f"{once(keys)} AS features").where("size(features) > 0")
+    sets, (n_asked, n_all) = cut_measuring(
+        keyed.selectExpr("monotonically_increasing_id() AS item", "size(features) AS size", "*"),
+        "struct(sum(IF(is_sample, size, 0)), sum(size))",
+    )
+    if not n_all or n_asked > min(_FEW_FEATURES, _FEW_SHARE * n_all):
+        return sets
+    asked = sets.where("is_sample").selectExpr("explode(features) AS feature")
+    found = sets.selectExpr("item", "size", "explode(features) AS feature").join(F.broadcast(asked), "feature", "semi")
+    related = found.groupBy("item", "size").count().where(f"100 * count >= {entry_percent}L * size")
+    return cut(pick(sets, related, "item"))
 
 
 def rank_scenes(sets: DataFrame, rule: MatchRule, mutual: bool = False) -> DataFrame:
@@ -129,7 +147,7 @@ def best_matches(fingerprints: DataFrame, index: DataFrame, rule: MatchRule = Ma
 
     The entry that shares most wins, then the smallest label.
     """
-    sets = feature_sets(fingerprints.selectExpr("file_md5", "hashes"), index)
+    sets = feature_sets(fingerprints.selectExpr("file_md5", "hashes"), index, rule.entry_percent)
     hits = index_overlaps(sets, rule).selectExpr(
         "s.file_md5", "s.size AS sample_size", "struct(-n_shared AS rank, e.label, e.size) AS hit"
     )

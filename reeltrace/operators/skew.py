@@ -8,7 +8,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reeltrace.functions.sql import literals
+from reeltrace.functions.sql import literal, literals
 from reeltrace.runtime import cut, cut_measuring
 
 BROADCAST_BYTES = 48 * 1024 * 1024
@@ -35,14 +35,19 @@ def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left", whe
 
 def shortlist(rows: DataFrame) -> DataFrame:
     """Store narrow rows and measure them. If they prove small they are broadcast, else shuffled as usual."""
-    text = ", ".join(f"string({column})" for column in rows.columns)
-    stored, size = cut_measuring(rows, f"sum(octet_length(concat_ws('', {text})) + {_ROW_OVERHEAD_BYTES})")
-    return F.broadcast(stored) if (size or 0) <= BROADCAST_BYTES else stored
+    return _hinted(*cut_measuring(rows, _size_of(rows)))
 
 
 def pick(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """The rows whose unique ``key`` is wanted. For wide rows, which aren't shuffled if few are wanted."""
-    return rows.join(shortlist(wanted.selectExpr(key).distinct()), key, "semi")
+    """The rows of a large or wide table whose ``key`` is wanted. If few are, the table isn't shuffled.
+
+    The range of the wanted keys goes to the scan. Ids and paths rise with time, so most row groups drop out.
+    """
+    keys = wanted.selectExpr(key).where(f"{key} IS NOT NULL").distinct()
+    stored, (size, low, high) = cut_measuring(keys, f"struct({_size_of(keys)}, min({key}), max({key}))")
+    in_range = rows.where(f"{key} >= {literal(low)} AND {key} <= {literal(high)}")
+    # Spark would push a semi join below the projection that digests content, and then shuffle the content.
+    return in_range.join(_hinted(stored, size), key).selectExpr(*rows.columns)
 
 
 def having(rows: DataFrame, others: DataFrame, *keys: str) -> DataFrame:
@@ -78,5 +83,15 @@ def numbered_by_day(rows: DataFrame, day: str, order: Sequence[str], name: str)
     """Number each day's rows from 1, even if one day holds most. ``position`` counts across all days."""
     placed, _ = numbered(rows, [day, *order], "position")
     starts = placed.groupBy(day).agg(F.expr("min(position) AS _start"))
+    # One row per day, so the calendar bounds this broadcast.
     counted = placed.join(F.broadcast(starts), day)
     return counted.selectExpr("* EXCEPT (_start)", f"position - _start + 1 AS {name}")
+
+
+def _size_of(rows: DataFrame) -> str:
+    text = ", ".join(f"string({column})" for column in rows.columns)
+    return f"coalesce(sum(octet_length(concat_ws('', {text})) + {_ROW_OVERHEAD_BYTES}), 0)"
+
+
+def _hinted(rows: DataFrame, size: int) -> DataFrame:
+    return F.broadcast(rows) if size <= BROADCAST_BYTES else rows

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reeltrace.operators.blobs import copies, digests
 from reeltrace.operators.families import families
-from reeltrace.operators.fingerprints import content_fingerprints
+from reeltrace.operators.fingerprints import content_fingerprints, signature_text
 from reeltrace.operators.similarity import best_matches, similar_pairs, sweep_thresholds
 from reeltrace.operators.sketches import common_features, likely_duplicates, likely_matches
 from reeltrace.operators.skew import lookup
@@ -53,12 +54,12 @@ def match_or_register(spark: SparkSession, tables: str) -> DataFrame:
 
 def near_duplicate_pairs(spark: SparkSession, tables: str) -> DataFrame:
     """All pairs of distinct contents that show the same creative."""
-    return similar_pairs(_fingerprints(spark, tables))
+    return similar_pairs(_fingerprints(spark, tables, storable=False))
 
 
 def creative_families(spark: SparkSession, tables: str) -> DataFrame:
     """Each distinct content's family of edits, for review."""
-    return families(_fingerprints(spark, tables))
+    return families(_fingerprints(spark, tables, storable=False))
 
 
 def approx_fingerprint_match(spark: SparkSession, tables: str) -> DataFrame:
@@ -68,7 +69,7 @@ def approx_fingerprint_match(spark: SparkSession, tables: str) -> DataFrame:
 
 def approx_near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
     """Strongly overlapping contents with their estimated similarity, found from small signatures."""
-    return likely_duplicates(_fingerprints(spark, tables))
+    return likely_duplicates(_fingerprints(spark, tables, storable=False))
 
 
 def frequent_features(spark: SparkSession, tables: str) -> DataFrame:
@@ -76,5 +77,5 @@ def frequent_features(spark: SparkSession, tables: str) -> DataFrame:
     return common_features(_fingerprints(spark, tables))
 
 
-def _fingerprints(spark: SparkSession, tables: str) -> DataFrame:
-    return content_fingerprints(read(spark, tables, MEDIA_FILES))
+def _fingerprints(spark: SparkSession, tables: str, storable: bool = True) -> DataFrame:
+    return content_fingerprints(read(spark, tables, MEDIA_FILES), partial(signature_text, storable=storable))

@@ -52,9 +52,8 @@ def download_batch(run: Run, messages: DataFrame) -> None:
     if not count:
         return
     fetched = run.state.read(DOWNLOAD_LOG).where("outcome = 'fetched'")
-    owners = union_all([ledger_owners(_as_found(run, BEFORE_DOWNLOAD)), fetched])
+    owners = pick(union_all([ledger_owners(_as_found(run, BEFORE_DOWNLOAD)), fetched]), tasks, "file_name")
     outcomes, responses = download(_valid(tasks), owners, run.fetcher, run.settings.download)
-    outcomes = cut(outcomes)
     with run.state.commit() as commit:
         _log(commit, DOWNLOAD_LOG, tasks, outcomes)
         _merge(commit, run, BEFORE_DOWNLOAD, outcomes, apply_downloads)
@@ -67,7 +66,7 @@ def match_batch(run: Run, messages: DataFrame) -> None:
     if not count:
         return
     matched = run.state.read(MATCH_LOG).where("outcome = 'matched'")
-    donors = union_all([ledger_donors(_as_found(run, BEFORE_MATCH)), matched])
+    donors = pick(union_all([ledger_donors(_as_found(run, BEFORE_MATCH)), matched]), tasks, "file_md5")
     outcomes = cut(match_tasks(run, _valid(tasks), donors))
     with run.state.commit() as commit:
         _log(commit, MATCH_LOG, tasks, outcomes)

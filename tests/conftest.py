@@ -1,5 +1,6 @@
 import os
 import time
+from concurrent.futures import ThreadPoolExecutor
 from itertools import count
 from pathlib import Path
 from types import SimpleNamespace
@@ -7,9 +8,10 @@ from types import SimpleNamespace
 import pytest
 
 from reeltrace.queries.snapshot import trial_run
-from reeltrace.runtime import build_session
+from reeltrace.runtime import build_session, cut
 from reeltrace.sources import files
 from tests.helpers import Stopped
+from tests.model import Model
 from tests.snapshots import awkward_tables, write_snapshot, write_table
 
 SHARED_SNAPSHOTS = ("sf0.001", "sf0.01", "sf0.1", "odd")
@@ -54,6 +56,26 @@ def snapshot(request, tmp_path_factory):
     return write_snapshot(tmp_path_factory.mktemp(request.param), **tables)
 
 
+@pytest.fixture(scope="session")
+def results(request, spark, snapshot):
+    """The queries of all selected tests, run side by side because each alone leaves most cores idle."""
+    marks = filter(None, (item.get_closest_marker("checks") for item in request.session.items))
+    queries = dict.fromkeys(mark.kwargs["query"] for mark in marks)
+    with ThreadPoolExecutor(5) as pool:
+        return {query: pool.submit(lambda query: cut(query(spark, snapshot)), query) for query in queries}
+
+
+@pytest.fixture
+def result(request, results):
+    """What the query named in the test's ``checks`` mark returns for the snapshot."""
+    return results[request.node.get_closest_marker("checks").kwargs["query"]].result()
+
+
+@pytest.fixture
+def model(snapshot):
+    return Model(snapshot)
+
+
 @pytest.fixture
 def settings(spark):
     """Change session settings for one test."""

@@ -21,7 +21,7 @@ def test_from_folders_through_the_queues_to_result_files(spark, tmp_path):
     paths = {"state": "state", "inbox": "in", "outbox": "out", "settings": "settings.toml", "responses": "responses"}
     common = ["--as-of=2024-04-30T12:00", *(f"--{option}={tmp_path / path}" for option, path in paths.items())]
 
-    for job in ("watch", "dispatch-new", "work", "monitor", "export-results"):
+    for job in ("watch", "dispatch-new", "work", "monitor", "compact", "export-results"):
         main([job, *common])
 
     results = csv_file_rows(tmp_path / "out/DailyReturn/2024_04/20240429/url_20240429-1_result.csv.gz")

@@ -18,11 +18,6 @@ from tests.snapshots import clip, days_ago, entry, url_row
 from tests.snapshots import media as media_file
 
 
-@pytest.fixture
-def model(snapshot):
-    return Model(snapshot)
-
-
 @pytest.fixture
 def contents(model):
     return {md5(content): fingerprint(content) for content in model.media.values() if fingerprint(content)}
@@ -32,8 +27,9 @@ def few_enough(wrong, total, share):
     return len(wrong) <= max(2, share * len(total))
 
 
-def test_likely_matches_are_true_and_nearly_complete(spark, snapshot, model, contents):
-    found = media.approx_fingerprint_match(spark, snapshot).collect()
+@pytest.mark.checks(query=media.approx_fingerprint_match)
+def test_likely_matches_are_true_and_nearly_complete(result, model, contents):
+    found = result.collect()
     shares = {
         (digest, label, shared): shared / max(len(features), size)
         for digest, features in contents.items()
@@ -46,7 +42,8 @@ def test_likely_matches_are_true_and_nearly_complete(spark, snapshot, model, con
         assert few_enough(matchable - answered, matchable, missable)
 
 
-def test_likely_duplicates_follow_the_true_similarity(spark, snapshot, contents):
+@pytest.mark.checks(query=media.approx_near_duplicates)
+def test_likely_duplicates_follow_the_true_similarity(result, contents):
     everything = Index(contents.items())
     true = {
         (digest, other): shared / (len(features) + size - shared)
@@ -54,16 +51,17 @@ def test_likely_duplicates_follow_the_true_similarity(spark, snapshot, contents)
         for other, shared, size in everything.overlaps(features)
         if digest < other
     }
-    found = {(a, b): estimate for a, b, estimate in media.approx_near_duplicates(spark, snapshot).collect()}
+    found = {(a, b): estimate for a, b, estimate in result.collect()}
     strong = {pair for pair in true if true[pair] >= 0.6}
     assert few_enough(strong - set(found), strong, 0.05)
     assert few_enough([pair for pair in found if true[pair] < 0.3 or abs(true[pair] - found[pair]) > 0.15], found, 0.05)
     assert all(found[pair] == 1 for pair in true if true[pair] == 1)
 
 
-def test_frequent_features_are_counted_closely(spark, snapshot, contents):
+@pytest.mark.checks(query=media.frequent_features)
+def test_frequent_features_are_counted_closely(result, contents):
     true, total = Counter(feature for features in contents.values() for feature in features), len(contents)
-    found = media.frequent_features(spark, snapshot).collect()
+    found = result.collect()
     assert {row.feature for row in found} >= {feature for feature in true if true[feature] >= max(2, total / 200)}
     for feature, estimate, n_items in found:
         assert n_items == total and true[feature] >= max(2, total / 400)
@@ -77,12 +75,13 @@ def test_rare_counts_are_left_behind_without_losing_a_frequent_feature(spark):
     assert found == {f"common{number}": 300 for number in range(200)}
 
 
-def test_estimated_reach_is_close(spark, snapshot, model):
+@pytest.mark.checks(query=insights.approx_publisher_reach)
+def test_estimated_reach_is_close(result, model):
     groups = defaultdict(list)
     for row in model.ledger:
         for period in (f"{row['url_date']:%Y-%m}", "all"):
             groups[row["domain"] or "", period].append(row)
-    found = insights.approx_publisher_reach(spark, snapshot).collect()
+    found = result.collect()
     assert len(found) == len(groups)
     for domain, period, n_rows, *estimates in found:
         assert n_rows == len(groups[domain, period])
@@ -91,7 +90,8 @@ def test_estimated_reach_is_close(spark, snapshot, model):
             assert abs(estimate - true) <= 0.05 * true
 
 
-def test_download_quantiles_are_close_in_rank(spark, snapshot, model):
+@pytest.mark.checks(query=insights.approx_download_quantiles)
+def test_download_quantiles_are_close_in_rank(result, model):
     groups = defaultdict(list)
     for row in model.ledger:
         metrics = {"failed_size": "file_size"} if row["status"] == "download_failed" else {}
@@ -100,7 +100,7 @@ def test_download_quantiles_are_close_in_rank(spark, snapshot, model):
         for metric, column in metrics.items():
             if row[column] is not None:
                 groups[row["domain"] or "", metric].append(row[column])
-    found = insights.approx_download_quantiles(spark, snapshot).collect()
+    found = result.collect()
     assert len(found) == len(groups)
     for domain, metric, count, *quantiles in found:
         values, slack = sorted(groups[domain, metric]), 0.01 * count + 1

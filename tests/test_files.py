@@ -87,14 +87,15 @@ def test_a_delivery_has_the_customers_format_and_a_rerun_replaces_it(frame, tmp_
     assert (folder.with_name("20240430") / "filelist.txt").read_text() != ""
 
 
-def test_every_manifest_line_is_true(spark, snapshot):
-    counts = Counter((row["url_date"], row["csv_file"]) for row in Model(snapshot).ledger)
+@pytest.mark.checks(query=manifest_publish)
+def test_every_manifest_line_is_true(result, model):
+    counts = Counter((row["url_date"], row["csv_file"]) for row in model.ledger)
     expected = [
         (day, name.replace(".", "_result.", 1), True, count)
         for (day, name), count in counts.items()
         if name.endswith(".csv.gz")
     ]
-    assert_same_rows(manifest_publish(spark, snapshot).drop("listed_md5"), expected)
+    assert_same_rows(result.drop("listed_md5"), expected)
 
 
 def test_an_archive_opens_only_the_requested_days(spark, frame, tmp_path):

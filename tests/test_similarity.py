@@ -71,6 +71,18 @@ def test_best_matches_equal_brute_force(prints, index, percents):
     assert_same_rows(found.select("file_md5", "label", "n_shared"), expected)
 
 
+def test_a_small_batch_meets_only_the_related_entries_of_a_large_index(prints, index):
+    entries = index({f"e{n}": span(-3, -1) | span(50 * n, 50 * n + 40) for n in range(500)})
+    batch = prints({"edit": span(-3, -1) | span(120, 160), "new": span(-3, -1) | {"x", "y"}})
+    assert sorted(rows_of(feature_sets(batch, entries, 22).selectExpr("coalesce(label, file_md5)"))) == [
+        ("e2",),
+        ("e3",),
+        ("edit",),
+        ("new",),
+    ]
+    assert column_of(best_matches(batch, entries), "label", "file_md5") == {"edit": "e2", "new": None}
+
+
 def test_pairs_through_a_scene_that_needs_several_tiles_are_complete(prints):
     sets = {f"{n:03}": span(0, 9) | span(100 * n + 100, 100 * n + 100 + n % 60) for n in range(600)}
     expected = [(a, b) for a, b in combinations(sorted(sets), 2) if 1000 >= 22 * max(len(sets[a]), len(sets[b]))]
