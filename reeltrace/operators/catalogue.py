@@ -13,12 +13,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from reeltrace.operators.first_come import CLAIMS_PER_BLOCK, CONTESTED, FREE, TAKEN, sweep
-from reeltrace.operators.similarity import feature_sets, overlaps, probes_of, rank_scenes
+from reeltrace.operators.similarity import FILES_PER_CROWD, feature_sets, overlaps, probes_of, rank_scenes
 from reeltrace.operators.skew import having, lacking, lookup, shortlist
 from reeltrace.runtime import cut, cut_measuring, exprs, spill, union_all
 from reeltrace.settings import MatchRule
 
-FILES_PER_CROWD = 128
 MAX_PASSES = 1_000
 
 _FIRST_FRONT = 16

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from reeltrace.operators.similarity import feature_sets, mutual_overlaps, rank_scenes
+from reeltrace.operators.similarity import FILES_PER_CROWD, feature_sets, mutual_overlaps, rank_scenes
 from reeltrace.operators.skew import lookup
 from reeltrace.runtime import cut, cut_measuring, exprs, spill
 from reeltrace.settings import MatchRule
@@ -17,31 +17,39 @@ from reeltrace.settings import MatchRule
 EDGES_PER_BLOCK = 1_000_000
 
 
-def families(fingerprints: DataFrame, percent: int = MatchRule.sample_percent) -> DataFrame:
+def families(
+    fingerprints: DataFrame, percent: int = MatchRule.sample_percent, crowd: int = FILES_PER_CROWD
+) -> DataFrame:
     """Each fingerprinted ``file_md5`` with its family, the family's size and its own number of links.
 
-    Contents that differ only in frames that nothing else has are *twins*. They match each other and the
-    same other contents, so one of them stands for all and a mass of near copies forms no pairs.
+    Contents of equal size that have the same crowded scenes, enough for a match, are *twins*. One of them
+    stands for all in the links that crowded scenes alone make, so a mass of near copies forms no pairs.
+    Only links that need an ordinary scene are found singly. ``crowd`` never changes the result.
     """
     sets = feature_sets(fingerprints.selectExpr("file_md5", "n_files", "hashes"))
-    ranked = rank_scenes(sets, MatchRule(percent, percent), mutual=True)
-    ranked = cut(ranked.selectExpr("*", "md5(concat(size, string(sort_array(features)))) AS twins"))
-    groups = ranked.groupBy("twins").agg(*exprs("min(item) AS item", "count(*) AS n_twins"))
-    leaders = cut(ranked.join(groups.drop("twins"), "item"))
-    links = cut(
-        mutual_overlaps(leaders, percent).selectExpr("s.item a", "e.item b", "s.n_twins n_a", "e.n_twins n_b")
+    crowded_scenes = f"sort_array(filter(scenes, part -> part.n_samples > {crowd}))"
+    common = f"flatten(transform({crowded_scenes}, part -> sequence(part.scene + 1, part.scene + part.n)))"
+    ranked, any_twins = cut_measuring(
+        rank_scenes(sets, MatchRule(percent, percent), mutual=True)
+        .selectExpr("*", f"{common} AS common")
+        .selectExpr("*", "IF(100L * size(common) >= needed, md5(concat(size, string(common))), NULL) AS twins"),
+        "count(twins) > 0",
     )
-    ends = links.selectExpr("stack(2, a, n_b, b, n_a) AS (node, n)")
-    degrees = ends.groupBy("node").agg(*exprs("sum(n) AS n_outer"))
-    nodes = leaders.selectExpr("item AS node", "twins", "n_twins").join(degrees, "node", "left")
-    per_group = nodes.join(components(links), "node", "left").selectExpr(
-        "twins", "coalesce(component, node) AS component", "n_twins - 1 + coalesce(n_outer, 0) AS n_links"
+    single_links = cut(
+        mutual_overlaps(ranked, percent, through=f"n_samples <= {crowd}")
+        .where("100L * size(array_intersect(s.common, e.common)) < greatest(s.needed, e.needed)")
+        .selectExpr("s.item AS a", "e.item AS b")
     )
-    linked = lookup(ranked.selectExpr("item", "twins"), per_group, "twins")
+    edges, tallies = single_links, single_links.selectExpr("explode(array(a, b)) AS item", "1L AS n")
+    if any_twins:
+        twin_edges, twin_tallies = _twin_links(ranked.where("twins IS NOT NULL"), percent, crowd)
+        edges, tallies = edges.union(twin_edges), tallies.union(twin_tallies)
+
+    degrees = tallies.groupBy("item").agg(*exprs("sum(n) AS n"))
     members = cut(
-        sets.join(linked, "item", "left").selectExpr(
-            "file_md5", "n_files", "coalesce(component, item) AS component", "coalesce(n_links, 0) AS n_links"
-        )
+        sets.join(degrees, "item", "left")
+        .join(components(edges).toDF("item", "component"), "item", "left")
+        .selectExpr("file_md5", "n_files", "coalesce(component, item) AS component", "coalesce(n, 0) AS n_links")
     )
     totals = members.groupBy("component").agg(
         *exprs("min(file_md5) AS family_md5", "count(*) AS family_size", "sum(n_files) AS family_files")
@@ -81,6 +89,20 @@ def components(edges: DataFrame, block: int = EDGES_PER_BLOCK) -> DataFrame:
     return found
 
 
+def _twin_links(twins: DataFrame, percent: int, crowd: int) -> tuple[DataFrame, DataFrame]:
+    """Edges that connect what crowded scenes alone link, and each twin's number of such links."""
+    groups = twins.groupBy("twins").agg(*exprs("min(item) AS item", "count(*) AS n_twins"))
+    leaders = cut(twins.join(groups.drop("twins"), "item").selectExpr("* EXCEPT (features)", "common AS features"))
+    links = mutual_overlaps(leaders, percent, through=f"n_samples > {crowd}")
+    links = cut(links.selectExpr("s.item AS a", "e.item AS b", "s.n_twins AS n_a", "e.n_twins AS n_b"))
+    outer = links.selectExpr("stack(2, a, n_b, b, n_a) AS (item, n)").groupBy("item").agg(*exprs("sum(n) AS n"))
+    per_group = leaders.join(outer, "item", "left").selectExpr(
+        "twins", "item AS leader", "n_twins - 1 + coalesce(n, 0) AS n"
+    )
+    members = lookup(twins.selectExpr("item", "twins"), per_group, "twins")
+    return links.selectExpr("a", "b").union(members.selectExpr("item", "leader")), members.selectExpr("item", "n")
+
+
 def _merge_block(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.RecordBatch]:
     """Give each node the root of its group in this block: the member that ranks first in a shuffled order."""
     pairs = [np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]

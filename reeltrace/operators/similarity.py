@@ -26,6 +26,9 @@ from reeltrace.settings import MatchRule
 
 BEST_FIRST = "struct(-n_shared AS rank, label)"
 
+# A scene that more samples than this hold is crowded.
+FILES_PER_CROWD = 128
+
 # A scene that many files hold is joined as a grid of tiles, so that no task gets all its candidates.
 _FILES_PER_TILE = 256
 _MAX_TILES = 64
@@ -59,7 +62,7 @@ def feature_sets(samples: DataFrame, index: DataFrame | None = None, entry_perce
 
 
 def rank_scenes(sets: DataFrame, rule: MatchRule, mutual: bool = False) -> DataFrame:
-    """The sets that can match at all, with the ``probes`` to join on.
+    """The sets that can match at all, with their ``scenes`` and 100 times the overlap ``needed``.
 
     ``features`` keeps only what can be shared, renumbered scene by scene. With ``mutual``, samples can
     match each other and not only index entries.
@@ -86,20 +89,19 @@ def rank_scenes(sets: DataFrame, rule: MatchRule, mutual: bool = False) -> DataF
         .agg(
             *exprs(
                 "flatten(collect_list(sequence(scene + 1, scene + n))) AS features",
-                "collect_list(struct(scene, n_samples, n_entries, reach)) AS scenes",
+                "collect_list(struct(scene, n_samples, n_entries, n, reach)) AS scenes",
             )
         )
     )
     sample_percent = min(rule.sample_percent, rule.entry_percent) if mutual else rule.sample_percent
     needed = f"IF(is_sample, {sample_percent}, {rule.entry_percent}) * bigint(size)"
-    ranked = gathered.join(sets.drop("features"), "item").selectExpr(
-        "* EXCEPT (scenes)", f"filter(scenes, probe -> 100 * probe.reach >= {needed}) AS probes"
-    )
-    return ranked.where(f"100L * size(features) >= {needed}")
+    ranked = gathered.join(sets.drop("features"), "item").selectExpr("*", f"{needed} AS needed")
+    return ranked.where("100L * size(features) >= needed")
 
 
 def probes_of(ranked: DataFrame) -> DataFrame:
-    return ranked.selectExpr("* EXCEPT (features, probes)", "inline(probes)")
+    """One row for each scene that a set has to be joined on."""
+    return ranked.selectExpr("* EXCEPT (features, scenes)", "inline(scenes)").where("100 * reach >= needed")
 
 
 def overlaps(
@@ -136,9 +138,9 @@ def index_overlaps(sets: DataFrame, rule: MatchRule) -> DataFrame:
     return overlaps(ranked, probes.where("is_sample"), probes.where("NOT is_sample"), rule)
 
 
-def mutual_overlaps(ranked: DataFrame, percent: int) -> DataFrame:
-    """:func:`overlaps` of ranked samples with each other, each pair once."""
-    probes = probes_of(ranked).withColumn("n_entries", F.expr("n_samples"))
+def mutual_overlaps(ranked: DataFrame, percent: int, through: str = "true") -> DataFrame:
+    """:func:`overlaps` of ranked samples with each other, each pair once, found ``through`` some scenes."""
+    probes = probes_of(ranked).where(through).withColumn("n_entries", F.expr("n_samples"))
     return overlaps(ranked, probes, probes, MatchRule(percent, percent), "s.item < e.item")
 
 

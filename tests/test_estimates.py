@@ -13,7 +13,7 @@ from reeltrace.operators.sketches import common_features
 from reeltrace.plans.training import train_failure_model, train_match_rule
 from reeltrace.queries import insights, media
 from tests.helpers import column_of
-from tests.model import Index, Model, fingerprint, md5
+from tests.model import Index, fingerprint, md5
 from tests.snapshots import clip, days_ago, entry, url_row
 from tests.snapshots import media as media_file
 

@@ -16,7 +16,7 @@ from reeltrace.sources.exports import export_groups
 from reeltrace.sources.folders import read_files, read_lists, write_files
 from reeltrace.sources.inbox import Inbox
 from tests.helpers import Stopped, assert_same_rows, column_of, csv_file_rows, put
-from tests.model import Model, md5
+from tests.model import md5
 from tests.snapshots import TODAY, days_ago, url_row
 
 

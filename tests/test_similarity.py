@@ -125,11 +125,26 @@ def test_an_unfinished_registration_fails(label):
 
 
 def test_near_copies_form_one_family_without_being_paired(prints):
-    sets = {f"{n:05}": span(0, 30) | {f"own{n}"} for n in range(20_000)} | {"cut": span(20, 45), "far": span(35, 60)}
+    sets = {f"{n:05}": span(0, 30) | {f"own{n}", f"tag{n // 3}"} for n in range(20_000)}
+    sets |= {"cut": span(20, 45), "far": span(35, 60)}
     found = families(prints(sets)).groupBy("family_md5", "family_size", "n_links").count()
     assert_same_rows(found, [("00000", 20_002, *counts) for counts in [(20_000, 20_000), (20_001, 1), (1, 1)]])
 
 
+@pytest.mark.parametrize("crowd", [1, 14])
+def test_families_equal_brute_force_wherever_a_crowd_begins(prints, crowd):
+    sets = random_sets(6, 100, "s") | random_sets(6, 30, "copy")
+    links = {
+        a: {b for b in sets if a != b and 100 * len(sets[a] & sets[b]) >= 22 * max(len(sets[a]), len(sets[b]))}
+        for a in sets
+    }
+    smallest = {key: key for key in sets}
+    for _ in sets:
+        smallest = {key: min(smallest[other] for other in (key, *links[key])) for key in sets}
+    found = families(prints(sets), crowd=crowd).select("file_md5", "family_md5", "n_links")
+    assert_same_rows(found, [(key, smallest[key], len(links[key])) for key in sets])
+
+
 def test_components_span_blocks(frame):
     chain, star = [(n, n + 1) for n in range(600)], [(1000, n) for n in range(1001, 1200)]
     couples = [(n, -n) for n in range(2000, 2100)]
