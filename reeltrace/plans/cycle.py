@@ -62,6 +62,6 @@ def cycle_summary(run: Run) -> DataFrame:
 
 def feed_to_report(run: Run) -> DataFrame:
     """Import the waiting feeds, resolve them and deliver their results at once. Returns the published files."""
-    imported = imports.daily_input(run)
+    imported = imports.last_import(run) if run.has_finished(imports.JOB) else imports.daily_input(run)
     resolution.resolve_urls(run)
     return URL_REPORT.deliver(imported.rows(run), run.outbox)

@@ -25,6 +25,7 @@ from reeltrace.sources.state import Commit
 JOB = "daily_input"
 
 _AWAITING_IMPORT = "verified_feed_days"
+_LAST_IMPORT = "last_import"
 
 
 @dataclass(frozen=True)
@@ -88,6 +89,7 @@ def import_days(run: Run, resumed: Collection[date] = ()) -> Imported:
         run.finish(commit, JOB)
         commit.mark(_AWAITING_IMPORT, [])
         if not days:
+            commit.mark(_LAST_IMPORT, None)
             return Imported([], 0)
         left_over = recorded.where(f"NOT {one_of('daily', fresh)}").selectExpr(
             "daily AS folder_day", f"explode({_not_imported('im_files')}) AS csv_file"
@@ -101,9 +103,16 @@ def import_days(run: Run, resumed: Collection[date] = ()) -> Imported:
         times = (f"{started}L AS im_start", f"{run.epoch_now()}L AS im_end")
         record_days(commit, run, INPUT_DAYS, days, outcome.selectExpr("*", *times))
         raise_alerts(commit, run, outcome.where("status = 'import_err'").selectExpr("daily", "'import_error'"))
+        commit.mark(_LAST_IMPORT, [[day.isoformat() for day in days], previous_id])
     return Imported(days, previous_id)
 
 
+def last_import(run: Run) -> Imported:
+    """What the latest :func:`import_days` returned, for a job that goes on after a stop."""
+    days, previous_id = run.state.mark(_LAST_IMPORT) or ([], 0)
+    return Imported([date.fromisoformat(day) for day in days], previous_id)
+
+
 def scan_feeds(run: Run) -> DataFrame:
     """The records of all waiting files, without loading them. Unreadable files are noted as problems."""
     parsed = cut(parse_feeds(run.inbox.feeds()))

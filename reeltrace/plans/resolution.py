@@ -40,10 +40,15 @@ JOB = "resolve_urls"
 
 
 def resolve_urls(run: Run) -> None:
-    """Claim, download and match everything that is due or in progress, in one pass and without queues."""
+    """Claim, download and match everything that is due or in progress, in one pass and without queues.
+
+    Failures are retried once per run time, so repeating a pass that has finished changes nothing.
+    """
     scope, limits, ledger = run.settings.scope, run.settings.dispatch, run.state.read(URL_LEDGER)
-    retry = due_download_retry(scope, limits, retry_horizon(newest_day(ledger), limits))
-    due = f"({due_first_download(scope)} OR {retry} OR {due_match_retry(limits, run.as_of)})"
+    due = due_first_download(scope)
+    if not run.has_finished(JOB):
+        retry = due_download_retry(scope, limits, retry_horizon(newest_day(ledger), limits))
+        due = f"({due} OR {retry} OR {due_match_retry(limits, run.as_of)})"
     active = f"{due} OR {AWAITS_DOWNLOAD} OR {AWAITS_MATCH}"
     claimed = cut(claim(ledger.where(active), due, run.as_of))
     downloads, responses = _download_claimed(run, claimed, ledger)

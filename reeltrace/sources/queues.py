@@ -51,11 +51,6 @@ def read_queues(spark: SparkSession, queue_root: str, *names: str) -> DataFrame:
     return spark.read.schema(ENVELOPE.ddl).json(folders) if folders else ENVELOPE.empty(spark)
 
 
-def stream_queues(
-    spark: SparkSession, queue_root: str, *names: str, max_files_per_batch: int | None = None
-) -> DataFrame:
+def stream_queues(spark: SparkSession, queue_root: str, *names: str) -> DataFrame:
     """The named queues as one stream of envelopes."""
-    reader = spark.readStream.schema(ENVELOPE.ddl)
-    if max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return union_all(reader.json(f"{queue_root}/{name}/*.json") for name in names)
+    return union_all(spark.readStream.schema(ENVELOPE.ddl).json(f"{queue_root}/{name}/*.json") for name in names)

@@ -26,11 +26,13 @@ def for_each_batch(
 ) -> StreamingQuery:
     """Call ``handle`` for each batch. Spark repeats a batch after a stop, so it must be safe to repeat.
 
-    Streams that share a state take turns, so that none works from a ledger that another is changing.
+    Each batch starts from the newest commit. Streams that share a state take turns, so that none works
+    from a ledger that another is changing.
     """
 
     def on_batch(batch: DataFrame, _batch_id: int) -> None:
         with run.state.lock:
+            run.state.refresh()
             handle(replace(run, as_of=run.now()), batch)
 
     return writer(run, name, stream, interval).outputMode(mode).foreachBatch(on_batch).start()

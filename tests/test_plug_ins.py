@@ -2,6 +2,7 @@
 
 import io
 from dataclasses import dataclass, field, replace
+from unittest.mock import Mock
 from urllib.error import HTTPError, URLError
 
 import numpy as np
@@ -57,6 +58,15 @@ def test_transfer_outcomes(script, options, expected):
     assert not script
 
 
+def test_the_real_client_resumes_and_applies_both_time_limits(monkeypatch):
+    wire = [b"HTTP/1.1 200 OK\r\nContent-Length: 5\r\n\r\nab", b"HTTP/1.1 206 Part\r\nContent-Length: 3\r\n\r\ncde"]
+    connect = Mock(**{"return_value.makefile.side_effect": map(io.BytesIO, wire)})
+    monkeypatch.setattr("socket.create_connection", connect)
+    assert http.HttpTransfer()("cdn.example/a.mp4") == (http.OK, b"abcde")
+    assert connect.call_args.args[1] == 10 and connect.return_value.settimeout.call_args.args == (3,)
+    assert b"Range: bytes=2-" in connect.return_value.sendall.call_args.args[0]
+
+
 @pytest.mark.parametrize("url", ["file:///etc/hostname", "", "/etc/hostname", "http://[broken/a"])
 def test_only_web_addresses_are_opened(url):
     assert ScriptedHost()(url) == (http.BAD_URL, b"")
