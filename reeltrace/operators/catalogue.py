@@ -78,9 +78,8 @@ def new_entries(labelled: DataFrame, fingerprints: DataFrame) -> DataFrame:
 
 def _hits_on_entries(sets: DataFrame, rule: MatchRule, crowd: int, block: int, max_passes: int) -> DataFrame:
     """Decide which new files register, and return all matches with them and with the old index."""
-    ranked, any_crowd = cut_measuring(
-        rank_scenes(sets, rule, mutual=True), f"bool_or(is_sample AND array_max(probes.n_samples) > {crowd})"
-    )
+    in_crowd = f"is_sample AND exists(scenes, part -> part.n_samples > {crowd} AND 100 * part.reach >= needed)"
+    ranked, any_crowd = cut_measuring(rank_scenes(sets, rule, mutual=True), f"bool_or({in_crowd})")
     probes, is_crowded = probes_of(ranked), f"is_sample AND n_samples > {crowd}"
     crowded = waiting = probes.where(is_crowded)
     plain_hits = cut(_hits(ranked, probes.where("is_sample"), probes.where(f"NOT ({is_crowded})"), rule))
