@@ -105,7 +105,7 @@ def _read_fields(stream: io.BufferedReader) -> dict[str, str]:
     fields, name = {}, None
     while line := stream.readline().rstrip(b"\r\n").decode(errors="replace"):
         if name and line[0] in " \t":
-            fields[name] += " " + line.strip(" \t")
+            fields[name] = " ".join(filter(None, [fields[name], line.strip(" \t")]))
         else:
             name, _, value = line.partition(":")
             name = _SPELLING.get(name.lower(), name)
