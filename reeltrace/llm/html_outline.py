@@ -8,7 +8,7 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from html.parser import HTMLParser
-from itertools import accumulate
+from itertools import accumulate, takewhile
 
 from xxhash import xxh3_64, xxh3_64_digest
 
@@ -45,7 +45,7 @@ _FURNITURE_WORDS = frozenset(
     notice cookie cookies consent banner popup modal newsletter subscribe ad ads advert adverts advertisement
     advertising sponsor sponsored promo share sharing social related recommended comment comments replies""".split()
 )
-# Class names that start with one of these describe a page's state or topic, not the element.
+# From one of these words on, a class name describes the page's layout or topic and not the element.
 _STATE_WORDS = frozenset("has no with without is tag category".split())
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -267,7 +267,6 @@ def _marks_furniture(attributes: dict[str, str]) -> bool:
     if "hidden" in attributes or _HIDDEN_STYLE.search(attributes.get("style", "")):
         return True
     names = f"{attributes.get('class', '')} {attributes.get('id', '')}".split()
-    spelt = ([word.lower() for word in _NAME_WORDS.findall(name)] for name in names)
-    return attributes.get("role") in _FURNITURE_ROLES or any(
-        words and words[0] not in _STATE_WORDS and not _FURNITURE_WORDS.isdisjoint(words) for words in spelt
-    )
+    spelt = (map(str.lower, _NAME_WORDS.findall(name)) for name in names)
+    own_words = (word for words in spelt for word in takewhile(lambda word: word not in _STATE_WORDS, words))
+    return attributes.get("role") in _FURNITURE_ROLES or not _FURNITURE_WORDS.isdisjoint(own_words)
