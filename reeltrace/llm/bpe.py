@@ -60,7 +60,7 @@ class Tokenizer:
 
     def decode(self, ids: Column | str) -> Column:
         """The bytes that each array of ids stands for. A null array is empty; a null or unknown id is U+FFFD."""
-        tokens, unknown = self._tokens.fill_null("�".encode()), self.size
+        tokens, unknown = self._tokens.fill_null("\N{REPLACEMENT CHARACTER}".encode()), self.size
 
         def bpe_decode(rows: pa.Array) -> pa.Array:
             flat = pc.list_flatten(rows).fill_null(-1).to_numpy()
