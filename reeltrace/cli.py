@@ -8,6 +8,7 @@ import pkgutil
 import tomllib
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -16,43 +17,42 @@ from pyspark.sql.streaming import StreamingQuery
 from reeltrace.operators.calendar import on_days, parse_day
 from reeltrace.operators.fingerprints import decoded_by, signature_text
 from reeltrace.operators.tasks import DOWNLOAD_QUEUES, MATCH_QUEUE
-from reeltrace.plans import backfill, cycle, delivery, dispatch, imports, ingestion, resolution, training
+from reeltrace.plans import (
+    backfill,
+    cycle,
+    delivery,
+    dispatch,
+    handoff,
+    imports,
+    ingestion,
+    resolution,
+    staged_delivery,
+    training,
+    upkeep,
+)
 from reeltrace.plans.reports import CREATIVE_REPORT, URL_REPORT
 from reeltrace.plans.run import Run
-from reeltrace.runtime import build_session, qualified
-from reeltrace.schemas import (
-    CORE_TABLES,
-    CREATIVE_LEDGER,
-    FETCH_RESPONSES,
-    FINGERPRINT_INDEX,
-    MATCHER_RESULTS,
-    URL_LEDGER,
-)
-from reeltrace.settings import Settings
-from reeltrace.sources import files
+from reeltrace.runtime import build_session
+from reeltrace.schemas import CREATIVE_LEDGER, FETCH_RESPONSES, LEDGERS, MATCHER_RESULTS, URL_LEDGER
+from reeltrace.settings import MatchRule, Settings
 from reeltrace.sources.fetching import Fetcher
 from reeltrace.sources.http import HttpTransfer
 from reeltrace.sources.inbox import Inbox
+from reeltrace.sources.outbox import Delivered
 from reeltrace.sources.queues import stream_queues
 from reeltrace.sources.state import State
 from reeltrace.streaming import arrivals, monitors, workers
 
 
-def adopt(run: Run, tables: str) -> None:
-    """Start a state from existing NAME.parquet ledgers, index and media store, without copying them."""
-    with run.state.commit() as commit:
-        for table in CORE_TABLES:
-            if files.exists(path := qualified(run.spark, f"{tables}/{table.name}.parquet")):
-                commit.adopt(table, path)
+def adopt_database(run: Run, tables: str, placeholder: str | None) -> None:
+    """Start a state from NAME.parquet dumps of the five ledgers in their database form."""
+    dumps = {table: run.spark.read.parquet(f"{tables}/{table.name}.parquet") for table in LEDGERS}
+    upkeep.adopt_database(run, dumps, placeholder)
 
 
-def compact(run: Run) -> None:
-    """Rewrite both ledgers and the index into few files, and log the folders that are no longer used."""
-    with run.state.commit() as commit:
-        for table in (URL_LEDGER, CREATIVE_LEDGER, FINGERPRINT_INDEX):
-            commit.replace(table, run.state.read(table))
-    for folder in run.state.unused_folders():
-        logging.getLogger(__name__).info("no longer used: %s", folder)
+def upload_staged(run: Run, days: list[date] | None, staging: str) -> Delivered:
+    """Export plain results to a staging folder, then compress and upload them day by day."""
+    return staged_delivery.upload_staged(run, days, staging, run.outbox)
 
 
 def export_results(run: Run, days: list[date] | None) -> None:
@@ -75,16 +75,18 @@ def watch(run: Run, every: str | None) -> None:
     _run_streams(run, every, arrivals.watch_feeds, arrivals.watch_creatives)
 
 
-def work(run: Run, every: str | None) -> None:
+def work(run: Run, every: str | None, max_files: int | None) -> None:
     """Consume the download queues and the match queue."""
-    downloads = _fed_from(DOWNLOAD_QUEUES, workers.consume_downloads)
-    _run_streams(run, every, downloads, _fed_from([MATCH_QUEUE], workers.consume_matches))
+    workers.serve(run, interval=every, max_files=max_files)
+    if every:
+        run.spark.streams.awaitAnyTermination()
 
 
-def monitor(run: Run, every: str | None) -> None:
+def monitor(run: Run, every: str | None, max_files: int | None) -> None:
     """Keep the hourly queue volume and the hand-off latencies current."""
+    queued = stream_queues(run.spark, run.state.queue_root, *DOWNLOAD_QUEUES, MATCH_QUEUE, max_files=max_files)
     tracks = (monitors.track_queue_volume, monitors.track_handoffs)
-    _run_streams(run, every, *(_fed_from([*DOWNLOAD_QUEUES, MATCH_QUEUE], track) for track in tracks))
+    _run_streams(run, every, *(partial(track, messages=queued) for track in tracks))
 
 
 OPTIONS = {
@@ -93,22 +95,39 @@ OPTIONS = {
     "days": {"nargs": "+", "type": parse_day, "metavar": "yyyyMMdd", "help": "default: all days"},
     "log": {"required": True, "help": "Parquet log of matcher calls"},
     "every": {"metavar": "INTERVAL", "help": "keep running, such as '1 minute'; default: stop when idle"},
+    "max_files": {"type": int, "help": "queue files that one batch takes at most; default: all"},
+    "paths": {"required": True, "nargs": "+", "metavar": "FILE"},
+    "given_day": {"metavar": "yyyyMMdd", "help": "default: the day in each file's name"},
+    "placeholder": {"help": "what stands before the record key in a blank name or publisher"},
+    "staging": {"required": True, "help": "folder for the plain result files"},
+    "store_root": {"required": True, "help": "folder for the downloads and their features"},
+    "extractor": {
+        "type": pkgutil.resolve_name,
+        "default": handoff.write_signature_features,
+        "metavar": "MODULE:FUNCTION",
+        "help": "writes a file's features, given both paths; default: files hold frame signatures",
+    },
+    "percent": {"type": int, "default": MatchRule.sample_percent, "help": "share of features that makes a match"},
     "folder": {"required": True, "help": "new folder for the model"},
     "first_held_out_day": {"required": True, "type": parse_day, "metavar": "yyyyMMdd"},
 }
 JOBS = {
-    "adopt": (adopt, "tables"),
-    "compact": (compact,),
+    "adopt": (upkeep.adopt_tables, "tables"),
+    "adopt-database": (adopt_database, "tables", "placeholder"),
+    "compact": (upkeep.compact,),
+    "merge-labels": (upkeep.merge_duplicate_labels, "percent"),
     "daily-cycle": (cycle.daily_cycle,),
     "feed-to-report": (cycle.feed_to_report,),
     "daily-input": (imports.daily_input,),
     "load-feeds": (imports.load_all_feeds,),
+    "import-files": (imports.import_files, "paths", "given_day"),
     "resolve": (resolution.resolve_urls,),
     "dispatch-new": (dispatch.dispatch_new_downloads,),
     "dispatch-download-retries": (dispatch.dispatch_download_retries,),
     "dispatch-match-retries": (dispatch.dispatch_match_retries,),
     "requeue": (dispatch.requeue_stalled_tasks,),
     "download": (resolution.download_claimed_urls,),
+    "hand-off": (handoff.hand_off_media, "store_root", "extractor"),
     "match": (resolution.match_downloaded_urls,),
     "merge-matcher-log": (merge_matcher_log, "log"),
     "ingest": (ingestion.ingest_creatives,),
@@ -117,11 +136,13 @@ JOBS = {
     "backfill": (backfill.backfill_unmatched,),
     "propagate-labels": (backfill.propagate_creative_labels,),
     "daily-return": (delivery.daily_return,),
+    "redeliver": (delivery.redeliver_stale,),
+    "upload-staged": (upload_staged, "days", "staging"),
     "export-results": (export_results, "days"),
     "export-creatives": (export_creatives, "days"),
     "watch": (watch, "every"),
-    "work": (work, "every"),
-    "monitor": (monitor, "every"),
+    "work": (work, "every", "max_files"),
+    "monitor": (monitor, "every", "max_files"),
     "train-match-rule": (training.train_match_rule, "folder"),
     "train-failure-model": (training.train_failure_model, "folder", "first_held_out_day"),
 }
@@ -133,10 +154,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser()
     given = parser.parse_args(arguments)
     job, *options = JOBS[given.job]
+    run = _run(build_session(), given)
     try:
-        job(_run(build_session(), given), **{option: getattr(given, option) for option in options})
+        result = run.state.retrying(partial(job, run, **{option: getattr(given, option) for option in options}))
     except ingestion.DayRefused as refusal:
         parser.exit(1, f"{refusal}\n")
+    if isinstance(result, Delivered) and result.failed:
+        parser.exit(1, "".join(f"{day} failed: {error}\n" for day, error in sorted(result.failed.items())))
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -144,6 +168,7 @@ def _parser() -> argparse.ArgumentParser:
     common.add_argument("--state", required=True, help="folder of the ledgers, the index and the queues")
     common.add_argument("--inbox", help="folder that the customer delivers to; default: STATE/inbox")
     common.add_argument("--outbox", help="folder that the customer collects from; default: STATE/outbox")
+    common.add_argument("--media", help="folder of downloads and local copies; default: STATE/media")
     common.add_argument("--as-of", type=_instant, help="ISO run time, UTC unless it says otherwise; default: now")
     common.add_argument("--settings", type=Path, help="TOML file that overrides rules and limits")
     common.add_argument("--responses", help="Parquet store of landed responses; default: fetch from the hosts")
@@ -176,17 +201,14 @@ def _run(spark: SparkSession, given: argparse.Namespace) -> Run:
         fetcher=Fetcher(landed, given.transfer or (None if given.responses else HttpTransfer())),
         extractor=decoded_by(given.decoder) if given.decoder else signature_text,
         settings=Settings.from_mapping(tomllib.loads(given.settings.read_text()) if given.settings else {}),
+        media_root=given.media,
     )
 
 
-def _fed_from(queues: Sequence[str], start: Callable[..., StreamingQuery]) -> Callable[..., StreamingQuery]:
-    return lambda run, every: start(run, stream_queues(run.spark, run.state.queue_root, *queues), every)
-
-
 def _run_streams(run: Run, every: str | None, *starts: Callable[..., StreamingQuery]) -> None:
     """Work the streams off one after the other, or keep them all running until one of them fails."""
     for start in starts:
-        query = start(run, every)
+        query = start(run, interval=every)
         if not every:
             query.awaitTermination()
     if every:

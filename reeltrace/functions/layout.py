@@ -12,6 +12,7 @@ CREATIVE_ROOT = "ReferenceCreative"
 CREATIVE_REPORT_ROOT = "AdsIngestion"
 LOCAL_COPY_ROOT = "reference"
 DOWNLOAD_ROOT = "video"
+RESPONSE_ROOT = "responses"
 LIST_NAME = "filelist.txt"
 RECORDS_PER_FOLDER = 10_000
 
@@ -50,9 +51,14 @@ def slug(text: str) -> str:
 
 
 def storable_name(name: str) -> str:
-    """The name itself if a file and a manifest line can carry it, else its slug."""
-    fits = rf"{stays_in_folder(name)} AND octet_length({name}) <= 255 AND {name} NOT RLIKE r'\p{{Cntrl}}'"
-    return f"IF({fits}, {name}, {slug(name)})"
+    """The name itself if a file can have it, else its slug."""
+    fits = f"{stays_in_folder(name)} AND octet_length({name}) <= 255 AND NOT contains({name}, chr(0))"
+    return f"""IF({fits}, {name}, {slug(f"coalesce({name}, '')")})"""
+
+
+def storable_path(path: str) -> str:
+    """A relative path that can't lead out of its root: every part is made a :func:`storable_name`."""
+    return f"array_join(transform(split({path}, '/'), step -> {storable_name('step')}), '/')"
 
 
 def asset_folder(feed_name: str = "csv_file") -> str:
@@ -64,4 +70,9 @@ def asset_folder(feed_name: str = "csv_file") -> str:
 
 def task_folder() -> str:
     """:func:`asset_folder` for any task, however odd its feed name."""
-    return asset_folder(f"IF({stays_in_folder('csv_file')}, csv_file, 'unnamed')")
+    return asset_folder(storable_name("csv_file"))
+
+
+def response_path(url: str) -> str:
+    """Where the content of a URL is kept if it is fetched ahead of any row."""
+    return f"concat('{RESPONSE_ROOT}/', left(md5({url}), 3), '/', md5({url}))"

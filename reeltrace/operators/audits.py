@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from reeltrace.functions.layout import DOWNLOAD_ROOT
 from reeltrace.functions.statuses import HAS_FILE, IS_OWNER
-from reeltrace.operators.blobs import digests
 from reeltrace.operators.downloads import NAME, is_reusable
 from reeltrace.operators.skew import lookup, numbered
 from reeltrace.runtime import cut, exprs, union_all
 from reeltrace.settings import DownloadRule
+from reeltrace.sources.contents import digests
 
 
 def ledger_problems(ledger: DataFrame, index: DataFrame) -> DataFrame:
@@ -98,20 +98,25 @@ def store_problems(blobs: DataFrame, ledger: DataFrame) -> DataFrame:
     return lookup(checked, originals, "file_md5").selectExpr("file_path", "owner_id", verdict, "file_size", "n_urls")
 
 
-def outdated_results(ledger: DataFrame, return_days: DataFrame) -> DataFrame:
-    """Delivered result files with rows that changed after their export began. ``return_days`` has a row a day."""
+def with_changed(ledger: DataFrame, return_days: DataFrame) -> DataFrame:
+    """The rows of delivered days, and whether each ``changed`` after its export began. A day has one record."""
     delivered = return_days.where("status = 'upload_ok' AND ex_start > 0").selectExpr(
         "daily AS url_date", "try_multiply(ex_start, 1000000) AS exported_micros"
     )
-    changed = "unix_micros(updated_at) > exported_micros"
+    changed = "(unix_micros(updated_at) > exported_micros) IS TRUE AS changed"
+    return ledger.join(F.broadcast(delivered), "url_date").selectExpr("* EXCEPT (exported_micros)", changed)
+
+
+def outdated_results(ledger: DataFrame, return_days: DataFrame) -> DataFrame:
+    """Delivered result files with rows that changed after their export began."""
     per_file = (
-        ledger.join(F.broadcast(delivered), "url_date")
+        with_changed(ledger, return_days)
         .groupBy("url_date", "csv_file")
         .agg(
             *exprs(
                 "count(*) AS n_urls",
-                f"count_if({changed}) AS n_changed",
-                f"count_if({changed} AND match_meta IS NOT NULL) AS n_changed_labelled",
+                "count_if(changed) AS n_changed",
+                "count_if(changed AND match_meta IS NOT NULL) AS n_changed_labelled",
                 "max(updated_at) AS last_change",
             )
         )

@@ -1,41 +1,24 @@
-"""Digests of stored files. They are taken at the scan, so only names and digests are shuffled."""
+"""Copies among stored files. Only paths, digests and locations are shuffled, never bytes."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from datetime import date
-
 from pyspark.sql import DataFrame
 
-from reeltrace.functions.layout import day_path
 from reeltrace.functions.text import content_id
 from reeltrace.operators.skew import lookup
 from reeltrace.runtime import cut, exprs
-
-
-def in_day_folders(blobs: DataFrame, root: str, days: Iterable[date]) -> DataFrame:
-    """The files below some day folders, by a filter that reaches the Parquet scan."""
-    tests = [f"startswith(file_path, '{day_path(root, day)}/')" for day in days]
-    return blobs.where(" OR ".join(tests) or "false")
-
-
-def digests(blobs: DataFrame) -> DataFrame:
-    """Size and MD5 of each file. An unreadable file has size 0 and no digest."""
-    return blobs.selectExpr(
-        "file_path", "bigint(coalesce(octet_length(content), 0)) AS file_size", "md5(content) AS file_md5"
-    )
+from reeltrace.sources.contents import digests
 
 
 def copies(blobs: DataFrame) -> DataFrame:
-    """:func:`digests` with each file's content id and the number of files that have the same bytes."""
-    files = cut(digests(blobs))
+    """Each file's size, digest and content id, and the number of files that have the same bytes."""
+    files = cut(digests(blobs).select("file_path", "file_size", "file_md5"))
     counts = files.groupBy("file_md5").agg(*exprs("count(*) AS n_copies"))
     return lookup(files.selectExpr("*", f"{content_id('file_md5')} AS content_id"), counts, "file_md5")
 
 
-def distinct_contents(blobs: DataFrame) -> DataFrame:
-    """Each readable content once, with its number of files and the time of the first."""
-    readable = blobs.where("content IS NOT NULL").selectExpr("md5(content) AS file_md5", "*")
-    return readable.groupBy("file_md5").agg(
-        *exprs("first(content) AS content", "count(*) AS n_files", "min(modified_at) AS first_seen")
+def distinct_contents(files: DataFrame) -> DataFrame:
+    """Each readable content of located files once, with one location, its number of files and the time of the first."""
+    return files.where("file_md5 IS NOT NULL").groupBy("file_md5").agg(
+        *exprs("min(location) AS location", "count(*) AS n_files", "min(modified_at) AS first_seen")
     )

@@ -10,17 +10,20 @@ the few of them that registered.
 
 from __future__ import annotations
 
+import math
+from itertools import count
+
 from pyspark.sql import DataFrame
 
 from reeltrace.operators.first_come import CLAIMS_PER_BLOCK, CONTESTED, FREE, TAKEN, sweep
 from reeltrace.operators.similarity import FILES_PER_CROWD, feature_sets, overlaps, probes_of, rank_scenes
-from reeltrace.operators.skew import having, lacking, lookup, shortlist
+from reeltrace.operators.skew import first_rows, having, lacking, lookup, shortlist
 from reeltrace.runtime import cut, cut_measuring, exprs, spill, union_all
 from reeltrace.settings import MatchRule
 
-MAX_PASSES = 1_000
-
 _FIRST_FRONT = 16
+# The results of so many passes are stored as one table, which keeps the final plan small.
+_UNITED_PASSES = 32
 _ENTRY_PRECEDES = "(entry_turn IS NULL OR entry_turn < turn)"
 
 
@@ -32,7 +35,6 @@ def match_or_register(
     *,
     crowd: int = FILES_PER_CROWD,
     block: int = CLAIMS_PER_BLOCK,
-    max_passes: int = MAX_PASSES,
 ) -> DataFrame:
     """Label ``arrivals``: rows with a unique sortable ``turn``, a ``file_md5`` and an ``own_label``.
 
@@ -45,7 +47,7 @@ def match_or_register(
     )
     newcomers = fingerprints.selectExpr("file_md5", "hashes").join(contents, "file_md5")
     sets = feature_sets(newcomers, index, rule.entry_percent)
-    hits = _hits_on_entries(sets, rule, crowd, block, max_passes)
+    hits = _hits_on_entries(sets, rule, crowd, block)
 
     option = "struct(-n_shared AS rank, label, entry_turn AS since)"
     options = hits.groupBy("item").agg(
@@ -76,33 +78,40 @@ def new_entries(labelled: DataFrame, fingerprints: DataFrame) -> DataFrame:
     return fingerprints.join(shortlist(registered), "file_md5").selectExpr("label", "hashes")
 
 
-def _hits_on_entries(sets: DataFrame, rule: MatchRule, crowd: int, block: int, max_passes: int) -> DataFrame:
-    """Decide which new files register, and return all matches with them and with the old index."""
+def _hits_on_entries(sets: DataFrame, rule: MatchRule, crowd: int, block: int) -> DataFrame:
+    """Decide which new files register, and return all matches with them and with the old index.
+
+    Every pass decides at least the earliest open file, so there are as many passes as the files need.
+    """
     in_crowd = f"is_sample AND exists(scenes, part -> part.n_samples > {crowd} AND 100 * part.reach >= needed)"
     ranked, any_crowd = cut_measuring(rank_scenes(sets, rule, mutual=True), f"bool_or({in_crowd})")
     probes, is_crowded = probes_of(ranked), f"is_sample AND n_samples > {crowd}"
     crowded = waiting = probes.where(is_crowded)
-    plain_hits = cut(_hits(ranked, probes.where("is_sample"), probes.where(f"NOT ({is_crowded})"), rule))
-    hits, winners, claims = [plain_hits], [], _claims(plain_hits)
+    rivalries = cut(_hits(ranked, probes.where("is_sample"), probes.where(f"NOT ({is_crowded})"), rule))
+    hits, winners, claims, n_before = [rivalries], [], _claims(rivalries), math.inf
 
-    for done in range(max_passes):
+    for done in count():
         if any_crowd:
             claims = claims.unionByName(_crowd_claims(ranked, waiting, rule, _FIRST_FRONT * 4 ** min(done, 3)))
         _, verdicts, n_open = sweep(claims, block)
-        won = verdicts.where("won")
+        won, open_hits = verdicts.where("won"), rivalries
         winners.append(won.selectExpr("item AS entry", "won"))
         if any_crowd:
             hits.append(cut(_hits(ranked, crowded, having(crowded, won, "item"), rule)))
+            open_hits = rivalries.unionByName(hits[-1])
         if not n_open:
             return lookup(union_all(hits), union_all(winners), "entry").where("entry_turn IS NULL OR won")
+        if n_open >= n_before:
+            raise RuntimeError(f"a pass has left {n_open} files undecided without deciding any")
 
-        beaten = having(union_all(hits).where(_ENTRY_PRECEDES), winners[-1], "entry")
+        beaten = having(open_hits.where(_ENTRY_PRECEDES), winners[-1], "entry")
         still_open = lacking(verdicts.where("won IS NULL"), beaten, "item")
         undecided = spill(having(ranked.selectExpr("item", "turn"), still_open, "item"))
-        rivalries = having(having(plain_hits, undecided, "item"), undecided.selectExpr("item AS entry"), "entry")
+        rivalries = spill(having(having(rivalries, undecided, "item"), undecided.selectExpr("item AS entry"), "entry"))
         claims = _claims(rivalries).unionByName(_own_claims(undecided, FREE))
-        waiting = having(crowded, undecided, "item")
-    raise RuntimeError(f"files are still undecided after {max_passes} passes")
+        waiting, n_before = having(crowded, undecided, "item"), n_open
+        if len(winners) == _UNITED_PASSES:
+            hits, winners = [spill(union_all(hits))], [spill(union_all(winners))]
 
 
 def _hits(ranked: DataFrame, samples: DataFrame, entries: DataFrame, rule: MatchRule) -> DataFrame:
@@ -130,8 +139,7 @@ def _own_claims(items: DataFrame, standing: int | str) -> DataFrame:
 
 def _crowd_claims(ranked: DataFrame, waiting: DataFrame, rule: MatchRule, width: int) -> DataFrame:
     """Compare the first ``width`` files of each crowded scene. Those further back must wait for them."""
-    queued = waiting.selectExpr("*", "row_number() OVER (PARTITION BY scene ORDER BY turn) AS place")
-    front = cut(queued.where(f"place <= {width}"))
+    front = cut(first_rows(waiting, ["scene"], "turn", width))
     tally = union_all([waiting.selectExpr("item", "turn"), front.selectExpr("item", "turn", "place")])
     seen = tally.groupBy("item", "turn").agg(*exprs("count(*) = 2 * count(place) AS in_every_front"))
     places = _own_claims(seen, f"IF(in_every_front, {FREE}, {CONTESTED})")

@@ -9,10 +9,10 @@ from reeltrace.functions.layout import CREATIVE_ROOT, LOCAL_COPY_ROOT, in_day_fo
 from reeltrace.functions.sql import literals, one_of
 from reeltrace.functions.statuses import CREATIVE_FAILURES
 from reeltrace.functions.text import stripped
-from reeltrace.operators.blobs import digests
 from reeltrace.operators.skew import lookup, numbered_by_day
 from reeltrace.runtime import exprs
 from reeltrace.settings import FailureGate
+from reeltrace.sources.contents import located
 
 _NAMES_PER_PIECE = 4_096
 
@@ -27,8 +27,8 @@ def listed_names(list_lines: DataFrame) -> DataFrame:
 def verify_creatives(list_lines: DataFrame, blobs: DataFrame) -> DataFrame:
     """Number each day's names and check each file against the digest that its name starts with.
 
-    ``verdict`` is ``present``, ``md5_err`` or ``no_exists``. For a present file, ``file_path`` and
-    ``file_md5`` name a sound copy. ``stale`` says that the local copy should be fetched again.
+    ``verdict`` is ``present``, ``md5_err`` or ``no_exists``. For a present file, ``file_md5`` and
+    ``location`` name a sound copy. ``stale`` says that the local copy should be fetched from ``source_location``.
     """
     names = numbered_by_day(listed_names(list_lines), "video_date", ["line_no"], "number")
     sound_copy = """CASE WHEN source.file_md5 IS NULL THEN NULL
@@ -43,12 +43,11 @@ def verify_creatives(list_lines: DataFrame, blobs: DataFrame) -> DataFrame:
                 WHEN sound IS NULL THEN 'md5_err'
                 ELSE 'present' END AS verdict""",
         "coalesce(sound.file_size, source.file_size, 0) AS file_size",
-        "sound.file_path",
         "sound.file_md5",
+        "sound.location",
         "position",
-        "source_path",
+        "source.location AS source_location",
         "local_path",
-        "local IS NOT NULL AS has_local",
         "stale",
     )
 
@@ -122,14 +121,14 @@ def labels_by_digest(creative_ledger: DataFrame) -> DataFrame:
 
 
 def _with_copies(names: DataFrame, blobs: DataFrame) -> DataFrame:
-    located = names.selectExpr(
+    placed = names.selectExpr(
         "*",
         f"{in_day_folder(CREATIVE_ROOT, 'video_date', 'filename')} AS source_path",
         f"{local_copy_path('video_date', 'filename')} AS local_path",
     )
     for copy, root in (("source", CREATIVE_ROOT), ("local", LOCAL_COPY_ROOT)):
-        stored = digests(blobs.where(f"startswith(file_path, '{root}/')"))
+        stored = located(blobs).where(f"startswith(file_path, '{root}/')")
         described = stored.selectExpr(f"file_path AS {copy}_path", f"struct(*) AS {copy}")
-        located = lookup(located, described, f"{copy}_path")
+        placed = lookup(placed, described, f"{copy}_path")
     stale = "source.file_md5 IS NOT NULL AND local.file_md5 IS DISTINCT FROM left(filename, 32)"
-    return located.selectExpr("*", f"{stale} AS stale")
+    return placed.selectExpr("*", f"{stale} AS stale")

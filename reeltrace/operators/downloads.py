@@ -7,23 +7,24 @@ done on at most one row per day, so a spot that fills a third of the feeds makes
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reeltrace.functions.layout import task_folder
+from reeltrace.functions.layout import response_path, storable_name, task_folder
 from reeltrace.functions.sql import once
 from reeltrace.functions.statuses import IS_OWNER
 from reeltrace.functions.urls import fallback_url
-from reeltrace.operators.skew import lacking, lookup, pick
-from reeltrace.runtime import cut, cut_measuring, union_all
+from reeltrace.operators.skew import first_rows, lacking, lookup, pick
+from reeltrace.runtime import cut, cut_measuring, exprs, spill, union_all
+from reeltrace.schemas import RESPONSES
 from reeltrace.settings import DownloadRule
+from reeltrace.sources.contents import located
 from reeltrace.sources.fetching import Fetcher
+from reeltrace.sources.media import MediaStore
 
 NAME = ("file_name", "domain")
 
-_TASKS_PER_LANE = 16
+_TASKS_PER_LANE = 1_000
 
 
 def is_reusable(rule: DownloadRule) -> str:
@@ -58,34 +59,33 @@ def with_owner(rows: DataFrame, owners: DataFrame, rule: DownloadRule = Download
 
 def response_outcomes(responses: DataFrame) -> DataFrame:
     """What each response amounts to. A fetch succeeded only if it ended well and brought some bytes."""
-    sized = responses.selectExpr(
-        "*",
-        "bigint(coalesce(octet_length(content), 0)) AS file_size",
-        "(exit_code = 0 AND octet_length(content) > 0) IS TRUE AS fetched",
-    )
-    return sized.selectExpr(
+    return located(responses).selectExpr("*", "(exit_code = 0 AND file_size > 0) IS TRUE AS fetched").selectExpr(
         "url",
         "fetched",
         "exit_code",
         "file_size",
-        "IF(fetched, md5(content), NULL) AS file_md5",
+        "IF(fetched, file_md5, NULL) AS file_md5",
         "IF(fetched AND elapsed_ms > 0, (file_size DIV 1024) * 1000 DIV elapsed_ms, 0) AS download_speed",
+        "location",
     )
 
 
-def fetch_each(rows: DataFrame, fetcher: Fetcher) -> DataFrame:
-    """The response for each distinct ``url`` that can be reached, without reuse or fallback."""
+def fetch_each(rows: DataFrame, fetcher: Fetcher, store: MediaStore) -> DataFrame:
+    """Get each distinct ``url`` into the store, without reuse or fallback. Returns rows like ``RESPONSES``."""
     urls, known = rows.selectExpr("url").distinct(), fetcher.known(rows.sparkSession)
-    responses = pick(known, urls, "url")
-    if fetcher.transfer is None:
-        return responses
-    return responses.unionByName(fetcher.fetch(lacking(urls, known, "url").selectExpr("array(url) AS urls")))
+    responses, path = pick(known, urls, "url"), response_path("url")
+    if fetcher.transfer is not None:
+        lanes = lacking(urls, known, "url").selectExpr(f"array(struct(array(url) AS urls, {path} AS file_path)) tasks")
+        responses = responses.unionByName(fetcher.fetch(lanes, store))
+    responses = cut(responses.selectExpr("*", f"IF(exit_code = 0 AND file_size > 0, {path}, NULL) AS file_path"))
+    store.put(responses.where("file_path IS NOT NULL"))
+    return RESPONSES.conform(responses.selectExpr("*", f"{store.uri('file_path')} AS file"))
 
 
 def with_response(rows: DataFrame, responses: DataFrame) -> DataFrame:
     """Add the :func:`response_outcomes` of each row's ``url``. No response is a failure without bytes."""
     unreachable = {"fetched": False, "file_size": 0, "download_speed": 0}
-    return lookup(rows, response_outcomes(responses), "url").fillna(unreachable)
+    return lookup(rows, response_outcomes(responses).drop("location"), "url").fillna(unreachable)
 
 
 def try_fallbacks(ledger: DataFrame, responses: DataFrame, rule: DownloadRule = DownloadRule()) -> DataFrame:
@@ -96,12 +96,17 @@ def try_fallbacks(ledger: DataFrame, responses: DataFrame, rule: DownloadRule =
 
 
 def download(
-    tasks: DataFrame, owners: DataFrame, fetcher: Fetcher, rule: DownloadRule = DownloadRule()
-) -> tuple[DataFrame, DataFrame]:
-    """Settle tasks: ledger-shaped rows with a unique sortable ``turn``.
-
-    Returns the stored outcomes (``reused``, ``fetched`` or ``failed``) and the responses behind them, in which an
-    outcome's ``fetched_url`` finds its bytes.
+    tasks: DataFrame,
+    owners: DataFrame,
+    fetcher: Fetcher,
+    store: MediaStore | None = None,
+    rule: DownloadRule = DownloadRule(),
+    folder: str = task_folder(),
+) -> DataFrame:
+    """Settle tasks, ledger-shaped rows with a unique sortable ``turn``, as ``reused``, ``fetched`` or ``failed``.
+
+    A fetched file belongs in the task's ``folder``, at the outcome's ``video_path``, and its bytes lie at ``location``.
+    A live transfer writes them right there in the ``store``. The outcomes are stored.
     """
     kept = ("id", "turn", *NAME, "url_date", "csv_file", "csv_file_number")
     retried = f"owner IS NULL AND download_count >= {rule.fallback_after_attempts}"
@@ -109,17 +114,18 @@ def download(
         *kept,
         "owner",
         "IF(owner IS NULL, url, NULL) AS url",
+        f"IF(owner IS NULL, concat({folder}, '/', {storable_name('file_name')}), NULL) AS video_path",
         once(f"IF({retried}, {fallback_url('url')}, NULL)") + " AS fallback",
     )
     wanted = cut(wanted)
     addresses = wanted.selectExpr("explode(array(url, fallback)) AS url")
     responses = pick(fetcher.known(tasks.sparkSession), addresses, "url")
-    is_pending = "outcome != 'reused' AND size(untried) > 0"
-    for wave in count():
+    is_pending = "outcome != 'reused' AND size(untried.urls) > 0"
+    while True:
         outcomes, any_pending = cut_measuring(_settle(wanted, responses, rule), f"bool_or({is_pending})")
         if fetcher.transfer is None or not any_pending:
-            return outcomes.drop("untried"), responses
-        responses = responses.unionByName(fetcher.fetch(_lanes(outcomes.where(is_pending), wave, rule)))
+            return outcomes.drop("untried")
+        responses = spill(responses.unionByName(fetcher.fetch(_lanes(outcomes.where(is_pending), rule), store)))
 
 
 def _covers(owner: str, rule: DownloadRule, day: str = "url_date") -> str:
@@ -138,8 +144,7 @@ def _settle(wanted: DataFrame, responses: DataFrame, rule: DownloadRule) -> Data
         f"""array_compact(array(IF(direct IS NULL, url, NULL),
                                 IF({needs_second} AND second IS NULL, fallback, NULL))) AS untried""",
     )
-    # The digest names the file, so that fetching again never replaces bytes that other rows point to.
-    tried = cut(tried.selectExpr("*", f"concat({task_folder()}, '/', result.file_md5) AS video_path"))
+    tried = cut(tried)
 
     earlier = f"array_min(filter(heirs, heir -> heir.turn < turn AND {_covers('heir', rule)}))"
     offered = lookup(tried, _new_owners(tried, rule), *NAME).selectExpr("*", f"{earlier} AS heir")
@@ -165,8 +170,8 @@ def _settle(wanted: DataFrame, responses: DataFrame, rule: DownloadRule) -> Data
         "file.video_path",
         "IF(outcome = 'reused', NULL, coalesce(result.file_size, 0)) AS file_size",
         "IF(outcome = 'fetched', result.download_speed, NULL) AS download_speed",
-        "IF(outcome = 'fetched', result.url, NULL) AS fetched_url",
-        "untried",
+        "IF(outcome = 'fetched', result.location, NULL) AS location",
+        "struct(untried AS urls, video_path AS file_path) AS untried",
     )
 
 
@@ -183,18 +188,15 @@ def _new_owners(tried: DataFrame, rule: DownloadRule) -> DataFrame:
     return days.selectExpr(*NAME, f"aggregate(tasks, array(get(tasks, 0)), {succession}) AS heirs")
 
 
-def _lanes(pending: DataFrame, wave: int, rule: DownloadRule) -> DataFrame:
-    """Lists of addresses to try in order until one works.
+def _lanes(pending: DataFrame, rule: DownloadRule) -> DataFrame:
+    """Lists of tasks to try in order until one works.
 
-    A name gets one lane at a time, so nothing is fetched for a task that can reuse. Only a name that goes
-    on failing for several waves gets more and more lanes at once, lest it hold up the whole job.
+    A name has a single lane, so nothing is fetched for a task that can reuse. While the name goes on failing, each
+    wave feeds its lane the next tasks.
     """
-    width = _TASKS_PER_LANE * 4 ** min(max(wave - 2, 0), 8)
-    reusable = is_reusable(rule)
-    addresses = pending.where(reusable).groupBy(*NAME, "untried").agg(F.expr("min(turn) AS turn"))
-    place = "row_number() OVER (PARTITION BY file_name, domain ORDER BY turn)"
-    front = addresses.selectExpr("*", f"{place} AS place").where(f"place <= {width}")
-    lanes = front.groupBy(*NAME, F.expr(f"(place - 1) DIV {_TASKS_PER_LANE}")).agg(
-        F.expr("array_distinct(flatten(sort_array(collect_list(struct(place, untried))).untried)) AS urls")
-    )
-    return lanes.selectExpr("urls").union(pending.where(f"{reusable} IS NOT TRUE").selectExpr("untried"))
+    reusable, earliest = is_reusable(rule), exprs("min(turn) AS turn", "min_by(untried, turn) AS task")
+    addresses = pending.where(reusable).groupBy(*NAME, "untried.urls").agg(*earliest)
+    in_order = exprs("sort_array(collect_list(struct(place, task))).task AS tasks")
+    lanes = first_rows(addresses, NAME, "turn", _TASKS_PER_LANE).groupBy(*NAME).agg(*in_order)
+    singles = pending.where(f"{reusable} IS NOT TRUE").groupBy("untried.urls").agg(*earliest)
+    return lanes.select("tasks").union(singles.selectExpr("array(task)"))

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltrace.functions.sql import literal
-from reeltrace.operators.first_come import CLAIMS_PER_BLOCK, CONTESTED, FREE, TAKEN, first_come
-from reeltrace.operators.skew import lookup, numbered
+from reeltrace.operators.first_come import CLAIMS_PER_BLOCK, CONTESTED, FREE, first_come
+from reeltrace.operators.skew import lookup
 from reeltrace.runtime import cut, exprs, union_all
 from reeltrace.settings import FieldLimits
 
@@ -23,7 +23,7 @@ def file_verdicts(
 ) -> DataFrame:
     """Give each parsed file a ``verdict``, as if files were loaded singly by ``day_order`` and name.
 
-    A file loads whole or not at all, and a rejected file reserves no keys. ``item`` is the file's place
+    A file loads whole or not at all, and a rejected file reserves no keys. ``item`` rises
     in that order. ``parsed`` is read several times, so it should be stored.
     """
     keys = parsed.groupBy("ad_idc", *FILE).agg(*exprs("count(ad_idc) AS n", "count(damage) AS n_damaged"))
@@ -33,27 +33,25 @@ def file_verdicts(
                    WHEN max(n) > 1 THEN 'repeated_key'
                    WHEN bool_or(known) THEN 'known_key' END"""
     checked = union_all([keys, known]).groupBy(*FILE).agg(*exprs(f"{flaw} AS flaw", "sum(n) AS n_records"))
-    files, _ = numbered(cut(checked.selectExpr("*", f"{day_order} AS day")), ["day", "csv_file"], "item")
+    ordered = checked.orderBy(F.expr(day_order), "csv_file")
+    files = cut(ordered.selectExpr("*", "monotonically_increasing_id() AS item"))
 
     sound_keys = lookup(parsed.where("csv_file_number > 0"), files.where("flaw IS NULL"), *FILE, how="inner")
-    own_claims = files.selectExpr("item", "string(item) AS resource", f"IF(flaw IS NULL, {FREE}, {TAKEN}) standing")
-    claims = own_claims.unionByName(_shared_key_claims(sound_keys)).selectExpr("*", "item AS turn")
-    verdicts = files.join(first_come(claims, block), "item").selectExpr(
-        *FILE,
-        "coalesce(flaw, IF(won, 'loaded', 'taken_key')) AS verdict",
-        "n_records",
-        "IF(won, n_records, 0) AS n_loaded",
-        "item",
+    contests = first_come(_shared_key_claims(sound_keys).selectExpr("*", "item AS turn"), block)
+    verdicts = files.join(contests, "item", "left").selectExpr(
+        *FILE, "coalesce(flaw, IF(won IS FALSE, 'taken_key', 'loaded')) AS verdict", "n_records", "item"
     )
-    return cut(verdicts)
+    return cut(verdicts.selectExpr("* EXCEPT (item)", "IF(verdict = 'loaded', n_records, 0) AS n_loaded", "item"))
 
 
-def new_ledger_rows(parsed: DataFrame, verdicts: DataFrame, last_id: int, as_of: datetime) -> DataFrame:
-    """The ledger rows of the loaded files, with ids that rise from ``last_id`` in load order.
+def new_ledger_rows(
+    parsed: DataFrame, verdicts: DataFrame, last_id: int, as_of: datetime, day: str = "folder_day"
+) -> DataFrame:
+    """The ledger rows of the loaded files under their ``day``, with ids that rise from ``last_id`` in load order.
 
     An empty name or publisher becomes null, so that it never equals another one.
     """
-    loaded = _records_before(verdicts.where("n_loaded > 0"))
+    loaded = records_before(verdicts.where("n_loaded > 0"))
     counters = ("brother_id", "error_code", "download_speed", "download_count", "file_size", "duration")
     return lookup(parsed.where("csv_file_number > 0"), loaded, *FILE, how="inner").selectExpr(
         f"{last_id} + n_before + csv_file_number AS id",
@@ -61,19 +59,30 @@ def new_ledger_rows(parsed: DataFrame, verdicts: DataFrame, last_id: int, as_of:
         "url",
         "nullif(filename, '') AS file_name",
         "nullif(publisher_name, '') AS domain",
-        "folder_day AS url_date",
+        f"{day} AS url_date",
         "csv_file",
         "csv_file_number",
         "'new' AS status",
         "true AS is_valid_url",
         "true AS is_valid_file",
-        "false AS is_ingested",
+        *(f"false AS {column}" for column in ("is_ingested", "file_from_stream", "label_from_stream")),
         *(f"0 AS {column}" for column in (*counters, "query_count")),
         *(f"string(NULL) AS {column}" for column in ("file_md5", "video_path", "feature_dir", "match_meta")),
         *(f"{literal(as_of)} AS {column}" for column in ("created_at", "updated_at")),
     )
 
 
+def records_before(loaded: DataFrame) -> DataFrame:
+    """A running total of records over the files: within blocks of files, plus the earlier blocks' totals."""
+    blocked = loaded.selectExpr("*", f"item DIV {_FILES_PER_BLOCK} AS block")
+    totals = blocked.groupBy("block").agg(F.expr("sum(n_loaded) AS n")).agg(F.expr("collect_list(struct(*)) totals"))
+    starts = totals.selectExpr("totals", "explode(totals.block) AS block").selectExpr(
+        "block", "aggregate(totals, 0L, (sum, other) -> sum + IF(other.block < block, other.n, 0)) AS start"
+    )
+    running = "sum(n_loaded) OVER (PARTITION BY block ORDER BY item)"
+    return blocked.join(starts, "block").selectExpr(*FILE, f"start + {running} - n_loaded AS n_before")
+
+
 def overlong_records(records: DataFrame, limits: FieldLimits = FieldLimits()) -> DataFrame:
     """Records with a field that is suspiciously long. They are only reported, and load like any other."""
     measured = records.selectExpr(
@@ -118,14 +127,3 @@ def _shared_key_claims(keys: DataFrame) -> DataFrame:
     shared = holders.where("n > 1").selectExpr("ad_idc", "low", "concat_ws(':', n, low, high, mix) AS resource")
     held = lookup(keys.selectExpr("item", "ad_idc"), shared, "ad_idc", how="inner")
     return held.selectExpr("item", "resource", f"IF(item = low, {FREE}, {CONTESTED}) AS standing").distinct()
-
-
-def _records_before(loaded: DataFrame) -> DataFrame:
-    """A running total of records over the files: within blocks of files, plus the earlier blocks' totals."""
-    blocked = loaded.selectExpr("*", f"item DIV {_FILES_PER_BLOCK} AS block")
-    totals = blocked.groupBy("block").agg(F.expr("sum(n_loaded) AS n")).agg(F.expr("collect_list(struct(*)) totals"))
-    starts = totals.selectExpr("totals", "explode(totals.block) AS block").selectExpr(
-        "block", "aggregate(totals, 0L, (sum, other) -> sum + IF(other.block < block, other.n, 0)) AS start"
-    )
-    running = "sum(n_loaded) OVER (PARTITION BY block ORDER BY item)"
-    return blocked.join(starts, "block").selectExpr(*FILE, f"start + {running} - n_loaded AS n_before")

@@ -1,7 +1,8 @@
 """Turn media content into a fingerprint: the set of hashes of all runs of five frames.
 
 An *extractor* takes rows with a ``content`` column and replaces that column by ``outcome``, ``n_frames``
-and ``hashes``. ``hashes`` is null unless the outcome is ``ok``.
+and ``hashes``. ``hashes`` is null unless the outcome is ``ok``. The outcomes ``too_short`` and ``not_decodable``
+are facts about the content; ``extractor_failed`` is not, and is worth another try.
 """
 
 from __future__ import annotations
@@ -9,17 +10,19 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reeltrace.functions.sql import once
 from reeltrace.functions.text import words
 from reeltrace.operators.blobs import distinct_contents
-from reeltrace.operators.skew import pick, spread
 from reeltrace.runtime import exprs
 from reeltrace.sources.batches import Record, flat_map
+from reeltrace.sources.contents import with_content
 
 Extractor = Callable[[DataFrame], DataFrame]
 
 FRAMES_PER_FEATURE = 5
+EXTRACTOR_FAILED = "extractor_failed"
 
 
 def signature_text(contents: DataFrame, storable: bool = True) -> DataFrame:
@@ -31,33 +34,37 @@ def signature_text(contents: DataFrame, storable: bool = True) -> DataFrame:
     return _features(contents.selectExpr("* EXCEPT (content)", f"{once(frames)} AS frames"), storable)
 
 
-def decoded_by(decode: Callable[[bytes], Sequence[str]]) -> Extractor:
-    """An extractor from a function that gives a file's frame signatures. An error fails only that file."""
+def decoded_by(decode: Callable[[bytes], Sequence[str] | None]) -> Extractor:
+    """An extractor from a function that gives a file's frame signatures, or None if the bytes are no video.
+
+    An exception fails only that file, and only for this run.
+    """
 
     def work(row: Record) -> Iterator[Record]:
         try:
-            frames = list(decode(row.pop("content")))
+            frames = decode(row.pop("content"))
+            row |= {"frames": None if frames is None else list(frames), "failed": False}
         except Exception:
-            frames = None
-        yield row | {"frames": frames}
+            row |= {"failed": True}
+        yield row
 
     def extract(contents: DataFrame) -> DataFrame:
-        framed = contents.selectExpr("* EXCEPT (content)", "CAST(NULL AS ARRAY<STRING>) AS frames")
-        return _features(flat_map(contents, work, framed.schema))
+        framed = contents.selectExpr("* EXCEPT (content)", "CAST(NULL AS ARRAY<STRING>) AS frames", "false AS failed")
+        outcome = F.expr(f"IF(failed, '{EXTRACTOR_FAILED}', outcome)")
+        return _features(flat_map(contents, work, framed.schema)).withColumn("outcome", outcome).drop("failed")
 
     return extract
 
 
-def content_fingerprints(blobs: DataFrame, extractor: Extractor = signature_text) -> DataFrame:
-    """Extract once for each distinct content of a whole store."""
-    return extractor(distinct_contents(blobs)).drop("outcome", "n_frames")
+def content_fingerprints(files: DataFrame, extractor: Extractor = signature_text) -> DataFrame:
+    """Extract once for each distinct content among the located files of a whole store."""
+    return extractor(with_content(distinct_contents(files))).drop("outcome", "n_frames")
 
 
-def file_fingerprints(files: DataFrame, blobs: DataFrame, extractor: Extractor = signature_text) -> DataFrame:
-    """Extract once for each digest among ``(file_path, file_md5)`` rows, reading one of its files."""
-    chosen = files.where("file_md5 IS NOT NULL").groupBy("file_md5").agg(*exprs("min(file_path) AS file_path"))
-    contents = pick(blobs.selectExpr("file_path", "content"), chosen, "file_path")
-    return extractor(spread(contents).selectExpr("md5(content) AS file_md5", "content"))
+def file_fingerprints(files: DataFrame, extractor: Extractor = signature_text) -> DataFrame:
+    """Extract once for each digest among ``(file_md5, location)`` rows, in the task that reads one of its files."""
+    chosen = files.where("file_md5 IS NOT NULL").groupBy("file_md5").agg(*exprs("min(location) AS location"))
+    return extractor(with_content(chosen.select("location")).selectExpr("md5(content) AS file_md5", "content"))
 
 
 def _features(framed: DataFrame, storable: bool = True) -> DataFrame:

@@ -3,24 +3,23 @@
 from __future__ import annotations
 
 import json
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, astuple, dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltrace.functions.sql import literals
-from reeltrace.operators.fingerprints import file_fingerprints
-from reeltrace.operators.matching import stored_digests
-from reeltrace.operators.similarity import feature_sets, index_overlaps
+from reeltrace.operators.matching import Fingerprinter, extracted_anew
+from reeltrace.operators.similarity import confirm, feature_sets, index_overlaps
 from reeltrace.operators.skew import lookup
-from reeltrace.runtime import exprs
+from reeltrace.runtime import cut, exprs
 from reeltrace.settings import MatchRule
-
-LOWEST_PERCENT = 15
+from reeltrace.sources.media import MediaStore
 
 # Confidence is learned for hits and for misses in each tenth of overlap, 100% being a band of its own.
 _BANDS = 11
+_PERCENTS = ("100L * n_shared DIV s.size AS sample_percent", "100L * n_shared DIV e.size AS entry_percent")
 
 
 @dataclass(frozen=True)
@@ -47,11 +46,14 @@ class LearnedRule:
         )
 
 
-def labelled_examples(ledger: DataFrame, blobs: DataFrame, index: DataFrame) -> DataFrame:
-    """One row per finished digest that has a fingerprint: its ``recorded_label`` and its ``candidates``.
+def labelled_examples(
+    ledger: DataFrame, store: MediaStore, index: DataFrame, training: str, fingerprinter: Fingerprinter = extracted_anew
+) -> tuple[DataFrame, MatchRule]:
+    """One row per finished digest that has a fingerprint, with its ``recorded_label`` and its ``candidates``.
 
-    Candidates are the overlapping entries, best first. Of those with the same entry-side percentage only
-    the best can ever be chosen, so there are at most a hundred.
+    Also returns the loosest rule worth trying: the one that lets every ``training`` row reach its recorded label. A
+    looser one could only add wrong answers. Candidates are the entries that this rule admits, best first. Of those
+    with the same entry-side percentage only the best can ever be chosen, so there are at most 101.
     """
     recorded = (
         ledger.where("status = 'query_success' AND file_md5 IS NOT NULL")
@@ -59,26 +61,25 @@ def labelled_examples(ledger: DataFrame, blobs: DataFrame, index: DataFrame) ->
         .agg(F.expr("min(struct(match_meta IS NULL, id, video_path, match_meta)) AS row"))
         .selectExpr("file_md5", "row.video_path", "row.match_meta AS recorded_label")
     )
-    files = stored_digests(recorded, blobs)
-    sets = feature_sets(file_fingerprints(files, blobs).selectExpr("file_md5", "hashes"), index)
-    hits = index_overlaps(sets, MatchRule(LOWEST_PERCENT, LOWEST_PERCENT)).selectExpr(
-        "s.file_md5",
-        """struct(-n_shared AS rank, e.label, 100L * n_shared DIV s.size AS sample_percent,
-                  100L * n_shared DIV e.size AS entry_percent) AS hit""",
+    files = store.named(recorded)
+    recorded = lookup(recorded, files.selectExpr("file_path AS video_path", "file_md5 AS stored_md5"), "video_path")
+    sets = feature_sets(fingerprinter(files).selectExpr("file_md5 AS stored_md5", "hashes"), index)
+    loosest = _loosest_rule(recorded.where(training), sets)
+    hits = index_overlaps(sets, loosest).selectExpr(
+        "s.stored_md5", f"struct(-n_shared AS rank, e.label, {', '.join(_PERCENTS)}) AS hit"
     )
     lists = (
-        hits.groupBy("file_md5", "hit.entry_percent")
+        hits.groupBy("stored_md5", "hit.entry_percent")
         .agg(F.expr("min(hit) AS hit"))
-        .unionByName(sets.where("is_sample").selectExpr("file_md5"), allowMissingColumns=True)
-        .groupBy("file_md5")
+        .unionByName(sets.where("is_sample").selectExpr("stored_md5"), allowMissingColumns=True)
+        .groupBy("stored_md5")
         .agg(F.expr("sort_array(collect_list(hit)) AS candidates"))
     )
-    per_path = lookup(files, lists, "file_md5", how="inner").selectExpr("file_path AS video_path", "candidates")
-    return lookup(recorded, per_path, "video_path", how="inner").drop("video_path")
+    return cut(lookup(recorded, lists, "stored_md5", how="inner").drop("video_path", "stored_md5")), loosest
 
 
-def fit_rule(examples: DataFrame) -> LearnedRule:
-    """Score every pair of whole percentages and take the middle of the best ones.
+def fit_rule(examples: DataFrame, loosest: MatchRule) -> LearnedRule:
+    """Score every pair of whole percentages from the ``loosest`` on, and take the middle of the best ones.
 
     A candidate is the answer for a rectangle of threshold pairs. Spark sums the rectangles' corners into a
     grid of 101 by 101 cells, and only that grid is collected.
@@ -87,15 +88,15 @@ def fit_rule(examples: DataFrame) -> LearnedRule:
     rectangles = listed.selectExpr(
         "hit.sample_percent",
         "hit.entry_percent",
-        "coalesce(array_max(slice(candidates.entry_percent, 1, at)), 0) AS outranked_to",
+        "coalesce(array_max(slice(candidates.entry_percent, 1, at)), -1) AS outranked_to",
         "CASE WHEN recorded_label IS NULL THEN -1 WHEN recorded_label = hit.label THEN 1 ELSE 0 END AS gain",
     ).where("entry_percent > outranked_to")
     corners = rectangles.selectExpr("sample_percent", "stack(2, entry_percent, gain, outranked_to, -gain) (e, n)")
-    grid = np.zeros((101, 101), dtype=np.int64)
-    for sample_percent, entry_percent, gain in corners.groupBy("sample_percent", "e").sum("n").collect():
-        grid[sample_percent, entry_percent] = gain
-    gains = np.flip(np.flip(grid).cumsum(axis=0).cumsum(axis=1))[LOWEST_PERCENT:, LOWEST_PERCENT:]
-    best = np.argwhere(gains == gains.max()) + LOWEST_PERCENT
+    grid, floor = np.zeros((101, 101), dtype=np.int64), astuple(loosest)
+    for *cell, gain in corners.where("e >= 0").groupBy("sample_percent", "e").sum("n").collect():
+        grid[*cell] = gain
+    gains = np.flip(np.flip(grid).cumsum(axis=0).cumsum(axis=1))[floor[0] :, floor[1] :]
+    best = np.argwhere(gains == gains.max()) + floor
     rule = MatchRule(*best[np.abs(best - best.mean(axis=0)).sum(axis=1).argmin()].tolist())
 
     bands = examples.groupBy(F.expr(_band(rule))).agg(F.expr(f"(count_if({_agrees(rule)}) + 1) / (count(*) + 2)"))
@@ -109,6 +110,16 @@ def agreement(examples: DataFrame, **rules: MatchRule) -> dict[str, float | None
     return examples.agg(*exprs("count(*) AS n_examples", *shares)).first().asDict()
 
 
+def _loosest_rule(recorded: DataFrame, sets: DataFrame) -> MatchRule:
+    """The least overlap, on each side, of a file with its recorded label. With no such overlap, the default rule."""
+    named = recorded.selectExpr("stored_md5", "recorded_label AS label")
+    samples = lookup(named, sets.selectExpr("stored_md5", "item AS sample_item"), "stored_md5", how="inner")
+    pairs = lookup(samples, sets.selectExpr("label", "item AS entry_item"), "label", how="inner")
+    overlaps = confirm(pairs.select("sample_item", "entry_item"), sets, MatchRule(0, 0)).where("n_shared > 0")
+    least = overlaps.selectExpr(*_PERCENTS).agg(*exprs("min(sample_percent)", "min(entry_percent)")).first()
+    return MatchRule() if None in tuple(least) else MatchRule(*least)
+
+
 def _answer(rule: MatchRule) -> str:
     passes = f"hit.sample_percent >= {rule.sample_percent} AND hit.entry_percent >= {rule.entry_percent}"
     return f"get(filter(candidates, hit -> {passes}), 0)"

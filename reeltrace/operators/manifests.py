@@ -8,11 +8,12 @@ from reeltrace.functions.layout import FEED_ROOT
 from reeltrace.functions.text import words
 from reeltrace.operators.skew import lacking, lookup
 from reeltrace.runtime import exprs, union_all
+from reeltrace.sources.contents import digests
 
 
 def check_entries(list_lines: DataFrame, feed_files: DataFrame) -> DataFrame:
     """A verdict for each non-blank manifest line: ``ok``, ``bad_line``, ``missing_file`` or ``md5_mismatch``."""
-    landed = feed_files.selectExpr("folder_day", "csv_file", "md5(content) AS actual_md5")
+    landed = digests(feed_files).selectExpr("folder_day", "csv_file", "file_md5 AS actual_md5")
     return lookup(entries(list_lines), landed, "folder_day", "csv_file").selectExpr(
         "*",
         """CASE WHEN csv_file IS NULL THEN 'bad_line'

@@ -11,14 +11,15 @@ from pyspark.sql import functions as F
 from reeltrace.functions.layout import task_folder
 from reeltrace.functions.sql import literal
 from reeltrace.functions.statuses import IS_MATCHED, IS_UNMATCHED
-from reeltrace.operators.blobs import digests
-from reeltrace.operators.fingerprints import file_fingerprints
+from reeltrace.operators.fingerprints import EXTRACTOR_FAILED, Extractor, file_fingerprints, signature_text
 from reeltrace.operators.similarity import best_matches
-from reeltrace.operators.skew import lookup, numbered, pick
+from reeltrace.operators.skew import lookup, numbered
 from reeltrace.runtime import cut, exprs
 from reeltrace.settings import MatchRule
+from reeltrace.sources.media import MediaStore
 
-Fingerprinter = Callable[[DataFrame, DataFrame], DataFrame]
+# From located files to the stored output of an extractor, a row for each digest.
+Fingerprinter = Callable[[DataFrame], DataFrame]
 
 # What a plug-in matcher reports: its exit codes, and the text that precedes a label in its output.
 INDEX_UNAVAILABLE = 201
@@ -48,38 +49,41 @@ def describe_donors(rows: DataFrame, ledger: DataFrame) -> DataFrame:
     return offered.selectExpr("id", "donor.*", "coalesce(n_labels, 0) AS n_labels")
 
 
-def stored_digests(paths: DataFrame, blobs: DataFrame) -> DataFrame:
-    """``(file_path, file_md5)`` of the readable files that a ``video_path`` column names.
-
-    The digest comes from the bytes. It can differ from the ledger's if a file was damaged later.
-    """
-    named = pick(digests(blobs), paths.selectExpr("video_path AS file_path"), "file_path")
-    return cut(named.selectExpr("file_path", "file_md5")).where("file_md5 IS NOT NULL")
+def extracted_anew(files: DataFrame, extractor: Extractor = signature_text) -> DataFrame:
+    """The fingerprinter for work without a feature store."""
+    return cut(file_fingerprints(files, extractor))
 
 
 def label_files(
-    files: DataFrame,
-    blobs: DataFrame,
-    index: DataFrame,
-    rule: MatchRule = MatchRule(),
-    fingerprinter: Fingerprinter = file_fingerprints,
+    files: DataFrame, index: DataFrame, rule: MatchRule = MatchRule(), fingerprinter: Fingerprinter = extracted_anew
 ) -> DataFrame:
-    """The best match of each stored ``(file_path, file_md5)`` that has a fingerprint, one lookup a digest."""
-    return lookup(files, best_matches(fingerprinter(files, blobs), index, rule), "file_md5", how="inner")
+    """Look the media store's files up, once for each digest. Each ``video_path`` gets its best match and a ``finding``.
+
+    That is ``matched``, ``unmatched``, ``invalid`` for content without a fingerprint, or ``failed`` if the extractor
+    broke down.
+    """
+    fingerprints = fingerprinter(files)
+    settled = fingerprints.where(f"outcome != '{EXTRACTOR_FAILED}'").selectExpr("file_md5", "true AS settled")
+    found = settled.join(best_matches(fingerprints, index, rule), "file_md5", "left")
+    finding = """CASE WHEN label IS NOT NULL THEN 'matched' WHEN sample_size > 0 THEN 'unmatched'
+                      WHEN settled THEN 'invalid' ELSE 'failed' END AS finding"""
+    return lookup(files, found, "file_md5").selectExpr(
+        "file_path AS video_path", finding, "label", "n_shared", "sample_size", "entry_size"
+    )
 
 
 def match(
     tasks: DataFrame,
     donors: DataFrame,
-    blobs: DataFrame,
+    store: MediaStore,
     index: DataFrame,
     rule: MatchRule = MatchRule(),
-    fingerprinter: Fingerprinter = file_fingerprints,
+    fingerprinter: Fingerprinter = extracted_anew,
 ) -> DataFrame:
     """Settle tasks, ledger-shaped rows with a unique sortable ``turn``, as if handled one by one.
 
-    The outcome is ``reused``, ``matched``, ``unmatched`` or ``invalid``. The first task of a digest that
-    matches becomes the donor of the later ones. No file is read for a digest that has a donor already.
+    The outcome is ``reused`` or a finding of :func:`label_files`; a lacking file is ``invalid``. The first task of a
+    digest that matches becomes the donor of the later ones. No file is read for a digest that has a donor already.
     """
     first_donors = donors.groupBy("file_md5").agg(
         F.expr("min(struct(message_id, id, struct(match_meta, feature_dir) AS gift)).gift AS gift")
@@ -89,8 +93,7 @@ def match(
     offered = cut(lookup(own, first_donors, "file_md5"))
 
     unaided = offered.where("gift IS NULL").drop("gift")
-    labels = label_files(stored_digests(unaided, blobs), blobs, index, rule, fingerprinter)
-    found = labels.selectExpr("file_path AS video_path", "true AS readable", "label")
+    found = label_files(store.named(unaided), index, rule, fingerprinter).select("video_path", "finding", "label")
     looked_up = cut(lookup(unaided, found, "video_path"))
     first_hits = (
         looked_up.where("label IS NOT NULL")
@@ -105,25 +108,20 @@ def match(
         "turn",
         "url_date",
         "file_md5",
-        """CASE WHEN gift IS NOT NULL THEN 'reused'
-                WHEN label IS NOT NULL THEN 'matched'
-                WHEN readable THEN 'unmatched'
-                ELSE 'invalid' END AS outcome""",
+        "IF(gift IS NULL, coalesce(finding, 'invalid'), 'reused') AS outcome",
         "coalesce(gift.match_meta, label) AS match_meta",
         "IF(gift IS NULL, feature_dir, gift.feature_dir) AS feature_dir",
     )
 
 
-def rematch(ledger: DataFrame, blobs: DataFrame, index: DataFrame, rule: MatchRule = MatchRule()) -> DataFrame:
+def rematch(ledger: DataFrame, store: MediaStore, index: DataFrame, rule: MatchRule = MatchRule()) -> DataFrame:
     """Compare each finished row's label with the one that today's index gives its file."""
     finished = ledger.where("status = 'query_success'").selectExpr("id", "video_path", "match_meta")
-    labels = label_files(stored_digests(finished, blobs), blobs, index, rule)
-    found = labels.selectExpr("file_path AS video_path", "true AS readable", "label")
-    return lookup(finished, found, "video_path").selectExpr(
+    return lookup(finished, label_files(store.named(finished), index, rule), "video_path").selectExpr(
         "id",
         "match_meta AS old_label",
         "label AS new_label",
-        """CASE WHEN readable IS NULL THEN 'no_fingerprint'
+        """CASE WHEN sample_size IS NULL THEN 'no_fingerprint'
                 WHEN match_meta <=> label THEN 'same'
                 WHEN match_meta IS NULL THEN 'gained'
                 WHEN label IS NULL THEN 'lost'

@@ -57,7 +57,7 @@ def claim_batch(ledger: DataFrame, batch: DataFrame, as_of: datetime) -> DataFra
     return update(ledger, selected, {"status": "'downloading'"}, as_of, "updated_at <= new.seen_at")
 
 
-def apply_downloads(ledger: DataFrame, outcomes: DataFrame, as_of: datetime) -> DataFrame:
+def apply_downloads(ledger: DataFrame, outcomes: DataFrame, as_of: datetime, streamed: bool = False) -> DataFrame:
     """Record download outcomes, in ``turn`` order if a row has several. Reuse counts as no attempt."""
     attempted = "FILTER (WHERE outcome != 'reused')"
     folded = outcomes.groupBy("id").agg(
@@ -74,13 +74,14 @@ def apply_downloads(ledger: DataFrame, outcomes: DataFrame, as_of: datetime) ->
         "download_count": _raised("download_count"),
         "file_size": "coalesce(new.file_size, file_size)",
         "download_speed": "coalesce(try_cast(new.download_speed AS INT), download_speed)",
+        "file_from_stream": f"IF(new.file IS NULL, file_from_stream, {streamed})",
     }
     for column in ("brother_id", "file_md5", "video_path"):
         values[column] = f"IF(new.file IS NULL, {column}, new.file.{column})"
     return update(ledger, folded, values, as_of)
 
 
-def apply_matches(ledger: DataFrame, outcomes: DataFrame, as_of: datetime) -> DataFrame:
+def apply_matches(ledger: DataFrame, outcomes: DataFrame, as_of: datetime, streamed: bool = False) -> DataFrame:
     """Record match outcomes, in ``turn`` order if a row has several. A failure leaves the label as it is."""
     answered = "outcome IN ('reused', 'matched', 'unmatched')"
     folded = outcomes.groupBy("id").agg(
@@ -97,15 +98,17 @@ def apply_matches(ledger: DataFrame, outcomes: DataFrame, as_of: datetime) -> Da
         "match_meta": "IF(new.answer IS NULL, match_meta, new.answer.match_meta)",
         "feature_dir": "coalesce(new.feature_dir, feature_dir)",
         "query_count": _raised("query_count"),
+        "label_from_stream": f"IF(new.answer IS NULL, label_from_stream, {streamed})",
     }
     return update(ledger, folded, values, as_of)
 
 
-def apply_labels(ledger: DataFrame, labels: DataFrame, as_of: datetime) -> DataFrame:
-    """Put each ``file_md5``'s ``label`` on all its rows, whatever their status. Equal labels aren't touched."""
-    current = ledger.where("file_md5 IS NOT NULL").selectExpr("id", "file_md5", "match_meta")
-    outdated = lookup(current, labels, "file_md5", how="inner", where="match_meta IS DISTINCT FROM label")
-    return update(ledger, shortlist(outdated.selectExpr("id", "label")), {"match_meta": "new.label"}, as_of)
+def apply_labels(ledger: DataFrame, labels: DataFrame, as_of: datetime, key: str = "file_md5") -> DataFrame:
+    """Put each ``key``'s ``label`` on all its rows, whatever their status. Equal labels aren't touched."""
+    current = ledger.where(f"{key} IS NOT NULL").selectExpr("id", key, "match_meta AS old_label")
+    outdated = lookup(current, labels, key, how="inner", where="old_label IS DISTINCT FROM label")
+    values = {"match_meta": "new.label", "label_from_stream": "false"}
+    return update(ledger, shortlist(outdated.selectExpr("id", "label")), values, as_of)
 
 
 def _raised(counter: str) -> str:

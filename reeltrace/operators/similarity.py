@@ -38,6 +38,12 @@ _FEW_FEATURES = 2_000_000
 _FEW_SHARE = 0.02
 
 
+def with_features(rows: DataFrame) -> DataFrame:
+    """The rows that have any ``hashes``, with those replaced by their distinct 64-bit keys as ``features``."""
+    keys = "array_distinct(transform(array_compact(hashes), hash -> xxhash64(hash)))"
+    return rows.selectExpr("* EXCEPT (hashes)", f"{once(keys)} AS features").where("size(features) > 0")
+
+
 def feature_sets(samples: DataFrame, index: DataFrame | None = None, entry_percent: int = 0) -> DataFrame:
     """Store the rows that have ``hashes`` as ``features``, each with a numeric ``item`` and its ``size``.
 
@@ -47,10 +53,8 @@ def feature_sets(samples: DataFrame, index: DataFrame | None = None, entry_perce
     rows = samples.selectExpr("*", "true AS is_sample")
     if index is not None:
         rows = union_all([rows, index.selectExpr("label", "hashes", "false AS is_sample")])
-    keys = "array_distinct(transform(array_compact(hashes), hash -> xxhash64(hash)))"
-    keyed = rows.selectExpr("* EXCEPT (hashes)", f"{once(keys)} AS features").where("size(features) > 0")
     sets, (n_asked, n_all) = cut_measuring(
-        keyed.selectExpr("monotonically_increasing_id() AS item", "size(features) AS size", "*"),
+        with_features(rows).selectExpr("monotonically_increasing_id() AS item", "size(features) AS size", "*"),
         "struct(sum(IF(is_sample, size, 0)), sum(size))",
     )
     if not n_all or n_asked > min(_FEW_FEATURES, _FEW_SHARE * n_all):

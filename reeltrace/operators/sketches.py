@@ -13,45 +13,55 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reeltrace.functions.sql import once
 from reeltrace.operators.similarity import (
     BEST_FIRST,
-    confirm,
     feature_sets,
     index_overlaps,
     mutual_overlaps,
     rank_scenes,
+    with_features,
 )
-from reeltrace.runtime import cut, cut_measuring
+from reeltrace.operators.skew import first_rows, lookup, pick
+from reeltrace.runtime import cut, cut_measuring, union_all
 from reeltrace.settings import MatchRule
 
 
 def likely_matches(
-    fingerprints: DataFrame, index: DataFrame, rule: MatchRule = MatchRule(), signature_size: int = 24
+    fingerprints: DataFrame,
+    index: DataFrame,
+    rule: MatchRule = MatchRule(),
+    signature_size: int = 24,
+    n_confirmed: int = 3,
 ) -> DataFrame:
     """A true match for most samples that have one. Only matches near the thresholds are ever missed much.
 
-    Candidates come from signatures alone, at half the thresholds; whole fingerprints then confirm them.
+    Candidates come from signatures alone, at half the thresholds, so of the index only signatures are stored and
+    joined. Each sample's ``n_confirmed`` likeliest entries are then read whole, to count what they really share.
     """
-    sets = feature_sets(fingerprints.selectExpr("file_md5", "hashes"), index)
+    samples = feature_sets(fingerprints.selectExpr("file_md5", "hashes"))
+    entries = with_features(index.selectExpr("label", "hashes", "false AS is_sample"))
+    signatures = _signatures(union_all([samples.drop("item", "size"), entries]), signature_size)
     lenient = MatchRule(rule.sample_percent // 2, rule.entry_percent // 2)
-    candidates = index_overlaps(_signatures(sets, signature_size), lenient)
-    hits = confirm(candidates.selectExpr("sample_item", "entry_item"), sets, rule)
-    best = (
-        hits.selectExpr("s.file_md5", "e.label", "n_shared")
-        .groupBy("file_md5")
-        .agg(F.expr(f"min({BEST_FIRST}) AS hit"))
-    )
+    met = index_overlaps(signatures, lenient).selectExpr("s.file_md5", "e.label", "n_shared")
+    likeliest = cut(first_rows(met, ["file_md5"], BEST_FIRST, n_confirmed).select("file_md5", "label"))
+
+    whole = with_features(pick(index.select("label", "hashes"), likeliest, "label")).toDF("label", "entry")
+    pairs = lookup(likeliest, whole, "label").join(samples, "file_md5")
+    counted = pairs.selectExpr("*", f"{once('size(array_intersect(features, entry))')} AS n_shared")
+    needed = f"greatest({rule.sample_percent}L * size, {rule.entry_percent}L * size(entry))"
+    best = counted.where(f"100L * n_shared >= {needed}").groupBy("file_md5").agg(F.expr(f"min({BEST_FIRST}) AS hit"))
     return best.selectExpr("file_md5", "hit.label", "-hit.rank AS n_shared")
 
 
 def likely_duplicates(fingerprints: DataFrame, percent: int = 45, signature_size: int = 64) -> DataFrame:
-    """Pairs whose estimated Jaccard similarity is at least ``percent``, from signatures alone.
+    """Pairs whose estimated Jaccard similarity is at least ``percent``. Only signatures are stored and joined.
 
     The standard error is at most ``0.5 / sqrt(signature_size)``, so the defaults keep nearly all pairs
     above 0.6 and nearly none below 0.3.
     """
-    signatures = _signatures(feature_sets(fingerprints.selectExpr("file_md5", "hashes")), signature_size)
-    kept = signatures.selectExpr("*", "features AS signature")
+    samples = with_features(fingerprints.selectExpr("file_md5", "hashes", "true AS is_sample"))
+    kept = _signatures(samples, signature_size).selectExpr("*", "features AS signature")
     ranked = cut(rank_scenes(kept, MatchRule(percent, percent), mutual=True))
     pairs = mutual_overlaps(ranked, percent).selectExpr(
         "least(s.file_md5, e.file_md5) AS md5_a",
@@ -87,9 +97,8 @@ def common_features(fingerprints: DataFrame, share: float = 0.005, error: float
     return frequent.selectExpr("feature", "est_count", f"{n_items}L AS n_items")
 
 
-def _signatures(sets: DataFrame, size: int) -> DataFrame:
-    return sets.selectExpr(
-        "* EXCEPT (size, features)",
-        f"least(size, {size}) AS size",
-        f"slice(sort_array(features), 1, {size}) AS features",
-    )
+def _signatures(rows: DataFrame, size: int) -> DataFrame:
+    """Stored like feature sets, but with the smallest ``features`` only."""
+    smallest = f"slice(sort_array(features), 1, {size}) AS features"
+    item, kept = "monotonically_increasing_id() AS item", f"least(size(features), {size}) AS size"
+    return cut(rows.selectExpr(item, "* EXCEPT (features)", kept, smallest))

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltrace.functions.sql import literal, literals
@@ -35,7 +35,7 @@ def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left", whe
 
 def shortlist(rows: DataFrame) -> DataFrame:
     """Store narrow rows and measure them. If they prove small they are broadcast, else shuffled as usual."""
-    return _hinted(*cut_measuring(rows, _size_of(rows)))
+    return hinted(*cut_measuring(rows, size_of(rows)))
 
 
 def pick(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
@@ -43,11 +43,16 @@ def pick(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
 
     The range of the wanted keys goes to the scan. Ids and paths rise with time, so most row groups drop out.
     """
+    return picker(wanted, key)(rows)
+
+
+def picker(wanted: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+    """:func:`pick` for several tables, with the keys stored and measured once."""
     keys = wanted.selectExpr(key).where(f"{key} IS NOT NULL").distinct()
-    stored, (size, low, high) = cut_measuring(keys, f"struct({_size_of(keys)}, min({key}), max({key}))")
-    in_range = rows.where(f"{key} >= {literal(low)} AND {key} <= {literal(high)}")
+    stored, (size, low, high) = cut_measuring(keys, f"struct({size_of(keys)}, min({key}), max({key}))")
+    in_range = f"{key} >= {literal(low)} AND {key} <= {literal(high)}"
     # Spark would push a semi join below the projection that digests content, and then shuffle the content.
-    return in_range.join(_hinted(stored, size), key).selectExpr(*rows.columns)
+    return lambda rows: rows.where(in_range).join(hinted(stored, size), key).selectExpr(*rows.columns)
 
 
 def having(rows: DataFrame, others: DataFrame, *keys: str) -> DataFrame:
@@ -65,6 +70,25 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
 
 
+def task_count(spark: SparkSession) -> int:
+    """Into how many tasks to cut work on files: enough that a lost task repeats only a small share."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def first_rows(rows: DataFrame, keys: Sequence[str], order: str, limit: int) -> DataFrame:
+    """Each key's first ``limit`` rows by a unique ``order``, with their ``place`` from 1.
+
+    A key's rows are first ranked in many salted shares, and only the best of each share meet in one task.
+    """
+
+    def ranked(contenders: DataFrame, *by: str) -> DataFrame:
+        place = f"row_number() OVER (PARTITION BY {', '.join(by)} ORDER BY {order})"
+        return contenders.withColumn("place", F.expr(place)).where(f"place <= {limit}")
+
+    salted = rows.selectExpr("*", f"pmod(xxhash64({order}), {task_count(rows.sparkSession)}) AS _salt")
+    return ranked(ranked(salted, *keys, "_salt").drop("_salt", "place"), *keys)
+
+
 def numbered(rows: DataFrame, order: Sequence[str], name: str) -> tuple[DataFrame, int]:
     """Number rows from 1 in a total order without sorting them in one task. Also returns their count.
 
@@ -88,10 +112,12 @@ def numbered_by_day(rows: DataFrame, day: str, order: Sequence[str], name: str)
     return counted.selectExpr("* EXCEPT (_start)", f"position - _start + 1 AS {name}")
 
 
-def _size_of(rows: DataFrame) -> str:
+def size_of(rows: DataFrame) -> str:
+    """SQL for about how many bytes the rows would take in a broadcast."""
     text = ", ".join(f"string({column})" for column in rows.columns)
     return f"coalesce(sum(octet_length(concat_ws('', {text})) + {_ROW_OVERHEAD_BYTES}), 0)"
 
 
-def _hinted(rows: DataFrame, size: int) -> DataFrame:
+def hinted(rows: DataFrame, size: int) -> DataFrame:
+    """Rows that a join broadcasts if their measured size allows it, and else shuffles."""
     return F.broadcast(rows) if size <= BROADCAST_BYTES else rows

@@ -17,26 +17,29 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from reeltrace.functions.statuses import HAS_FILE
-from reeltrace.operators.fingerprints import decoded_by, file_fingerprints
-from reeltrace.operators.matching import label_files, stored_digests
+from reeltrace.operators.fingerprints import decoded_by
+from reeltrace.operators.matching import extracted_anew, label_files
 from reeltrace.operators.skew import lookup
 from reeltrace.settings import MatchRule
+from reeltrace.sources.media import MediaStore
 
 _MAGIC = b"YUV4MPEG2"
 _GRID = 4
 _DECODE_SECONDS = 900
 _FFMPEG = "ffmpeg -v error -i cache:pipe:0 -an -vf scale=64:64 -pix_fmt gray -f yuv4mpegpipe pipe:1"
+_NO_VIDEO = b"Invalid data found when processing input"
 
 # By how much each chroma layout divides the width and the height of its two colour planes.
 _SUBSAMPLING = {b"420": (2, 2), b"422": (2, 1), b"444": (1, 1)}
 
 
-def video_signatures(content: bytes) -> list[str]:
-    """The signature of each visibly different frame, in order."""
+def video_signatures(content: bytes) -> list[str] | None:
+    """The signature of each visibly different frame, in order, or None if ``ffmpeg`` finds no video in the bytes."""
     if not content.startswith(_MAGIC):
-        decoded = subprocess.run(
-            _FFMPEG.split(), input=content, capture_output=True, check=True, timeout=_DECODE_SECONDS
-        )
+        decoded = subprocess.run(_FFMPEG.split(), input=content, capture_output=True, timeout=_DECODE_SECONDS)
+        if _NO_VIDEO in decoded.stderr and not decoded.stdout:
+            return None
+        decoded.check_returncode()
         content = decoded.stdout
     return [signature for signature, _ in groupby(map(_signature, _brightness_planes(content)))]
 
@@ -46,7 +49,7 @@ def label_videos(
     videos: DataFrame,
     creatives: DataFrame,
     rule: MatchRule = MatchRule(),
-    decode: Callable[[bytes], Sequence[str]] = video_signatures,
+    decode: Callable[[bytes], Sequence[str] | None] = video_signatures,
 ) -> DataFrame:
     """Match the video of each downloaded row against ``(label, content)`` creatives, decoding both sides.
 
@@ -54,14 +57,9 @@ def label_videos(
     """
     extractor = decoded_by(decode)
     downloaded = ledger.where(HAS_FILE).selectExpr("id", "video_path")
-    files = stored_digests(downloaded, videos)
-    labels = label_files(files, videos, extractor(creatives), rule, partial(file_fingerprints, extractor=extractor))
-    return lookup(downloaded, labels.withColumnRenamed("file_path", "video_path"), "video_path").selectExpr(
-        "id",
-        "CASE WHEN sample_size IS NULL THEN 'invalid' WHEN label IS NULL THEN 'unmatched' ELSE 'matched' END outcome",
-        "label",
-        "n_shared",
-        "sample_size",
+    files, fingerprinter = MediaStore.of(videos).named(downloaded), partial(extracted_anew, extractor=extractor)
+    return lookup(downloaded, label_files(files, extractor(creatives), rule, fingerprinter), "video_path").selectExpr(
+        "id", "coalesce(finding, 'invalid') AS outcome", "label", "n_shared", "sample_size"
     )
 
 

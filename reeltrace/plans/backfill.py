@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame
 from reeltrace.functions.text import content_id
 from reeltrace.operators.catalogue import match_or_register, new_entries
 from reeltrace.operators.creatives import labels_by_digest
-from reeltrace.operators.matching import stored_digests, unmatched_digests
+from reeltrace.operators.matching import unmatched_digests
 from reeltrace.operators.merges import apply_labels
 from reeltrace.operators.skew import lookup
 from reeltrace.plans.bookkeeping import note_problems
 from reeltrace.plans.ingestion import register
 from reeltrace.plans.run import Run
 from reeltrace.runtime import cut
-from reeltrace.schemas import CREATIVE_LEDGER, FINGERPRINT_INDEX, MEDIA_FILES, URL_LEDGER
+from reeltrace.schemas import CREATIVE_LEDGER, FINGERPRINT_INDEX, URL_LEDGER
 
 JOB = "backfill_unmatched"
 
@@ -24,7 +24,7 @@ def backfill_unmatched(run: Run) -> DataFrame:
 
     Returns each ``file_md5`` tried with its ``label`` and ``outcome``: matched, registered or error.
     """
-    ledger, blobs = run.state.read(URL_LEDGER), run.state.read(MEDIA_FILES)
+    ledger = run.state.read(URL_LEDGER)
     waiting = cut(
         unmatched_digests(ledger, run.today).selectExpr(
             "file_md5 AS ledger_md5",
@@ -33,9 +33,9 @@ def backfill_unmatched(run: Run) -> DataFrame:
             f"{content_id('file_md5')} AS own_label",
         )
     )
-    files = stored_digests(waiting, blobs)
-    fingerprints = run.fingerprints(files, blobs)
-    arrivals = lookup(waiting, files.toDF("video_path", "file_md5"), "video_path")
+    files = run.media.named(waiting)
+    fingerprints = run.fingerprints(files)
+    arrivals = lookup(waiting, files.selectExpr("file_path AS video_path", "file_md5"), "video_path")
     index = run.state.read(FINGERPRINT_INDEX)
     labelled = cut(match_or_register(arrivals, fingerprints, index, run.settings.match))
     outcomes = labelled.selectExpr(

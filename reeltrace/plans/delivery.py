@@ -1,66 +1,118 @@
-"""Return one result file per feed file once a day's waiting time is over."""
+"""Return one result file per feed file once a day's waiting time is over, and again if its URLs change.
+
+Days are worked on together, but each succeeds or fails by itself. A failed day is recorded and alerted, not raised.
+"""
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reeltrace.functions.layout import storable_name
 from reeltrace.functions.sql import literal
+from reeltrace.operators.audits import outdated_results
 from reeltrace.operators.calendar import due_return_days, on_days
-from reeltrace.plans.bookkeeping import day_rows, raise_alerts, record_days
+from reeltrace.operators.skew import lookup
+from reeltrace.plans.bookkeeping import day_rows, note_problems, raise_alerts, record_days
 from reeltrace.plans.reports import URL_REPORT
 from reeltrace.plans.run import Run
-from reeltrace.runtime import cut_measuring
-from reeltrace.schemas import RETURN_DAYS, URL_LEDGER
+from reeltrace.runtime import cut, cut_measuring, union_all
+from reeltrace.schemas import RETURN_DAYS, URL_LEDGER, Table
+from reeltrace.sources.outbox import Delivered, Outbox
+from reeltrace.sources.state import Commit, Conflict
 
 JOB = "daily_return"
 
+_STORED_NAME = "substring_index(file.path, '/', -1)"
+
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
-class Delivery:
-    """The ``published`` files, their ``days``, and the days that an earlier run had left unfinished."""
+class Delivery(Delivered):
+    """With the days that an earlier run had left unfinished."""
 
-    published: DataFrame
-    days: list[date]
     resumed: list[date]
 
 
 def daily_return(run: Run) -> Delivery:
     """Finish interrupted days at any hour, and start the days now due once the morning cut-off has passed.
 
-    A day without URLs leaves no file and no record. A failure is recorded, alerted and raised again.
+    A day without URLs leaves no file and no record.
     """
     calendar = run.settings.calendar
     due = due_return_days(run.state.read(RETURN_DAYS), run.today, calendar).collect()
     resumed = [day for day, reason in due if reason == "resume"]
     taken = [day for day, _ in due] if run.as_of.time() > calendar.return_after else resumed
-    exported, started = [], run.epoch_now()
+    started, exported = run.epoch_now(), {}
+
+    def deliver(days: list[date]) -> Delivered:
+        with URL_REPORT.render(_urls_of(run, days)) as export:
+            exported.update(dict.fromkeys(record_export(run, RETURN_DAYS, export.slices, started), run.epoch_now()))
+            return URL_REPORT.upload(export, run.outbox)
+
+    done = day_by_day(taken, deliver)
+    with run.state.commit() as commit:
+        record_upload(commit, run, RETURN_DAYS, exported, done, min(exported.values(), default=started))
+        raise_alerts(commit, run, [(day, "export_error") for day in done.failed if day not in exported])
+        if not done.failed:
+            run.finish(commit, JOB)
+    return Delivery(done.published, done.days, done.failed, resumed)
+
+
+def redeliver_stale(run: Run) -> Delivered:
+    """Send again just the delivered files whose URLs changed after their export, as by a backfill.
+
+    Other files keep their bytes and their manifest lines. A failed day keeps its old times, so it stays stale.
+    """
+    started = run.epoch_now()
+    outdated = outdated_results(run.state.read(URL_LEDGER), run.state.read(RETURN_DAYS))
+    named = outdated.selectExpr("url_date AS day", "csv_file", f"{storable_name(URL_REPORT.name)} AS name")
+    stale, stale_days = cut_measuring(named, "collect_set(day)")
+
+    def deliver(days: list[date]) -> Delivered:
+        delivered = stale.join(Outbox(run.spark, run.outbox, URL_REPORT.root).files(days), ["day", "name"], "semi")
+        wanted = cut(delivered.selectExpr("day AS url_date", "csv_file"))
+        with URL_REPORT.render(lookup(_urls_of(run, days), wanted, "url_date", "csv_file", how="semi")) as export:
+            return URL_REPORT.upload(export, run.outbox)
+
+    done = day_by_day(sorted(stale_days), deliver)
+    settled = [day for day in stale_days if day not in done.failed]
+    times = [(day, *(started, run.epoch_now()) * 2) for day in settled]
+    with run.state.commit() as commit:
+        columns = "daily DATE, ex_start BIGINT, ex_end BIGINT, ul_start BIGINT, ul_end BIGINT"
+        record_days(commit, run, RETURN_DAYS, settled, day_rows(run.spark, columns, times))
+        _alert(commit, run, done.days, done.failed)
+    return done
+
+
+def day_by_day(days: list[date], deliver: Callable[[list[date]], Delivered]) -> Delivered:
+    """Deliver all days in one go. If that breaks down as a whole, deliver each alone to see whose fault it is."""
     try:
-        with URL_REPORT.render(on_days(run.state.read(URL_LEDGER), "url_date", taken)) as export:
-            listings, exported = _record_export(run, export.slices, started)
-            started = run.epoch_now()
-            published = URL_REPORT.publish(export, run.outbox)
-        URL_REPORT.announce(published, run.outbox)
-    except Exception:
-        _record_failure(run, taken, exported)
+        return deliver(days)
+    except Conflict:
         raise
-
-    uploads = listings.selectExpr(
-        "daily", "files AS ul_files", "'upload_ok' AS status", f"{started}L ul_start", f"{run.epoch_now()}L ul_end"
+    except Exception as error:
+        _log.exception("the delivery of %s failed", ", ".join(map(str, days)))
+        nothing = deliver([])
+        if len(days) == 1:
+            return Delivered(nothing.published, [], {days[0]: str(error)})
+    singles = [nothing, *(day_by_day([day], deliver) for day in days)]
+    return Delivered(
+        union_all(single.published for single in singles),
+        sorted(day for single in singles for day in single.days),
+        {day: error for single in singles for day, error in single.failed.items()},
     )
-    with run.state.commit() as commit:
-        record_days(commit, run, RETURN_DAYS, exported, uploads)
-        raise_alerts(commit, run, [(day, "results_delivered") for day in exported])
-        run.finish(commit, JOB)
-    return Delivery(published, sorted(exported), resumed)
 
 
-def _record_export(run: Run, slices: DataFrame, started: int) -> tuple[DataFrame, list[date]]:
-    names = F.expr("array_join(sort_array(collect_set(file.name)), ',') AS files")
-    listings, days = cut_measuring(slices.groupBy(F.expr("file.day AS daily")).agg(names), "collect_set(daily)")
+def record_export(run: Run, ledger: Table, written: DataFrame, started: int, folder: str | None = None) -> list[date]:
+    """Record the days of the written ``file`` rows as exported, and report the names that need a look."""
+    listings, days = cut_measuring(_names_by_day(written, "files"), "collect_set(daily)")
     exports = listings.selectExpr(
         "*",
         "'export_ok' AS status",
@@ -69,16 +121,40 @@ def _record_export(run: Run, slices: DataFrame, started: int) -> tuple[DataFrame
         f"{run.epoch_now()}L AS ex_end",
         "0L AS ul_start",
         "0L AS ul_end",
-        f"{literal(run.outbox)} AS local_dir",
+        f"{literal(folder or run.outbox)} AS local_dir",
     )
+    # A reader that splits manifest lines at white space would take such a name for several fields.
+    problem = rf"""CASE WHEN {_STORED_NAME} != file.name THEN concat('stored_as ', {_STORED_NAME})
+                        WHEN file.name RLIKE r'[ \t\r\n]' THEN 'white_space_in_name' END AS problem"""
+    odd = written.selectExpr("file.day", "file.name", "bigint(NULL)", problem).where("problem IS NOT NULL")
     with run.state.commit() as commit:
-        record_days(commit, run, RETURN_DAYS, days, exports)
-    return listings, days
+        record_days(commit, run, ledger, days, exports)
+        note_problems(commit, run, JOB, odd.distinct())
+    return days
+
+
+def record_upload(
+    commit: Commit, run: Run, ledger: Table, tried: Collection[date], done: Delivered, start: int
+) -> None:
+    """Record each tried day's own outcome and uploaded names, and tell those who need to know."""
+    statuses = [(day, "upload_err" if day in done.failed else "upload_ok") for day in tried]
+    outcomes = day_rows(run.spark, "daily DATE, status STRING", statuses)
+    uploads = outcomes.join(_names_by_day(done.published, "names"), "daily", "left").selectExpr(
+        "daily", "status", "coalesce(names, '') AS ul_files", f"{start}L AS ul_start", f"{run.epoch_now()}L AS ul_end"
+    )
+    record_days(commit, run, ledger, tried, uploads)
+    _alert(commit, run, done.days, [day for day in tried if day in done.failed])
 
 
-def _record_failure(run: Run, taken: list[date], exported: list[date]) -> None:
-    failed = day_rows(run.spark, "daily DATE, status STRING", [(day, "upload_err") for day in exported])
-    notices = [(day, "upload_error") for day in exported] or [(day, "export_error") for day in taken]
-    with run.state.commit() as commit:
-        record_days(commit, run, RETURN_DAYS, exported, failed)
-        raise_alerts(commit, run, notices)
+def _urls_of(run: Run, days: list[date]) -> DataFrame:
+    return on_days(run.state.read(URL_LEDGER, days), "url_date", days)
+
+
+def _names_by_day(written: DataFrame, column: str) -> DataFrame:
+    names = F.expr(f"array_join(sort_array(collect_set({_STORED_NAME})), ',') AS {column}")
+    return written.groupBy(F.expr("file.day AS daily")).agg(names)
+
+
+def _alert(commit: Commit, run: Run, delivered: Collection[date], failed: Collection[date]) -> None:
+    kinds = dict.fromkeys(delivered, "results_delivered") | dict.fromkeys(failed, "upload_error")
+    raise_alerts(commit, run, list(kinds.items()))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from reeltrace.functions.sql import literal
 from reeltrace.operators.merges import claim, claim_batch
+from reeltrace.operators.skew import pick
 from reeltrace.operators.tasks import (
     DOWNLOAD_QUEUE,
     MATCH_QUEUE,
@@ -24,23 +25,27 @@ from reeltrace.operators.worklists import (
     due_match_retry,
     retry_summary,
 )
-from reeltrace.plans.run import Run
+from reeltrace.plans.run import Run, retried
 from reeltrace.runtime import cut, union_all
-from reeltrace.schemas import DOWNLOAD_TASKS, QUARANTINE, TASK_MESSAGES, URL_LEDGER, Table
+from reeltrace.schemas import DOWNLOAD_TASKS, QUARANTINE, URL_LEDGER, Table
+from reeltrace.sources.queues import MESSAGE_KEY, received
 
 
+@retried
 def dispatch_new_downloads(run: Run) -> None:
     """Drain the backlog of new URLs in scope onto the download queue, oldest first."""
     due, batch_size = due_first_download(run.settings.scope), run.settings.dispatch.download_batch
     _drain(run, due, DOWNLOAD_QUEUE, download_body("0"), ["url_date", "id"], batch_size)
 
 
+@retried
 def dispatch_match_retries(run: Run) -> None:
     """Queue all recent failed lookups again."""
     limits = run.settings.dispatch
     _drain(run, due_match_retry(limits, run.as_of), MATCH_QUEUE, match_body(True), ["id"], limits.match_batch)
 
 
+@retried
 def dispatch_download_retries(run: Run) -> None:
     """Queue one batch of failed downloads, fewest attempts first, unless too many retries are in flight."""
     scope, limits, ledger = run.settings.scope, run.settings.dispatch, run.state.read(URL_LEDGER)
@@ -54,10 +59,11 @@ def dispatch_download_retries(run: Run) -> None:
     )
     batch = cut(tasks)
     with run.state.commit() as commit:
-        commit.update(URL_LEDGER, claim_batch(ledger.where(due), batch, run.as_of), among=due)
+        commit.update(URL_LEDGER, claim_batch(ledger.where(due), batch, run.as_of))
         commit.send(batch, order, run.as_of, limits.retry_batch)
 
 
+@retried
 def requeue_stalled_tasks(run: Run, patience: timedelta = timedelta(days=1)) -> None:
     """Send again the task of every row that has been in progress for too long, as after losing a queue."""
     stalled = run.state.read(URL_LEDGER).where(f"updated_at < {literal(run.as_of - patience)}")
@@ -67,21 +73,23 @@ def requeue_stalled_tasks(run: Run, patience: timedelta = timedelta(days=1)) ->
 
 def screen_download_tasks(run: Run, messages: DataFrame) -> None:
     """Store valid download tasks as a typed table, and the others in quarantine with their raw body."""
-    tasks = cut(read_download_tasks(unseen_messages(run, messages, DOWNLOAD_TASKS)))
+    tasks = cut(read_download_tasks(unseen_messages(run, messages, DOWNLOAD_TASKS, QUARANTINE)))
     with run.state.commit() as commit:
         commit.append(DOWNLOAD_TASKS, tasks.where("verdict = 'valid'"))
         commit.append(QUARANTINE, tasks.where("verdict != 'valid'"))
 
 
-def unseen_messages(run: Run, messages: DataFrame, log: Table) -> DataFrame:
-    """Each message once, unless ``log`` or the quarantine already has it."""
-    seen = union_all(run.state.read(table).selectExpr("message_id") for table in (log, QUARANTINE))
-    return TASK_MESSAGES.conform(messages).distinct().join(seen, "message_id", "anti")
+def unseen_messages(run: Run, messages: DataFrame, *logs: Table) -> DataFrame:
+    """Each message once, unless one of the ``logs`` has one with the same source, queue and id."""
+    arrived = received(messages).distinct()
+    if not (kept := [run.state.read(log).select(*MESSAGE_KEY) for log in logs if run.state.folders(log)]):
+        return arrived
+    return arrived.join(pick(union_all(kept), messages, "message_id"), list(MESSAGE_KEY), "anti")
 
 
 def _drain(run: Run, due: str, queue: str, body: str, order: Sequence[str], batch_size: int) -> None:
     rows = run.state.read(URL_LEDGER).where(due)
     with run.state.commit() as commit:
-        commit.update(URL_LEDGER, claim(rows, due, run.as_of), among=due)
+        commit.update(URL_LEDGER, claim(rows, due, run.as_of))
         tasks = rows.selectExpr(*order, f"'{queue}' AS queue_name", f"{body} AS body")
         commit.send(tasks, order, run.as_of, batch_size)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -12,14 +12,15 @@ from pyspark.sql import functions as F
 from reeltrace.functions.layout import FEED_ROOT, LIST_NAME
 from reeltrace.functions.sql import literal, one_of
 from reeltrace.functions.text import unpack_names
-from reeltrace.operators.calendar import due_input_days
-from reeltrace.operators.feeds import FILE, file_verdicts, new_ledger_rows, overlong_records
-from reeltrace.operators.manifests import entries, day_verdicts
+from reeltrace.operators.calendar import due_input_days, parse_day
+from reeltrace.operators.feeds import FILE, file_verdicts, new_ledger_rows, overlong_records, records_before
+from reeltrace.operators.manifests import day_verdicts, entries
 from reeltrace.plans.bookkeeping import day_rows, note_problems, raise_alerts, record_days
 from reeltrace.plans.run import Run
-from reeltrace.runtime import concurrently, cut, exprs, union_all
+from reeltrace.runtime import concurrently, cut, exprs, qualified, union_all
 from reeltrace.schemas import INPUT_DAYS, URL_LEDGER
-from reeltrace.sources.feeds import feed_records, parse_feeds, unreadable_feeds
+from reeltrace.sources.contents import file_location
+from reeltrace.sources.feeds import day_in_name, feed_records, parse_feeds, unreadable_feeds
 from reeltrace.sources.state import Commit
 
 JOB = "daily_input"
@@ -51,8 +52,9 @@ def verify_days(run: Run, days: Collection[date]) -> None:
     if not days:
         return
     started, lines = run.epoch_now(), run.inbox.lines(FEED_ROOT, days)
-    checked = day_verdicts(lines, run.inbox.feeds(days)).selectExpr("folder_day", "struct(verdict, first_bad_line)")
-    verdicts = dict.fromkeys(days, ("no_manifest", None)) | dict(checked.collect())
+    checked = day_verdicts(lines, run.inbox.feeds(days, digested=True))
+    found = dict(checked.selectExpr("folder_day", "struct(verdict, first_bad_line)").collect())
+    verdicts = dict.fromkeys(days, ("no_manifest", None)) | found
     sound = [day for day, (verdict, _) in verdicts.items() if verdict == "ok"]
     failed = [(day, LIST_NAME, line, verdict) for day, (verdict, line) in verdicts.items() if verdict != "ok"]
 
@@ -95,7 +97,7 @@ def import_days(run: Run, resumed: Collection[date] = ()) -> Imported:
             "daily AS folder_day", f"explode({_not_imported('im_files')}) AS csv_file"
         )
         pending = left_over.union(entries(run.inbox.lines(FEED_ROOT, fresh)).selectExpr(*FILE)).distinct()
-        feed_files = run.inbox.feeds(days).join(pending, list(FILE), "semi")
+        feed_files = run.inbox.feeds(days).join(pending, list(FILE))
         order = f"struct({one_of('folder_day', fresh)}, folder_day)"
         verdicts, previous_id = _load(commit, run, feed_files, order, pending)
 
@@ -128,8 +130,45 @@ def load_all_feeds(run: Run) -> DataFrame:
     return verdicts.drop("item")
 
 
+def import_files(run: Run, paths: Sequence[str], given_day: str | None = None) -> DataFrame:
+    """Import feed files from anywhere, in the order given, under a yyyyMMdd day or the one in each name.
+
+    No manifest is needed and the day ledgers don't change. Returns the verdicts of :func:`import_loose`.
+    """
+    day = None if given_day is None else parse_day(given_day)
+    uris = [(turn, qualified(run.spark, path), day) for turn, path in enumerate(paths, 1)]
+    listed = day_rows(run.spark, "turn INT, uri STRING, given_day DATE", uris)
+    name, location = "substring_index(uri, '/', -1) AS csv_file", f"{file_location('uri')} AS location"
+    return import_loose(run, listed.selectExpr("turn", "given_day", name, location))
+
+
+def import_loose(run: Run, files: DataFrame) -> DataFrame:
+    """Import located files by their sortable ``turn`` and then ``csv_file``, each whole or not at all.
+
+    A file without a ``given_day`` or a day in its name gets the verdict ``bad_day`` and isn't read. Returns each
+    file's ``url_date`` and ``verdict``, and with ``n_loaded`` the ``last_id`` before its ledger rows.
+    """
+    # Having no day folder, a file is known by its turn and its day.
+    day = f"coalesce(given_day, {day_in_name('csv_file')}) AS url_date"
+    dated = cut(files.selectExpr(f"struct(turn, {day}) AS folder_day", "csv_file", "location"))
+    undated = dated.where("folder_day.url_date IS NULL").selectExpr(*FILE, "'bad_day' AS verdict", "0L AS n_loaded")
+    with run.state.commit() as commit:
+        readable = dated.where("folder_day.url_date IS NOT NULL")
+        verdicts, previous_id = _load(commit, run, readable, "folder_day.turn", day="folder_day.url_date")
+        note_problems(commit, run, JOB, undated.selectExpr("folder_day.url_date", "csv_file", "NULL", "verdict"))
+    placed = verdicts.join(records_before(verdicts.where("n_loaded > 0")), list(FILE), "left")
+    return union_all([placed, undated]).selectExpr(
+        "folder_day.*", "csv_file", "verdict", "n_loaded", f"{previous_id} + n_before AS last_id"
+    )
+
+
 def _load(
-    commit: Commit, run: Run, feed_files: DataFrame, day_order: str, expected: DataFrame | None = None
+    commit: Commit,
+    run: Run,
+    feed_files: DataFrame,
+    day_order: str,
+    expected: DataFrame | None = None,
+    day: str = "folder_day",
 ) -> tuple[DataFrame, int]:
     ledger = run.state.read(URL_LEDGER)
     parsed, previous_id = concurrently(
@@ -138,11 +177,11 @@ def _load(
         lambda: ledger.agg(F.expr("greatest(max(id), 0)")).first()[0],
     )
     verdicts = file_verdicts(parsed, ledger, day_order)
-    commit.append(URL_LEDGER, new_ledger_rows(parsed, verdicts, previous_id, run.as_of))
+    commit.append(URL_LEDGER, new_ledger_rows(parsed, verdicts, previous_id, run.as_of, day))
 
-    rejected = verdicts.where("verdict != 'loaded'").selectExpr(*FILE, "bigint(NULL)", "verdict")
+    rejected = verdicts.where("verdict != 'loaded'").selectExpr(day, "csv_file", "bigint(NULL)", "verdict")
     overlong = overlong_records(feed_records(parsed), run.settings.fields)
-    problems = rejected.union(overlong.selectExpr(*FILE, "csv_file_number", "'overlong_field'"))
+    problems = rejected.union(overlong.selectExpr(day, "csv_file", "csv_file_number", "'overlong_field'"))
     if expected is not None:
         problems = problems.union(expected.join(verdicts, list(FILE), "anti").selectExpr("*", "NULL", "'absent'"))
     note_problems(commit, run, JOB, problems)

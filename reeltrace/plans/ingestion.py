@@ -7,22 +7,21 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from reeltrace.functions.layout import CREATIVE_ROOT, LOCAL_COPY_ROOT
+from reeltrace.functions.layout import CREATIVE_ROOT, LOCAL_COPY_ROOT, day_path
 from reeltrace.functions.sql import literal, literals, one_of
 from reeltrace.functions.statuses import CREATIVE_FAILURES
 from reeltrace.functions.text import content_id
-from reeltrace.operators.blobs import in_day_folders
 from reeltrace.operators.calendar import closed_creative_days, due_creative_days, parse_day
 from reeltrace.operators.catalogue import match_or_register, new_entries
 from reeltrace.operators.creatives import gate_days, verify_creatives
 from reeltrace.operators.fingerprints import content_fingerprints
 from reeltrace.operators.merges import upsert
-from reeltrace.operators.skew import shortlist
+from reeltrace.operators.skew import pick, shortlist
 from reeltrace.plans.bookkeeping import day_rows, note_problems, raise_alerts, record_days
 from reeltrace.plans.reports import CREATIVE_REPORT
 from reeltrace.plans.run import Run
-from reeltrace.runtime import cut
-from reeltrace.schemas import CREATIVE_DAYS, CREATIVE_LEDGER, FINGERPRINT_INDEX, MEDIA_FILES, Table
+from reeltrace.runtime import cut, cut_measuring
+from reeltrace.schemas import CREATIVE_DAYS, CREATIVE_LEDGER, FINGERPRINT_INDEX, Table
 from reeltrace.sources.state import Commit
 
 JOB = "ingest_creatives"
@@ -68,17 +67,18 @@ def ingest_days(run: Run, days: Sequence[date], gated: bool = True, finishes: st
     """
     if not days:
         return _RESULTS.empty(run.spark)
-    started, sources = run.now(), run.inbox.creatives(days)
-    blobs = sources.unionByName(in_day_folders(run.state.read(MEDIA_FILES), LOCAL_COPY_ROOT, days))
-    checked = cut(verify_creatives(run.inbox.lines(CREATIVE_ROOT, days), blobs))
-    fingerprints = run.fingerprints(checked.selectExpr("file_path", "file_md5").dropna(), blobs)
+    started, copies = run.now(), run.media.below([day_path(LOCAL_COPY_ROOT, day) for day in days])
+    files = cut(run.inbox.creatives(days).unionByName(copies))
+    checked = cut(verify_creatives(run.inbox.lines(CREATIVE_ROOT, days), files))
+    fingerprints = run.fingerprints(checked.select("file_md5", "location").dropna())
     results = cut(_label(run, checked, fingerprints, days))
     verdicts = gate_days(results, run.settings.gate).collect()
     listed = {day.video_date: day.n_files for day in verdicts}
     released = [day.video_date for day in verdicts if not (gated and day.held)]
 
     with run.state.commit() as commit:
-        _refresh_copies(commit, run, checked.where("stale"), sources)
+        stale = checked.where("stale").selectExpr("local_path AS file_path", "source_location AS location")
+        commit.require(lambda: run.media.put(stale.distinct()))
         register(commit, run, new_entries(results, fingerprints))
         _record_results(commit, run, results, listed)
         if released:
@@ -97,7 +97,7 @@ def ingest_days(run: Run, days: Sequence[date], gated: bool = True, finishes: st
 
 def rebuild_index(run: Run) -> DataFrame:
     """Replace the index by one built from all stored media, in order of arrival. Returns every label."""
-    contents = cut(content_fingerprints(run.state.read(MEDIA_FILES), run.extractor).where("hashes IS NOT NULL"))
+    contents = cut(content_fingerprints(run.media.below(), run.extractor).where("hashes IS NOT NULL"))
     arrivals = contents.selectExpr(
         "file_md5", "struct(first_seen, file_md5) AS turn", f"{content_id('file_md5')} AS own_label"
     )
@@ -108,7 +108,16 @@ def rebuild_index(run: Run) -> DataFrame:
 
 
 def register(commit: Commit, run: Run, entries: DataFrame) -> None:
-    commit.append(FINGERPRINT_INDEX, _stamped(run, entries))
+    """Add entries to the index. One whose label is there already becomes a single entry with the features of both."""
+    index = run.state.read(FINGERPRINT_INDEX)
+    namesakes, count = cut_measuring(pick(index.selectExpr("label", "hashes AS older"), entries, "label"), "count(*)")
+    if not count:
+        commit.append(FINGERPRINT_INDEX, _stamped(run, entries))
+        return
+    both = "array_union(hashes, array_compact(coalesce(older, array()))) AS hashes"
+    merged = entries.join(namesakes, "label", "left").selectExpr("label", both)
+    others = index.join(shortlist(namesakes.select("label")), "label", "anti")
+    commit.replace(FINGERPRINT_INDEX, others.unionByName(_stamped(run, merged)))
 
 
 def _stamped(run: Run, entries: DataFrame) -> DataFrame:
@@ -128,7 +137,7 @@ def _label(run: Run, checked: DataFrame, fingerprints: DataFrame, days: Sequence
     )
     labelled = match_or_register(arrivals, fingerprints, run.state.read(FINGERPRINT_INDEX), run.settings.match)
     return labelled.selectExpr(
-        "* EXCEPT (turn, own_label, file_path, source_path)",
+        "* EXCEPT (turn, own_label, location, source_location)",
         "label AS match_meta",
         """CASE WHEN verdict != 'present' THEN verdict
                 WHEN registered THEN 'insert_ok'
@@ -137,15 +146,6 @@ def _label(run: Run, checked: DataFrame, fingerprints: DataFrame, days: Sequence
     )
 
 
-def _refresh_copies(commit: Commit, run: Run, stale: DataFrame, sources: DataFrame) -> None:
-    moves = shortlist(stale.selectExpr("source_path AS file_path", "local_path", "has_local").distinct())
-    copies = sources.join(moves, "file_path").selectExpr(
-        "local_path AS file_path", f"{literal(run.as_of)} AS modified_at", "content", "has_local"
-    )
-    commit.append(MEDIA_FILES, copies.where("NOT has_local"))
-    commit.update(MEDIA_FILES, copies.where("has_local"))
-
-
 def _record_results(commit: Commit, run: Run, results: DataFrame, days: Collection[date]) -> None:
     changes = results.selectExpr(
         "video_date",

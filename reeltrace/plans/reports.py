@@ -1,35 +1,25 @@
-"""The two kinds of result file that the customer gets, and the manifests that announce them."""
+"""The two kinds of result file that the customer gets."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from contextlib import AbstractContextManager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reeltrace.functions.layout import (
-    CREATIVE_REPORT_ROOT,
-    LIST_NAME,
-    RESULT_ROOT,
-    day_path,
-    in_day_folder,
-    result_name,
-    storable_name,
-)
-from reeltrace.functions.sql import literal
+from reeltrace.functions.layout import CREATIVE_REPORT_ROOT, RESULT_ROOT, in_day_folder, result_name, storable_name
+from reeltrace.functions.sql import one_of
 from reeltrace.functions.text import day_key
-from reeltrace.operators.blobs import digests
 from reeltrace.operators.calendar import on_days
-from reeltrace.runtime import qualified
-from reeltrace.sources import files, folders
 from reeltrace.sources.exports import Export, Filing, read_published, render_csv
+from reeltrace.sources.feeds import feed_records, parse_feeds
+from reeltrace.sources.outbox import LISTED_ENDING, Delivered, Outbox
 
-# The customer's formats: the text for a missing label, and what parts a name from its digest in a manifest.
+# The customer's text for a missing label.
 NO_LABEL = "Fail"
-MANIFEST_GAP = "    "
 
 _META_ID = f"coalesce(match_meta, '{NO_LABEL}')"
 
@@ -38,70 +28,70 @@ _META_ID = f"coalesce(match_meta, '{NO_LABEL}')"
 class Report:
     """CSV files in day folders below ``root``: one for each ``day`` and each value of the ``split_by`` columns.
 
-    ``name`` and ``gzipped`` are SQL over those columns, and ``columns`` maps header names to SQL over rows.
+    ``name`` is SQL over those columns, and ``columns`` maps header names to SQL over rows. With ``compress`` every
+    file is gzip, whatever its name. A ``file`` has the ``name`` that it should have and the ``path`` where it really
+    lies; the two differ only for a name that no file can have.
     """
 
     root: str
     day: str
     split_by: Sequence[str]
     name: str
-    gzipped: str
     order: Sequence[str]
     columns: Mapping[str, str]
+    compress: bool = True
 
     def export(self, ledger: DataFrame, target: str, days: date | Iterable[date] | None = None) -> DataFrame:
         """Write the files of one day, several or all, in place of earlier ones. Returns a row per file."""
         with self.render(on_days(ledger, self.day, days)) as export:
-            return self.publish(export, target)
+            return _complete(self.upload(export, target, announce=False))
 
     def deliver(self, rows: DataFrame, target: str) -> DataFrame:
-        """:meth:`export`, and then :meth:`announce`."""
-        published = self.export(rows, target)
-        self.announce(published, target)
-        return published
+        """:meth:`export`, and then each day's manifest. Failed days are raised once the others are complete."""
+        with self.render(rows) as export:
+            return _complete(self.upload(export, target))
+
+    def listable(self, rows: DataFrame) -> DataFrame:
+        """The rows of the files that a manifest would list, which are all that the customer collects."""
+        return rows.where(f"endswith({self.name}, '{LISTED_ENDING}')")
 
     def render(self, rows: DataFrame) -> AbstractContextManager[Export]:
         path = in_day_folder(self.root, self.day, storable_name(self.name))
         fields = ", ".join([f"{path} AS path", f"{self.day} AS day", f"{self.name} AS name", *self.split_by])
-        filing = Filing([self.day, *self.split_by], self.order, f"struct({fields})", self.gzipped)
+        filing = Filing([self.day, *self.split_by], self.order, f"struct({fields})", str(self.compress))
         return render_csv(rows.where(f"{self.day} IS NOT NULL"), filing, self.columns)
 
-    def publish(self, export: Export, target: str) -> DataFrame:
-        """Put rendered files in place. A manifest that vouches for their older versions is emptied first."""
-        target = qualified(export.slices.sparkSession, target)
-        if files.exists(f"{target}/{self.root}"):
-            for (day,) in export.slices.selectExpr("file.day").distinct().collect():
-                if files.exists(manifest := f"{target}/{day_path(self.root, day)}/{LIST_NAME}"):
-                    files.write_bytes(manifest, b"")
-        return export.publish(target)
-
-    def announce(self, published: DataFrame, target: str) -> None:
-        """Write each day's manifest. The customer takes it as the sign that the day is complete."""
-        line = rf"concat(substring_index(file.path, '/', -1), '{MANIFEST_GAP}', file_md5, '\n')"
-        path = in_day_folder(self.root, "file.day", literal(LIST_NAME))
-        manifests = published.groupBy(F.expr(f"{path} AS file_path")).agg(
-            F.expr(f"binary(array_join(sort_array(collect_list({line})), '')) AS content")
-        )
-        folders.write_files(manifests, target)
+    def upload(self, export: Export, target: str, announce: bool = True) -> Delivered:
+        """Put rendered files in place. Each day succeeds or fails by itself."""
+
+        def write(days: list[date]) -> DataFrame:
+            return replace(export, slices=export.slices.where(one_of("file.day", days))).publish(target, strict=False)
+
+        rendered = [day for (day,) in export.slices.selectExpr("file.day").distinct().collect()]
+        return Outbox(export.slices.sparkSession, target, self.root).deliver(rendered, write, announce)
 
     def read(self, published: DataFrame, target: str) -> DataFrame:
         """The records of published files, each with its ``file`` and ``record_no``."""
         return read_published(published, target, list(self.columns))
 
+    def read_files(self, files: DataFrame) -> DataFrame:
+        """The records of any run's result files, which have a ``day``, a ``name`` and a ``location``."""
+        named = files.selectExpr("day AS folder_day", "name AS csv_file", "location")
+        records = feed_records(parse_feeds(named, fields=list(self.columns)))
+        return records.toDF("day", "name", "record_no", *self.columns)
+
     def check_manifests(self, published: DataFrame, target: str) -> DataFrame:
         """Read the manifests and files back as the customer would: one row per manifest line."""
-        spark, target = published.sparkSession, qualified(published.sparkSession, target)
-        lines = folders.read_lists(spark, target, self.root, folders.day_folders(target, self.root))
-        name = f"left(line_text, length(line_text) - {len(MANIFEST_GAP) + 32})"
-        listed = lines.selectExpr(
-            f"{in_day_folder(self.root, 'folder_day', name)} AS file_path", "right(line_text, 32) AS listed_md5"
-        )
+        listed = Outbox(published.sparkSession, target, self.root).manifest_lines()
         counts = self.read(published, target).groupBy("file").agg(F.expr("count(*) AS n_records"))
-        return (
-            listed.join(digests(folders.read_files(spark, target, [self.root])), "file_path", "left")
-            .join(counts, F.expr("file_path = file.path"), "left")
-            .selectExpr("file", "listed_md5", "listed_md5 <=> file_md5 AS verified", "n_records")
-        )
+        same_file = F.expr(f"{in_day_folder(self.root, 'day', 'name')} = file.path")
+        return listed.join(counts, same_file, "left").select("file", "listed_md5", "verified", "n_records")
+
+
+def _complete(delivered: Delivered) -> DataFrame:
+    if delivered.failed:
+        raise OSError("; ".join(f"{day}: {error}" for day, error in sorted(delivered.failed.items())))
+    return delivered.published
 
 
 URL_REPORT = Report(
@@ -109,7 +99,6 @@ URL_REPORT = Report(
     day="url_date",
     split_by=("csv_file",),
     name=result_name("csv_file"),
-    gzipped="endswith(csv_file, '.gz')",
     order=("csv_file_number", "id"),
     columns={
         "ad_idc": "ad_idc",
@@ -124,7 +113,6 @@ CREATIVE_REPORT = Report(
     day="video_date",
     split_by=(),
     name=f"concat('ads_', {day_key('video_date')}, '-1.csv.gz')",
-    gzipped="true",
     order=("number", "id"),
     columns={"filename": "filename", "metaID": _META_ID},
 )

@@ -1,6 +1,6 @@
 """Take URLs to a label through three tiers, cheapest first: same name, same digest, similar fingerprint.
 
-Fetched bytes and extracted features are caches and are committed as soon as they exist. The ledger changes
+Fetched bytes and extracted features are caches and are stored as soon as they exist. The ledger changes
 in one commit at the end of a job, so a job that is run again after a stop counts no attempt twice.
 """
 
@@ -8,13 +8,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from reeltrace.functions.sql import literal
 from reeltrace.functions.statuses import AWAITS_DOWNLOAD, AWAITS_MATCH, LACKS_FILE
 from reeltrace.functions.text import content_id
-from reeltrace.operators.blobs import digests
 from reeltrace.operators.downloads import download, fetch_each, ledger_owners, with_response
+from reeltrace.operators.fingerprints import EXTRACTOR_FAILED
 from reeltrace.operators.matching import classify_runs, ledger_donors, match, run_outcomes
 from reeltrace.operators.merges import apply_downloads, apply_matches, claim
+from reeltrace.operators.similarity import best_matches
 from reeltrace.operators.skew import lookup, pick
 from reeltrace.operators.tasks import MATCH_QUEUE, match_body
 from reeltrace.operators.worklists import (
@@ -26,15 +26,8 @@ from reeltrace.operators.worklists import (
 )
 from reeltrace.plans.run import Run
 from reeltrace.runtime import concurrently, cut, union_all
-from reeltrace.schemas import (
-    FETCH_RESPONSES,
-    FINGERPRINT_INDEX,
-    MEDIA_FILES,
-    MERGED_RUNS,
-    UNKNOWN_RUNS,
-    URL_LEDGER,
-)
-from reeltrace.sources.state import Commit
+from reeltrace.schemas import FINGERPRINT_INDEX, MERGED_RUNS, RESPONSES, UNKNOWN_RUNS, URL_LEDGER
+from reeltrace.sources.fetching import Fetcher
 
 JOB = "resolve_urls"
 
@@ -51,28 +44,26 @@ def resolve_urls(run: Run) -> None:
         due = f"({due} OR {retry} OR {due_match_retry(limits, run.as_of)})"
     active = f"{due} OR {AWAITS_DOWNLOAD} OR {AWAITS_MATCH}"
     claimed = cut(claim(ledger.where(active), due, run.as_of))
-    downloads, responses = _download_claimed(run, claimed, ledger)
-
-    def keep_bytes() -> None:
-        with run.state.commit() as commit:
-            store_fetched(commit, run, downloads, responses)
-
+    downloads = _download_claimed(run, claimed, ledger)
     progressed = apply_downloads(claimed, downloads, run.as_of).unionByName(claimed.where(AWAITS_MATCH))
-    _, downloaded = concurrently(run.spark, keep_bytes, lambda: cut(progressed))
+    _, downloaded = concurrently(run.spark, lambda: _store_fetched(run, downloads), lambda: cut(progressed))
     matched = apply_matches(downloaded, _match_downloaded(run, downloaded, ledger), run.as_of)
     with run.state.commit() as commit:
-        commit.update(URL_LEDGER, matched.unionByName(downloaded.where(f"NOT {AWAITS_MATCH}")), among=active)
+        commit.update(URL_LEDGER, matched.unionByName(downloaded.where(f"NOT {AWAITS_MATCH}")))
         run.finish(commit, JOB)
 
 
 def download_claimed_urls(run: Run) -> DataFrame:
     """Get the file of every claimed row and queue each success for matching. Returns the outcomes."""
     ledger = run.state.read(URL_LEDGER)
-    outcomes, responses = _download_claimed(run, ledger, ledger)
+    outcomes = _download_claimed(run, ledger, ledger)
+    tasks = outcomes.where("outcome != 'failed'").selectExpr(
+        "turn", f"'{MATCH_QUEUE}' AS queue_name", f"{match_body()} AS body"
+    )
     with run.state.commit() as commit:
-        commit.update(URL_LEDGER, apply_downloads(ledger.where(AWAITS_DOWNLOAD), outcomes, run.as_of), AWAITS_DOWNLOAD)
-        store_fetched(commit, run, outcomes, responses)
-        queue_for_matching(commit, run, outcomes)
+        commit.require(lambda: store_files(run, outcomes))
+        commit.update(URL_LEDGER, apply_downloads(ledger.where(AWAITS_DOWNLOAD), outcomes, run.as_of))
+        commit.send(tasks, ["turn"], run.now(), run.settings.dispatch.match_batch)
     return outcomes
 
 
@@ -81,27 +72,34 @@ def match_downloaded_urls(run: Run) -> DataFrame:
     ledger = run.state.read(URL_LEDGER)
     outcomes = cut(_match_downloaded(run, ledger, ledger))
     with run.state.commit() as commit:
-        commit.update(URL_LEDGER, apply_matches(ledger.where(AWAITS_MATCH), outcomes, run.as_of), AWAITS_MATCH)
+        commit.update(URL_LEDGER, apply_matches(ledger.where(AWAITS_MATCH), outcomes, run.as_of))
     return outcomes
 
 
 def prefetch(run: Run) -> DataFrame:
-    """Fetch each waiting URL once into the state's response store. Returns every waiting row's outcome.
+    """Fetch each waiting URL once into the media store. Returns every waiting row's outcome.
 
-    The ledger doesn't change. Later jobs can use the store as ``Fetcher(landed=...)``.
+    The ledger doesn't change. Later jobs can use the state's ``RESPONSES`` as ``Fetcher(landed=...)``.
     """
     waiting = run.state.read(URL_LEDGER).where(LACKS_FILE).selectExpr("id", "url")
     with run.state.commit() as commit:
-        commit.replace(FETCH_RESPONSES, fetch_each(waiting, run.fetcher))
-    return with_response(waiting, run.state.read(FETCH_RESPONSES)).drop("url")
+        commit.replace(RESPONSES, fetch_each(waiting, run.fetcher, run.media))
+    return with_response(waiting, Fetcher(run.state.read(RESPONSES)).known(run.spark)).drop("url")
 
 
 def extract_features(run: Run) -> DataFrame:
-    """Make sure that every stored content outside the index has features, and return them."""
-    stored = run.state.read(MEDIA_FILES)
-    files = cut(digests(stored.where("content IS NOT NULL"))).selectExpr("*", f"{content_id('file_md5')} AS label")
-    indexed = run.state.read(FINGERPRINT_INDEX).selectExpr("label")
-    return run.fingerprints(lookup(files, indexed, "label", how="anti"), stored)
+    """Make sure that every stored content outside the index has features, and return them or why it has none."""
+    labelled = run.media.below().where("file_md5 IS NOT NULL").selectExpr("*", f"{content_id('file_md5')} AS label")
+    files = cut(lookup(cut(labelled), run.state.read(FINGERPRINT_INDEX).select("label"), "label", how="anti"))
+    described = files.select("file_md5").distinct().join(run.fingerprints(files), "file_md5", "left")
+    return described.fillna({"outcome": EXTRACTOR_FAILED})
+
+
+def label_store(run: Run) -> DataFrame:
+    """The best index entry, if any, of every stored file that has a fingerprint. Stored features are reused."""
+    files = cut(run.media.below().where("file_md5 IS NOT NULL").select("file_path", "file_md5", "location"))
+    best = best_matches(run.fingerprints(files), run.state.read(FINGERPRINT_INDEX), run.settings.match)
+    return lookup(files, best, "file_md5", how="inner").drop("file_md5", "location")
 
 
 def merge_matcher_runs(run: Run, matcher_results: DataFrame) -> None:
@@ -117,30 +115,24 @@ def merge_matcher_runs(run: Run, matcher_results: DataFrame) -> None:
         commit.append(UNKNOWN_RUNS, placed.where("known IS NULL"))
 
 
-def store_fetched(commit: Commit, run: Run, outcomes: DataFrame, responses: DataFrame) -> None:
-    """Add the bytes of fetched outcomes to the media store, unless it has their path already."""
-    fetched = outcomes.where("outcome = 'fetched'").selectExpr("video_path AS file_path", "fetched_url AS url")
-    absent = fetched.dropDuplicates(["file_path"]).join(run.state.read(MEDIA_FILES), "file_path", "anti")
-    contents = lookup(absent, pick(responses, fetched, "url"), "url", how="inner")
-    commit.append(MEDIA_FILES, contents.selectExpr("*", f"{literal(run.as_of)} AS modified_at"))
-
-
-def queue_for_matching(commit: Commit, run: Run, outcomes: DataFrame) -> None:
-    tasks = outcomes.where("outcome != 'failed'").selectExpr(
-        "turn", f"'{MATCH_QUEUE}' AS queue_name", f"{match_body()} AS body"
-    )
-    commit.send(tasks, ["turn"], run.as_of, run.settings.dispatch.match_batch)
+def store_files(run: Run, outcomes: DataFrame) -> None:
+    """See to it that the ``video_path`` of each successful download opens, as a plug-in matcher needs."""
+    _store_fetched(run, outcomes)
+    run.media.unpack(outcomes.where("outcome = 'reused'"))
 
 
 def match_tasks(run: Run, tasks: DataFrame, donors: DataFrame) -> DataFrame:
     """Settle match tasks against the media store and the index as they are now."""
-    blobs, index = run.state.read(MEDIA_FILES), run.state.read(FINGERPRINT_INDEX)
-    return match(tasks, donors, blobs, index, run.settings.match, run.fingerprints)
+    return match(tasks, donors, run.media, run.state.read(FINGERPRINT_INDEX), run.settings.match, run.fingerprints)
+
+
+def _store_fetched(run: Run, outcomes: DataFrame) -> None:
+    run.media.put(outcomes.where("outcome = 'fetched'").selectExpr("video_path AS file_path", "location"))
 
 
-def _download_claimed(run: Run, rows: DataFrame, ledger: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _download_claimed(run: Run, rows: DataFrame, ledger: DataFrame) -> DataFrame:
     tasks = rows.where(AWAITS_DOWNLOAD).selectExpr("*", "struct(url_date, id) AS turn")
-    return download(tasks, ledger_owners(ledger), run.fetcher, run.settings.download)
+    return download(tasks, ledger_owners(ledger), run.fetcher, run.media, run.settings.download)
 
 
 def _match_downloaded(run: Run, rows: DataFrame, ledger: DataFrame) -> DataFrame:

@@ -3,17 +3,22 @@
 from __future__ import annotations
 
 import time
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from datetime import UTC, date, datetime, timedelta
+from functools import wraps
+from typing import Concatenate
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reeltrace.operators.fingerprints import Extractor, file_fingerprints, signature_text
-from reeltrace.operators.skew import lookup, pick
-from reeltrace.schemas import FEATURES
+from reeltrace.operators.fingerprints import EXTRACTOR_FAILED, Extractor, file_fingerprints, signature_text
+from reeltrace.operators.skew import lookup, picker
+from reeltrace.runtime import qualified
+from reeltrace.schemas import FEATURES, MEDIA_FILES
 from reeltrace.settings import Settings
 from reeltrace.sources.fetching import Fetcher
 from reeltrace.sources.inbox import Inbox
+from reeltrace.sources.media import MediaStore
 from reeltrace.sources.state import Commit, State
 
 
@@ -28,6 +33,7 @@ class Run:
     fetcher: Fetcher = Fetcher()
     extractor: Extractor = signature_text
     settings: Settings = Settings()
+    media_root: str | None = None
     _started: float = field(default_factory=time.monotonic, init=False, repr=False, compare=False)
 
     def __post_init__(self) -> None:
@@ -43,6 +49,12 @@ class Run:
     def today(self) -> date:
         return self.as_of.date()
 
+    @property
+    def media(self) -> MediaStore:
+        """The files below ``media_root``, by default in the state folder, and those of an adopted table."""
+        packed = self.state.read(MEDIA_FILES) if self.state.folders(MEDIA_FILES) else None
+        return MediaStore(self.spark, qualified(self.spark, self.media_root or f"{self.state.root}/media"), packed)
+
     def now(self) -> datetime:
         """``as_of`` plus the time that the run has taken so far, for recording how long stages take."""
         return self.as_of + timedelta(seconds=time.monotonic() - self._started)
@@ -57,9 +69,26 @@ class Run:
     def finish(self, commit: Commit, job: str) -> None:
         commit.mark(job, self.as_of.isoformat())
 
-    def fingerprints(self, files: DataFrame, blobs: DataFrame) -> DataFrame:
-        """The stored features of ``(file_path, file_md5)`` rows. Digests not yet stored are extracted first."""
-        unknown = lookup(files, self.state.read(FEATURES).selectExpr("file_md5"), "file_md5", how="anti")
+    def fingerprints(self, files: DataFrame) -> DataFrame:
+        """The stored features of ``(file_md5, location)`` rows. Digests not yet stored are extracted first.
+
+        Nothing is stored, or returned, for a digest on which the extractor fails, so the next run tries it again.
+        """
+        among_wanted = picker(files, "file_md5")
+        unknown = lookup(files, among_wanted(self.state.read(FEATURES).select("file_md5")), "file_md5", how="anti")
+        extracted = file_fingerprints(unknown, self.extractor)
         with self.state.commit() as commit:
-            commit.append(FEATURES, file_fingerprints(unknown, blobs, self.extractor))
-        return pick(self.state.read(FEATURES), files, "file_md5")
+            commit.append(FEATURES, extracted.where(f"outcome != '{EXTRACTOR_FAILED}'"))
+        return among_wanted(self.state.read(FEATURES))
+
+
+def retried[**Options, Result](
+    job: Callable[Concatenate[Run, Options], Result],
+) -> Callable[Concatenate[Run, Options], Result]:
+    """Let a job that runs beside the workers start from the newest commit, and start over if they get in its way."""
+
+    @wraps(job)
+    def patient(run: Run, *arguments: Options.args, **options: Options.kwargs) -> Result:
+        return run.state.retrying(lambda: job(run, *arguments, **options))
+
+    return patient

@@ -14,7 +14,7 @@ from reeltrace.operators.failure_model import area_under_roc, fit_failure_model,
 from reeltrace.operators.learned_matching import agreement, fit_rule, labelled_examples
 from reeltrace.plans.run import Run
 from reeltrace.runtime import cut, qualified
-from reeltrace.schemas import FINGERPRINT_INDEX, MEDIA_FILES, URL_LEDGER
+from reeltrace.schemas import FINGERPRINT_INDEX, URL_LEDGER
 from reeltrace.sources import files
 
 _log = logging.getLogger(__name__)
@@ -26,8 +26,9 @@ _HELD_OUT = "left(file_md5, 1) IN ('0', '1', '2', '3')"
 def train_match_rule(run: Run, folder: str) -> DataFrame:
     """Write ``rule.json`` and ``quality.json`` to ``folder``. Returns the predictions for held-out files."""
     folder = qualified(run.spark, folder)
-    examples = cut(labelled_examples(*map(run.state.read, (URL_LEDGER, MEDIA_FILES, FINGERPRINT_INDEX))))
-    learned, held_out = fit_rule(examples.where(f"NOT {_HELD_OUT}")), examples.where(_HELD_OUT)
+    ledger, index, training = run.state.read(URL_LEDGER), run.state.read(FINGERPRINT_INDEX), f"NOT {_HELD_OUT}"
+    examples, loosest = labelled_examples(ledger, run.media, index, training, run.fingerprints)
+    learned, held_out = fit_rule(examples.where(training), loosest), examples.where(_HELD_OUT)
     files.write_bytes(f"{folder}/rule.json", learned.to_json().encode())
     _report(folder, agreement(held_out, learned_rule=learned.rule, fixed_rule=run.settings.match))
     return learned.predict(held_out).drop("candidates")

@@ -84,7 +84,7 @@ def task_quarantine(spark: SparkSession, tables: str) -> DataFrame:
     valid = run.state.read(DOWNLOAD_TASKS).selectExpr(
         "message_id", "queue_name", "'valid' AS verdict", "id AS url_id", "url_date AS task_date", "download_count"
     )
-    return union_all([run.state.read(QUARANTINE).drop("body"), valid])
+    return union_all([run.state.read(QUARANTINE).drop("source", "body"), valid])
 
 
 def retry_backlog(spark: SparkSession, tables: str) -> DataFrame:

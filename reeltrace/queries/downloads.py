@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reeltrace.functions.statuses import LACKS_FILE
 from reeltrace.operators.downloads import download, is_reusable, ledger_owners, try_fallbacks, with_owner
-from reeltrace.plans import resolution
+from reeltrace.plans import handoff, resolution
 from reeltrace.queries.snapshot import read, trial_run
+from reeltrace.runtime import scratch_folder
 from reeltrace.schemas import FETCH_RESPONSES, URL_LEDGER
 from reeltrace.settings import DownloadRule
 from reeltrace.sources.fetching import Fetcher
@@ -42,7 +43,7 @@ def download_owner(spark: SparkSession, tables: str) -> DataFrame:
     waiting = read(spark, tables, URL_LEDGER).where(LACKS_FILE)
     tasks = waiting.selectExpr("* EXCEPT (download_count)", "0 AS download_count", "struct(url_date, id) AS turn")
     fetcher = Fetcher(landed=read(spark, tables, FETCH_RESPONSES))
-    outcomes, _ = download(tasks, ledger_owners(URL_LEDGER.empty(spark)), fetcher)
+    outcomes = download(tasks, ledger_owners(URL_LEDGER.empty(spark)), fetcher)
     return outcomes.selectExpr(
         "id",
         "CASE outcome WHEN 'fetched' THEN 'owner' WHEN 'reused' THEN 'reuser' ELSE outcome END AS role",
@@ -58,3 +59,9 @@ def download_claimed_urls(spark: SparkSession, tables: str) -> DataFrame:
     return outcomes.join(run.state.read(URL_LEDGER), "id").selectExpr(
         "id", "outcome", "status", "brother_id", "file_md5", "file_size", "download_count"
     )
+
+
+def media_file_handoff(spark: SparkSession, tables: str) -> DataFrame:
+    """Keep the claimed URLs' downloads and features as files, and give what each match task's path really holds."""
+    tasks = handoff.hand_off_media(trial_run(spark, tables), scratch_folder(spark, "media"))
+    return tasks.select("id", "outcome", "file_md5", "video_path", "opened_md5", "opened_size", "n_hashes")

@@ -7,7 +7,6 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reeltrace.functions.layout import in_day_folder
 from reeltrace.functions.sql import one_of
 from reeltrace.plans import delivery
 from reeltrace.plans.reports import CREATIVE_REPORT, URL_REPORT
@@ -41,8 +40,8 @@ def creative_match_report(spark: SparkSession, tables: str) -> DataFrame:
 def manifest_publish(spark: SparkSession, tables: str) -> DataFrame:
     """Publish every day's gzipped result files and then its manifest, and check each manifest line."""
     target = scratch_folder(spark, "results")
-    gzipped = read(spark, tables, URL_LEDGER).where("endswith(csv_file, '.csv.gz')")
-    return URL_REPORT.check_manifests(URL_REPORT.deliver(gzipped, target), target).selectExpr(
+    published = URL_REPORT.deliver(URL_REPORT.listable(read(spark, tables, URL_LEDGER)), target)
+    return URL_REPORT.check_manifests(published, target).selectExpr(
         "file.day AS url_date", "file.name AS result_name", "listed_md5", "verified", "n_records"
     )
 
@@ -52,7 +51,7 @@ def daily_return(spark: SparkSession, tables: str) -> DataFrame:
     run = trial_run(spark, tables)
     done = delivery.daily_return(run)
     return URL_REPORT.read(done.published, run.outbox).selectExpr(
-        f"{in_day_folder(URL_REPORT.root, 'file.day', 'file.name')} AS result_path",
+        "file.path AS result_path",
         "record_no",
         "ad_idc",
         *RESULT_FIELDS,

@@ -14,8 +14,12 @@ SELECT strftime(video_date, 'AdsIngestion/%Y_%m/%Y%m%d/ads_%Y%m%d-1.csv.gz') AS
        video_date, filename, coalesce(match_meta, 'Fail') AS meta_id
 FROM creative_ledger WHERE video_date IS NOT NULL"""
 
+_STORED_NAME = f"""IF(regexp_matches(csv_file, '[/\\x00]') OR strlen({RESULT_NAME}) > 255,
+       md5({RESULT_NAME}) || '-' || right(regexp_replace({RESULT_NAME}, '[^A-Za-z0-9._-]', '_', 'g'), 100),
+       {RESULT_NAME})"""
+
 DAILY_RETURN = f"""
-SELECT strftime(url_date, 'DailyReturn/%Y_%m/%Y%m%d/') || {RESULT_NAME} AS result_path, {_RESULT_RECORD},
+SELECT strftime(url_date, 'DailyReturn/%Y_%m/%Y%m%d/') || {_STORED_NAME} AS result_path, {_RESULT_RECORD},
        daily IS NOT NULL AS resumed
 FROM url_ledger LEFT JOIN (SELECT daily, status AS stage FROM return_days) ON daily = url_date
 WHERE (daily >= '2024-03-05' AND stage IN ('export_ok', 'upload_err'))

@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from datetime import date
+from itertools import chain
+
 from pyspark.sql import DataFrame, SparkSession
 
+from reeltrace.functions.sql import literals
 from reeltrace.operators.feeds import key_conflicts, overlong_records
 from reeltrace.operators.manifests import check_entries, describe_days
+from reeltrace.operators.skew import lookup
 from reeltrace.plans import imports
 from reeltrace.queries.snapshot import read, trial_run
 from reeltrace.schemas import FEED_FILES, LIST_LINES, URL_LEDGER
 from reeltrace.sources.feeds import feed_records, parse_feeds, with_name_day
 
 PREVIEW_RECORDS = 10
+REDATED = {date(2024, 4, 12): date(2024, 4, 30)}
 IMPORTED_COLUMNS = ("url", "file_name", "domain", "url_date", "csv_file", "csv_file_number", "status")
 
 
@@ -55,3 +62,18 @@ def daily_input(spark: SparkSession, tables: str) -> DataFrame:
     """Run the daily import and give the rows that it appended to the ledger."""
     run = trial_run(spark, tables)
     return imports.daily_input(run).rows(run).selectExpr("ad_idc", "id", *IMPORTED_COLUMNS)
+
+
+def loose_feed_import(spark: SparkSession, tables: str, given_days: Mapping[date, date] = REDATED) -> DataFrame:
+    """Hand in every feed file without its folder, and give each appended record, or else the file's verdict.
+
+    ``given_days`` says for which folders' files the operator names a day, and which.
+    """
+    run = trial_run(spark, tables)
+    given = f"try_element_at(CAST(map({literals(chain(*given_days.items()))}) AS MAP<DATE, DATE>), folder_day)"
+    verdicts = imports.import_loose(run, run.inbox.feeds().selectExpr("*", "folder_day AS turn", f"{given} given_day"))
+    places = verdicts.selectExpr("*", "explode(sequence(least(n_loaded, 1), n_loaded)) AS csv_file_number")
+    stored = run.state.read(URL_LEDGER).select("id", "ad_idc", "url", "file_name", "domain")
+    return lookup(places.selectExpr("*", "last_id + csv_file_number AS id"), stored, "id").selectExpr(
+        "turn AS folder_day", "csv_file", "csv_file_number", "url_date", "verdict", *stored.columns[1:]
+    )

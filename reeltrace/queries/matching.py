@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from reeltrace.functions.statuses import AWAITS_MATCH
 from reeltrace.operators.matching import backfill_queue, classify_runs, describe_donors, rematch
 from reeltrace.operators.skew import lookup
-from reeltrace.plans import backfill, resolution
+from reeltrace.plans import backfill, resolution, upkeep
 from reeltrace.queries.snapshot import TAKEN_AT, read, trial_run
-from reeltrace.schemas import FINGERPRINT_INDEX, MATCHER_RESULTS, MEDIA_FILES, URL_LEDGER
+from reeltrace.schemas import CREATIVE_LEDGER, FINGERPRINT_INDEX, MATCHER_RESULTS, MEDIA_FILES, URL_LEDGER
+from reeltrace.sources.media import MediaStore
 
 
 def digest_reuse(spark: SparkSession, tables: str) -> DataFrame:
@@ -38,7 +39,8 @@ def resolve_urls(spark: SparkSession, tables: str) -> DataFrame:
 
 def rematch_history(spark: SparkSession, tables: str) -> DataFrame:
     """Where today's index would give a finished URL another label than the recorded one."""
-    return rematch(*(read(spark, tables, table) for table in (URL_LEDGER, MEDIA_FILES, FINGERPRINT_INDEX)))
+    store = MediaStore.of(read(spark, tables, MEDIA_FILES))
+    return rematch(read(spark, tables, URL_LEDGER), store, read(spark, tables, FINGERPRINT_INDEX))
 
 
 def oldest_unmatched(spark: SparkSession, tables: str) -> DataFrame:
@@ -64,6 +66,16 @@ def label_propagate(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def merge_duplicate_labels(spark: SparkSession, tables: str) -> DataFrame:
+    """Merge index entries of the same creative, and give each label's fate and its rows in both ledgers afterwards."""
+    run = trial_run(spark, tables)
+    verdicts = upkeep.merge_duplicate_labels(run)
+    for ledger, name in ((URL_LEDGER, "n_urls"), (CREATIVE_LEDGER, "n_creatives")):
+        counts = run.state.read(ledger).groupBy("match_meta").count().toDF("label", name)
+        verdicts = verdicts.join(counts, "label", "left").fillna({name: 0})
+    return verdicts
+
+
 def matcher_outcome(spark: SparkSession, tables: str) -> DataFrame:
     """What each logged call of the plug-in matcher amounts to."""
     return classify_runs(read(spark, tables, MATCHER_RESULTS)).drop("finished_at").distinct()

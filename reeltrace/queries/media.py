@@ -3,20 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reeltrace.operators.blobs import copies, digests
+from reeltrace.operators.blobs import copies
 from reeltrace.operators.families import families
 from reeltrace.operators.fingerprints import content_fingerprints, signature_text
-from reeltrace.operators.similarity import best_matches, similar_pairs, sweep_thresholds
+from reeltrace.operators.similarity import similar_pairs, sweep_thresholds
 from reeltrace.operators.sketches import common_features, likely_duplicates, likely_matches
-from reeltrace.operators.skew import lookup
 from reeltrace.plans import ingestion, resolution
 from reeltrace.queries.snapshot import read, trial_run
 from reeltrace.schemas import FINGERPRINT_INDEX, MEDIA_FILES
-from reeltrace.settings import MatchRule
+from reeltrace.settings import MatchRule, Settings
+from reeltrace.sources.contents import located
 
 
 def blob_digest(spark: SparkSession, tables: str) -> DataFrame:
@@ -37,9 +38,7 @@ def fingerprint_extract(spark: SparkSession, tables: str) -> DataFrame:
 
 def fingerprint_match(spark: SparkSession, tables: str, rule: MatchRule = MatchRule()) -> DataFrame:
     """The best index entry, if any, of every stored file that has a fingerprint."""
-    best = best_matches(_fingerprints(spark, tables), read(spark, tables, FINGERPRINT_INDEX), rule)
-    files = digests(read(spark, tables, MEDIA_FILES))
-    return lookup(files, best, "file_md5", how="inner").drop("file_size", "file_md5")
+    return resolution.label_store(replace(trial_run(spark, tables), settings=Settings(match=rule)))
 
 
 def threshold_sweep(spark: SparkSession, tables: str, percents: Sequence[int] = (22, 33, 50, 80)) -> DataFrame:
@@ -78,4 +77,4 @@ def frequent_features(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _fingerprints(spark: SparkSession, tables: str, storable: bool = True) -> DataFrame:
-    return content_fingerprints(read(spark, tables, MEDIA_FILES), partial(signature_text, storable=storable))
+    return content_fingerprints(located(read(spark, tables, MEDIA_FILES)), partial(signature_text, storable=storable))

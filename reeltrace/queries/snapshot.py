@@ -39,15 +39,17 @@ def stream(spark: SparkSession, tables: str, table: Table) -> DataFrame:
     return spark.readStream.schema(table.ddl).parquet(f"{tables}/{{{table.name}.parquet}}")
 
 
-def trial_run(spark: SparkSession, tables: str, in_folders: Collection[Table] = ()) -> Run:
-    """A run in a new scratch folder whose state starts from the snapshot, without copying it.
+def trial_run(
+    spark: SparkSession, tables: str, in_folders: Collection[Table] = (), adopted: Collection[Table] = CORE_TABLES
+) -> Run:
+    """A run in a new scratch folder whose state starts from the snapshot's ``adopted`` tables, without copying them.
 
     Deliveries are read from the snapshot, except the kinds ``in_folders``, which come from the inbox.
     """
     folder = scratch_folder(spark, "trial")
     state = State(spark, f"{folder}/state")
     with state.commit() as commit:
-        for table in CORE_TABLES:
+        for table in adopted:
             commit.adopt(table, table_path(tables, table))
     landed = {table: table_path(tables, table) for table in DELIVERY_TABLES if table not in in_folders}
     return Run(

@@ -4,10 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from reeltrace.functions.layout import CREATIVE_ROOT, FEED_ROOT
+from reeltrace.operators.tasks import MATCH_QUEUE
+from reeltrace.plans.run import Run
 from reeltrace.queries.feeds import IMPORTED_COLUMNS
 from reeltrace.queries.snapshot import read, restore_lists, stream, trial_run
+from reeltrace.runtime import union_all
 from reeltrace.schemas import (
     CREATIVE_DAYS,
     CREATIVE_LEDGER,
@@ -16,11 +20,13 @@ from reeltrace.schemas import (
     LIST_LINES,
     MATCH_LOG,
     MATCHER_RESULTS,
+    QUARANTINE,
     QUEUE_VOLUME,
     TASK_MESSAGES,
     URL_LEDGER,
     URL_MATCH_STATE,
 )
+from reeltrace.sources.queues import MESSAGE_KEY, RELAYED_SOURCE
 from reeltrace.streaming import arrivals, monitors, workers
 
 
@@ -28,7 +34,7 @@ def stream_feed_import(spark: SparkSession, tables: str) -> DataFrame:
     """Import each day as its manifest appears in its folder, and give the appended ledger rows."""
     run = trial_run(spark, tables, in_folders=[LIST_LINES])
     restore_lists(read(spark, tables, LIST_LINES), FEED_ROOT, run.inbox)
-    arrivals.watch_feeds(run).awaitTermination()
+    _work_off(run, arrivals.watch_feeds(run))
     previous_id = read(spark, tables, URL_LEDGER).agg(F.expr("greatest(max(id), 0)")).scalar()
     return run.state.read(URL_LEDGER).where(F.col("id") > previous_id).selectExpr("ad_idc", *IMPORTED_COLUMNS)
 
@@ -37,7 +43,7 @@ def stream_register_creatives(spark: SparkSession, tables: str) -> DataFrame:
     """Ingest each day as its creative list appears in its folder, and give the stored results."""
     run = trial_run(spark, tables, in_folders=[LIST_LINES])
     restore_lists(read(spark, tables, LIST_LINES), CREATIVE_ROOT, run.inbox)
-    arrivals.watch_creatives(run).awaitTermination()
+    _work_off(run, arrivals.watch_creatives(run))
     new_days = run.state.read(CREATIVE_DAYS).join(read(spark, tables, CREATIVE_DAYS), "video_date", "anti")
     stored = run.state.read(CREATIVE_LEDGER).join(F.broadcast(new_days.select("video_date", "num")), "video_date")
     # A stopped run may have left rows beyond the list's end, or several for one position.
@@ -48,7 +54,7 @@ def stream_register_creatives(spark: SparkSession, tables: str) -> DataFrame:
 def stream_download(spark: SparkSession, tables: str) -> DataFrame:
     """Consume both download queues, and give each valid message's outcome."""
     run = trial_run(spark, tables)
-    workers.consume_downloads(run, stream(spark, tables, TASK_MESSAGES)).awaitTermination()
+    _work_off(run, workers.consume_downloads(run, stream(spark, tables, TASK_MESSAGES)))
     log = run.state.read(DOWNLOAD_LOG)
     return log.selectExpr("message_id", "id AS url_id", "outcome", "brother_id", "file_md5")
 
@@ -56,26 +62,49 @@ def stream_download(spark: SparkSession, tables: str) -> DataFrame:
 def stream_match(spark: SparkSession, tables: str) -> DataFrame:
     """Consume the match queue, and give each valid message's outcome."""
     run = trial_run(spark, tables)
-    workers.consume_matches(run, stream(spark, tables, TASK_MESSAGES)).awaitTermination()
+    _work_off(run, workers.consume_matches(run, stream(spark, tables, TASK_MESSAGES)))
     return run.state.read(MATCH_LOG).selectExpr("message_id", "id AS url_id", "outcome", "match_meta")
 
 
+def stream_download_to_label(spark: SparkSession, tables: str) -> DataFrame:
+    """Run both workers as one service, and give what each did with every message and the task that it led to."""
+    run = trial_run(spark, tables)
+    workers.serve(run, stream(spark, tables, TASK_MESSAGES))
+    rejected = run.state.read(QUARANTINE).selectExpr(*MESSAGE_KEY, "'quarantined' AS outcome")
+    arrived = union_all([run.state.read(DOWNLOAD_LOG), rejected]).where("source = ''")
+    sent_on = arrived.selectExpr("message_id", f"{RELAYED_SOURCE} AS source", "queue_name", "id", "outcome")
+    looked_up = union_all([run.state.read(MATCH_LOG), rejected]).selectExpr("message_id", "source", "struct(*) match")
+    return sent_on.join(looked_up, ["message_id", "source"], "left").selectExpr(
+        "message_id",
+        "queue_name",
+        "coalesce(id, match.id) AS url_id",
+        f"IF(queue_name = '{MATCH_QUEUE}', NULL, outcome) AS download_outcome",
+        "match.outcome AS match_outcome",
+        "match.match_meta",
+    )
+
+
 def stream_matcher_results(spark: SparkSession, tables: str) -> DataFrame:
     """Follow the plug-in matcher's log, and give each URL's latest state."""
     run = trial_run(spark, tables)
-    monitors.track_match_state(run, stream(spark, tables, MATCHER_RESULTS)).awaitTermination()
+    _work_off(run, monitors.track_match_state(run, stream(spark, tables, MATCHER_RESULTS)))
     return run.state.read(URL_MATCH_STATE)
 
 
 def stream_queue_volume(spark: SparkSession, tables: str) -> DataFrame:
     """Follow the queues, and give their hourly traffic and redeliveries."""
     run = trial_run(spark, tables)
-    monitors.track_queue_volume(run, stream(spark, tables, TASK_MESSAGES)).awaitTermination()
+    _work_off(run, monitors.track_queue_volume(run, stream(spark, tables, TASK_MESSAGES)))
     return run.state.read(QUEUE_VOLUME)
 
 
 def stream_handoff_latency(spark: SparkSession, tables: str) -> DataFrame:
     """Join the queues as streams, and give how long each download took to come out as a match task."""
     run = trial_run(spark, tables)
-    monitors.track_handoffs(run, stream(spark, tables, TASK_MESSAGES)).awaitTermination()
-    return HANDOFFS.read(spark, monitors.handoff_folder(run))
+    _work_off(run, monitors.track_handoffs(run, stream(spark, tables, TASK_MESSAGES)))
+    return run.state.read(HANDOFFS)
+
+
+def _work_off(run: Run, query: StreamingQuery) -> None:
+    query.awaitTermination()
+    run.state.refresh()

@@ -29,6 +29,7 @@ def build_session(master: str | None = None, options: dict[str, str] | None = No
             "spark.sql.session.timeZone": "UTC",
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+            "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
             "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
             "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 @dataclass(frozen=True)
 class Table:
-    """A declared schema. A table that is updated has a ``key``, and a ``part`` by which it is rewritten.
+    """A declared schema. A table that is updated has a ``key``, and a ``part`` by which it is partitioned.
 
     The number of parts follows the calendar or is fixed, whatever the traffic.
     """
@@ -42,7 +42,7 @@ URL_LEDGER = Table(
     csv_file STRING, csv_file_number BIGINT, brother_id BIGINT, status STRING, error_code INT,
     is_valid_url BOOLEAN, is_valid_file BOOLEAN, is_ingested BOOLEAN, download_speed INT, download_count INT,
     file_size BIGINT, duration INT, video_path STRING, feature_dir STRING, query_count INT, match_meta STRING,
-    created_at TIMESTAMP, updated_at TIMESTAMP""",
+    created_at TIMESTAMP, updated_at TIMESTAMP, file_from_stream BOOLEAN, label_from_stream BOOLEAN""",
     key=("id",),
     part="url_date",
 )
@@ -63,23 +63,23 @@ RETURN_DAYS = Table(
     """id BIGINT, daily DATE, files STRING, status STRING, ul_files STRING, ex_start BIGINT, ex_end BIGINT,
     ul_start BIGINT, ul_end BIGINT, local_dir STRING, created_at TIMESTAMP, updated_at TIMESTAMP""",
 )
+STAGED_DAYS = Table("staged_days", RETURN_DAYS.ddl)
 CREATIVE_DAYS = Table(
     "creative_days",
     """id BIGINT, video_date DATE, num BIGINT, status BOOLEAN, started_at TIMESTAMP, ended_at TIMESTAMP,
     created_at TIMESTAMP, updated_at TIMESTAMP""",
 )
 FINGERPRINT_INDEX = Table("fingerprint_index", "label STRING, hashes ARRAY<STRING>, registered_at TIMESTAMP")
-MEDIA_FILES = Table(
-    "media_files",
-    "file_path STRING, modified_at TIMESTAMP, content BINARY",
-    key=("file_path",),
-    part="substring_index(file_path, '/', 3)",
-)
+MERGED_LABELS = Table("merged_labels", "label STRING, kept_label STRING, n_shared INT, merged_at TIMESTAMP")
+MEDIA_FILES = Table("media_files", "file_path STRING, modified_at TIMESTAMP, content BINARY")
 FEATURES = Table("features", "file_md5 STRING, outcome STRING, n_frames INT, hashes ARRAY<STRING>")
 
 FEED_FILES = Table("feed_files", "csv_file STRING, folder_day DATE, modified_at TIMESTAMP, content BINARY")
 LIST_LINES = Table("list_lines", "root_dir STRING, folder_day DATE, line_no BIGINT, line_text STRING")
 FETCH_RESPONSES = Table("fetch_responses", "url STRING, exit_code INT, elapsed_ms INT, content BINARY")
+RESPONSES = Table(
+    "responses", "url STRING, exit_code INT, elapsed_ms INT, file_size BIGINT, file_md5 STRING, file STRING"
+)
 TASK_MESSAGES = Table("task_messages", "message_id BIGINT, queue_name STRING, sent_at TIMESTAMP, body STRING")
 MATCHER_RESULTS = Table(
     "matcher_results",
@@ -91,11 +91,13 @@ PROBLEMS = Table(
     "problems", "job STRING, day DATE, subject STRING, position BIGINT, problem STRING, raised_at TIMESTAMP"
 )
 QUARANTINE = Table(
-    "quarantine", "message_id BIGINT, queue_name STRING, verdict STRING, missing_keys STRING, body STRING"
+    "quarantine",
+    "message_id BIGINT, source STRING, queue_name STRING, verdict STRING, missing_keys STRING, body STRING",
 )
+SET_ASIDE = Table("set_aside", "ledger STRING, problem STRING, raw STRING")
 DOWNLOAD_TASKS = Table(
     "download_tasks",
-    """message_id BIGINT, queue_name STRING, id BIGINT, url STRING, domain STRING, csv_file STRING,
+    """message_id BIGINT, source STRING, queue_name STRING, id BIGINT, url STRING, domain STRING, csv_file STRING,
     csv_file_number BIGINT, file_name STRING, url_date DATE, download_count INT""",
 )
 MERGED_RUNS = Table("merged_runs", "run_id BIGINT, url_id BIGINT, outcome STRING, label STRING")
@@ -103,20 +105,21 @@ UNKNOWN_RUNS = Table("unknown_runs", MERGED_RUNS.ddl)
 
 DOWNLOAD_LOG = Table(
     "download_log",
-    """message_id BIGINT, id BIGINT, file_name STRING, domain STRING, url_date DATE, outcome STRING,
-    brother_id BIGINT, file_md5 STRING, video_path STRING""",
+    """message_id BIGINT, source STRING, queue_name STRING, id BIGINT, outcome STRING, brother_id BIGINT,
+    file_md5 STRING""",
 )
 MATCH_LOG = Table(
-    "match_log",
-    "message_id BIGINT, id BIGINT, file_md5 STRING, outcome STRING, match_meta STRING, feature_dir STRING",
+    "match_log", "message_id BIGINT, source STRING, queue_name STRING, id BIGINT, outcome STRING, match_meta STRING"
+)
+STREAM_OWNERS = Table(
+    "stream_owners",
+    "id BIGINT, message_id BIGINT, file_name STRING, domain STRING, url_date DATE, file_md5 STRING, video_path STRING",
 )
-BEFORE_DOWNLOAD = Table(
-    "before_download",
-    """id BIGINT, file_name STRING, domain STRING, url_date DATE, brother_id BIGINT, file_md5 STRING,
-    video_path STRING""",
+STREAM_DONORS = Table(
+    "stream_donors", "message_id BIGINT, id BIGINT, file_md5 STRING, match_meta STRING, feature_dir STRING"
 )
-BEFORE_MATCH = Table(
-    "before_match", "id BIGINT, status STRING, file_md5 STRING, match_meta STRING, feature_dir STRING"
+SENT_TASKS = Table(
+    "sent_tasks", "message_id BIGINT, source STRING, queue_name STRING, sent_at TIMESTAMP, url_id BIGINT"
 )
 URL_MATCH_STATE = Table(
     "url_match_state",
@@ -138,13 +141,25 @@ HANDOFFS = Table(
     latency_ms BIGINT""",
 )
 
+LEDGERS = (URL_LEDGER, CREATIVE_LEDGER, INPUT_DAYS, RETURN_DAYS, CREATIVE_DAYS)
 # What an installation brings along when it moves onto these jobs.
-CORE_TABLES = (
+CORE_TABLES = (*LEDGERS, FINGERPRINT_INDEX, MEDIA_FILES)
+# What jobs append to, so that it gathers small files.
+GROWING_TABLES = (
     URL_LEDGER,
     CREATIVE_LEDGER,
-    INPUT_DAYS,
-    RETURN_DAYS,
-    CREATIVE_DAYS,
     FINGERPRINT_INDEX,
-    MEDIA_FILES,
+    FEATURES,
+    ALERTS,
+    PROBLEMS,
+    QUARANTINE,
+    DOWNLOAD_TASKS,
+    MERGED_RUNS,
+    UNKNOWN_RUNS,
+    DOWNLOAD_LOG,
+    MATCH_LOG,
+    STREAM_OWNERS,
+    STREAM_DONORS,
+    SENT_TASKS,
+    HANDOFFS,
 )

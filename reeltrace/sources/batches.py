@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 from typing import Any
 
 import pyarrow as pa
@@ -16,16 +17,21 @@ _BATCH_ROWS = 10_000
 _BATCH_BYTES = 32 * 1024 * 1024
 
 
-def flat_map(
-    rows: DataFrame, work: Callable[[Record], Iterable[Record]], schema: str | StructType
-) -> DataFrame:
+def flat_map(rows: DataFrame, work: Callable[[Record], Iterable[Record]], schema: str | StructType) -> DataFrame:
     """Run file-sized work, such as a transfer or a copy, for each row and return the rows that it yields."""
+    return map_rows(rows, lambda records: chain.from_iterable(map(work, records)), schema)
+
+
+def map_rows(
+    rows: DataFrame, work: Callable[[Iterator[Record]], Iterable[Record]], schema: str | StructType
+) -> DataFrame:
+    """Like :func:`flat_map`, for work that takes all rows of a task as a stream."""
     declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema = to_arrow_schema(declared)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
-        for result in (result for batch in batches for row in batch.to_pylist() for result in work(row)):
+        for result in work(row for batch in batches for row in batch.to_pylist()):
             held.append(result)
             size += sum(len(value) for value in result.values() if isinstance(value, (bytes, str, list)))
             if len(held) >= _BATCH_ROWS or size >= _BATCH_BYTES:

@@ -13,6 +13,7 @@ import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager, contextmanager, nullcontext
 from dataclasses import dataclass
+from functools import partial
 from itertools import groupby
 from operator import itemgetter
 
@@ -28,11 +29,11 @@ from reeltrace.operators.skew import spread
 from reeltrace.runtime import cut, qualified, scratch_folder
 from reeltrace.sources import files
 from reeltrace.sources.batches import Record, flat_map, gathered
-from reeltrace.sources.feeds import csv_columns, csv_rows
+from reeltrace.sources.contents import blocks
+from reeltrace.sources.feeds import csv_blocks, csv_columns
 from reeltrace.sources.folders import below
 
-_COPY_BYTES = 8 * 1024 * 1024
-_GZIP_LEVEL = 3
+GZIP_LEVEL = 3
 
 
 @dataclass(frozen=True)
@@ -56,10 +57,11 @@ class Export:
     slices: DataFrame
     header: str
 
-    def publish(self, target: str) -> DataFrame:
+    def publish(self, target: str, strict: bool = True) -> DataFrame:
         """Assemble the files below ``target``, in place of any with the same name.
 
         Returns each ``file`` with its ``file_md5``, its ``n_records`` and the byte ``ranges`` of its slices.
+        Unless ``strict``, a file that can't be written has an ``error`` instead and the others are still written.
         """
         target, header = qualified(self.slices.sparkSession, target), self.header.encode()
         plans = (
@@ -68,10 +70,19 @@ class Export:
             .agg(F.expr("sort_array(collect_list(struct(task, slice_path, n_records))) AS slices"))
         )
         schema = (
-            f"{_field(plans, 'file')}, gzipped BOOLEAN, file_md5 STRING, n_records BIGINT, "
+            f"{_field(plans, 'file')}, gzipped BOOLEAN, file_md5 STRING, n_records BIGINT, error STRING, "
             "ranges ARRAY<STRUCT<start: BIGINT, length: BIGINT, first_record: BIGINT>>"
         )
-        return cut(flat_map(plans, lambda plan: [_assemble(plan, target, header)], schema))
+
+        def assemble(plan: Record) -> Iterator[Record]:
+            try:
+                yield _assemble(plan, target, header)
+            except OSError as error:
+                if strict:
+                    raise
+                yield plan | {"error": str(error)}
+
+        return cut(flat_map(plans, assemble, schema))
 
 
 @contextmanager
@@ -129,8 +140,8 @@ def read_published(published: DataFrame, target: str, columns: Sequence[str]) ->
             for at, piece in enumerate(batch.to_pylist()):
                 number = piece["first_record"]
                 with files.open_file(f"{target}/{piece['file']['path']}") as source:
-                    rows = csv_rows(source.get_stream(piece["start"], piece["length"]), piece["gzipped"])
-                    for fields in csv_columns(rows, range(len(columns))):
+                    text = csv_blocks(source.get_stream(piece["start"], piece["length"]), piece["gzipped"])
+                    for fields in csv_columns(text, range(len(columns)), len(columns)):
                         count = len(fields[0])
                         place = [batch["file"].take(np.full(count, at)), np.arange(number, number + count)]
                         yield pa.record_batch(place + fields, ["file", "record_no", *columns])
@@ -159,7 +170,7 @@ def _write_slices(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa
     for number, ((_, gzipped), runs) in enumerate(groupby(_runs(batches), key=itemgetter(0, 1))):
         path, count = f"{attempt}/{number}", 0
         with files.create(path) as raw:
-            with gzip.GzipFile("", "wb", _GZIP_LEVEL, raw, mtime=0) if gzipped else nullcontext(raw) as sink:
+            with gzip.GzipFile("", "wb", GZIP_LEVEL, raw, mtime=0) if gzipped else nullcontext(raw) as sink:
                 for *_, rows in runs:
                     sink.write(b"".join(rows["line"].cast(pa.binary()).to_numpy(zero_copy_only=False)))
                     count += rows.num_rows
@@ -174,10 +185,9 @@ def _assemble(plan: Record, target: str, header: bytes) -> Record:
         sink.write(head)
         for piece in plan["slices"]:
             start = sink.tell()
-            with files.open_file(piece["slice_path"]) as source:
-                while block := source.read(min(source.size(), _COPY_BYTES)):
-                    sink.write(block)
-                    digest.update(block)
+            for block in blocks(partial(files.open_file, piece["slice_path"])):
+                sink.write(block)
+                digest.update(block)
             ranges.append({"start": start, "length": sink.tell() - start, "first_record": count + 1})
             count += piece["n_records"]
     return plan | {"file_md5": digest.hexdigest(), "n_records": count, "ranges": ranges}

@@ -1,7 +1,8 @@
 """Read feed files: gzip or plain CSV, bound by header name, with each record's position.
 
 Spark's CSV source binds columns by position, rewrites quoted line breaks and keeps the first records of a
-cut-off file. Feeds need the opposite on all three, so each task streams its files through a CSV reader.
+cut-off file. Feeds need the opposite on all three. So the files' locations are dealt out, and each task streams its
+files in blocks through Arrow's CSV reader, or through Python's where the rows of a block differ in length.
 """
 
 from __future__ import annotations
@@ -11,36 +12,63 @@ import csv
 import gzip
 import io
 import zlib
-from collections.abc import Iterator, Sequence
-from itertools import islice, zip_longest
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import chain, islice, zip_longest
 from typing import BinaryIO
 
+import numpy as np
 import pyarrow as pa
+from pyarrow import csv as arrow_csv
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from reeltrace.functions.text import parse_day_key
 from reeltrace.sources.batches import gathered
+from reeltrace.sources.contents import BLOCK_BYTES, UNREADABLE, Opener, in_reading_order, located, opened
 
 # The columns that a feed's header must name.
 FEED_FIELDS = ("ad_idc", "url", "filename", "publisher_name")
 
-_PARSED = (
-    "folder_day DATE, csv_file STRING, csv_file_number BIGINT, damage STRING, "
-    "ad_idc STRING, url STRING, filename STRING, publisher_name STRING"
-)
-_BATCH_RECORDS = 10_000
-_READ_BYTES = 1024 * 1024
 _MAX_FIELD_LENGTH = 2**31 - 1
 
 
-def parse_feeds(feed_files: DataFrame, first: int | None = None) -> DataFrame:
-    """Parse ``(folder_day, csv_file, content)`` rows: whole, or the ``first`` few records for a preview.
+class _Damaged(Exception):
+    """Says why a file can't be read to its end."""
+
+
+def parse_feeds(feed_files: DataFrame, first: int | None = None, fields: Sequence[str] = FEED_FIELDS) -> DataFrame:
+    """Parse files with ``folder_day``, ``csv_file`` and a location or content: whole, or the ``first`` few records.
 
     Every file gives a head row with ``csv_file_number`` 0 and then its records from 1. If the file can't be
     read to its end, the head row's ``damage`` says why and no records follow.
     """
-    packed = feed_files.selectExpr("folder_day", "csv_file", "content")
-    return packed.mapInArrow(lambda batches: gathered(_parse_files(batches, first)), _PARSED)
+    listed = located(feed_files).select("folder_day", "csv_file", "location")
+    parsed = ", ".join(["csv_file_number BIGINT", *(f"{name} STRING" for name in ("damage", *fields))])
+    declared = StructType([*listed.drop("location").schema, *StructType.fromDDL(parsed)])
+    schema = to_arrow_schema(declared)
+
+    def rows_of(file: dict, number: int, damage: str | None, columns: list[pa.Array]) -> pa.RecordBatch:
+        count = len(columns[0])
+        day, name = (pa.repeat(pa.scalar(file[field.name], field.type), count) for field in (schema[0], schema[1]))
+        notes = np.arange(number, number + count), pa.repeat(pa.scalar(damage, pa.string()), count)
+        return pa.record_batch([day, name, *notes, *columns], schema=schema)
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file, open_content in opened(row for batch in batches for row in batch.to_pylist()):
+            try:
+                damage, records = None, _records(open_content, file["csv_file"].endswith(".gz"), fields)
+            except _Damaged as reason:
+                damage, records = str(reason), ()
+            yield rows_of(file, 0, damage, [pa.nulls(1, pa.string())] * len(fields))
+            number = 1
+            for columns in records:
+                yield rows_of(file, number, None, columns)[: None if first is None else first - number + 1]
+                number += len(columns[0])
+                if first is not None and number > first:
+                    break
+
+    return in_reading_order(listed).mapInArrow(lambda batches: gathered(parse(batches)), declared)
 
 
 def feed_records(parsed: DataFrame) -> DataFrame:
@@ -52,69 +80,82 @@ def unreadable_feeds(parsed: DataFrame) -> DataFrame:
     return parsed.where("damage IS NOT NULL").select("folder_day", "csv_file", "damage")
 
 
-def with_name_day(records: DataFrame) -> DataFrame:
-    """Add the day that the file's name claims: the eight characters before its first hyphen."""
-    digits = "IF(contains(csv_file, '-'), right(substring_index(csv_file, '-', 1), 8), NULL)"
-    return records.selectExpr("*", f"{parse_day_key(digits)} AS name_day")
+def day_in_name(name: str) -> str:
+    """SQL for the day in the eight characters before a name's first hyphen, or before its end."""
+    return parse_day_key(f"right(substring_index({name}, '-', 1), 8)")
 
 
-def csv_rows(stream: BinaryIO, packed: bool) -> Iterator[list[str]]:
-    csv.field_size_limit(_MAX_FIELD_LENGTH)
-    return csv.reader(io.TextIOWrapper(_unpacked(stream, packed), encoding="utf-8", newline=""))
+def with_name_day(records: DataFrame) -> DataFrame:
+    """Add the day that the file's name claims before its first hyphen."""
+    return records.selectExpr("*", f"IF(contains(csv_file, '-'), {day_in_name('csv_file')}, NULL) AS name_day")
+
+
+def csv_blocks(stream: BinaryIO, packed: bool) -> Iterator[bytes]:
+    """A stream's unpacked bytes in blocks of whole records."""
+    unpacked, held = gzip.GzipFile(fileobj=stream, mode="rb") if packed else stream, bytearray()
+    for more in iter(lambda: unpacked.read(BLOCK_BYTES // 8), b""):
+        if len(held) >= BLOCK_BYTES and len(ends := _record_ends(held)):
+            yield bytes(held[: ends[-1]])
+            held = held[ends[-1] :]
+        held += more
+    if held:
+        yield bytes(held)
+
+
+def csv_columns(blocks: Iterable[bytes], positions: Sequence[int], width: int) -> Iterator[list[pa.Array]]:
+    """The chosen fields of each block's non-empty rows as Arrow columns. Rows usually have ``width`` fields."""
+    names = list(map(str, range(width)))
+    chosen = [names[at] for at in positions]
+    for block in blocks:
+        try:
+            # The empty line in front keeps Arrow from dropping a byte order mark that belongs to a field.
+            table = arrow_csv.read_csv(
+                pa.BufferReader(b"\n" + block),
+                arrow_csv.ReadOptions(column_names=names, use_threads=False, block_size=len(block) + 2),
+                arrow_csv.ParseOptions(newlines_in_values=True),
+                arrow_csv.ConvertOptions(include_columns=chosen, column_types=dict.fromkeys(chosen, pa.string())),
+            )
+            yield from (batch.columns for batch in table.to_batches())
+        except pa.ArrowInvalid:
+            if rows := list(filter(None, _rows(block))):
+                columns = list(islice(zip_longest(*rows, [""] * width, fillvalue=""), width))
+                yield [pa.array(columns[at][:-1], pa.string()) for at in positions]
+
+
+def _records(open_content: Opener, packed: bool, fields: Sequence[str]) -> Iterator[list[pa.Array]]:
+    """Check a file to its end, then give its columns. Only a file of several blocks is unpacked a second time."""
+
+    def read() -> Iterator[bytes]:
+        with open_content() as stream:
+            yield from csv_blocks(stream, packed)
 
+    try:
+        stream = read()
+        head = next(stream, b"")
+        n_blocks = sum(1 for _ in map(codecs.decode, chain([head], stream)))
+    except UNREADABLE:
+        raise _Damaged("unreadable") from None
+    except (gzip.BadGzipFile, EOFError, zlib.error):
+        raise _Damaged("broken_gzip") from None
+    except UnicodeDecodeError:
+        raise _Damaged("broken_utf8") from None
 
-def csv_columns(rows: Iterator[list[str]], positions: Sequence[int]) -> Iterator[list[pa.Array]]:
-    """The chosen fields of non-empty rows as Arrow columns, a bounded number of rows at a time."""
-    records = filter(None, rows)
-    while chunk := list(islice(records, _BATCH_RECORDS)):
-        columns = list(islice(zip_longest(*chunk, fillvalue=""), max(positions) + 1))
-        lacking = [""] * len(chunk)
-        yield [pa.array(columns[at] if at < len(columns) else lacking, pa.string()) for at in positions]
+    header_end = next(iter(_record_ends(head)), len(head))
+    header = next(_rows(head[:header_end]), [])
+    places = {name: place for place, name in enumerate(header)}
+    if not places.keys() >= set(fields):
+        raise _Damaged("incomplete_header")
+    rest = islice(read(), 1, None) if n_blocks > 1 else ()
+    return csv_columns(chain([head[header_end:]], rest), [places[name] for name in fields], len(header))
 
 
-def _unpacked(stream: BinaryIO, packed: bool) -> BinaryIO:
-    return gzip.GzipFile(fileobj=stream, mode="rb") if packed else stream
+def _record_ends(block: bytes | bytearray) -> np.ndarray:
+    """The positions after the line breaks that lie outside quotes."""
+    data = np.frombuffer(block, np.uint8)
+    breaks, quotes = np.flatnonzero((data == ord("\n")) | (data == ord("\r"))), np.flatnonzero(data == ord('"'))
+    return breaks[np.searchsorted(quotes, breaks) % 2 == 0] + 1
 
 
-def _damage(content: bytes, packed: bool) -> str | None:
-    decoder = codecs.getincrementaldecoder("utf-8")()
-    stream = _unpacked(io.BytesIO(content), packed)
-    try:
-        while block := stream.read(_READ_BYTES):
-            decoder.decode(block)
-        decoder.decode(b"", final=True)
-    except (OSError, EOFError, zlib.error):
-        return "broken_gzip"
-    except UnicodeDecodeError:
-        return "broken_utf8"
-    header = next(csv_rows(io.BytesIO(content), packed), [])
-    return None if set(FEED_FIELDS) <= set(header) else "incomplete_header"
-
-
-def _parse_files(batches: Iterator[pa.RecordBatch], first: int | None) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for day, name, blob in zip(*batch.columns):
-            content, packed = blob.as_py() or b"", name.as_py().endswith(".gz")
-            damage = _damage(content, packed)
-            yield _parsed_rows(day, name, 0, damage, [pa.nulls(1, pa.string())] * len(FEED_FIELDS))
-            if damage:
-                continue
-            rows = csv_rows(io.BytesIO(content), packed)
-            header = {field: position for position, field in enumerate(next(rows))}
-            records, number = islice(filter(None, rows), first), 1
-            for fields in csv_columns(records, [header[field] for field in FEED_FIELDS]):
-                yield _parsed_rows(day, name, number, None, fields)
-                number += len(fields[0])
-
-
-def _parsed_rows(
-    day: pa.Scalar, name: pa.Scalar, first: int, damage: str | None, fields: list[pa.Array]
-) -> pa.RecordBatch:
-    count = len(fields[0])
-    place = {
-        "folder_day": pa.repeat(day, count),
-        "csv_file": pa.repeat(name, count),
-        "csv_file_number": pa.array(range(first, first + count), pa.int64()),
-        "damage": pa.repeat(pa.scalar(damage, pa.string()), count),
-    }
-    return pa.record_batch(place | dict(zip(FEED_FIELDS, fields)))
+def _rows(block: bytes) -> Iterator[list[str]]:
+    csv.field_size_limit(_MAX_FIELD_LENGTH)
+    return csv.reader(io.StringIO(block.decode(), newline=""))

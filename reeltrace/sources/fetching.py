@@ -1,7 +1,11 @@
-"""Get the bytes behind URLs, from a store of landed responses or from their hosts."""
+"""Get the bytes behind URLs, from a store of landed responses or from their hosts.
+
+A *response* has a ``url``, an ``exit_code``, ``elapsed_ms``, and the size, digest and location of the bytes.
+"""
 
 from __future__ import annotations
 
+import hashlib
 import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -9,10 +13,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reeltrace.operators.skew import spread
-from reeltrace.runtime import spill
-from reeltrace.schemas import FETCH_RESPONSES
+from reeltrace.operators.skew import task_count
+from reeltrace.runtime import cut
+from reeltrace.schemas import RESPONSES
+from reeltrace.sources import files
 from reeltrace.sources.batches import Record, flat_map
+from reeltrace.sources.contents import file_location, located
+from reeltrace.sources.media import MediaStore
 
 Transfer = Callable[[str], tuple[int, bytes]]
 
@@ -21,7 +28,7 @@ TRANSFER_CRASHED = 1
 
 @dataclass(frozen=True)
 class Fetcher:
-    """Answers from ``landed``, a table shaped like ``FETCH_RESPONSES``, and then through ``transfer``.
+    """Answers from ``landed``, a table like ``FETCH_RESPONSES`` or ``RESPONSES``, and then through ``transfer``.
 
     ``transfer`` runs inside tasks. It takes a URL and returns an exit code, 0 for success, and the bytes
     received. Without one, a URL that ``landed`` lacks counts as unreachable.
@@ -31,24 +38,40 @@ class Fetcher:
     transfer: Transfer | None = None
 
     def known(self, spark: SparkSession) -> DataFrame:
-        return FETCH_RESPONSES.empty(spark) if self.landed is None else self.landed
+        landed = RESPONSES.empty(spark) if self.landed is None else self.landed
+        return located(landed) if "content" in landed.columns else _as_responses(landed)
+
+    def fetch(self, lanes: DataFrame, store: MediaStore) -> DataFrame:
+        """Try the ``urls`` of each row's ``tasks`` in order until one works. Returns one response per URL tried.
 
-    def fetch(self, lanes: DataFrame) -> DataFrame:
-        """Try each row's ``urls`` in order until one works. Returns one stored response per URL tried."""
+        The task that fetches a file also writes it, to the successful task's ``file_path`` in the store.
+        """
         transfer = self.transfer
 
         def walk(lane: Record) -> Iterator[Record]:
-            for url in lane["urls"]:
+            targets = {}
+            for task in lane["tasks"]:
+                targets |= {url: task["target"] for url in task["urls"] if url not in targets}
+            for url, target in targets.items():
                 started = time.monotonic()
                 try:
                     exit_code, content = transfer(url)
                 except Exception:
                     exit_code, content = TRANSFER_CRASHED, b""
-                elapsed_ms = int(1000 * (time.monotonic() - started)) + 1
-                yield {"url": url, "exit_code": exit_code, "elapsed_ms": elapsed_ms, "content": content}
+                elapsed_ms, size = int(1000 * (time.monotonic() - started)) + 1, len(content or b"")
+                response = {"url": url, "exit_code": exit_code, "elapsed_ms": elapsed_ms, "file_size": size}
                 if exit_code == 0 and content:
+                    files.write_bytes(target, content)
+                    yield response | {"file_md5": hashlib.md5(content).hexdigest(), "file": target}
                     return
+                yield response
+
+        tasks = f"transform(tasks, task -> struct(task.urls AS urls, {store.uri('task.file_path')} AS target)) AS tasks"
+        dealt = lanes.selectExpr(tasks).repartition(task_count(lanes.sparkSession), "tasks")
+        tried = cut(flat_map(dealt, walk, RESPONSES.ddl))
+        best = F.expr("max_by(struct(*), struct(file IS NOT NULL, file_size, file)) AS best")
+        return _as_responses(tried.groupBy("url").agg(best).select("best.*"))
+
 
-        tried = flat_map(spread(lanes.select("urls").distinct()), walk, FETCH_RESPONSES.ddl)
-        best = "max_by(struct(exit_code, elapsed_ms, content), struct(exit_code = 0, length(content)))"
-        return spill(tried.groupBy("url").agg(F.expr(f"{best} AS best")).select("url", "best.*"))
+def _as_responses(stored: DataFrame) -> DataFrame:
+    return stored.selectExpr("* EXCEPT (file)", f"{file_location('file')} AS location")

@@ -36,6 +36,11 @@ def exists(uri: str) -> bool:
     return system.get_file_info(path).type != fs.FileType.NotFound
 
 
+def is_folder(uri: str) -> bool:
+    system, path = locate(uri)
+    return system.get_file_info(path).type == fs.FileType.Directory
+
+
 def open_file(uri: str) -> pa.NativeFile:
     system, path = locate(uri)
     return system.open_input_file(path)
@@ -72,3 +77,20 @@ def move(source: str, target: str) -> None:
     system, target_path = locate(target)
     system.create_dir(posixpath.dirname(target_path))
     system.move(locate(source)[1], target_path)
+
+
+def claim_folder(uri: str, name: str, content: bytes) -> bool:
+    """Create a folder with one file of unique content, unless it exists. Of several rivals exactly one succeeds.
+
+    A rename can replace a file, but not a folder that holds one.
+    """
+    draft = f"{posixpath.dirname(uri)}/.{uuid.uuid4().hex}.draft"
+    write_bytes(f"{draft}/{name}", content)
+    try:
+        move(draft, uri)
+    except OSError:
+        system, path = locate(draft)
+        system.delete_dir(path)
+        if not exists(uri):
+            raise
+    return read_bytes(f"{uri}/{name}") == content

@@ -1,7 +1,7 @@
 """Folders of files as DataFrames.
 
 Spark's ``binaryFile`` source skips empty files and names that start with ``_`` or ``.``. Verification has
-to tell those from absent files, so tasks list and read the folders themselves.
+to tell those from absent files, so tasks list the folders themselves.
 """
 
 from __future__ import annotations
@@ -9,40 +9,52 @@ from __future__ import annotations
 from collections.abc import Collection, Iterator
 from datetime import date
 
+from pyarrow.fs import FileType
 from pyspark.sql import DataFrame, SparkSession
 
 from reeltrace.functions.layout import LIST_NAME, day_path
 from reeltrace.functions.sql import literal, literals
 from reeltrace.functions.text import parse_day_key
 from reeltrace.operators.calendar import parse_day
-from reeltrace.operators.skew import numbered_by_day, spread
-from reeltrace.runtime import qualified
-from reeltrace.schemas import LIST_LINES, MEDIA_FILES
+from reeltrace.operators.skew import numbered_by_day, spread, task_count
+from reeltrace.runtime import cut_measuring, qualified, union_all
+from reeltrace.schemas import LIST_LINES
 from reeltrace.sources import files
 from reeltrace.sources.batches import Record, flat_map
+from reeltrace.sources.contents import file_location
 
+_ENTRIES = "file_path STRING, modified_at TIMESTAMP, is_folder BOOLEAN"
 
-def read_files(spark: SparkSession, root: str, subfolders: Collection[str] = ("",)) -> DataFrame:
-    """Every file below the subfolders, with its path from ``root``. An unreadable file has null content."""
+
+def list_files(spark: SparkSession, root: str, subfolders: Collection[str] = ("",), deep: bool = True) -> DataFrame:
+    """The ``file_path`` from ``root``, ``modified_at`` and ``location`` of each file in or ``deep`` below subfolders.
+
+    The tree is walked level by level, and the folders of a level are dealt out to the tasks.
+    """
     root = qualified(spark, root)
 
-    def list_files(row: Record) -> Iterator[Record]:
-        for path, info in files.list_folder(f"{root}/{row['folder']}".rstrip("/"), recursive=True):
-            if info.is_file:
-                yield {"file_path": f"{row['folder']}/{path}".lstrip("/"), "modified_at": info.mtime}
-
-    def load(row: Record) -> Iterator[Record]:
-        try:
-            content = files.read_bytes(f"{root}/{row['file_path']}")
-        except (FileNotFoundError, PermissionError):
-            content = None
-        yield row | {"content": content}
-
-    if not subfolders:
-        return MEDIA_FILES.empty(spark)
-    folders = spark.range(len(subfolders)).selectExpr(f"array({literals(subfolders)})[int(id)] AS folder")
-    listing = flat_map(folders, list_files, "file_path STRING, modified_at TIMESTAMP")
-    return flat_map(spread(listing), load, MEDIA_FILES.ddl)
+    def entries(row: Record) -> Iterator[Record]:
+        for name, info in files.list_folder(f"{root}/{row['file_path']}".rstrip("/")):
+            path = f"{row['file_path']}/{name}".lstrip("/")
+            yield {"file_path": path, "modified_at": info.mtime, "is_folder": info.type == FileType.Directory}
+
+    tops = f"CAST(array({literals(subfolders)}) AS ARRAY<STRING>)[int(id)] AS file_path"
+    waiting = spark.range(0, len(subfolders), 1, max(min(len(subfolders), task_count(spark)), 1)).selectExpr(tops)
+    levels = [flat_map(waiting, entries, _ENTRIES)]
+    while deep:
+        levels[-1], deep = cut_measuring(levels[-1], "count_if(is_folder) > 0")
+        if deep:
+            levels.append(flat_map(spread(levels[-1].where("is_folder"), "file_path"), entries, _ENTRIES))
+    location = file_location(f"concat({literal(f'{root}/')}, file_path)")
+    return union_all(levels).where("NOT is_folder").selectExpr("file_path", "modified_at", f"{location} AS location")
+
+
+def day_files(spark: SparkSession, root: str, root_dir: str, days: Collection[date]) -> DataFrame:
+    """The ``day``, ``name`` and ``location`` of the files that lie right in some day folders, but for the lists."""
+    paths = sorted({day_path(root_dir, day) for day in days})
+    found = list_files(spark, root, [path for path in paths if files.is_folder(f"{root}/{path}")], deep=False)
+    day, name = folder_day("file_path"), "substring_index(file_path, '/', -1)"
+    return found.selectExpr(f"{day} AS day", f"{name} AS name", "location").where(f"name != '{LIST_NAME}'")
 
 
 def write_files(blobs: DataFrame, root: str) -> None:

@@ -7,12 +7,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reeltrace.functions.layout import CREATIVE_ROOT, FEED_ROOT, LIST_NAME, day_path
+from reeltrace.functions.layout import CREATIVE_ROOT, FEED_ROOT, day_path
 from reeltrace.functions.sql import literal, one_of
-from reeltrace.operators.blobs import in_day_folders
 from reeltrace.runtime import qualified
 from reeltrace.schemas import FEED_FILES, LIST_LINES, MEDIA_FILES, Table
 from reeltrace.sources import folders
+from reeltrace.sources.contents import located, measured
+from reeltrace.sources.media import MediaStore
 
 
 class Inbox:
@@ -41,28 +42,23 @@ class Inbox:
         wanted = f"root_dir = {literal(root_dir)} AND {one_of('folder_day', days)}"
         return self._table(LIST_LINES).where(wanted)
 
-    def feeds(self, days: Collection[date] | None = None) -> DataFrame:
-        """The feed files of some days or of all, shaped like ``FEED_FILES``."""
+    def feeds(self, days: Collection[date] | None = None, digested: bool = False) -> DataFrame:
+        """The ``folder_day``, ``csv_file`` and ``location`` of the feed files of some days or of all.
+
+        No file is read unless it is to be ``digested``, which adds its ``file_md5``.
+        """
         if FEED_FILES in self.tables:
-            return self._table(FEED_FILES).where("true" if days is None else one_of("folder_day", days))
+            return located(self._table(FEED_FILES)).where("true" if days is None else one_of("folder_day", days))
         if days is None:
             days = folders.day_folders(self.root, FEED_ROOT)
-        found = self._files(FEED_ROOT, days).where("size(split(file_path, '/')) = 4")
-        return found.selectExpr(
-            "substring_index(file_path, '/', -1) AS csv_file",
-            f"{folders.folder_day('file_path')} AS folder_day",
-            "modified_at",
-            "content",
-        ).where(f"csv_file != '{LIST_NAME}'")
+        found = folders.day_files(self.spark, self.root, FEED_ROOT, days).toDF("folder_day", "csv_file", "location")
+        return measured(found) if digested else found
 
     def creatives(self, days: Collection[date]) -> DataFrame:
-        """The days' creatives at their source, shaped like ``MEDIA_FILES``."""
-        if MEDIA_FILES in self.tables:
-            return in_day_folders(self._table(MEDIA_FILES), CREATIVE_ROOT, days)
-        return self._files(CREATIVE_ROOT, days)
+        """The days' creatives at their source, described as the media store describes its files."""
+        packed = MEDIA_FILES in self.tables
+        store = MediaStore.of(self._table(MEDIA_FILES)) if packed else MediaStore(self.spark, self.root)
+        return store.below(sorted({day_path(CREATIVE_ROOT, day) for day in days}))
 
     def _table(self, table: Table) -> DataFrame:
         return table.read(self.spark, self.tables[table])
-
-    def _files(self, root_dir: str, days: Collection[date]) -> DataFrame:
-        return folders.read_files(self.spark, self.root, sorted({day_path(root_dir, day) for day in days}))

@@ -1,6 +1,7 @@
 """Task queues as folders of JSON lines, one folder per queue.
 
-Each line is an envelope: a ``message_id`` that gives the order, a ``batch_no`` and the task as ``body``.
+Each line is an envelope with the task as ``body``. Every sender counts its own ``message_id``, so a message is
+known by its ``source``, its queue and that id together. Messages from outside needn't name a source.
 """
 
 from __future__ import annotations
@@ -16,41 +17,64 @@ from reeltrace.runtime import union_all
 from reeltrace.schemas import TASK_MESSAGES, Table
 from reeltrace.sources import files
 
-ENVELOPE = Table("envelope", f"{TASK_MESSAGES.ddl}, batch_no BIGINT")
+ENVELOPE = Table("envelope", f"{TASK_MESSAGES.ddl}, source STRING, batch_no BIGINT")
+MESSAGE_KEY = ("message_id", "source", "queue_name")
+# A worker sends on a message's result under that message's id, which keeps their order, and from this source.
+RELAYED_SOURCE = "concat(source, '>', queue_name)"
+
+_OWN_SOURCE = "ledger"
 _TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
-def stage(
-    tasks: DataFrame, order: Sequence[str], folder: str, last_id: int, sent_at: datetime, batch_size: int
-) -> int:
-    """Write tasks where no consumer looks yet, numbered on from ``last_id``. Returns their count."""
+def received(messages: DataFrame) -> DataFrame:
+    """Messages with exactly the columns of ``TASK_MESSAGES`` and a ``source``, which is empty for outside ones."""
+    source = "coalesce(source, '')" if "source" in messages.columns else "''"
+    return messages.selectExpr(*TASK_MESSAGES.types, f"{source} AS source")
+
+
+def enveloped(
+    tasks: DataFrame, order: Sequence[str], last_id: int, sent_at: datetime, batch_size: int
+) -> tuple[DataFrame, int]:
+    """Number tasks on from ``last_id``. Also returns their count."""
     ranked, count = numbered(tasks.select("queue_name", "body", *order), order, "position")
     envelopes = ranked.selectExpr(
         f"position + {last_id} AS message_id",
         "queue_name",
         f"{literal(sent_at)} AS sent_at",
-        f"(position - 1) DIV {batch_size} + 1 AS batch_no",
         "body",
-        "queue_name AS queue",
+        f"'{_OWN_SOURCE}' AS source",
+        f"(position - 1) DIV {batch_size} + 1 AS batch_no",
     )
-    envelopes.write.partitionBy("queue").json(folder, timestampFormat=_TIME_FORMAT)
-    return count
+    return envelopes, count
+
+
+def stage(envelopes: DataFrame, folder: str) -> None:
+    """Write messages where no consumer looks yet."""
+    by_queue = envelopes.selectExpr("*", "queue_name AS queue").write.partitionBy("queue")
+    by_queue.json(folder, timestampFormat=_TIME_FORMAT)
 
 
-def release(staged: str, queue_root: str, prefix: str) -> None:
-    """Move staged files into their queues. Calling it again finishes an interrupted call."""
-    for path, info in files.list_folder(staged, recursive=True):
-        if info.is_file and info.base_name.startswith("part-"):
-            queue = path.partition("/")[0].removeprefix("queue=")
-            files.move(f"{staged}/{path}", f"{queue_root}/{queue}/{prefix}-{info.base_name}")
+def release(staged: str, queue_root: str, name: str) -> None:
+    """Move staged messages into their queues, with one rename for each. Anyone may repeat or finish the call."""
+    for path, _ in files.list_folder(staged):
+        if path.startswith("queue="):
+            try:
+                files.move(f"{staged}/{path}", f"{queue_root}/{path.removeprefix('queue=')}/{name}")
+            except OSError:
+                if files.exists(f"{staged}/{path}"):
+                    raise
 
 
 def read_queues(spark: SparkSession, queue_root: str, *names: str) -> DataFrame:
     """All envelopes that the named queues hold."""
     folders = [folder for name in names if files.exists(folder := f"{queue_root}/{name}")]
-    return spark.read.schema(ENVELOPE.ddl).json(folders) if folders else ENVELOPE.empty(spark)
+    if not folders:
+        return ENVELOPE.empty(spark)
+    return spark.read.schema(ENVELOPE.ddl).json(folders, recursiveFileLookup=True, pathGlobFilter="*.json")
 
 
-def stream_queues(spark: SparkSession, queue_root: str, *names: str) -> DataFrame:
-    """The named queues as one stream of envelopes."""
-    return union_all(spark.readStream.schema(ENVELOPE.ddl).json(f"{queue_root}/{name}/*.json") for name in names)
+def stream_queues(spark: SparkSession, queue_root: str, *names: str, max_files: int | None = None) -> DataFrame:
+    """The named queues as one stream of envelopes, with at most ``max_files`` of each queue in a batch."""
+    limit = {} if max_files is None else {"maxFilesPerTrigger": max_files}
+    reader = spark.readStream.schema(ENVELOPE.ddl).options(recursiveFileLookup=True, pathGlobFilter="*.json", **limit)
+    return union_all(reader.json(f"{queue_root}/{{{name}}}") for name in names)

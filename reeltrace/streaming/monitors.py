@@ -1,4 +1,4 @@
-"""Running figures on the queues and on a plug-in matcher, kept in Spark's state store."""
+"""Running figures on the queues and on a plug-in matcher. Input may come twice and any time late."""
 
 from __future__ import annotations
 
@@ -10,11 +10,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reeltrace.functions.sql import one_of
 from reeltrace.operators.matching import classify_runs
+from reeltrace.operators.skew import pick
 from reeltrace.operators.tasks import DOWNLOAD_QUEUES, MATCH_QUEUE, with_url_id
+from reeltrace.plans.dispatch import unseen_messages
 from reeltrace.plans.run import Run
-from reeltrace.runtime import exprs
-from reeltrace.schemas import HANDOFFS, QUEUE_VOLUME, URL_MATCH_STATE, Table
-from reeltrace.streaming.runner import for_each_batch, writer
+from reeltrace.runtime import cut, exprs, union_all
+from reeltrace.schemas import HANDOFFS, QUEUE_VOLUME, SENT_TASKS, URL_MATCH_STATE, Table
+from reeltrace.sources.queues import MESSAGE_KEY, received
+from reeltrace.streaming.runner import for_each_batch
 
 
 def track_match_state(run: Run, matcher_results: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -41,13 +44,12 @@ def track_match_state(run: Run, matcher_results: DataFrame, interval: str | None
 
 def track_queue_volume(run: Run, messages: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Keep ``QUEUE_VOLUME`` current. A late message counts in the hour it was sent, however late it is."""
-    deliveries = messages.selectExpr(
-        "message_id",
-        "queue_name",
+    deliveries = received(messages).selectExpr(
+        *MESSAGE_KEY,
         "timestamp_seconds(unix_seconds(sent_at) - pmod(unix_seconds(sent_at), 3600)) AS hour_start",
         "coalesce(octet_length(body), 0) AS n_bytes",
     )
-    firsts = deliveries.dropDuplicates(["message_id"]).selectExpr("*", "true AS is_first")
+    firsts = deliveries.dropDuplicates(list(MESSAGE_KEY)).selectExpr("*", "true AS is_first")
     hours = (
         firsts.union(deliveries.selectExpr("*", "false"))
         .groupBy("queue_name", "hour_start")
@@ -64,41 +66,38 @@ def track_queue_volume(run: Run, messages: DataFrame, interval: str | None = Non
 
 
 def track_handoffs(
-    run: Run,
-    messages: DataFrame,
-    interval: str | None = None,
-    within_seconds: int = 3_600,
-    disorder: str = "1 hour",
+    run: Run, messages: DataFrame, interval: str | None = None, within_seconds: int = 3_600
 ) -> StreamingQuery:
-    """Pair each download task with the match tasks that follow it for the same URL within the time limit.
+    """Append to ``HANDOFFS`` each download task with each match task that follows it for the same URL in time.
 
-    Messages must arrive in order of ``sent_at``, give or take ``disorder``; that bounds the state.
+    A batch meets itself and the stored messages of its URLs, so a message is paired however late it comes.
     """
 
-    def side(queues: str) -> DataFrame:
-        sent = with_url_id(messages.where(queues).selectExpr("message_id", "queue_name", "sent_at", "body"))
-        return sent.withWatermark("sent_at", disorder).dropDuplicates(["message_id", "sent_at"])
+    def pair(run: Run, batch: DataFrame) -> None:
+        new = cut(with_url_id(unseen_messages(run, batch, SENT_TASKS)))
+        sent = union_all([new.selectExpr("*", "true AS is_new"), pick(run.state.read(SENT_TASKS), new, "url_id")])
+        with run.state.commit() as commit:
+            commit.append(SENT_TASKS, new)
+            commit.append(HANDOFFS, _new_handoffs(sent, within_seconds))
+
+    return for_each_batch(run, "handoffs", messages, pair, interval)
+
 
+def _new_handoffs(sent: DataFrame, within_seconds: int) -> DataFrame:
     # With the period in the join key, a URL that is sent very often doesn't meet all its messages at once.
     period = f"floor(unix_seconds(sent_at) / {within_seconds})"
-    downloads = side(one_of("queue_name", DOWNLOAD_QUEUES))
+    downloads = sent.where(one_of("queue_name", DOWNLOAD_QUEUES))
     downloads = downloads.selectExpr("*", f"explode(array({period}, {period} + 1)) AS period").alias("d")
-    matches = side(f"queue_name = '{MATCH_QUEUE}'").selectExpr("*", f"{period} AS period").alias("m")
-    follows = f"""d.url_id = m.url_id AND d.period = m.period
+    matches = sent.where(f"queue_name = '{MATCH_QUEUE}'").selectExpr("*", f"{period} AS period").alias("m")
+    follows = f"""d.url_id = m.url_id AND d.period = m.period AND (d.is_new OR m.is_new)
                   AND m.sent_at >= d.sent_at AND m.sent_at <= d.sent_at + INTERVAL {within_seconds} SECONDS"""
-    pairs = downloads.join(matches, F.expr(follows)).selectExpr(
+    return downloads.join(matches, F.expr(follows)).selectExpr(
         "d.message_id AS download_message_id",
         "m.message_id AS match_message_id",
         "d.url_id",
         "d.queue_name",
         "(unix_micros(m.sent_at) - unix_micros(d.sent_at)) DIV 1000 AS latency_ms",
     )
-    return writer(run, "handoffs", pairs, interval).format("parquet").start(handoff_folder(run))
-
-
-def handoff_folder(run: Run) -> str:
-    """Where :func:`track_handoffs` appends its ``HANDOFFS`` rows."""
-    return f"{run.state.root}/{HANDOFFS.name}"
 
 
 def _upsert(table: Table) -> Callable[[Run, DataFrame], None]:

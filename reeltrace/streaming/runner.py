@@ -6,14 +6,13 @@ from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from reeltrace.plans.run import Run
+from reeltrace.sources.state import State
 
-
-def writer(run: Run, name: str, stream: DataFrame, interval: str | None) -> DataStreamWriter:
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return stream.writeStream.trigger(**trigger).option("checkpointLocation", f"{run.state.root}/streams/{name}")
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def for_each_batch(
@@ -24,15 +23,19 @@ def for_each_batch(
     interval: str | None,
     mode: str = "append",
 ) -> StreamingQuery:
-    """Call ``handle`` for each batch. Spark repeats a batch after a stop, so it must be safe to repeat.
+    """Call ``handle`` for each batch. It is called again after a stop or a conflict, so it must be safe to repeat.
 
-    Each batch starts from the newest commit. Streams that share a state take turns, so that none works
-    from a ledger that another is changing.
+    Each batch has a view of its own that starts from the newest commit, so streams and jobs don't wait for each
+    other; ``run.state`` shows their work after a refresh. Streaming state, which may hold every id ever seen, is kept
+    in RocksDB and not on the heap, unless the session names a store.
     """
 
     def on_batch(batch: DataFrame, _batch_id: int) -> None:
-        with run.state.lock:
-            run.state.refresh()
-            handle(replace(run, as_of=run.now()), batch)
+        state = State(run.spark, run.state.root)
+        state.retrying(lambda: handle(replace(run, state=state, as_of=run.now()), batch))
 
-    return writer(run, name, stream, interval).outputMode(mode).foreachBatch(on_batch).start()
+    settings = stream.sparkSession.conf
+    settings.set(_STATE_STORE, settings.get(_STATE_STORE, _ROCKSDB))
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    writer = stream.writeStream.trigger(**trigger).option("checkpointLocation", f"{run.state.root}/streams/{name}")
+    return writer.outputMode(mode).foreachBatch(on_batch).start()

@@ -1,100 +1,124 @@
 """Consume the download and match queues.
 
-A batch's outcomes, its ledger changes and its log rows are one commit. The log of handled messages makes
-redeliveries and repeated batches harmless, and carries owners and labels from one batch to the next.
+A batch's outcomes, its ledger changes, its log rows and the tasks that it sends on are one commit. The log of
+handled messages makes redeliveries and repeated batches harmless.
 
-Each worker also keeps what a ledger row said before the worker first changed it. Decisions rest on that and
-on the log, never on the worker's own ledger changes, so batch boundaries can't affect them.
+A task may disagree with its ledger row, and overwrites that row. So the workers keep the owners and donors that
+they make or overwrite in two small tables, and skip their own ledger changes when they look for more. Batch
+boundaries then can't affect a decision, while everything that other jobs store is seen.
+
+Every stored table is narrowed to the batch's keys at its scan, so a small batch shuffles none of them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from reeltrace.functions.layout import task_folder
+from reeltrace.functions.sql import literal, one_of
 from reeltrace.operators.downloads import download, ledger_owners
 from reeltrace.operators.matching import ledger_donors
 from reeltrace.operators.merges import apply_downloads, apply_matches
 from reeltrace.operators.skew import pick
-from reeltrace.operators.tasks import read_download_tasks, read_match_tasks
+from reeltrace.operators.tasks import DOWNLOAD_QUEUES, MATCH_QUEUE, match_body, read_download_tasks, read_match_tasks
 from reeltrace.plans.dispatch import unseen_messages
-from reeltrace.plans.resolution import match_tasks, queue_for_matching, store_fetched
+from reeltrace.plans.resolution import match_tasks, store_files
 from reeltrace.plans.run import Run
 from reeltrace.runtime import cut, cut_measuring, union_all
-from reeltrace.schemas import (
-    BEFORE_DOWNLOAD,
-    BEFORE_MATCH,
-    DOWNLOAD_LOG,
-    MATCH_LOG,
-    QUARANTINE,
-    URL_LEDGER,
-    Table,
-)
-from reeltrace.sources.state import Commit
+from reeltrace.schemas import DOWNLOAD_LOG, MATCH_LOG, QUARANTINE, STREAM_DONORS, STREAM_OWNERS, URL_LEDGER
+from reeltrace.sources.queues import MESSAGE_KEY, RELAYED_SOURCE, received, stream_queues
 from reeltrace.streaming.runner import for_each_batch
 
+# Several messages may fetch a file for the same row, so each has a folder of its own.
+_MESSAGE_FOLDER = f"concat({task_folder()}, '/', left(md5(to_json(turn)), 16))"
+
 
 def consume_downloads(run: Run, messages: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Reuse or fetch a file for each first or retried download task, and queue each success for matching."""
-    return for_each_batch(run, "downloads", messages, download_batch, interval)
+    queued = messages.where(one_of("queue_name", DOWNLOAD_QUEUES))
+    return for_each_batch(run, "downloads", queued, download_batch, interval)
 
 
 def consume_matches(run: Run, messages: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Label the file of each match task. Every batch sees the index as it is then."""
-    return for_each_batch(run, "matches", messages, match_batch, interval)
+    return for_each_batch(run, "matches", messages.where(f"queue_name = '{MATCH_QUEUE}'"), match_batch, interval)
+
+
+def serve(
+    run: Run, outside: DataFrame | None = None, interval: str | None = None, max_files: int | None = None
+) -> list[StreamingQuery]:
+    """Run both workers as one service on the state's queues, and on a stream of messages from ``outside``.
+
+    Outside match tasks pass through the download worker into the match queue, so they keep their place among the
+    tasks that it emits. Without an ``interval``, this returns once everything that has arrived has its label.
+    """
+    queued = partial(stream_queues, run.spark, run.state.queue_root, max_files=max_files)
+    arrivals = union_all(received(stream) for stream in (queued(*DOWNLOAD_QUEUES), outside) if stream is not None)
+    downloads = for_each_batch(run, "downloads", arrivals, download_batch, interval)
+    if not interval:
+        downloads.awaitTermination()
+    matches = consume_matches(run, queued(MATCH_QUEUE), interval)
+    if not interval:
+        matches.awaitTermination()
+        run.state.refresh()
+    return [downloads, matches]
 
 
 def download_batch(run: Run, messages: DataFrame) -> None:
-    tasks, count = cut_measuring(read_download_tasks(unseen_messages(run, messages, DOWNLOAD_LOG)), "count(*)")
+    fresh, count = cut_measuring(unseen_messages(run, messages, DOWNLOAD_LOG, QUARANTINE), "count(*)")
     if not count:
         return
-    fetched = run.state.read(DOWNLOAD_LOG).where("outcome = 'fetched'")
-    owners = pick(union_all([ledger_owners(_as_found(run, BEFORE_DOWNLOAD)), fetched]), tasks, "file_name")
-    outcomes, responses = download(_valid(tasks), owners, run.fetcher, run.settings.download)
-    with run.state.commit() as commit:
-        _log(commit, DOWNLOAD_LOG, tasks, outcomes)
-        _merge(commit, run, BEFORE_DOWNLOAD, outcomes, apply_downloads)
-        store_fetched(commit, run, outcomes, responses)
-        queue_for_matching(commit, run, outcomes)
+    tasks = cut(read_download_tasks(fresh))
+    passing = fresh.where(f"queue_name = '{MATCH_QUEUE}'").selectExpr(*MESSAGE_KEY, "body", "'relayed' AS outcome")
+    owners = pick(union_all([_owners(run.state.read(URL_LEDGER)), run.state.read(STREAM_OWNERS)]), tasks, "file_name")
+    outcomes = download(_valid(tasks), owners, run.fetcher, run.media, run.settings.download, _MESSAGE_FOLDER)
+    store_files(run, outcomes)
+    handled = outcomes.selectExpr("*", "turn.*")
+    onward = union_all([handled.where("outcome != 'failed'").selectExpr("*", f"{match_body()} AS body"), passing])
+
+    def record() -> None:
+        touched = cut(pick(run.state.read(URL_LEDGER), outcomes, "id"))
+        with run.state.commit() as commit:
+            commit.append(DOWNLOAD_LOG, union_all([handled, passing]))
+            commit.append(QUARANTINE, tasks.where("verdict != 'valid'"))
+            commit.append(STREAM_OWNERS, union_all([_owners(touched), handled.where("outcome = 'fetched'")]))
+            commit.append(STREAM_DONORS, _donors(touched))
+            commit.update(URL_LEDGER, apply_downloads(touched, outcomes, run.as_of, streamed=True))
+            envelope = (f"{RELAYED_SOURCE} AS source", f"'{MATCH_QUEUE}' AS queue_name", "message_id", "body")
+            commit.relay(onward.selectExpr(*envelope, f"{literal(run.now())} AS sent_at"))
+
+    run.state.retrying(record)
 
 
 def match_batch(run: Run, messages: DataFrame) -> None:
-    tasks, count = cut_measuring(read_match_tasks(unseen_messages(run, messages, MATCH_LOG)), "count(*)")
+    tasks, count = cut_measuring(read_match_tasks(unseen_messages(run, messages, MATCH_LOG, QUARANTINE)), "count(*)")
     if not count:
         return
-    matched = run.state.read(MATCH_LOG).where("outcome = 'matched'")
-    donors = pick(union_all([ledger_donors(_as_found(run, BEFORE_MATCH)), matched]), tasks, "file_md5")
+    donors = pick(union_all([_donors(run.state.read(URL_LEDGER)), run.state.read(STREAM_DONORS)]), tasks, "file_md5")
     outcomes = cut(match_tasks(run, _valid(tasks), donors))
-    with run.state.commit() as commit:
-        _log(commit, MATCH_LOG, tasks, outcomes)
-        _merge(commit, run, BEFORE_MATCH, outcomes, apply_matches)
+    handled = outcomes.selectExpr("*", "turn.*")
 
+    def record() -> None:
+        touched = cut(pick(run.state.read(URL_LEDGER), outcomes, "id"))
+        with run.state.commit() as commit:
+            commit.append(MATCH_LOG, handled)
+            commit.append(QUARANTINE, tasks.where("verdict != 'valid'"))
+            commit.append(STREAM_DONORS, union_all([_donors(touched), handled.where("outcome = 'matched'")]))
+            commit.update(URL_LEDGER, apply_matches(touched, outcomes, run.as_of, streamed=True))
 
-def _valid(tasks: DataFrame) -> DataFrame:
-    return tasks.where("verdict = 'valid'").withColumnRenamed("message_id", "turn")
+    run.state.retrying(record)
 
 
-def _as_found(run: Run, before: Table) -> DataFrame:
-    """The ledger without this worker's own changes."""
-    originals = run.state.read(before)
-    return before.conform(run.state.read(URL_LEDGER)).join(originals, "id", "anti").unionByName(originals)
+def _valid(tasks: DataFrame) -> DataFrame:
+    return tasks.where("verdict = 'valid'").selectExpr("*", f"struct({', '.join(MESSAGE_KEY)}) AS turn")
 
 
-def _log(commit: Commit, log: Table, tasks: DataFrame, outcomes: DataFrame) -> None:
-    commit.append(log, outcomes.withColumnRenamed("turn", "message_id"))
-    commit.append(QUARANTINE, tasks.where("verdict != 'valid'"))
+def _owners(ledger: DataFrame) -> DataFrame:
+    return ledger_owners(ledger.where("file_from_stream IS NOT TRUE"))
 
 
-def _merge(
-    commit: Commit,
-    run: Run,
-    before: Table,
-    outcomes: DataFrame,
-    apply: Callable[[DataFrame, DataFrame, datetime], DataFrame],
-) -> None:
-    touched = cut(pick(run.state.read(URL_LEDGER), outcomes, "id"))
-    commit.append(before, touched.join(run.state.read(before), "id", "anti"))
-    commit.update(URL_LEDGER, apply(touched, outcomes, run.as_of))
+def _donors(ledger: DataFrame) -> DataFrame:
+    return ledger_donors(ledger.where("label_from_stream IS NOT TRUE"))

@@ -6,11 +6,13 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame
 
 from reeltrace.queries.snapshot import trial_run
 from reeltrace.runtime import build_session, cut
 from reeltrace.sources import files
-from tests.helpers import Stopped
+from tests.helpers import Stopped, assert_promised_schema
 from tests.model import Model
 from tests.snapshots import awkward_tables, write_snapshot, write_table
 
@@ -67,8 +69,11 @@ def results(request, spark, snapshot):
 
 @pytest.fixture
 def result(request, results):
-    """What the query named in the test's ``checks`` mark returns for the snapshot."""
-    return results[request.node.get_closest_marker("checks").kwargs["query"]].result()
+    """What the query named in the test's ``checks`` mark returns for the snapshot. It must have its promised schema."""
+    query = request.node.get_closest_marker("checks").kwargs["query"]
+    rows = results[query].result()
+    assert_promised_schema(rows, query.__name__)
+    return rows
 
 
 @pytest.fixture
@@ -113,21 +118,41 @@ def frame(spark, tmp_path_factory):
     return build
 
 
+@pytest.fixture
+def plans(monkeypatch):
+    """Gathers the physical plan of everything that is checkpointed or written, as Spark first plans it."""
+    gathered = []
+
+    def watch(owner, method, frame_of):
+        original = getattr(owner, method)
+
+        def watched(self, *arguments, **options):
+            gathered.append(frame_of(self)._jdf.queryExecution().executedPlan())
+            return original(self, *arguments, **options)
+
+        monkeypatch.setattr(owner, method, watched)
+
+    watch(DataFrame, "checkpoint", lambda frame: frame)
+    for method in ("parquet", "json", "save"):
+        watch(DataFrameWriter, method, lambda writer: writer._df)
+    return gathered
+
+
 @pytest.fixture
 def stop_at_commit(monkeypatch):
     """Make the process seem to die just before, or just after, the n-th commit from now is recorded."""
 
     def arrange(number, after=False, error=Stopped):
-        write, seen = files.write_bytes, count(1)
+        claim, seen = files.claim_folder, count(1)
 
-        def write_or_stop(path, content):
-            stops = "/commits/" in path and next(seen) == number
-            if after or not stops:
-                write(path, content)
+        def claim_or_stop(*arguments):
+            stops = next(seen) == number
+            won = claim(*arguments) if after or not stops else False
             if stops:
                 raise error
+            return won
 
-        mortal_files = SimpleNamespace(**vars(files) | {"write_bytes": write_or_stop})
+        mortal_files = SimpleNamespace(**vars(files) | {"claim_folder": claim_or_stop})
         monkeypatch.setattr("reeltrace.sources.state.files", mortal_files)
 
     return arrange

@@ -79,6 +79,14 @@ class Index:
             self.holders[feature].append(len(self.entries))
         self.entries.append((label, len(features)))
 
+    def stored(self):
+        """The index as a later job reads it: entries with the same label are one."""
+        features = {label: set() for label, _ in self.entries}
+        for feature, holders in self.holders.items():
+            for holder in holders:
+                features[self.entries[holder][0]].add(feature)
+        return Index(features.items(), *self.percents)
+
     def overlaps(self, features):
         """``(label, shared, entry size)`` of every entry that shares anything."""
         counts = Counter(holder for feature in features for holder in self.holders[feature])
@@ -334,10 +342,13 @@ class Model:
         return set(files)
 
     def daily_cycle(self):
-        n_entries, by_day = len(self.index.entries), defaultdict(list)
+        registered, by_day = set(), defaultdict(list)
         for stage in (self.daily_input, self.resolve_urls, self.ingest_creatives, self.backfill_unmatched):
+            n_entries = len(self.index.entries)
             stage()
-        published, registered = self.daily_return(), {label for label, _ in self.index.entries[n_entries:]}
+            registered.update(label for label, _ in self.index.entries[n_entries:])
+            self.index = self.index.stored()
+        published = self.daily_return()
         for row in self.ledger:
             by_day[row["url_date"]].append(row)
         for day, rows in by_day.items():
@@ -369,6 +380,7 @@ class Model:
                 tasks.append(task | {"url_date": day_of(task["date"])})
         for task, (outcome, owner, content) in zip(tasks, self.download(tasks, self.owners())):
             task.update(outcome=outcome, brother_id=owner.get("id"), file_md5=owner.get("file_md5"))
+            task["video_path"] = owner.get("video_path")
             if task["id"] in rows:
                 self.record_download(rows[task["id"]], outcome, owner, content)
         return tasks
@@ -385,3 +397,17 @@ class Model:
             if task["id"] in rows:
                 self.record_match(rows[task["id"]], outcome, label)
         return tasks
+
+    def stream_download_to_label(self):
+        downloader = Model(self.snapshot)
+        downloads = {task["message_id"]: task for task in downloader.stream_download()}
+        self.media = downloader.media
+        tasks = {task["message_id"]: task for task in self.tasks("match")}
+        tasks |= {number: task for number, task in downloads.items() if task["outcome"] != "failed"}
+        valid = [n for n in sorted(tasks) if all(type(tasks[n].get(key)) is str for key in ("file_md5", "video_path"))]
+        matches = dict(zip(valid, self.match(map(tasks.get, valid))))
+        for number, queue in {row["message_id"]: row["queue_name"] for row in self.table("task_messages")}.items():
+            fetching = None if queue == "match" else downloads.get(number, {}).get("outcome", "quarantined")
+            matching = matches.get(number, (None if fetching in ("failed", "quarantined") else "quarantined", None))
+            task = tasks[number] if number in matches else downloads.get(number, {})
+            yield number, queue, task.get("id"), fetching, *matching

@@ -1,10 +1,12 @@
 """Approximate and learned results stay within their stated error of the exact ones."""
 
 import json
+import os
 import random
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -12,7 +14,9 @@ from reeltrace.operators.learned_matching import LearnedRule
 from reeltrace.operators.sketches import common_features
 from reeltrace.plans.training import train_failure_model, train_match_rule
 from reeltrace.queries import insights, media
-from tests.helpers import column_of
+from reeltrace.queries.snapshot import trial_run
+from reeltrace.runtime import concurrently
+from tests.helpers import assert_promised_schema, column_of
 from tests.model import Index, fingerprint, md5
 from tests.snapshots import clip, days_ago, entry, url_row
 from tests.snapshots import media as media_file
@@ -110,14 +114,15 @@ def test_download_quantiles_are_close_in_rank(result, model):
             assert first <= last and first - slack <= share * count <= last + slack
 
 
-def test_a_stricter_outside_rule_is_recovered_without_the_held_out_labels(start, tmp_path):
-    edits = {clip(101 - shared, 200 - shared) + b" " * copy: shared for shared in range(10, 90) for copy in range(6)}
+@pytest.mark.parametrize("percent", [8, 45])
+def test_an_outside_rule_is_recovered_without_the_held_out_labels(start, tmp_path, percent):
+    edits = {clip(101 - shared, 200 - shared) + b" " * copy: shared for shared in range(1, 90) for copy in range(6)}
     stored = [media_file(md5(content), content) for content in edits]
 
     def train(folder, held_out_label):
         ledger = [
             url_row(number, status="query_success", file_md5=md5(content), video_path=md5(content))
-            | {"match_meta": None if shared < 45 else held_out_label if md5(content) < "4" else "spot"}
+            | {"match_meta": None if shared < percent else held_out_label if md5(content) < "4" else "spot"}
             for number, (content, shared) in enumerate(edits.items())
         ]
         run = start(url_ledger=ledger, media_files=stored, fingerprint_index=[entry("spot", clip(1, 100))])
@@ -126,8 +131,8 @@ def test_a_stricter_outside_rule_is_recovered_without_the_held_out_labels(start,
     assert train("honest", "spot") == train("scrambled", "wrong")
     rule = LearnedRule.from_json((tmp_path / "honest/rule.json").read_text()).rule
     quality = json.loads((tmp_path / "honest/quality.json").read_text())
-    assert max(rule.sample_percent, rule.entry_percent) == 45
-    assert quality["learned_rule"] == 1 and quality["fixed_rule"] < 0.8
+    assert max(rule.sample_percent, rule.entry_percent) == percent
+    assert quality["learned_rule"] == 1 and quality["fixed_rule"] < 0.9
 
 
 def test_failing_hosts_get_high_scores_on_later_days(start, tmp_path):
@@ -143,3 +148,23 @@ def test_failing_hosts_get_high_scores_on_later_days(start, tmp_path):
     assert set(scores) == {row["id"] for row in ledger if row["url_date"].month == 4}
     assert all((score > 0.5) == (number % 7 < 2) for number, score in scores.items())
     assert json.loads((tmp_path / "quality.json").read_text())["area_under_roc"] > 0.8
+
+
+def test_both_models_reach_their_floors_on_the_large_snapshot(spark, tmp_path):
+    tables = str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    labels, scores, _ = concurrently(
+        spark,
+        lambda: insights.learned_match_rule(spark, tables),
+        lambda: insights.learned_download_failure(spark, tables),
+        lambda: train_match_rule(trial_run(spark, tables), str(tmp_path)),
+    )
+    assert_promised_schema(labels, "learned_match_rule")
+    agreeing = [row.recorded_label == row.predicted_label for row in labels.collect()]
+    fixed_rule = json.loads((tmp_path / "quality.json").read_text())["fixed_rule"]
+    assert len(agreeing) >= 500 and sum(agreeing) / len(agreeing) >= max(0.9, fixed_rule)
+
+    assert_promised_schema(scores, "learned_download_failure")
+    scored = scores.collect()
+    failures, successes = (sorted(row.failure_score for row in scored if row.failed == side) for side in (True, False))
+    wins = sum(bisect_left(successes, score) + bisect_right(successes, score) for score in failures) / 2
+    assert wins / len(failures) / len(successes) >= 0.8

@@ -3,18 +3,23 @@
 import gzip
 from collections import Counter
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PythonException
 
 from reeltrace.operators.blobs import copies
 from reeltrace.operators.manifests import check_entries
-from reeltrace.plans.reports import URL_REPORT, Report
+from reeltrace.plans.reports import URL_REPORT
 from reeltrace.queries.exports import manifest_publish
 from reeltrace.schemas import CREATIVE_LEDGER, URL_LEDGER
 from reeltrace.sources.archive import read_days, write_by_day
+from reeltrace.sources.contents import located, with_content
 from reeltrace.sources.exports import export_groups
-from reeltrace.sources.folders import read_files, read_lists, write_files
+from reeltrace.sources.folders import read_lists, write_files
 from reeltrace.sources.inbox import Inbox
+from reeltrace.sources.media import MediaStore
+from reeltrace.sources.outbox import Outbox
 from tests.helpers import Stopped, assert_same_rows, column_of, csv_file_rows, put
 from tests.model import md5
 from tests.snapshots import TODAY, days_ago, url_row
@@ -23,10 +28,19 @@ from tests.snapshots import TODAY, days_ago, url_row
 def test_a_folder_is_digested_with_its_empty_and_hidden_files(spark, tmp_path):
     files = {"a": b"abc", "deep/er/_b": b"abc", ".c": b"", "d: [1] %41é": b"\xff"}
     put(tmp_path, files)
-    found = copies(read_files(spark, str(tmp_path))).select("file_path", "file_md5", "n_copies")
+    found = copies(MediaStore(spark, str(tmp_path)).below()).select("file_path", "file_md5", "n_copies")
     assert_same_rows(found, [(name, md5(data), 2 if data == b"abc" else 1) for name, data in files.items()])
 
 
+def test_packed_cells_are_read_by_location_across_row_groups(spark, tmp_path):
+    cells = {str(n): None if n == 7 else b"x" * (n % 50) + b"%d" % n for n in range(5_000)}
+    path = tmp_path / "odd %41 name.parquet"
+    pq.write_table(pa.table({"file_path": list(cells), "content": list(cells.values())}), path, row_group_size=1_500)
+    chosen = located(spark.read.parquet(str(path))).where("int(file_path) % 7 = 0").select("file_path", "location")
+    assert_same_rows(with_content(chosen), [(n, cells[n]) for n in map(str, range(0, 5_000, 7)) if cells[n]])
+    assert with_content(located(spark.sql("SELECT binary('made') AS content"))).first().content == b"made"
+
+
 def test_a_manifest_in_a_day_folder_tells_empty_files_from_absent_ones(spark, tmp_path):
     manifest = f"empty.csv {md5(b'')}\r\n\ngone.csv {md5(b'')}\n_a.csv {md5(b'abc')}\nb.csv\r{md5(b'abc')}\nx"
     files = {"filelist.txt": manifest.encode(), "empty.csv": b"", "_a.csv": b"abc", "b.csv": b"abd"}
@@ -55,7 +69,7 @@ def test_a_large_group_is_rendered_by_many_tasks_into_one_ordered_file(spark, tm
     assert all(path.parent.name == "out" for path in written)
     hot = tmp_path / "out" / files["hot"].file.path
     assert len(files["hot"].ranges) == 8 and files["hot"].file_md5 == md5(hot.read_bytes())
-    assert csv_file_rows(hot) == [["n"], *([str(number)] for number in range(-59_999, -2))]
+    assert csv_file_rows(hot, compress) == [["n"], *([str(number)] for number in range(-59_999, -2))]
 
 
 def test_no_path_from_the_data_leaves_the_target_folder(spark, tmp_path):
@@ -79,7 +93,7 @@ def test_a_delivery_has_the_customers_format_and_a_rerun_replaces_it(frame, tmp_
     def stop(*_):
         raise Stopped
 
-    monkeypatch.setattr(Report, "announce", stop)
+    monkeypatch.setattr(Outbox, "_announce", stop)
     with pytest.raises(Stopped):
         URL_REPORT.deliver(frame(URL_LEDGER, rows[:1]), str(tmp_path))
     assert len(csv_file_rows(folder / "feed_result.csv.gz")) == 2

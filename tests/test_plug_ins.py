@@ -13,7 +13,7 @@ from reeltrace.plans import resolution
 from reeltrace.schemas import MEDIA_FILES, URL_LEDGER, Table
 from reeltrace.sources import http
 from reeltrace.sources.fetching import Fetcher
-from tests.helpers import assert_matches_model, column_of
+from tests.helpers import assert_matches_model, column_of, local
 from tests.model import Model
 from tests.snapshots import awkward_tables, days_ago, media, url_row, write_snapshot
 
@@ -72,8 +72,9 @@ def test_only_web_addresses_are_opened(url):
     assert ScriptedHost()(url) == (http.BAD_URL, b"")
 
 
-def test_nothing_is_fetched_for_a_row_that_can_reuse(start, tmp_path):
-    ages = [90] * 40 + [10] * 5
+@pytest.mark.parametrize("n_failures", [48, 2_000])
+def test_nothing_is_fetched_for_a_row_that_can_reuse(start, tmp_path, n_failures):
+    ages = [90] * (n_failures + 350) + [10] * 5
     rows = [
         url_row(n, status="downloading", url=str(n), file_name="one_long_name.mp4", url_date=days_ago(age))
         for n, age in enumerate(ages, 1)
@@ -82,12 +83,13 @@ def test_nothing_is_fetched_for_a_row_that_can_reuse(start, tmp_path):
     def transfer(url):
         with open(tmp_path / "calls", "a") as calls:
             calls.write(f"{url}\n")
-        return (0, b"video") if int(url) >= 20 else (4, b"vi") if int(url) % 2 else 1 / 0
+        return (0, b"video") if int(url) > n_failures else (4, b"vi") if int(url) % 2 else 1 / 0
 
     run = replace(start(url_ledger=rows), fetcher=Fetcher(transfer=transfer))
     outcomes = column_of(resolution.download_claimed_urls(run), "outcome")
-    assert [n for n in sorted(outcomes) if outcomes[n] == "fetched"] == [20, 41]
-    assert sorted(map(int, (tmp_path / "calls").read_text().split())) == [*range(1, 21), 41]
+    assert [n for n in sorted(outcomes) if outcomes[n] == "fetched"] == [n_failures + 1, n_failures + 351]
+    assert list(map(int, (tmp_path / "calls").read_text().split())) == [*range(1, n_failures + 2), n_failures + 351]
+    assert [path.read_bytes() for path in local(run.media.root).rglob("*.mp4")] == [b"video"] * 2
 
 
 def test_live_fetching_gives_what_landed_responses_give(start, tmp_path):
@@ -113,7 +115,7 @@ def test_re_encoded_and_shortened_video_keeps_its_label(frame):
     source = np.random.default_rng(1)
     spot, other = (source.integers(0, 256, (60, 4, 4)).repeat(6, axis=1).repeat(8, axis=2) for _ in range(2))
     washed_out = 60 + 0.6 * spot + source.normal(0, 4, spot.shape)
-    videos = [film(washed_out, scale=2, repeat=2, layout="420jpeg"), film(spot)[:20_000], film(other), b"<html>"]
+    videos = [film(washed_out, scale=2, repeat=2, layout="420jpeg"), film(spot)[:20_000], film(other), film(spot[:3])]
     ledger = [url_row(n, status="query", video_path=str(n)) for n in range(len(videos))]
     labelled = label_videos(
         frame(URL_LEDGER, ledger),

@@ -89,6 +89,17 @@ def test_a_long_file_is_numbered_throughout_and_dropped_whole_if_cut_off(frame):
     assert rows_of(unreadable_feeds(parsed)) == [(TODAY, "cut.csv.gz", "broken_gzip")]
 
 
+def test_a_file_of_several_blocks_is_cut_between_records_only(frame):
+    name = '\ufeff"quoted",\r\n' * 40
+    records = [(f"\ufeff{n}", "u", name, "p")[: 2 if n == 29_000 else 4] for n in range(30_000)]
+    whole = feed_file(TODAY, "whole.csv.gz", records)
+    spoilt = feed_file(TODAY, "spoilt.csv", records)
+    parsed = parse_feeds(frame(FEED_FILES, [whole, spoilt | {"content": spoilt["content"] + b"\xff"}]))
+    in_place = feed_records(parsed).where("ad_idc = concat('\ufeff', csv_file_number - 1)")
+    assert column_of(in_place.groupBy("filename").count(), "count", "filename") == {name: 29_999, "": 1}
+    assert rows_of(unreadable_feeds(parsed)) == [(TODAY, "spoilt.csv", "broken_utf8")]
+
+
 def test_an_owner_serves_sixty_days_and_all_earlier_ones(frame):
     names = {"123456.mp4": None, "1234567.mp4": 2, "广告片.flv": 3}
     owners = [url_row(n, brother_id=n, file_name=name, url_date=days_ago(70)) for n, name in enumerate(names, 1)]
@@ -103,7 +114,7 @@ def test_failure_passes_ownership_on_and_reuse_does_not_extend_it(spark, frame):
     rows = [url_row(n, file_name="one_long_name.mp4", url_date=day) for n, day in enumerate(days)]
     landed = frame(FETCH_RESPONSES, [response(row["url"], b"video" if row["id"] else b"") for row in rows])
     claimed = frame(URL_LEDGER, rows).selectExpr("*", "id AS turn")
-    outcomes, _ = downloads.download(claimed, downloads.ledger_owners(URL_LEDGER.empty(spark)), Fetcher(landed))
+    outcomes = downloads.download(claimed, downloads.ledger_owners(URL_LEDGER.empty(spark)), Fetcher(landed))
     assert column_of(outcomes, "brother_id") == {0: None, 1: 1, 2: 1, 3: 3}
 
 

@@ -1,15 +1,25 @@
 """Properties of the plans that matter on a cluster."""
 
+import re
+from dataclasses import replace
 from types import SimpleNamespace
 
 import pytest
 
 from reeltrace.operators import skew
+from reeltrace.operators.fingerprints import content_fingerprints
 from reeltrace.operators.similarity import feature_sets, rank_scenes
+from reeltrace.plans import imports, ingestion, resolution
 from reeltrace.queries import downloads, insights, matching
-from reeltrace.runtime import cut, scratch_folder, shared_folder
+from reeltrace.runtime import concurrently, cut, scratch_folder, shared_folder
+from reeltrace.schemas import FEED_FILES, TASK_MESSAGES
 from reeltrace.settings import MatchRule
-from tests.helpers import executed_plan, local
+from reeltrace.sources.feeds import parse_feeds
+from reeltrace.sources.fetching import Fetcher
+from reeltrace.sources.queues import read_queues
+from reeltrace.streaming import workers
+from tests.helpers import executed_plan, local, plan_nodes
+from tests.snapshots import TODAY, awkward_tables, clip, download_task, keyed_feed, message, response, url_row
 
 SPLIT_SMALL_SKEW = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -65,6 +75,55 @@ def test_ledger_reports_stay_in_the_jvm_and_read_no_urls(spark, snapshot, query)
         assert unwanted not in plan
 
 
+def test_the_first_rows_of_a_hot_key_are_found_without_gathering_it(spark, settings):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    crowd = spark.range(0, 200_000, 1, 4).selectExpr("id DIV 200000 AS scene", "-id AS turn")
+    first = skew.first_rows(crowd, ["scene"], "turn", 1_024)
+    assert sorted(row.turn + 200_000 for row in first.collect()) == list(range(1, 1_025))
+    nodes = plan_nodes(first._jdf.queryExecution().executedPlan())
+    last_shuffle = next(node for node, _ in nodes if node.nodeName() == "Exchange")
+    assert last_shuffle.metrics().apply("shuffleRecordsWritten").value() <= 1_024 * skew.task_count(spark)
+
+
+def test_no_bytes_of_a_file_are_shuffled_or_sorted(spark, start, settings, monkeypatch, plans):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
+    tables = awkward_tables(2)
+    landed, live = start(**tables), replace(start(**tables), fetcher=Fetcher(transfer=lambda url: (0, url.encode())))
+    concurrently(
+        spark,
+        lambda: (imports.daily_input(landed), resolution.resolve_urls(landed)),
+        lambda: (resolution.prefetch(live), resolution.download_claimed_urls(live), resolution.extract_features(live)),
+        lambda: ingestion.ingest_creatives(start(**tables)),
+        lambda: cut(content_fingerprints(start(**tables).media.below())),
+    )
+    moving = [node for plan in plans for node, _ in plan_nodes(plan) if re.search("Exchange|Sort", node.nodeName())]
+    assert len(moving) > 100 and not any("content:" in node.schema().catalogString() for node in moving)
+
+
+def test_landed_feed_files_are_parsed_by_several_tasks(frame):
+    parsed = parse_feeds(frame(FEED_FILES, [keyed_feed(TODAY, f"{n}.csv", [n]) for n in range(40)]))
+    assert parsed.selectExpr("spark_partition_id()").distinct().count() >= 8
+
+
+def test_a_small_batch_shuffles_no_stored_table(start, frame, settings, plans):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = [url_row(n, status="downloading") for n in range(1, 21)]
+    run = start(url_ledger=rows, fetch_responses=[response(row["url"], clip(1, 9)) for row in rows])
+    for batch in (rows[:10], rows[10:]):
+        plans.clear()
+        tasks = [message(row["id"], "download", download_task(row)) for row in batch]
+        workers.download_batch(run, frame(TASK_MESSAGES, tasks))
+        workers.match_batch(run, read_queues(run.spark, run.state.queue_root, "match"))
+
+    scans = [(node, above) for plan in plans for node, above in plan_nodes(plan) if "parquet" in node.nodeName()]
+    stored = [above for scan, above in scans if re.search("ledger|_log|stream_", scan.relation().inputFiles()[0])]
+    assert len(stored) >= 8
+    for above in stored:
+        names = (node.nodeName() for node in above)
+        assert next(name for name in names if re.search("Join|Exchange", name)) == "BroadcastHashJoin"
+
+
 def test_lineage_is_cut_in_the_folder_that_the_session_names(spark):
     named = spark.conf.get("spark.checkpoint.dir")
     before = set(local(named).glob("*/rdd-*"))

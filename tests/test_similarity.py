@@ -8,6 +8,7 @@ import pytest
 from reeltrace.operators.catalogue import match_or_register
 from reeltrace.operators.families import components, families
 from reeltrace.operators.feeds import file_verdicts
+from reeltrace.operators.first_come import sweep
 from reeltrace.operators.similarity import best_matches, feature_sets, probes_of, rank_scenes, similar_pairs
 from reeltrace.runtime import cut
 from reeltrace.schemas import FEED_FILES, FINGERPRINT_INDEX, URL_LEDGER, Table
@@ -112,16 +113,39 @@ def test_registration_equals_the_serial_loop_however_the_work_is_split(label, pe
     assert label(order, sets, entries, MatchRule(*percents), **options) == expected
 
 
-def test_a_crowd_of_re_encodings_takes_two_passes(label):
+@pytest.fixture
+def passes(monkeypatch):
+    """Gathers how many files each pass of a registration leaves open."""
+    counts = []
+
+    def counted(*arguments):
+        *stored, n_open = sweep(*arguments)
+        counts.append(n_open)
+        return *stored, n_open
+
+    monkeypatch.setattr("reeltrace.operators.catalogue.sweep", counted)
+    return counts
+
+
+def test_a_crowd_of_re_encodings_takes_two_passes(label, passes):
     sets = {f"{n:05}": span(n % 7, 30 + n % 11) | {f"own{n}"} for n in range(20_000)}
-    labels = label(sorted(sets), sets, max_passes=2)
-    assert [name for name, _ in labels] == ["00000"] * 20_000
+    assert [name for name, _ in label(sorted(sets), sets)] == ["00000"] * 20_000 and len(passes) == 2
+
+
+def test_a_crowded_scene_of_files_that_do_not_match_takes_as_many_passes_as_it_needs(label, passes):
+    sets = {f"{n:04}": span(0, 1) | {f"own{n % 2_000}", f"more{n % 2_000}"} for n in range(2_100)}
+    slow = Index((), 22, 90)
+    expected = [slow.match_or_register(key, sets[key]) for key in sorted(sets)]
+    assert label(sorted(sets), sets, (), MatchRule(22, 90)) == expected and len(passes) > 4
+
 
+def test_a_registration_that_makes_no_progress_fails(label, monkeypatch):
+    def stuck(claims, block):
+        return claims, claims.selectExpr("item", "boolean(NULL) AS won").distinct(), 2
 
-def test_an_unfinished_registration_fails(label):
-    chain = {f"{n:02}": span(5 * n, 5 * n + 9) for n in range(30)}
+    monkeypatch.setattr("reeltrace.operators.catalogue.sweep", stuck)
     with pytest.raises(RuntimeError, match="undecided"):
-        label(sorted(chain), chain, block=10, max_passes=1)
+        label("AB", {"A": span(1, 10), "B": span(2, 11)})
 
 
 def test_near_copies_form_one_family_without_being_paired(prints):

@@ -1,13 +1,16 @@
-"""Commits are all or nothing, and small changes stay small."""
+"""Commits are all or nothing, and no writer undoes another."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import functions as F
 
-from reeltrace.schemas import URL_LEDGER
+from reeltrace.schemas import CREATIVE_LEDGER, URL_LEDGER
 from reeltrace.sources.queues import read_queues
-from reeltrace.sources.state import State
+from reeltrace.sources.state import Conflict, State
 from tests.helpers import Stopped, assert_same_rows, column_of, local
 from tests.model import NOW
-from tests.snapshots import days_ago, url_row
+from tests.snapshots import days_ago, url_row, write_table
 
 
 @pytest.fixture
@@ -15,39 +18,37 @@ def rows(frame):
     return lambda ids, status: frame(URL_LEDGER, [url_row(n, url_date=days_ago(n // 10), status=status) for n in ids])
 
 
-def test_updates_give_the_same_table_through_patches_and_rewrites(spark, tmp_path, rows):
-    state, expected = State(spark, tmp_path, patch_rows=6), dict.fromkeys(range(40), "new")
+def test_updates_rewrite_only_their_days_and_leave_older_views_alone(spark, tmp_path, rows):
+    state, expected = State(spark, tmp_path), dict.fromkeys(range(40), "new")
     with state.commit() as commit:
         commit.append(URL_LEDGER, rows(expected, "new"))
     first_version = state.read(URL_LEDGER)
-    for step, ids in enumerate([[1, 2], [2, 11, 50], [], [12, 13, 14], [1], range(8, 22), range(20), [3]]):
+    for step, ids in enumerate([[1, 2], [2, 11, 50], [], range(8, 22), [100]]):
+        before = set(state.folders(URL_LEDGER))
         with state.commit() as commit:
-            commit.update(URL_LEDGER, rows(ids, f"step {step}"), among="id < 30")
+            commit.update(URL_LEDGER, rows(ids, f"step {step}"))
             commit.append(URL_LEDGER, rows([100 + step], "added"))
         expected |= dict.fromkeys(ids, f"step {step}") | {100 + step: "added"}
         assert_same_rows(State(spark, tmp_path).read(URL_LEDGER).select("id", "status"), expected.items())
+        replaced = {folder.rpartition("=")[2] for folder in before - set(state.folders(URL_LEDGER))}
+        assert replaced == {str(days_ago(n // 10)) for n in ids if n != 50}
     assert set(column_of(first_version, "status").values()) == {"new"}
+    assert state.read(URL_LEDGER, [days_ago(3)]).count() == 10
     in_use = {local(path).parent for path in state.read(URL_LEDGER).inputFiles()}
     assert state.unused_folders() and not in_use & set(map(local, state.unused_folders()))
 
 
-@pytest.mark.parametrize(("patch_rows", "rows_written"), [(100, 2), (1, 10)])
-def test_an_update_writes_at_most_the_days_that_it_touches(spark, tmp_path, rows, patch_rows, rows_written):
-    state = State(spark, tmp_path, patch_rows)
-    with state.commit() as commit:
-        commit.append(URL_LEDGER, rows(range(40), "new"))
-    before = set(state.read(URL_LEDGER).inputFiles())
-    with state.commit() as commit:
-        commit.update(URL_LEDGER, rows([11, 12], "downloading"))
-    assert spark.read.parquet(*set(state.read(URL_LEDGER).inputFiles()) - before).count() == rows_written
-
-
-def test_a_rewrite_keeps_rows_appended_to_its_day_in_the_same_commit(spark, tmp_path, rows):
-    state = State(spark, tmp_path, patch_rows=0)
-    with state.commit() as commit:
-        commit.append(URL_LEDGER, rows([1], "appended"))
-        commit.update(URL_LEDGER, rows([2], "updated"))
-    assert column_of(state.read(URL_LEDGER), "status") == {1: "appended", 2: "updated"}
+@pytest.mark.parametrize("broadcast_bytes", [10**6, 0], ids=["few changes", "many changes"])
+def test_adopted_rows_without_a_day_are_updated_and_not_adopted_again(spark, tmp_path, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr("reeltrace.operators.skew.BROADCAST_BYTES", broadcast_bytes)
+    state, path = State(spark, tmp_path / "state"), tmp_path / "old.parquet"
+    write_table(path, CREATIVE_LEDGER, [{"id": 1}, {"id": 2}, {"id": 3, "video_date": days_ago(1)}])
+    for number in (None, 1, 2):
+        with state.commit() as commit:
+            commit.adopt(CREATIVE_LEDGER, path)
+            chosen = state.read(CREATIVE_LEDGER).where(F.col("id") == number)
+            commit.update(CREATIVE_LEDGER, chosen.withColumn("status", F.lit("dna_ok")))
+    assert_same_rows(state.read(CREATIVE_LEDGER).select("id", "status"), [(1, "dna_ok"), (2, "dna_ok"), (3, None)])
 
 
 def test_a_failed_action_leaves_everything_as_it_was(spark, tmp_path, rows):
@@ -60,13 +61,29 @@ def test_a_failed_action_leaves_everything_as_it_was(spark, tmp_path, rows):
         assert view.read(URL_LEDGER).isEmpty() and view.mark("job") is None
 
 
-def test_a_second_writer_is_refused(spark, tmp_path):
+def test_writers_conflict_only_over_the_same_thing(spark, tmp_path):
     first, second = State(spark, tmp_path), State(spark, tmp_path)
     with first.commit() as commit:
-        commit.mark("writer", 1)
-    with pytest.raises(RuntimeError, match="another process"), second.commit() as commit:
-        commit.mark("writer", 2)
-    assert State(spark, tmp_path).mark("writer") == 1
+        commit.mark("shared", 1)
+    with second.commit() as commit:
+        commit.mark("own", 2)
+    with pytest.raises(Conflict, match="shared"), second.commit() as commit:
+        commit.mark("shared", 2)
+    assert [State(spark, tmp_path).mark(name) for name in ("shared", "own")] == [1, 2]
+
+
+def test_racing_writers_lose_no_commit(spark, tmp_path):
+    def count_up(state):
+        with state.commit() as commit:
+            commit.mark("count", (state.mark("count") or 0) + 1)
+
+    def write(_):
+        state = State(spark, tmp_path)
+        state.retrying(lambda: count_up(state))
+
+    with ThreadPoolExecutor(8) as pool:
+        list(pool.map(write, range(200)))
+    assert State(spark, tmp_path).mark("count") == len(list((tmp_path / "commits").iterdir())) == 200
 
 
 @pytest.mark.parametrize("committed", [False, True])
