@@ -108,7 +108,7 @@ def _hits_on_entries(sets: DataFrame, rule: MatchRule, crowd: int, block: int) -
         still_open = lacking(verdicts.where("won IS NULL"), beaten, "item")
         undecided = spill(having(ranked.selectExpr("item", "turn"), still_open, "item"))
         rivalries = spill(having(having(rivalries, undecided, "item"), undecided.selectExpr("item AS entry"), "entry"))
-        claims = _claims(rivalries).unionByName(_own_claims(undecided, FREE))
+        claims = _claims(rivalries).unionByName(_own_claims(undecided, "turn", FREE))
         waiting, n_before = having(crowded, undecided, "item"), n_open
         if len(winners) == _UNITED_PASSES:
             hits, winners = [spill(union_all(hits))], [spill(union_all(winners))]
@@ -133,8 +133,8 @@ def _claims(hits: DataFrame) -> DataFrame:
     return earlier.unionByName(later)
 
 
-def _own_claims(items: DataFrame, standing: int | str) -> DataFrame:
-    return items.selectExpr("string(item) AS resource", "item", "turn", f"{standing} AS standing")
+def _own_claims(items: DataFrame, purpose: str, standing: int | str) -> DataFrame:
+    return items.selectExpr(f"concat('{purpose} ', item) AS resource", "item", "turn", f"{standing} AS standing")
 
 
 def _crowd_claims(ranked: DataFrame, waiting: DataFrame, rule: MatchRule, width: int) -> DataFrame:
@@ -142,5 +142,5 @@ def _crowd_claims(ranked: DataFrame, waiting: DataFrame, rule: MatchRule, width:
     front = cut(first_rows(waiting, ["scene"], "turn", width))
     tally = union_all([waiting.selectExpr("item", "turn"), front.selectExpr("item", "turn", "place")])
     seen = tally.groupBy("item", "turn").agg(*exprs("count(*) = 2 * count(place) AS in_every_front"))
-    places = _own_claims(seen, f"IF(in_every_front, {FREE}, {CONTESTED})")
+    places = _own_claims(seen, "front", f"IF(in_every_front, {FREE}, {CONTESTED})")
     return _claims(cut(_hits(ranked, front, front, rule))).unionByName(places)

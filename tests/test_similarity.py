@@ -134,9 +134,11 @@ def test_a_crowd_of_re_encodings_takes_two_passes(label, passes):
 
 def test_a_crowded_scene_of_files_that_do_not_match_takes_as_many_passes_as_it_needs(label, passes):
     sets = {f"{n:04}": span(0, 1) | {f"own{n % 2_000}", f"more{n % 2_000}"} for n in range(2_100)}
+    sets |= {f"scene alone {n}": span(0, 1) for n in range(3)}
     slow = Index((), 22, 90)
     expected = [slow.match_or_register(key, sets[key]) for key in sorted(sets)]
-    assert label(sorted(sets), sets, (), MatchRule(22, 90)) == expected and len(passes) > 4
+    assert label(sorted(sets), sets, (), MatchRule(22, 90)) == expected
+    assert len(passes) > 4
 
 
 def test_a_registration_that_makes_no_progress_fails(label, monkeypatch):
