@@ -47,13 +47,18 @@ class LearnedRule:
 
 
 def labelled_examples(
-    ledger: DataFrame, store: MediaStore, index: DataFrame, training: str, fingerprinter: Fingerprinter = extracted_anew
+    ledger: DataFrame,
+    store: MediaStore,
+    index: DataFrame,
+    training: str,
+    current: MatchRule = MatchRule(),
+    fingerprinter: Fingerprinter = extracted_anew,
 ) -> tuple[DataFrame, MatchRule]:
     """One row per finished digest that has a fingerprint, with its ``recorded_label`` and its ``candidates``.
 
-    Also returns the loosest rule worth trying: the one that lets every ``training`` row reach its recorded label. A
-    looser one could only add wrong answers. Candidates are the entries that this rule admits, best first. Of those
-    with the same entry-side percentage only the best can ever be chosen, so there are at most 101.
+    Also returns the loosest rule worth trying: the ``current`` one, loosened until every ``training`` row reaches its
+    recorded label. A looser one could only add wrong answers. Candidates are the entries that it admits, best first.
+    Of those with the same entry-side percentage only the best can ever be chosen, so there are at most 101.
     """
     recorded = (
         ledger.where("status = 'query_success' AND file_md5 IS NOT NULL")
@@ -64,7 +69,7 @@ def labelled_examples(
     files = store.named(recorded)
     recorded = lookup(recorded, files.selectExpr("file_path AS video_path", "file_md5 AS stored_md5"), "video_path")
     sets = feature_sets(fingerprinter(files).selectExpr("file_md5 AS stored_md5", "hashes"), index)
-    loosest = _loosest_rule(recorded.where(training), sets)
+    loosest = _loosened(current, recorded.where(training), sets)
     hits = index_overlaps(sets, loosest).selectExpr(
         "s.stored_md5", f"struct(-n_shared AS rank, e.label, {', '.join(_PERCENTS)}) AS hit"
     )
@@ -110,14 +115,14 @@ def agreement(examples: DataFrame, **rules: MatchRule) -> dict[str, float | None
     return examples.agg(*exprs("count(*) AS n_examples", *shares)).first().asDict()
 
 
-def _loosest_rule(recorded: DataFrame, sets: DataFrame) -> MatchRule:
-    """The least overlap, on each side, of a file with its recorded label. With no such overlap, the default rule."""
+def _loosened(rule: MatchRule, recorded: DataFrame, sets: DataFrame) -> MatchRule:
+    """Lower each side of a rule to the least overlap that a file has with its recorded label."""
     named = recorded.selectExpr("stored_md5", "recorded_label AS label")
     samples = lookup(named, sets.selectExpr("stored_md5", "item AS sample_item"), "stored_md5", how="inner")
     pairs = lookup(samples, sets.selectExpr("label", "item AS entry_item"), "label", how="inner")
     overlaps = confirm(pairs.select("sample_item", "entry_item"), sets, MatchRule(0, 0)).where("n_shared > 0")
     least = overlaps.selectExpr(*_PERCENTS).agg(*exprs("min(sample_percent)", "min(entry_percent)")).first()
-    return MatchRule() if None in tuple(least) else MatchRule(*least)
+    return rule if None in tuple(least) else MatchRule(*map(min, least, astuple(rule)))
 
 
 def _answer(rule: MatchRule) -> str:

@@ -27,7 +27,7 @@ def train_match_rule(run: Run, folder: str) -> DataFrame:
     """Write ``rule.json`` and ``quality.json`` to ``folder``. Returns the predictions for held-out files."""
     folder = qualified(run.spark, folder)
     ledger, index, training = run.state.read(URL_LEDGER), run.state.read(FINGERPRINT_INDEX), f"NOT {_HELD_OUT}"
-    examples, loosest = labelled_examples(ledger, run.media, index, training, run.fingerprints)
+    examples, loosest = labelled_examples(ledger, run.media, index, training, run.settings.match, run.fingerprints)
     learned, held_out = fit_rule(examples.where(training), loosest), examples.where(_HELD_OUT)
     files.write_bytes(f"{folder}/rule.json", learned.to_json().encode())
     _report(folder, agreement(held_out, learned_rule=learned.rule, fixed_rule=run.settings.match))
