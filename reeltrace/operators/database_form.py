@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from reeltrace.functions.sql import literal, one_of
+from reeltrace.functions.sql import literal, once, one_of
 from reeltrace.functions.text import parse_day_key
 from reeltrace.schemas import URL_LEDGER, Table
 
@@ -30,18 +30,16 @@ def typed(table: Table, texts: DataFrame, placeholder: str | None = None) -> Dat
     and the row's problem, as is the lack of an id or, for a URL, of a day.
     """
     values = {name: _converted(name, kind) for name, kind in table.types.items()}
-    checks = [
-        (f"{values[name]} IS NULL AND NOT {one_of(name, ZERO_TIMES)}", f"bad_{name}")
-        for name, kind in table.types.items()
-        if kind != "STRING"
-    ]
-    checks.append((f"{values['id']} IS NULL", "no_id"))
+    lost = (name for name, kind in table.types.items() if kind != "STRING")
+    checks = {f"bad_{name}": f"row.{name} IS NULL AND NOT {one_of(f'raw.{name}', ZERO_TIMES)}" for name in lost}
+    checks["no_id"] = "row.id IS NULL"
     if table == URL_LEDGER:
-        checks.append((f"{values['url_date']} IS NULL", "no_day"))
+        checks["no_day"] = "row.url_date IS NULL"
         values |= {name: f"nullif({name}, concat({literal(placeholder)}, ad_idc))" for name in _PLACEHOLDER_COLUMNS}
-    problem = " ".join(f"WHEN {test} THEN '{name}'" for test, name in checks)
-    columns = (f"{value} AS {name}" for name, value in values.items())
-    return texts.selectExpr("to_json(struct(*)) AS raw", f"CASE {problem} END AS problem", *columns)
+    row = ", ".join(f"{value} AS {name}" for name, value in values.items())
+    problem = " ".join(f"WHEN {test} THEN '{name}'" for name, test in checks.items())
+    both = texts.selectExpr("struct(*) AS raw", f"{once(f'struct({row})')} AS row")
+    return both.selectExpr("to_json(raw) AS raw", f"{once(f'CASE {problem} END')} AS problem", "row.*")
 
 
 def raw_values(table: Table, set_aside: DataFrame) -> DataFrame:
