@@ -47,7 +47,7 @@ def test_a_manifest_in_a_day_folder_tells_empty_files_from_absent_ones(spark, tm
     put(tmp_path / "DailyInput/2024_04/20240430", files)
     put(tmp_path / "DailyInput", {"notes.txt": b"", "2024_04/old/filelist.txt": b"x"})
     inbox = Inbox(spark, str(tmp_path))
-    checked = check_entries(inbox.lines("DailyInput", inbox.list_days("DailyInput")), inbox.feeds())
+    checked = check_entries(inbox.lines("DailyInput", inbox.list_days("DailyInput")), inbox.feeds(digested=True))
     verdicts = column_of(checked, "verdict", "line_no")
     assert verdicts == {1: "ok", 3: "missing_file", 4: "ok", 5: "md5_mismatch", 6: "bad_line"}
 
