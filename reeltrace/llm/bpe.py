@@ -60,22 +60,33 @@ class Tokenizer:
 
     def decode(self, ids: Column | str) -> Column:
         """The bytes that each array of ids stands for. A null array is empty; a null or unknown id is U+FFFD."""
-        tokens, unknown = self._tokens.fill_null("\N{REPLACEMENT CHARACTER}".encode()), self.size
 
         def bpe_decode(rows: pa.Array) -> pa.Array:
-            flat = pc.list_flatten(rows).fill_null(-1).to_numpy()
-            data, offsets = from_binary(tokens.take(np.where((flat >= 0) & (flat < unknown), flat, unknown)))
-            firsts = offsets_of(pc.list_value_length(rows).fill_null(0).to_numpy())
-            return to_binary(data, offsets[firsts]).cast(pa.binary())
+            counts = pc.list_value_length(rows).fill_null(0).to_numpy()
+            return self._decode_slice(pc.list_flatten(rows).fill_null(-1).to_numpy(), offsets_of(counts))
 
         return F.arrow_udf(bpe_decode, "BINARY")(ids)
 
+    def round_trip(self, text: Column | str) -> Column:
+        """A struct of each text's ``ids`` and the bytes ``decoded`` from them, from one Python worker and not two."""
+
+        def bpe_round_trip(texts: pa.Array) -> pa.Array:
+            ids = self.encode_slice(texts)
+            return pa.StructArray.from_arrays([to_lists(*ids), self._decode_slice(*ids)], ["ids", "decoded"])
+
+        return map_texts(text, bpe_round_trip, "STRUCT<ids: ARRAY<INT>, decoded: BINARY>", SLICE_BYTES)
+
     def encode_slice(self, texts: pa.Array) -> Ragged:
         """:meth:`encode` for code that already runs in a task."""
         (ids, id_offsets), (pieces, piece_offsets) = self._encode_distinct(texts)
         data, offsets = from_binary(to_binary(ids, id_offsets * ids.itemsize).take(pieces))
         return data.view(ids.dtype), offsets[piece_offsets] // ids.itemsize
 
+    def _decode_slice(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
+        tokens = self._tokens.fill_null("\N{REPLACEMENT CHARACTER}".encode())
+        data, ends = from_binary(tokens.take(np.where((ids >= 0) & (ids < self.size), ids, self.size)))
+        return to_binary(data, ends[offsets]).cast(pa.binary())
+
     def _encode_distinct(self, texts: pa.Array) -> tuple[Ragged, Ragged]:
         """The ids of each distinct piece, and each text as a row of such pieces."""
         data, offsets = from_binary(texts)

@@ -8,14 +8,14 @@ from __future__ import annotations
 
 import hashlib
 from datetime import UTC, datetime
-from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltrace.functions.sql import literals
-from reeltrace.llm.arrays import from_lists
+from reeltrace.llm.arrays import from_lists, to_binary
 from reeltrace.llm.bpe import Tokenizer
 from reeltrace.llm.decontamination import find_leaks
 from reeltrace.llm.jaccard_join import jaccard_join
@@ -75,19 +75,15 @@ def training_order(spark: SparkSession, tables: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, tables: str) -> DataFrame:
     """Encode every document and decode it again, with digests of the ids and of the decoded bytes."""
 
-    def ids_sha256(rows: pa.Array) -> pa.Array:
-        ids, offsets = from_lists(rows)
-        words = ids.astype("<u4")
-        return pa.array([hashlib.sha256(words[start:end]).hexdigest() for start, end in pairwise(offsets)])
-
-    tokenizer = Tokenizer.load()
-    encoded = read_table(spark, tables, "documents").select("doc_id", tokenizer.encode("text").alias("ids"))
-    return encoded.select(
-        "doc_id",
-        F.size("ids").cast("BIGINT").alias("n_tokens"),
-        F.arrow_udf(ids_sha256, "STRING")("ids").alias("ids_sha256"),
-        F.sha2(tokenizer.decode("ids"), 256).alias("decoded_sha256"),
-    )
+    def digests(trips: pa.Array) -> pa.Array:
+        ids, offsets = from_lists(trips.field("ids"))
+        contents = to_binary(ids.astype("<u4"), 4 * offsets), trips.field("decoded")
+        hashed = ([hashlib.sha256(content).hexdigest() for content in column.to_pylist()] for column in contents)
+        return pa.StructArray.from_arrays([np.diff(offsets), *hashed], ["n_tokens", "ids_sha256", "decoded_sha256"])
+
+    summary = F.arrow_udf(digests, "n_tokens BIGINT, ids_sha256 STRING, decoded_sha256 STRING").asNondeterministic()
+    trips = summary(Tokenizer.load().round_trip("text")).alias("trip")
+    return read_table(spark, tables, "documents").select("doc_id", trips).select("doc_id", "trip.*")
 
 
 def language_guesses(spark: SparkSession, tables: str) -> DataFrame:

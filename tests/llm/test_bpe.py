@@ -70,4 +70,4 @@ def test_the_corpus_is_encoded_once_and_without_a_shuffle(spark, corpus, library
     assert result.columns == ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"]
     assert_same_rows(result, expected)
     plan = executed_plan(result)
-    assert plan.count("bpe_encode(") == 1 and "Exchange" not in plan
+    assert plan.count("bpe_round_trip(") == plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
