@@ -49,15 +49,15 @@ def match_or_register(
     sets = feature_sets(newcomers, index, rule.entry_percent)
     hits = _hits_on_entries(sets, rule, crowd, block)
 
+    # Of the entries before a content's first arrival only the best counts. Later ones matter only if it comes again.
     option = "struct(-n_shared AS rank, label, entry_turn AS since)"
     options = hits.groupBy("item").agg(
         *exprs(
-            f"min({option}) FILTER (WHERE entry_turn IS NULL) AS indexed",
-            f"collect_set({option}) FILTER (WHERE entry_turn IS NOT NULL) AS added",
+            f"min({option}) FILTER (WHERE {_ENTRY_PRECEDES}) AS indexed",
+            f"collect_set({option}) FILTER (WHERE entry_turn > turn) AS added",
         )
     )
-    registers = "indexed IS NULL AND exists(added, other -> other.since < turn) IS NOT TRUE"
-    itself = f"IF({registers}, struct(-size AS rank, label, turn AS since), NULL)"
+    itself = "IF(indexed IS NULL, struct(-size AS rank, label, turn AS since), NULL)"
     per_content = sets.where("is_sample").join(options, "item", "left")
     choices = per_content.selectExpr(
         "file_md5", f"array_compact(concat(array(indexed, {itself}), coalesce(added, array()))) AS _options"
