@@ -120,6 +120,7 @@ def stage_times(input_days: DataFrame, return_days: DataFrame) -> DataFrame:
 def _due(recorded: DataFrame, first: date, last: date) -> DataFrame:
     span = f"sequence({literal(first)}, {literal(last)})"
     expected = recorded.sparkSession.sql(f"SELECT explode({span}) AS due_day WHERE {first <= last}")
-    days = union_all([recorded, expected]).groupBy("due_day").agg(*exprs("bool_or(unfinished) AS unfinished"))
+    calendar = union_all([recorded, expected]).coalesce(1)
+    days = calendar.groupBy("due_day").agg(*exprs("bool_or(unfinished) AS unfinished"))
     reason = "IF(unfinished, 'resume', 'missing') AS reason"
     return days.where("unfinished IS NOT FALSE").selectExpr("due_day", reason)

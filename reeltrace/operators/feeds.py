@@ -75,10 +75,8 @@ def new_ledger_rows(
 def records_before(loaded: DataFrame) -> DataFrame:
     """A running total of records over the files: within blocks of files, plus the earlier blocks' totals."""
     blocked = loaded.selectExpr("*", f"item DIV {_FILES_PER_BLOCK} AS block")
-    totals = blocked.groupBy("block").agg(F.expr("sum(n_loaded) AS n")).agg(F.expr("collect_list(struct(*)) totals"))
-    starts = totals.selectExpr("totals", "explode(totals.block) AS block").selectExpr(
-        "block", "aggregate(totals, 0L, (sum, other) -> sum + IF(other.block < block, other.n, 0)) AS start"
-    )
+    totals = blocked.groupBy("block").agg(F.expr("sum(n_loaded) AS n")).coalesce(1)
+    starts = totals.selectExpr("block", "sum(n) OVER (ORDER BY block) - n AS start")
     running = "sum(n_loaded) OVER (PARTITION BY block ORDER BY item)"
     return blocked.join(starts, "block").selectExpr(*FILE, f"start + {running} - n_loaded AS n_before")
 

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from reeltrace.functions.sql import Value, literal, literals, one_of
-from reeltrace.operators.merges import upsert
+from reeltrace.operators.merges import assign
 from reeltrace.plans.run import Run
 from reeltrace.schemas import ALERTS, PROBLEMS, Table
 from reeltrace.sources.state import Commit
@@ -27,12 +27,19 @@ def day_rows(spark: SparkSession, ddl: str, rows: Sequence[Sequence[Value]]) ->
 
 
 def record_days(commit: Commit, run: Run, table: Table, days: Collection[date], changes: DataFrame) -> None:
-    """Upsert a day ledger. ``changes`` has at most one row for each of ``days``, in its first column."""
+    """Upsert a day ledger. ``changes`` has at most one row for each of ``days``, in its first column.
+
+    Overwritten rows keep ``id`` and ``created_at``. The calendar bounds both sides, so one task joins them.
+    """
     if not days:
         return
     day = changes.columns[0]
-    slotted = changes.selectExpr("*", f"array_position(array({literals(sorted(days))}), {day}) AS slot")
-    commit.replace(table, upsert(run.state.read(table), slotted, [day], run.as_of))
+    news = changes.selectExpr(day, "struct(*) AS new").repartition(1)
+    paired = run.state.read(table).coalesce(1).join(news, day, "full")
+    new_id = f"greatest(max(id) OVER (), 0) + array_position(array({literals(sorted(days))}), {day})"
+    values = {column: f"new.{column}" for column in changes.columns}
+    values |= {"id": f"coalesce(id, {new_id})", "created_at": f"IF(id IS NULL, {literal(run.as_of)}, created_at)"}
+    commit.replace(table, assign(paired, values, run.as_of, "new IS NOT NULL"))
 
 
 def raise_alerts(commit: Commit, run: Run, notices: DataFrame | Sequence[tuple[date, str]]) -> None:

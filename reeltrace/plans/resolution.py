@@ -117,8 +117,10 @@ def merge_matcher_runs(run: Run, matcher_results: DataFrame) -> None:
 
 def store_files(run: Run, outcomes: DataFrame) -> None:
     """See to it that the ``video_path`` of each successful download opens, as a plug-in matcher needs."""
+    reused = outcomes.where("outcome = 'reused'")
     _store_fetched(run, outcomes)
-    run.media.unpack(outcomes.where("outcome = 'reused'"))
+    # Only now, so that a packed leftover can't take the place of a file that was just fetched.
+    run.media.unpack(reused)
 
 
 def match_tasks(run: Run, tasks: DataFrame, donors: DataFrame) -> DataFrame:

@@ -28,6 +28,9 @@ def build_session(master: str | None = None, options: dict[str, str] | None = No
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
             "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
             "spark.sql.codegen.cache.maxEntries": "2000",
+            # A class loader for each session would make every generated class compile slowly, and more than once.
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.ui.explainMode": "simple",
             "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             **(options or {}),

@@ -53,14 +53,15 @@ def serve(
     """Run both workers as one service on the state's queues, and on a stream of messages from ``outside``.
 
     Outside match tasks pass through the download worker into the match queue, so they keep their place among the
-    tasks that it emits. Without an ``interval``, this returns once everything that has arrived has its label.
+    tasks that it emits. Without an ``interval``, this returns once everything that has arrived has its label. With
+    ``max_files``, a batch takes only so many files of each queue, the oldest first.
     """
     queued = partial(stream_queues, run.spark, run.state.queue_root, max_files=max_files)
     arrivals = union_all(received(stream) for stream in (queued(*DOWNLOAD_QUEUES), outside) if stream is not None)
-    downloads = for_each_batch(run, "downloads", arrivals, download_batch, interval)
+    downloads = for_each_batch(run, "served_downloads", arrivals, download_batch, interval)
     if not interval:
         downloads.awaitTermination()
-    matches = consume_matches(run, queued(MATCH_QUEUE), interval)
+    matches = for_each_batch(run, "served_matches", queued(MATCH_QUEUE), match_batch, interval)
     if not interval:
         matches.awaitTermination()
         run.state.refresh()
