@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from reeltrace.functions.sql import once
 from reeltrace.operators.similarity import (
     BEST_FIRST,
+    confirm,
     feature_sets,
     index_overlaps,
     mutual_overlaps,
@@ -54,20 +55,26 @@ def likely_matches(
     return best.selectExpr("file_md5", "hit.label", "-hit.rank AS n_shared")
 
 
-def likely_duplicates(fingerprints: DataFrame, percent: int = 45, signature_size: int = 64) -> DataFrame:
-    """Pairs whose estimated Jaccard similarity is at least ``percent``. Only signatures are stored and joined.
+def likely_duplicates(
+    fingerprints: DataFrame, percent: int = 45, signature_size: int = 64, probe_size: int = 16
+) -> DataFrame:
+    """Pairs whose estimated Jaccard similarity is at least ``percent``. Only signatures are stored.
 
-    The standard error is at most ``0.5 / sqrt(signature_size)``, so the defaults keep nearly all pairs
-    above 0.6 and nearly none below 0.3.
+    Candidates come from their first ``probe_size`` keys, at two thirds of the threshold. The standard error of the
+    estimate is at most ``0.5 / sqrt(signature_size)``, so the defaults keep nearly all pairs above 0.6 and nearly
+    none below 0.3.
     """
     samples = with_features(fingerprints.selectExpr("file_md5", "hashes", "true AS is_sample"))
-    kept = _signatures(samples, signature_size).selectExpr("*", "features AS signature")
-    ranked = cut(rank_scenes(kept, MatchRule(percent, percent), mutual=True))
-    pairs = mutual_overlaps(ranked, percent).selectExpr(
+    signatures, lenient = _signatures(samples, signature_size), 2 * percent // 3
+    probes = signatures.selectExpr(
+        "item", "is_sample", f"least(size, {probe_size}) AS size", f"slice(features, 1, {probe_size}) AS features"
+    )
+    met = mutual_overlaps(cut(rank_scenes(probes, MatchRule(lenient, lenient), mutual=True)), lenient)
+    pairs = confirm(met.select("sample_item", "entry_item"), signatures, MatchRule(percent, percent)).selectExpr(
         "least(s.file_md5, e.file_md5) AS md5_a",
         "greatest(s.file_md5, e.file_md5) AS md5_b",
-        "array_intersect(s.signature, e.signature) AS in_both",
-        f"slice(sort_array(array_union(s.signature, e.signature)), 1, {signature_size}) AS drawn",
+        "array_intersect(s.features, e.features) AS in_both",
+        f"slice(sort_array(array_union(s.features, e.features)), 1, {signature_size}) AS drawn",
     )
     estimate = "size(array_intersect(drawn, in_both)) / size(drawn)"
     return pairs.selectExpr("md5_a", "md5_b", f"{estimate} AS similarity").where(f"100 * similarity >= {percent}")
