@@ -45,12 +45,10 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """For each row ``doc_id``, ``n_tokens``, ``token_ids`` and whether they decode to the text. Null is empty."""
     prefer_small_batches(spark)
-    tokenizer = Tokenizer.load()
-    texts = docs.select("doc_id", whole_text("text").alias("text"))
-    encoded = texts.select("doc_id", F.md5("text").alias("digest"), tokenizer.encode("text").alias("token_ids"))
-    round_trip = F.md5(tokenizer.decode("token_ids")) == F.col("digest")
-    n_tokens = F.size("token_ids").cast("BIGINT")
-    return encoded.select("doc_id", n_tokens.alias("n_tokens"), "token_ids", round_trip.alias("round_trip"))
+    trip, digest = Tokenizer.load().round_trip("text"), F.md5(whole_text("text"))
+    return docs.select("doc_id", trip.alias("trip"), digest.alias("digest")).selectExpr(
+        "doc_id", "bigint(size(trip.ids)) n_tokens", "trip.ids AS token_ids", "md5(trip.decoded) = digest AS round_trip"
+    )
 
 
 STAGES = [
