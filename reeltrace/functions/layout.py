@@ -16,6 +16,8 @@ RESPONSE_ROOT = "responses"
 LIST_NAME = "filelist.txt"
 RECORDS_PER_FOLDER = 10_000
 
+_MAX_PATH_BYTES = 2_048
+
 
 def day_path(root: str, day: date) -> str:
     """``root/yyyy_MM/yyyyMMdd`` for a known day."""
@@ -57,8 +59,9 @@ def storable_name(name: str) -> str:
 
 
 def storable_path(path: str) -> str:
-    """A relative path that can't lead out of its root: every part is made a :func:`storable_name`."""
-    return f"array_join(transform(split({path}, '/'), step -> {storable_name('step')}), '/')"
+    """A relative path that can't lead out of its root: every part is a :func:`storable_name`, or all is one slug."""
+    steps = f"array_join(transform(split({path}, '/'), step -> {storable_name('step')}), '/')"
+    return f"IF(octet_length({steps}) > {_MAX_PATH_BYTES}, {slug(path)}, {steps})"
 
 
 def asset_folder(feed_name: str = "csv_file") -> str:

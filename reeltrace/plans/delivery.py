@@ -76,7 +76,7 @@ def redeliver_stale(run: Run) -> Delivered:
     stale, stale_days = cut_measuring(named, "collect_set(day)")
 
     def deliver(days: list[date]) -> Delivered:
-        delivered = stale.join(Outbox(run.spark, run.outbox, URL_REPORT.root).files(days), ["day", "name"], "semi")
+        delivered = stale.join(Outbox(run.spark, run.outbox, URL_REPORT.root).listing(days), ["day", "name"], "semi")
         wanted = cut(delivered.selectExpr("day AS url_date", "csv_file"))
         with URL_REPORT.render(lookup(_urls_of(run, days), wanted, "url_date", "csv_file", how="semi")) as export:
             return URL_REPORT.upload(export, run.outbox)

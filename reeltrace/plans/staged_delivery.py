@@ -57,7 +57,7 @@ def upload_staged(run: Run, days: Iterable[date] | None, staging: str, destinati
 
 def staged_files(staging: Outbox, days: list[date] | None = None) -> DataFrame:
     """The staged files that are uploaded, each with the ``uploaded_name`` that it gets."""
-    plain = staging.files(days).where("endswith(name, '.csv')")
+    plain = staging.listing(days).where("endswith(name, '.csv')")
     return plain.selectExpr("*", f"""{storable_name("concat(name, '.gz')")} AS uploaded_name""")
 
 

@@ -67,7 +67,7 @@ class Outbox:
             failed |= _errors(self._announce(written, healthy(days), healthy(used)))
         return Delivered(written.where(one_of("file.day", healthy(days))), healthy(days), failed)
 
-    def files(self, days: Collection[date] | None = None) -> DataFrame:
+    def listing(self, days: Collection[date] | None = None) -> DataFrame:
         """The ``day``, ``name`` and ``location`` of what lies in the folders of some days, or of all."""
         days = folders.day_folders(self.target, self.root_dir) if days is None else days
         return folders.day_files(self.spark, self.target, self.root_dir, days)
@@ -91,7 +91,7 @@ class Outbox:
         listed = f"endswith(name, '{LISTED_ENDING}')"
         entries = [new.where(listed), self.spark.sql(f"SELECT explode(array({literals(days)})) AS day")]
         if used:
-            entries.append(measured(self.files(used).where(listed).join(new, ["day", "name"], "anti")))
+            entries.append(measured(self.listing(used).where(listed).join(new, ["day", "name"], "anti")))
         line = rf"coalesce(concat(replace(name, '\n', '{_LINE_FEED}'), '{MANIFEST_GAP}', file_md5, '\n'), '')"
         manifest = f"struct({in_day_folder(self.root_dir, 'day', literal(LIST_NAME))} AS path, day)"
         with render_lines(union_all(entries), Filing(["day"], ["name"], manifest), line) as export:

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PythonException
 
+from reeltrace.functions.sql import literals
 from reeltrace.operators.blobs import copies
 from reeltrace.operators.manifests import check_entries
 from reeltrace.plans.reports import URL_REPORT
@@ -32,6 +33,14 @@ def test_a_folder_is_digested_with_its_empty_and_hidden_files(spark, tmp_path):
     assert_same_rows(found, [(name, md5(data), 2 if data == b"abc" else 1) for name, data in files.items()])
 
 
+def test_no_path_in_a_task_reads_outside_the_store_or_breaks_the_job(spark, tmp_path):
+    put(tmp_path, {"outside": b"x", "store/a/b": b"y"})
+    paths = ["a/b", "a", "a/b/c", "../outside", str(tmp_path / "outside"), "", "a\0b", "/" * 300, "x/" * 3_000, None]
+    tasks = spark.sql(f"SELECT explode(array({literals(paths)})) AS video_path")
+    found = MediaStore(spark, str(tmp_path / "store")).named(tasks)
+    assert column_of(found, "file_md5", "file_path") == {"a/b": md5(b"y")}
+
+
 def test_packed_cells_are_read_by_location_across_row_groups(spark, tmp_path):
     cells = {str(n): None if n == 7 else b"x" * (n % 50) + b"%d" % n for n in range(5_000)}
     path = tmp_path / "odd %41 name.parquet"
