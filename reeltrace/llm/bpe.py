@@ -1,7 +1,8 @@
 """Byte-level BPE encoding and decoding as column functions. Neither needs a shuffle.
 
-The ids are those that the tiktoken library gives for the same rank file without special tokens. Every row is
-encoded by itself, so repeated rows give repeated results, and other columns are neither read nor changed.
+The ids are those that the tiktoken library gives for the same rank file without special tokens. Of pairs with
+equal rank the leftmost merges first, and no text or piece is too long. Every row is encoded by itself, so repeated
+rows give repeated results, an empty table gives none, and other columns are neither read nor changed.
 """
 
 from __future__ import annotations

@@ -64,9 +64,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
     Columns: ``doc_id``, ``item_id``, and for the most similar stretch (the first, in a tie) its ``start_word`` from 0,
     ``end_word`` (exclusive), ``hamming_distance`` and ``similarity`` from 0 to 1. One at the threshold leaks.
 
-    Case, punctuation and layout are ignored. Null and empty documents leak nothing, and an item with fewer words
-    than a shingle, or none, is never leaked. Repeated items count once and repeated documents are each reported.
-    Null ids are reported as they are. Other columns are ignored, and an empty table gives an empty result.
+    Case, punctuation and layout are ignored, and texts of any length are searched to their end. Null and empty
+    documents leak nothing, and an item with fewer words than a shingle, or none, is never leaked. Repeated items
+    count once and repeated documents are each reported. Null ids are reported as they are. Other columns are
+    ignored, and an empty table gives an empty result.
     """
     return union_all(docs.select("doc_id", F.inline(leaks)) for leaks in _leak_columns(benchmark, rule))
 

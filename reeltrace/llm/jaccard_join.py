@@ -48,10 +48,10 @@ def jaccard_join(
     lead to) and ``n_links`` (the number of other rows it is linked with). No link is lost, whatever the size of a
     group; ``block_sets`` and ``slice_bytes`` only size the work. Shingles are compared as 64-bit hashes.
 
-    Words are what ASCII white space separates, with A to Z in lower case. A text of fewer words is one shingle. A
-    null or blank text has none and links with nothing. A similarity exactly at the threshold links. Rows with a
-    null or repeated ``doc_id`` are documents like any other, and a null id names a component only if it has no
-    other. Further columns are ignored, and an empty table gives an empty result.
+    Words are what ASCII white space separates, with A to Z in lower case. A very long text is taken whole, one of
+    fewer words is one shingle, and a null or blank one has none and links with nothing. A similarity exactly at the
+    threshold links. Rows with a null or repeated ``doc_id`` are documents like any other, and a null id names a
+    component only if it has no other. Further columns are ignored, and an empty table gives an empty result.
     """
     groups = _groups(docs, width, percent, block_sets, slice_bytes)
     return groups.selectExpr("doc.doc_id", "size AS n_shingles", "first.doc_id AS component_id", "n_links")

@@ -60,7 +60,8 @@ class LanguageModel:
         ``margin``, from 0 to 1, is the share of bytes that the best dictionary saves over the second best, or over
         none if there is only one. Below ``min_margin`` the text is ``rejected``, though ``lang`` still names the
         best guess; a tie goes to the more common language. A null text, one without a letter, and any text if
-        nothing was learned, is ``und`` with margin 0, and rejected.
+        nothing was learned, as from an empty table, is ``und`` with margin 0, and rejected. All passages of a very
+        long text count alike, and repeated texts get equal answers.
         """
         languages, contents = list(self.dictionaries), list(self.dictionaries.values())
         if len(contents) == 1:

@@ -59,7 +59,7 @@ class SpotSigs:
     chain_length: int = 3
 
     def signatures(self, text: Column | str) -> Column:
-        """The fingerprint of each whole text: its distinct signatures as 64-bit hashes, in a fixed order.
+        """The fingerprint of each whole text, however long: its distinct signatures as sorted 64-bit hashes.
 
         Case and punctuation don't count, and the text's end may cut a chain short. A text without any chain has
         one signature, a hash of all its bytes, so it resembles only its copies. Null is the empty text.

@@ -23,8 +23,8 @@ def length_histogram(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     what remains of the corpus if every document is cut to this length. ``shorter_length`` is the previous row's
     length, or -1. ``total_docs`` and ``total_tokens`` are the same on all rows.
 
-    Only ``text`` is read. Every row counts, repeated ones too; null and empty texts have length 0. An empty table
-    gives an empty histogram. Tasks count lengths before the shuffle, so a common length is no hot key.
+    Only ``text`` is read. Every row counts in full, however long or often repeated; null and empty texts have length
+    0. An empty table gives an empty histogram. Tasks count lengths before the shuffle, so a common one is no hot key.
     """
     lengths = docs.select(tokenizer.count("text").alias("n_tokens"))
     counted = stored(lengths.groupBy("n_tokens").agg(*exprs("count(*) AS n_docs")))

@@ -87,8 +87,8 @@ def write_shards(
 
     The bytes depend only on the rows, the vocabulary and the parameters, not on how ``docs`` is partitioned. The
     separator is the first id after the vocabulary, and also pads the last sequence. Every row is written, repeated
-    ones too, and a null or empty text is a lone separator. Null ids come last, and equal ids go by a hash of the
-    text. Other columns are ignored. An empty table gives a manifest without shards.
+    ones too, a very long text runs across sequences, and a null or empty one is a lone separator. Null ids come last,
+    and equal ids go by a hash of the text. Other columns are ignored. An empty table gives a manifest without shards.
 
     Texts are encoded once. The shards are then written in ``waves``, so only that share of the tokens is in a
     shuffle at a time. Files appear by rename, and a folder that holds anything is refused.

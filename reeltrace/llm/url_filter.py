@@ -41,7 +41,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW, max_byt
     cascade tells exactly which are rules, and a second which of those block. So the rows are never shuffled and
     a hot host costs nothing. Only a list whose cascade would exceed ``max_bytes`` is joined, with equal results.
 
-    All rows and other columns are kept; columns named like the new ones are replaced.
+    All rows and other columns are kept, repeated rows and URLs of any length too, so an empty table stays empty.
+    Columns named like the new ones are replaced.
     """
     listed = _listed(rules)
     shapes = listed.agg(*exprs("collect_set(n_labels)", "collect_set(path_length)")).first()
