@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reeltrace.llm.staging import shuffle_partitions, stored, workspace
+from reeltrace.llm.staging import stored, workspace
 from reeltrace.llm.warc_records import (
     IDENTICAL_PAYLOAD,
     RESPONSE,
@@ -195,10 +195,9 @@ def _revisit(record: Record, digest: str, original: dict) -> Record:
 
 
 def _numbered(archives: DataFrame) -> tuple[DataFrame, int]:
-    """The distinct archives with a dense ``number`` that deals them evenly to tasks, and how many tasks to use."""
+    """The distinct archives with a dense ``number`` that gives each a task of its own, and the number of tasks."""
     listed, n_archives = numbered(archives.select("archive").distinct(), ["archive"], "number")
-    n_tasks = max(min(n_archives, shuffle_partitions(archives.sparkSession)), 1)
-    return listed.selectExpr("archive", "int(number - 1) AS number"), n_tasks
+    return listed.selectExpr("archive", "int(number - 1) AS number"), max(n_archives, 1)
 
 
 def _new_folder(spark: SparkSession, folder: str) -> str:
