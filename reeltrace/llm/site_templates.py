@@ -29,12 +29,13 @@ _ANY_PAGE = 0
 class TemplateRule:
     """A subtree is template if it is on ``min_pages`` and on ``min_percent`` of its host's pages, ties included.
 
-    One that could as well be content must be on ``content_percent`` of them. Pages with the same main text count as
-    one, so copies of an article don't turn it into template.
+    That share is low because sites rotate through many menus and adverts. A subtree that could as well be content
+    must be on ``content_percent`` of the pages. Pages with the same main text count as one, so copies of an article
+    don't turn it into template.
     """
 
     min_pages: int = 3
-    min_percent: int = 5
+    min_percent: int = 1
     content_percent: int = 50
 
 
