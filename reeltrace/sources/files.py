@@ -43,7 +43,12 @@ def is_folder(uri: str) -> bool:
 
 def open_file(uri: str) -> pa.NativeFile:
     system, path = locate(uri)
-    return system.open_input_file(path)
+    try:
+        return system.open_input_file(path)
+    except OSError as error:
+        if error.errno is None and is_folder(uri):
+            raise IsADirectoryError(uri) from error
+        raise
 
 
 def read_bytes(uri: str) -> bytes:
