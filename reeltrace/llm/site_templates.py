@@ -7,8 +7,10 @@ comments, nor that of a host with very few pages; what the markup names as such
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,12 +19,13 @@ from reeltrace.llm.html_outline import Outline, text_digest
 from reeltrace.llm.staging import stored, workspace
 from reeltrace.llm.texts import whole_text
 from reeltrace.llm.url_filter import url_host
-from reeltrace.operators.skew import BROADCAST_BYTES, lookup
+from reeltrace.operators.skew import hinted, lookup, size_of
 from reeltrace.runtime import exprs
-from reeltrace.sources.batches import Record, flat_map
+from reeltrace.sources.batches import Record, flat_map, map_rows
 
 # Stands among the subtree hashes of every page, so its count is the host's number of pages.
 _ANY_PAGE = 0
+_CACHED_TEMPLATES = 128
 
 
 @dataclass(frozen=True)
@@ -82,21 +85,23 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
     table gives an empty result.
     """
 
-    def extract(page: Record) -> Iterator[Record]:
-        outline = Outline(page.pop("html"))
-        recurring, pervasive = (set(page.pop(name) or ()) for name in ("recurring", "pervasive"))
-        template = [
-            subtree
-            for subtree, could_be_content in outline.candidates()
-            if subtree.digest in (pervasive if could_be_content else recurring)
-        ]
-        yield page | {"text": outline.main_text(template), "n_template_subtrees": len(template)}
-
+    def extract(rows: Iterator[Record]) -> Iterator[Record]:
+        unpacked = lru_cache(_CACHED_TEMPLATES)(lambda packed: [set(digests) for digests in json.loads(packed)])
+        for page in rows:
+            outline, (recurring, pervasive) = Outline(page.pop("html")), unpacked(page.pop("template") or "[[], []]")
+            template = [
+                subtree
+                for subtree, could_be_content in outline.candidates()
+                if subtree.digest in (pervasive if could_be_content else recurring)
+            ]
+            yield page | {"text": outline.main_text(template), "n_template_subtrees": len(template)}
+
+    # As one text, a template is unpacked once for many pages and not number by number for each.
     templates = find_templates(pages) if templates is None else templates
-    size = templates.agg(*exprs("sum(octet_length(host) + 8 * (size(recurring) + size(pervasive)) + 64)")).first()[0]
-    matched = lookup(_sited(pages), F.broadcast(templates) if (size or 0) <= BROADCAST_BYTES else templates, "host")
+    packed = templates.selectExpr("host", "to_json(array(recurring, pervasive)) AS template")
+    matched = lookup(_sited(pages), hinted(packed, packed.agg(*exprs(size_of(packed))).first()[0]), "host")
     page_id = pages.schema["page_id"].dataType.simpleString()
-    return flat_map(matched, extract, f"page_id {page_id}, url STRING, text STRING, n_template_subtrees BIGINT")
+    return map_rows(matched, extract, f"page_id {page_id}, url STRING, text STRING, n_template_subtrees BIGINT")
 
 
 def _sited(pages: DataFrame) -> DataFrame:
