@@ -71,6 +71,16 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{qualified(spark, shared_folder(spark))}/{purpose}-{uuid.uuid4().hex}"
 
 
+def temporary_folder(spark: SparkSession, purpose: str) -> str:
+    """Like :func:`scratch_folder`, for data that nobody reads after the application, which removes it as it ends."""
+    folder, context = scratch_folder(spark, purpose), spark.sparkContext
+    path = context._jvm.org.apache.hadoop.fs.Path(folder)
+    system = path.getFileSystem(context._jsc.hadoopConfiguration())
+    system.mkdirs(path)
+    system.deleteOnExit(path)
+    return f"{folder}/data"
+
+
 def cut(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into the shared folder, for several later uses."""
     shared_folder(rows.sparkSession)
@@ -84,13 +94,13 @@ def cut_measuring(rows: DataFrame, aggregate: str) -> tuple[DataFrame, Any]:
 
 
 def spill(rows: DataFrame) -> DataFrame:
-    """Cut lineage through a Parquet table.
+    """Cut lineage through a Parquet table that lasts as long as the application.
 
     Loops use this for what they carry over: a checkpoint inherits its plan's size estimate, and those
     estimates multiply from one pass to the next.
     """
     spark = rows.sparkSession
-    folder = scratch_folder(spark, "spill")
+    folder = temporary_folder(spark, "spill")
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 

@@ -1,7 +1,10 @@
 """Properties of the plans that matter on a cluster."""
 
 import re
+import subprocess
+import sys
 from dataclasses import replace
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -132,6 +135,18 @@ def test_lineage_is_cut_in_the_folder_that_the_session_names(spark):
     assert scratch_folder(spark, "work").startswith(named)
 
 
+def test_an_application_takes_its_spilled_tables_along_and_nothing_else(tmp_path):
+    script = f"""
+from reeltrace.runtime import build_session, spill
+spark = build_session("local[1]", {{"spark.checkpoint.dir": {str(tmp_path)!r}}})
+print(*spill(spark.range(3)).inputFiles())
+"""
+    (foreign := tmp_path / "spill-of-another-application").mkdir()
+    ended = subprocess.run([sys.executable, "-c", script], cwd=Path(__file__).parents[1], capture_output=True)
+    assert f"{tmp_path}/spill-" in ended.stdout.decode(), ended.stderr.decode()
+    assert list(tmp_path.glob("spill-*")) == [foreign]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
