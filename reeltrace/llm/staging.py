@@ -8,7 +8,7 @@ from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reeltrace.runtime import scratch_folder
+from reeltrace.runtime import scratch_folder, temporary_folder
 
 Stage = Callable[[DataFrame], DataFrame]
 
@@ -31,9 +31,9 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
 
 
 def stored(rows: DataFrame, folder: str | None = None) -> DataFrame:
-    """Write rows as a new Parquet table, by default in the shared folder, and read them back."""
+    """Write rows as a new Parquet table, by default a temporary one in the shared folder, and read them back."""
     spark = rows.sparkSession
-    folder = folder or scratch_folder(spark, "table")
+    folder = folder or temporary_folder(spark, "table")
     with releasing_shuffles(spark):
         rows.write.parquet(folder, compression="zstd")
     return spark.read.schema(rows.schema).parquet(folder)
