@@ -20,6 +20,11 @@ UNDETERMINED = "und"
 PASSAGE_SIZE = 1024
 
 _LETTER = r"\p{L}"
+# Digits and punctuation of ASCII belong to no language, so they only separate words.
+_WORD_BYTES = bytes(byte if byte > 0x7F or chr(byte).isalpha() else ord(" ") for byte in range(0x100))
+# Zstandard stores what barely shrinks as it is, so a few words would have the same size with every dictionary.
+# Followed by these bytes, a passage always shrinks, and each match shows.
+_PADDING = bytes(32)
 
 
 @dataclass(frozen=True)
@@ -61,7 +66,7 @@ class LanguageModel:
         none if there is only one. Below ``min_margin`` the text is ``rejected``, though ``lang`` still names the
         best guess; a tie goes to the more common language. A null text, one without a letter, and any text if
         nothing was learned, as from an empty table, is ``und`` with margin 0, and rejected. All passages of a very
-        long text count alike, and repeated texts get equal answers.
+        long text count alike, and repeated texts get equal answers. Case, ASCII digits and punctuation don't count.
         """
         languages, contents = list(self.dictionaries), list(self.dictionaries.values())
         if len(contents) == 1:
@@ -86,11 +91,11 @@ class LanguageModel:
 
 
 def _normalised(text: str) -> bytes:
-    return f" {text.lower()} ".encode()
+    return b" %b " % b" ".join(text.lower().encode().translate(_WORD_BYTES).split())
 
 
 def _compressed_sizes(data: bytes, compressors: list[zstandard.ZstdCompressor]) -> list[int]:
-    passages = [data[start : start + PASSAGE_SIZE] for start in range(0, len(data), PASSAGE_SIZE)]
+    passages = [data[start : start + PASSAGE_SIZE] + _PADDING for start in range(0, len(data), PASSAGE_SIZE)]
     return [sum(map(len, map(compressor.compress, passages))) for compressor in compressors]
 
 

@@ -25,8 +25,8 @@ def test_held_out_documents_are_identified(spark, corpus):
     rows = result.join(spark.read.parquet(f"{corpus}/documents.parquet"), "doc_id", "full").collect()
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 4 == 2) and 0 <= row.score <= 1 for row in rows)
     held_out = [row for row in rows if row.held_out]
-    assert sum(row.lang_pred == row.lang for row in held_out) >= 0.97 * len(held_out)
-    assert sum(row.rejected for row in held_out) <= 0.02 * len(held_out)
+    assert sum(row.lang_pred == row.lang for row in held_out) >= 0.98 * len(held_out)
+    assert sum(row.rejected for row in held_out) <= 0.01 * len(held_out)
 
 
 def test_held_out_labels_teach_nothing(spark, table, tmp_path):
@@ -46,6 +46,17 @@ def test_odd_rows_and_narrow_margins(table):
     assert found[2:] == [("en", 0, True), *[("und", 0, True)] * 3]
 
 
+def test_a_word_or_two_are_enough(table):
+    found = guesses(table, LanguageModel.fit(table(DOCUMENTS, TRAINING)), ["Fine.", "Mit!", "Das Haus"])
+    assert [(lang, rejected) for lang, _, rejected in found] == [("en", False), ("de", False), ("de", False)]
+
+
+def test_digits_and_punctuation_change_nothing(table):
+    noisy = "!! 2024,\n".join(GERMAN.upper().split())
+    plain, dressed = guesses(table, LanguageModel.fit(table(DOCUMENTS, TRAINING)), [GERMAN, noisy])
+    assert plain == dressed
+
+
 def test_a_single_language_competes_with_no_dictionary(table):
     model = LanguageModel.fit(table(DOCUMENTS, TRAINING[:1]))
     found = guesses(table, model, [ENGLISH[10:], "ξένη γλώσσα"])
