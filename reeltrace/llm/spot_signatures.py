@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reeltrace.llm.arrays import GOLDEN, from_binary, mix, offsets_of, row_sets, rows_of, to_lists
+from reeltrace.llm.arrays import GOLDEN, from_binary, mix, offsets_of, row_sets, row_sums, rows_of, to_lists
 from reeltrace.llm.set_blocks import (
     BLOCK_SETS,
     MEMBER,
@@ -51,12 +51,17 @@ STOP_WORDS = """
 
 @dataclass(frozen=True)
 class SpotSigs:
-    """A chain takes every ``spot_distance``-th content word after its anchor, ``chain_length`` of them."""
+    """A chain takes every ``spot_distance``-th content word after its anchor, ``chain_length`` of them.
+
+    In a text without any anchor, such as a list or prose in a further language, one word in ``stand_in_rarity``
+    takes that role. A word's hash decides, so near copies choose the same words.
+    """
 
     anchors: tuple[str, ...] = tuple(ANCHORS.split())
     stop_words: tuple[str, ...] = tuple(STOP_WORDS.split())
     spot_distance: int = 2
     chain_length: int = 3
+    stand_in_rarity: int = 8
 
     def signatures(self, text: Column | str) -> Column:
         """The fingerprint of each whole text, however long: its distinct signatures as sorted 64-bit hashes.
@@ -77,13 +82,15 @@ class SpotSigs:
         is_content = ~is_anchor & ~_among(words, self.stop_words)
         content, content_before = np.append(words[is_content], np.uint64(0)), offsets_of(is_content)
 
+        unanchored = np.repeat(row_sums(is_anchor, offsets) == 0, np.diff(offsets))
+        is_anchor[unanchored] = words[unanchored] % self.stand_in_rarity == 0
         spots = np.flatnonzero(is_anchor)
         ends = content_before[offsets[1:]][rows_of(np.searchsorted(spots, offsets))]
-        chained = content_before[spots] + self.spot_distance <= ends
+        chained = content_before[spots + 1] + self.spot_distance <= ends
         spots, ends = spots[chained], ends[chained]
         chains = words[spots]
         for link in range(1, self.chain_length + 1):
-            places = content_before[spots] + link * self.spot_distance - 1
+            places = content_before[spots + 1] + link * self.spot_distance - 1
             chains = chains * GOLDEN + content[np.where(places < ends, places, -1)]
 
         bounds = np.searchsorted(spots, offsets)

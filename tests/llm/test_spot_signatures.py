@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 
 from reeltrace.llm.arrays import to_lists
 from reeltrace.llm.spot_signatures import SpotSigs, as_text, likeness, near_duplicates
+from reeltrace.llm.words import plain_words
 from tests.helpers import assert_same_rows, rows_of
 from tests.llm.corpus import DOCUMENTS, edited, linked_classes, prose, with_clashing_columns
 
@@ -18,18 +19,21 @@ WORDS = st.lists(st.sampled_from(["the", "The,", "is", "of", "und", "cat", "dog"
 
 def chains(text, spot=SpotSigs()):
     words, found = re.findall(r"\w+", text.lower()), set()
+    hashes = plain_words(pa.array([text]))[0].tolist()
+    stand_ins = {word for word, value in zip(words, hashes, strict=True) if value % spot.stand_in_rarity == 0}
+    anchors, skipped = set(words) & set(spot.anchors) or stand_ins, {*spot.anchors, *spot.stop_words}
     for at, word in enumerate(words):
-        if word in spot.anchors:
-            content = [later for later in words[at:] if later not in spot.anchors and later not in spot.stop_words]
+        if word in anchors:
+            content = [later for later in words[at + 1 :] if later not in skipped]
             if chain := content[spot.spot_distance - 1 :: spot.spot_distance][: spot.chain_length]:
                 found.add((word, *chain))
     return found or {text}
 
 
 @settings(deadline=None)
-@given(st.lists(WORDS.map(" ".join), min_size=1, max_size=5), st.integers(1, 3), st.integers(1, 3))
-def test_signatures_overlap_like_the_chains_they_stand_for(texts, spot_distance, chain_length):
-    spot = SpotSigs(spot_distance=spot_distance, chain_length=chain_length)
+@given(st.lists(WORDS.map(" ".join), min_size=1, max_size=5), *[st.integers(1, 3)] * 3)
+def test_signatures_overlap_like_the_chains_they_stand_for(texts, spot_distance, chain_length, stand_in_rarity):
+    spot = SpotSigs(spot_distance=spot_distance, chain_length=chain_length, stand_in_rarity=stand_in_rarity)
     hashed = list(map(set, to_lists(*spot.signature_sets(pa.array(texts))).to_pylist()))
     spelt = [chains(text, spot) for text in texts]
     assert [len(a & b) for a in hashed for b in hashed] == [len(a & b) for a in spelt for b in spelt]
@@ -56,6 +60,13 @@ def test_classes_equal_brute_force_across_length_partitions(table, percent, bloc
     assert found.select("class_id", "length_partition").distinct().count() > found.select("class_id").distinct().count()
 
 
+def test_near_copies_without_any_anchor_are_linked(table):
+    listing, other = prose(1, 600, common=()), prose(2, 600, common=())
+    texts = [listing, [*listing[:300], "changed", *listing[301:]], other]
+    found = near_duplicates(table(DOCUMENTS, enumerate(map(" | ".join, texts))))
+    assert_same_rows(found.select("doc_id", "class_id"), [(0, 0), (1, 0), (2, 2)])
+
+
 def test_odd_rows(table):
     long = prose(1, 400_000)
     rows = [(1, None), (2, ""), (3, "?"), (3, "?"), (None, "!"), (4, " ".join(long)), (5, " ".join(long[9_000:]))]
