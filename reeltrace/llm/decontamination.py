@@ -5,13 +5,13 @@
 2. A multi-index over the items' fingerprints returns every one within the Hamming radius.
 3. Each candidate is verified exactly, on the stretch of the document that is as long as the item.
 
-The corpus is only scanned, never shuffled. The benchmark goes to the tasks in blocks of bounded size.
+The search only scans the corpus. The benchmark goes to the tasks in blocks of bounded size, one block at a time.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import pairwise
@@ -28,7 +28,7 @@ from reeltrace.llm.simhash import HammingIndex, window_fingerprints
 from reeltrace.llm.staging import stored, workspace
 from reeltrace.llm.texts import map_texts
 from reeltrace.llm.words import plain_words, shingles, sliding
-from reeltrace.operators.skew import lookup
+from reeltrace.operators.skew import lookup, shortlist
 from reeltrace.runtime import exprs, union_all
 
 # SimHash works on word pairs: an edit spoils fewer of them than of shingles, and unrelated texts share few.
@@ -69,14 +69,26 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
     count once and repeated documents are each reported. Null ids are reported as they are. Other columns are
     ignored, and an empty table gives an empty result.
     """
-    return union_all(docs.select("doc_id", F.inline(leaks)) for leaks in _leak_columns(benchmark, rule))
+
+    def listed(leaks: Column) -> DataFrame:
+        return docs.select("doc_id", F.inline(leaks))
+
+    earlier, leaks = _search_but_last(benchmark, rule, listed)
+    return union_all([*earlier, listed(leaks)])
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
-    """The rows, unchanged, in which :func:`find_leaks` finds nothing."""
-    for number, leaks in enumerate(_leak_columns(benchmark, rule)):
-        docs = (stored(docs) if number else docs).where(F.size(leaks) == 0)
-    return docs
+    """The rows, unchanged, in which :func:`find_leaks` finds nothing.
+
+    The benchmark's last block is a plain filter. Earlier blocks store just the digests of the texts that leak them,
+    which are broadcast if they measure small and else joined, so the corpus is never copied.
+    """
+    digest = F.sha2("text", 256).alias("digest")
+    earlier, last = _search_but_last(benchmark, rule, lambda leaks: docs.where(F.size(leaks) > 0).select(digest))
+    if earlier:
+        rows = docs.select("doc_id", digest, F.struct("*").alias("row"))
+        docs = lookup(rows, shortlist(union_all(earlier).distinct()), "digest", how="anti").select("row.*")
+    return docs.where(F.size(last) == 0)
 
 
 def window_size(n_features: int) -> int:
@@ -87,6 +99,18 @@ def window_size(n_features: int) -> int:
     return size
 
 
+def _search_but_last(
+    benchmark: DataFrame, rule: LeakRule, findings: Callable[[Column], DataFrame]
+) -> tuple[list[DataFrame], Column]:
+    """The stored ``findings`` of each block but the last, and that one's leaks. So no plan holds two blocks."""
+    blocks = _leak_columns(benchmark, rule)
+    earlier, leaks = [], next(blocks)
+    for following in blocks:
+        earlier.append(stored(findings(leaks)))
+        leaks = following
+    return earlier, leaks
+
+
 def _leak_columns(benchmark: DataFrame, rule: LeakRule) -> Iterator[Column]:
     """For each block of the benchmark, at least one, the array of its leaks in ``text``."""
     returns = (

@@ -10,7 +10,8 @@ import pytest
 from reeltrace.llm.decontamination import LeakRule, drop_contaminated, find_leaks, window_size
 from reeltrace.llm.queries import benchmark_leaks
 from reeltrace.llm.simhash import HammingIndex, window_fingerprints
-from tests.helpers import assert_same_rows, rows_of
+from reeltrace.runtime import cut
+from tests.helpers import assert_same_rows, plan_nodes, rows_of
 from tests.llm.corpus import BENCHMARK, DOCUMENTS, prose, with_clashing_columns
 
 
@@ -94,6 +95,16 @@ def test_odd_rows_and_a_tie_with_the_threshold(table):
     assert_same_rows(kept.select("doc_id", "text"), clean)
 
 
+@pytest.mark.parametrize(("search", "ids"), [(find_leaks, [0, 1, 2]), (drop_contaminated, [3])])
+def test_further_blocks_neither_share_a_plan_nor_copy_the_corpus(table, plans, search, ids):
+    rows = texts(prose(n, 30) for n in range(4))
+    result = cut(search(table(DOCUMENTS, rows), table(BENCHMARK, rows[:3]), LeakRule(block_items=1)).select("doc_id"))
+    assert sorted(row.doc_id for row in result.collect()) == ids
+    searches = [sum("find_leaks(" in node.simpleString(25) for node, _ in plan_nodes(plan)) for plan in plans]
+    assert [count for count in searches if count] == [1, 1, 1]
+    assert not any("text" in list(node.schema().fieldNames()) for node in plans)
+
+
 def test_empty_tables(table):
     rows = texts([prose(1, 30)])
     assert find_leaks(table(DOCUMENTS, []), table(BENCHMARK, rows)).collect() == []
