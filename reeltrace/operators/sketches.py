@@ -23,7 +23,7 @@ from reeltrace.operators.similarity import (
     rank_scenes,
     with_features,
 )
-from reeltrace.operators.skew import first_rows, lookup, pick
+from reeltrace.operators.skew import first_rows, lacking, lookup, pick
 from reeltrace.runtime import cut, cut_measuring, union_all
 from reeltrace.settings import MatchRule
 
@@ -39,19 +39,28 @@ def likely_matches(
 
     Candidates come from signatures alone, at half the thresholds, so of the index only signatures are stored and
     joined. Each sample's ``n_confirmed`` likeliest entries are then read whole, to count what they really share.
+    If none of them matches, so are all its other candidates: ``n_confirmed`` never decides which samples get a row.
     """
     samples = feature_sets(fingerprints.selectExpr("file_md5", "hashes"))
     entries = with_features(index.selectExpr("label", "hashes", "false AS is_sample"))
     signatures = _signatures(union_all([samples.drop("item", "size"), entries]), signature_size)
     lenient = MatchRule(rule.sample_percent // 2, rule.entry_percent // 2)
-    met = index_overlaps(signatures, lenient).selectExpr("s.file_md5", "e.label", "n_shared")
-    likeliest = cut(first_rows(met, ["file_md5"], BEST_FIRST, n_confirmed).select("file_md5", "label"))
+    met = cut(index_overlaps(signatures, lenient).selectExpr("s.file_md5", "e.label", "n_shared"))
+
+    def matches_among(candidates: DataFrame) -> DataFrame:
+        whole = with_features(pick(index.select("label", "hashes"), candidates, "label")).toDF("label", "entry")
+        pairs = lookup(candidates.select("file_md5", "label"), whole, "label").join(samples, "file_md5")
+        counted = pairs.selectExpr("*", f"{once('size(array_intersect(features, entry))')} AS n_shared")
+        needed = f"greatest({rule.sample_percent}L * size, {rule.entry_percent}L * size(entry))"
+        return counted.where(f"100L * n_shared >= {needed}").select("file_md5", "label", "n_shared")
 
-    whole = with_features(pick(index.select("label", "hashes"), likeliest, "label")).toDF("label", "entry")
-    pairs = lookup(likeliest, whole, "label").join(samples, "file_md5")
-    counted = pairs.selectExpr("*", f"{once('size(array_intersect(features, entry))')} AS n_shared")
-    needed = f"greatest({rule.sample_percent}L * size, {rule.entry_percent}L * size(entry))"
-    best = counted.where(f"100L * n_shared >= {needed}").groupBy("file_md5").agg(F.expr(f"min({BEST_FIRST}) AS hit"))
+    likeliest = cut(first_rows(met, ["file_md5"], BEST_FIRST, n_confirmed).select("file_md5", "label"))
+    hits = cut(matches_among(likeliest))
+    untried = lacking(lacking(met, hits, "file_md5"), likeliest, "file_md5", "label")
+    remaining, n_remaining = cut_measuring(untried, "count(*)")
+    if n_remaining:
+        hits = union_all([hits, matches_among(remaining)])
+    best = hits.groupBy("file_md5").agg(F.expr(f"min({BEST_FIRST}) AS hit"))
     return best.selectExpr("file_md5", "hit.label", "-hit.rank AS n_shared")
 
 

@@ -10,6 +10,7 @@ from reeltrace.operators.families import components, families
 from reeltrace.operators.feeds import file_verdicts
 from reeltrace.operators.first_come import sweep
 from reeltrace.operators.similarity import best_matches, feature_sets, probes_of, rank_scenes, similar_pairs
+from reeltrace.operators.sketches import likely_matches
 from reeltrace.runtime import cut
 from reeltrace.schemas import FEED_FILES, FINGERPRINT_INDEX, URL_LEDGER, Table
 from reeltrace.settings import MatchRule
@@ -57,6 +58,16 @@ def label(frame, prints, index):
     return run
 
 
+def test_a_leader_in_a_third_of_the_files_hides_no_likely_match(spark, prints, index):
+    # The leader has the smallest keys, so by signature all unrelated entries with it outrank the true one.
+    smallest = spark.range(10_000).selectExpr("'leader' || id AS hash", "xxhash64(hash) AS key").orderBy("key").take(15)
+    leader = frozenset(row.hash for row in smallest)
+    films = [span(100 * number, 100 * number + 84) for number in range(60)]
+    samples = {f"s{n}": film | leader if n % 3 == 0 else film for n, film in enumerate(films)}
+    entries = {f"e{n}": film | leader if n % 3 == 1 else film for n, film in enumerate(films[:54])}
+    assert_same_rows(likely_matches(prints(samples), index(entries)), [(f"s{n}", f"e{n}", 85) for n in range(54)])
+
+
 def test_both_sides_must_share_twenty_two_percent(prints, index):
     samples = {"22 of 100": span(79, 178), "21 of 100": span(80, 179), "22 of 101": span(79, 179)}
     found = column_of(best_matches(prints(samples), index({"entry": span(1, 100)})), "n_shared", "file_md5")
