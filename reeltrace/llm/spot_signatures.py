@@ -53,14 +53,16 @@ STOP_WORDS = """
 class SpotSigs:
     """A chain takes every ``spot_distance``-th content word after its anchor, ``chain_length`` of them.
 
+    An edit can spoil every chain that spans it, so the defaults are short and dense: near copies then stay alike.
+
     In a text without any anchor, such as a list or prose in a further language, one word in ``stand_in_rarity``
     takes that role. A word's hash decides, so near copies choose the same words.
     """
 
     anchors: tuple[str, ...] = tuple(ANCHORS.split())
     stop_words: tuple[str, ...] = tuple(STOP_WORDS.split())
-    spot_distance: int = 2
-    chain_length: int = 3
+    spot_distance: int = 1
+    chain_length: int = 2
     stand_in_rarity: int = 8
 
     def signatures(self, text: Column | str) -> Column:

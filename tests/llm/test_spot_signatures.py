@@ -67,6 +67,13 @@ def test_near_copies_without_any_anchor_are_linked(table):
     assert_same_rows(found.select("doc_id", "class_id"), [(0, 0), (1, 0), (2, 2)])
 
 
+def test_a_few_inserted_words_leave_near_copies_linked(table):
+    story = prose(1, 600)
+    padded = [f"{word} extra" if at % 45 == 44 else word for at, word in enumerate(story)]
+    found = near_duplicates(table(DOCUMENTS, enumerate(map(" ".join, [story, padded, prose(2, 600)]))))
+    assert_same_rows(found.select("doc_id", "class_id"), [(0, 0), (1, 0), (2, 2)])
+
+
 def test_odd_rows(table):
     long = prose(1, 400_000)
     rows = [(1, None), (2, ""), (3, "?"), (3, "?"), (None, "!"), (4, " ".join(long)), (5, " ".join(long[9_000:]))]
