@@ -30,7 +30,7 @@ from reeltrace.llm.set_blocks import (
 from reeltrace.llm.staging import Stage
 from reeltrace.llm.texts import map_texts
 from reeltrace.llm.token_order import ordered_sets
-from reeltrace.llm.words import Ragged, hash_spans, plain_words
+from reeltrace.llm.words import Ragged, hash_spans, kind_edges, plain_words
 from reeltrace.runtime import exprs
 
 # Articles and forms of "to be" and "to have": a line each for English, German, French and Spanish.
@@ -55,8 +55,9 @@ class SpotSigs:
 
     An edit can spoil every chain that spans it, so the defaults are short and dense: near copies then stay alike.
 
-    In a text without any anchor, such as a list or prose in a further language, one word in ``stand_in_rarity``
-    takes that role. A word's hash decides, so near copies choose the same words.
+    In a text without any anchor, and in every stretch of ``stand_in_gap`` or more words without one, such as a list
+    or prose in a further language, one word in ``stand_in_rarity`` takes that role. A word's hash decides, so near
+    copies choose the same words. If that chooses none in such a stretch, its word of the smallest hash stands in.
     """
 
     anchors: tuple[str, ...] = tuple(ANCHORS.split())
@@ -64,6 +65,7 @@ class SpotSigs:
     spot_distance: int = 1
     chain_length: int = 2
     stand_in_rarity: int = 8
+    stand_in_gap: int = 24
 
     def signatures(self, text: Column | str) -> Column:
         """The fingerprint of each whole text, however long: its distinct signatures as sorted 64-bit hashes.
@@ -84,9 +86,7 @@ class SpotSigs:
         is_content = ~is_anchor & ~_among(words, self.stop_words)
         content, content_before = np.append(words[is_content], np.uint64(0)), offsets_of(is_content)
 
-        unanchored = np.repeat(row_sums(is_anchor, offsets) == 0, np.diff(offsets))
-        is_anchor[unanchored] = words[unanchored] % self.stand_in_rarity == 0
-        spots = np.flatnonzero(is_anchor)
+        spots = np.flatnonzero(is_anchor | self._stand_ins(words, offsets, is_anchor))
         ends = content_before[offsets[1:]][rows_of(np.searchsorted(spots, offsets))]
         chained = content_before[spots + 1] + self.spot_distance <= ends
         spots, ends = spots[chained], ends[chained]
@@ -101,6 +101,17 @@ class SpotSigs:
         signatures = np.insert(mix(chains), bounds[bare], hash_spans(data, edges[:-1], edges[1:]))
         return row_sets(signatures, offsets_of(np.maximum(np.diff(bounds), 1)))
 
+    def _stand_ins(self, words: np.ndarray, offsets: np.ndarray, is_anchor: np.ndarray) -> np.ndarray:
+        """Whether each word takes the role of an anchor."""
+        stretches = np.flatnonzero(kind_edges(is_anchor, offsets))
+        is_long = np.diff(stretches) >= self.stand_in_gap
+        unanchored = np.repeat(row_sums(is_anchor, offsets) == 0, np.diff(offsets))
+        chosen = (unanchored | np.repeat(is_long, np.diff(stretches))) & (words % self.stand_in_rarity == 0)
+        for number in np.flatnonzero(is_long & (row_sums(chosen, stretches) == 0)):
+            stretch = slice(stretches[number], stretches[number + 1])
+            chosen[stretch] = words[stretch] == words[stretch].min()
+        return chosen
+
 
 def likeness(first: Column | str, second: Column | str) -> Column:
     """The Jaccard similarity of two fingerprints, from 0 to 1."""

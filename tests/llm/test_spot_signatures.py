@@ -2,6 +2,7 @@
 
 import random
 import re
+from itertools import groupby
 
 import pyarrow as pa
 import pytest
@@ -20,10 +21,17 @@ WORDS = st.lists(st.sampled_from(["the", "The,", "is", "of", "und", "cat", "dog"
 def chains(text, spot=SpotSigs()):
     words, found = re.findall(r"\w+", text.lower()), set()
     hashes = plain_words(pa.array([text]))[0].tolist()
-    stand_ins = {word for word, value in zip(words, hashes, strict=True) if value % spot.stand_in_rarity == 0}
-    anchors, skipped = set(words) & set(spot.anchors) or stand_ins, {*spot.anchors, *spot.stop_words}
+    spots, skipped = set(), {*spot.anchors, *spot.stop_words}
+    for is_anchor, places in groupby(range(len(words)), lambda at: words[at] in spot.anchors):
+        stretch = list(places)
+        if is_anchor:
+            spots.update(stretch)
+        elif len(stretch) >= min(spot.stand_in_gap, len(words)):
+            spots.update(at for at in stretch if hashes[at] % spot.stand_in_rarity == 0)
+            if len(stretch) >= spot.stand_in_gap and spots.isdisjoint(stretch):
+                spots.update(at for at in stretch if hashes[at] == min(hashes[other] for other in stretch))
     for at, word in enumerate(words):
-        if word in anchors:
+        if at in spots:
             content = [later for later in words[at + 1 :] if later not in skipped]
             if chain := content[spot.spot_distance - 1 :: spot.spot_distance][: spot.chain_length]:
                 found.add((word, *chain))
@@ -31,9 +39,9 @@ def chains(text, spot=SpotSigs()):
 
 
 @settings(deadline=None)
-@given(st.lists(WORDS.map(" ".join), min_size=1, max_size=5), *[st.integers(1, 3)] * 3)
-def test_signatures_overlap_like_the_chains_they_stand_for(texts, spot_distance, chain_length, stand_in_rarity):
-    spot = SpotSigs(spot_distance=spot_distance, chain_length=chain_length, stand_in_rarity=stand_in_rarity)
+@given(st.lists(WORDS.map(" ".join), min_size=1, max_size=5), *[st.integers(1, 3)] * 3, st.integers(1, 15))
+def test_signatures_overlap_like_the_chains_they_stand_for(texts, spot_distance, chain_length, rarity, gap):
+    spot = SpotSigs(spot_distance=spot_distance, chain_length=chain_length, stand_in_rarity=rarity, stand_in_gap=gap)
     hashed = list(map(set, to_lists(*spot.signature_sets(pa.array(texts))).to_pylist()))
     spelt = [chains(text, spot) for text in texts]
     assert [len(a & b) for a in hashed for b in hashed] == [len(a & b) for a in spelt for b in spelt]
@@ -74,6 +82,15 @@ def test_a_few_inserted_words_leave_near_copies_linked(table):
     assert_same_rows(found.select("doc_id", "class_id"), [(0, 0), (1, 0), (2, 2)])
 
 
+def test_one_shared_line_with_anchors_does_not_link_unrelated_lists(table):
+    # The licence line and the junk are made up for this test.
+    line = "This text is released under the Example Open Licence version four".split()
+    listing, other = prose(1, 600, common=()), prose(2, 100, common=())
+    bodies = [listing, [*listing[:300], "changed", *listing[301:]], other, ["cat"] * 100, ["dog"] * 100]
+    found = near_duplicates(table(DOCUMENTS, enumerate(" ".join(body + line) for body in bodies)))
+    assert_same_rows(found.select("doc_id", "class_id"), [(0, 0), (1, 0), (2, 2), (3, 3), (4, 4)])
+
+
 def test_odd_rows(table):
     long = prose(1, 400_000)
     rows = [(1, None), (2, ""), (3, "?"), (3, "?"), (None, "!"), (4, " ".join(long)), (5, " ".join(long[9_000:]))]
