@@ -3,7 +3,10 @@
 1. Windows about as long as the items slide over each whole text, a word at a time, and each gets a SimHash of its
    word pairs. Item lengths are rounded down to a ladder of sizes, so the work doesn't grow with their variety.
 2. A multi-index over the items' fingerprints returns every one within the Hamming radius.
-3. Each candidate is verified exactly, on the stretch of the document that is as long as the item.
+3. Each candidate is verified exactly, on the stretch of the document that is as long as the item. This settles
+   the whole quotations.
+4. An edit can move a window beyond any useful radius. So wherever else a document as a whole has enough of an item's
+   shingles, all of its stretches are verified. No stretch has more than its document, so no leak is missed.
 
 The search only scans the corpus. The benchmark goes to the tasks in blocks of bounded size, one block at a time.
 """
@@ -23,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from reeltrace.llm.arrays import runs, to_lists
+from reeltrace.llm.arrays import row_sets, runs, spans, to_lists
 from reeltrace.llm.simhash import HammingIndex, window_fingerprints
 from reeltrace.llm.staging import stored, workspace
 from reeltrace.llm.texts import map_texts
@@ -42,8 +45,8 @@ _WEIGHT_UNITS = 1000
 class LeakRule:
     """A stretch leaks an item if it has ``percent`` of the weight of the item's distinct shingles.
 
-    A shingle weighs ln(1 + items / items that have it), so phrases that many items share count little. An exact
-    quotation is always found; an edited one if a window of it is within ``radius`` bits of the item's first or last.
+    A shingle weighs ln(1 + items / items that have it), so phrases that many items share count little. Windows
+    within ``radius`` bits of an item's first or last are tried first, but every leak is found at any radius.
     A block of the benchmark ends after ``block_items`` items or ``block_words`` words, and costs one scan.
     """
 
@@ -181,6 +184,21 @@ class _Item:
         np.subtract.at(changes, places + 1, self.weights[which[places]])
         return np.cumsum(changes)[starts - starts[0]]
 
+    def leak(self, words: np.ndarray, starts: np.ndarray, width: int, percent: int) -> tuple | None:
+        """The row for the most similar of the stretches at ``starts``, if that has ``percent`` of the weight."""
+        found, total = self.weights_found(words, starts, width), self.weights.sum()
+        if 100 * found.max() < percent * total:
+            return None
+        start = starts[found.argmax()]
+        stretch = words[start : start + len(self.words)]
+        return self.item_id, start, start + len(stretch), self._distance(stretch), found.max() / total
+
+    def _distance(self, stretch: np.ndarray) -> int:
+        """In how many bits the first windows of this item and a stretch differ, or the last ones if in fewer."""
+        size = min(window_size(len(self.words) - _FEATURE_WORDS + 1), len(stretch) - _FEATURE_WORDS + 1)
+        (own,), (seen,) = (window_fingerprints(sliding(side, _FEATURE_WORDS), [size]) for side in (self.words, stretch))
+        return int(np.bitwise_count(own[[0, -1]] ^ seen[[0, -1]]).min())
+
 
 @dataclass
 class _Block:
@@ -192,33 +210,52 @@ class _Block:
 
     def find_leaks(self, texts: pa.Array) -> pa.Array:
         words, offsets = plain_words(texts)
-        leaks = [[] for _ in range(len(texts))]
-        docs, numbers, starts, distances = self._candidates(words, offsets)
+        leaks, width = [{} for _ in range(len(texts))], self.rule.shingle_words
+        docs, numbers, starts = self._candidates(words, offsets)
         for low, high in pairwise(runs(docs, numbers)):
             doc, item = docs[low], self.items[numbers[low]]
             text = words[offsets[doc] : offsets[doc + 1]]
             inside = starts[low:high].clip(0, max(len(text) - len(item.words), 0))
-            found, total = item.weights_found(text, inside, self.rule.shingle_words), item.weights.sum()
-            best = found.argmax()
-            if 100 * found[best] >= self.rule.percent * total:
-                end, distance = inside[best] + len(item.words), distances[low:high][inside == inside[best]].min()
-                leaks[doc].append((item.item_id, inside[best], min(end, len(text)), distance, found[best] / total))
-        return pa.array(leaks, self.arrow_type)
+            if quotation := item.leak(text, inside, width, 100):
+                leaks[doc][numbers[low]] = quotation
+        for doc, number in self._holders(words, offsets):
+            if number not in leaks[doc]:
+                text, item = words[offsets[doc] : offsets[doc + 1]], self.items[number]
+                everywhere = np.arange(max(len(text) - len(item.words), 0) + 1)
+                if leak := item.leak(text, everywhere, width, self.rule.percent):
+                    leaks[doc][number] = leak
+        return pa.array([list(found.values()) for found in leaks], self.arrow_type)
+
+    def _holders(self, words: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Each document with the number of every item of whose weight its whole text has enough for a leak."""
+        if not self.items:
+            return
+        known, bounds, numbers, weights, needed = self._postings
+        seen, edges = row_sets(*shingles(words, offsets, self.rule.shingle_words))
+        which = np.searchsorted(known[:-1], seen)
+        places = np.flatnonzero(known[which] == seen)
+        docs, which = np.searchsorted(edges, places, "right") - 1, which[places]
+        firsts, counts = bounds[which], bounds[which + 1] - bounds[which]
+        # One document at a time, so that a phrase of all items takes no more memory than the block does.
+        for low, high in pairwise(runs(docs)):
+            held = spans(firsts[low:high], counts[low:high])
+            for number in np.flatnonzero(100 * np.bincount(numbers[held], weights[held], len(needed)) >= needed):
+                yield docs[low], number
 
     def _candidates(self, words: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """Sorted rows of documents, item numbers, the words at which the items would start, and distances."""
-        features, found = sliding(words, _FEATURE_WORDS), [np.empty((4, 0), np.int64)]
+        """Sorted rows of documents, item numbers and the words at which the items would start."""
+        features, found = sliding(words, _FEATURE_WORDS), [np.empty((3, 0), np.int64)]
         longest = max(self._indexes, default=0)
         step = max(_STRIP_WINDOWS, longest)
         for first in range(0, len(features) if self.items else 0, step):
             strip = features[first : first + step + longest - 1]
             for size, fingerprints in zip(self._indexes, window_fingerprints(strip, self._indexes)):
                 index, numbers, leads = self._indexes[size]
-                windows, entries, distances = index.search(fingerprints[:step])
+                windows, entries, _ = index.search(fingerprints[:step])
                 if len(windows):
                     places = first + windows
                     docs = np.searchsorted(offsets, places, "right") - 1
-                    rows = np.stack([docs, numbers[entries], places - leads[entries] - offsets[docs], distances])
+                    rows = np.stack([docs, numbers[entries], places - leads[entries] - offsets[docs]])
                     found.append(rows[:, places + size + _FEATURE_WORDS - 1 <= offsets[docs + 1]])
         candidates = np.concatenate(found, axis=1)
         return candidates[:, np.lexsort(candidates[::-1])]
@@ -234,3 +271,14 @@ class _Block:
             entries[size] += [(fingerprints[lead], number, lead) for lead in {0, len(features) - size}]
         columns = {size: list(map(np.array, zip(*rows))) for size, rows in entries.items()}
         return {size: (HammingIndex(prints, self.rule.radius), *rest) for size, (prints, *rest) in columns.items()}
+
+    @cached_property
+    def _postings(self) -> tuple[np.ndarray, ...]:
+        """Distinct shingles, their offsets into item numbers and weights, those, and 100 times each item's need."""
+        held = np.concatenate([item.shingles for item in self.items]).view(np.uint64)
+        weights = np.concatenate([item.weights for item in self.items])
+        numbers = np.repeat(np.arange(len(self.items)), [len(item.shingles) for item in self.items])
+        needed = np.array([self.rule.percent * item.weights.sum() for item in self.items])
+        order = np.argsort(held)
+        bounds = runs(held[order])
+        return held[order[bounds[:-1]]], bounds, numbers[order], weights[order], needed

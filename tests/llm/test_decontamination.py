@@ -71,10 +71,19 @@ def test_edited_items_get_the_exact_weighted_similarity(table):
     found = {(row.doc_id, row.item_id): row.similarity for row in leaks.collect()}
     assert found == pytest.approx({pair: best[pair] for pair in found}, abs=1e-3) and min(found.values()) >= 0.8
     similar = [pair for pair in best if best[pair] >= 0.8]
-    assert len(similar) < len(docs) and len(found) >= 0.95 * len(similar)
+    assert len(similar) < len(docs) and set(found) == set(similar)
     assert all(pair in found for pair in best if best[pair] > 0.9)
 
 
+@pytest.mark.parametrize("rule", [LeakRule(), LeakRule(radius=0)])
+def test_every_quotation_cut_at_the_threshold_leaks_and_none_below_it(table, rule):
+    items, filler = [prose(n, 104, common=()) for n in range(100)], prose(100, 50)
+    leaking = [item[n % 21 :][:84] + filler * (n % 2) for n, item in enumerate(items)]
+    clean = [text for item in items for text in (item[:83] + filler, item[:52] + filler + item[52:])]
+    found = find_leaks(table(DOCUMENTS, texts(leaking + clean)), table(BENCHMARK, texts(items)), rule)
+    assert_same_rows(found.drop("hamming_distance"), [(n, n, 0, 104 if n % 2 else 84, 0.8) for n in range(100)])
+
+
 def test_odd_rows_and_a_tie_with_the_threshold(table):
     item, long_item, filler = prose(1, 104, common=()), prose(2, 2_000), prose(3, 300_000)
     items = [(1, " ".join(item)), (1, " ".join(item)), (None, " ".join(long_item)), (3, None), (4, ""), (5, "a b c d")]
@@ -87,7 +96,7 @@ def test_odd_rows_and_a_tie_with_the_threshold(table):
     halves = [(6, " ".join(item[:52])), (7, " ".join(item[52:]))]
     clean = [(4, " ".join(item[:83] + filler[:50])), (5, "a b c d"), *halves, (8, None), (9, "")]
     docs = with_clashing_columns(table(DOCUMENTS, leaking + clean, n_files=1))
-    benchmark, rule = with_clashing_columns(table(BENCHMARK, items)), LeakRule(radius=19, block_items=1)
+    benchmark, rule = with_clashing_columns(table(BENCHMARK, items)), LeakRule(block_items=1)
     expected = [*[(None, 1, 0, 104, 1)] * 2, (1, 1, 300_000, 300_104, 1), (2, None, 1, 2_001, 1), (3, 1, 0, 104, 0.8)]
     assert_same_rows(find_leaks(docs, benchmark, rule).drop("hamming_distance"), expected)
     kept = drop_contaminated(docs, benchmark, rule)
