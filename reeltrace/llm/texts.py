@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import pyarrow as pa
@@ -32,6 +32,30 @@ def slices(texts: pa.Array, size: int = MEGABYTE) -> Iterator[slice]:
     return (slice(start, end) for start, end in pairwise(runs(offsets[:-1] // size).tolist()))
 
 
+def sliced(batches: Iterable[pa.RecordBatch], size: int = MEGABYTE) -> Iterator[pa.RecordBatch]:
+    """A task's rows in :func:`slices` of their ``text``."""
+    return (batch[part] for batch in batches for part in slices(batch["text"], size))
+
+
+def summed(partials: Iterable[pa.Table], rows: int = 500_000) -> Iterator[pa.RecordBatch]:
+    """Add up ``count``, the last column, by the others. A task holds about so many ``rows`` and then passes them on."""
+
+    def added(tables: list[pa.Table]) -> pa.Table:
+        names = tables[0].column_names
+        groups = pa.concat_tables(tables).group_by(names[:-1], use_threads=False)
+        return groups.aggregate([("count", "sum")]).select([*names[:-1], "count_sum"]).rename_columns(names)
+
+    held = []
+    for partial in partials:
+        held.append(partial)
+        if sum(map(len, held)) >= rows or sum(table.nbytes for table in held) >= 64 * rows:
+            held = [added(held)]
+            if 2 * len(held[0]) >= rows or held[0].nbytes >= 32 * rows:
+                yield from held.pop().to_batches()
+    if held:
+        yield from added(held).to_batches()
+
+
 def map_texts(
     text: Column | str, compute: Callable[[pa.Array], pa.Array], returns: str, slice_bytes: int = MEGABYTE
 ) -> Column:

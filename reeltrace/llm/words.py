@@ -8,8 +8,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+from pyspark.sql import Column
 
-from reeltrace.llm.arrays import GOLDEN, from_binary, mix, offsets_of, row_sums, spans
+from reeltrace.llm.arrays import GOLDEN, from_binary, mix, offsets_of, row_sums, spans, to_binary
+from reeltrace.llm.texts import map_texts
 
 Ragged = tuple[np.ndarray, np.ndarray]
 
@@ -21,10 +23,38 @@ _WORD_KINDS = (r"[^\p{L}\p{N}\p{M}]", r"[\p{Han}\p{Hiragana}\p{Katakana}]")
 def spaced_words(texts: pa.Array) -> Ragged:
     """Whatever stands between ASCII white space, with A to Z in lower case."""
     data, offsets = from_binary(pc.ascii_lower(texts))
-    inside = (data != ord(" ")) & ((data < ord("\t")) | (data > ord("\r")))
+    inside = is_not_space(data)
     return _words(data, offsets, inside, kind_edges(inside, offsets))
 
 
+def is_not_space(data: np.ndarray) -> np.ndarray:
+    return (data != ord(" ")) & ((data < ord("\t")) | (data > ord("\r")))
+
+
+def count_spaced_words(text: Column | str) -> Column:
+    """How many :func:`spaced_words` each text has."""
+
+    def count_words(texts: pa.Array) -> pa.Array:
+        data, offsets = from_binary(texts)
+        starts, _ = word_bounds(is_not_space(data), offsets)
+        return pa.array(np.diff(np.searchsorted(starts, offsets)))
+
+    return map_texts(text, count_words, "BIGINT")
+
+
+def word_bounds(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each run of bytes that are ``inside`` a word starts and ends."""
+    edges = kind_edges(inside, offsets)
+    return np.flatnonzero(edges[:-1] & inside), np.flatnonzero(edges[1:] & inside) + 1
+
+
+def spelled(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """The distinct words as strings, for work that must not rest on hashes, and each word's number among them."""
+    cuts = np.append(np.column_stack([starts, ends]).ravel(), len(data))
+    coded = to_binary(data, cuts).take(np.arange(0, 2 * len(starts), 2)).dictionary_encode()
+    return coded.dictionary.cast(pa.large_string()).cast(pa.string()), coded.indices.to_numpy()
+
+
 def plain_words(texts: pa.Array) -> Ragged:
     """Runs of letters and digits of any script, so that case, punctuation and layout make no difference."""
     data, offsets = from_binary(pa.array([text.casefold() for text in texts.to_pylist()], pa.large_string()))
