@@ -17,9 +17,11 @@ from pyspark.sql import functions as F
 from reeltrace.functions.sql import literals
 from reeltrace.llm.arrays import from_lists, to_binary
 from reeltrace.llm.bpe import Tokenizer
+from reeltrace.llm.collocations import mine_collocations
 from reeltrace.llm.decontamination import find_leaks
 from reeltrace.llm.jaccard_join import jaccard_join
 from reeltrace.llm.language_id import LanguageModel
+from reeltrace.llm.lm_scoring import CorpusModel
 from reeltrace.llm.site_templates import extract_main_text
 from reeltrace.llm.texts import prefer_small_batches
 from reeltrace.llm.token_counts import length_histogram, with_percentiles
@@ -38,6 +40,8 @@ URL_RULES = (
 )
 # The quarter of the documents that language identification is evaluated on and never learns from.
 HELD_OUT = "crc32(binary(string(doc_id))) % 4 <=> 2"
+# The fifth of the documents that the language model is evaluated on and never learns from.
+UNLEARNED = "crc32(binary(string(doc_id))) % 5 <=> 1"
 
 
 def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -109,3 +113,23 @@ def main_text(spark: SparkSession, tables: str) -> DataFrame:
 def ngram_jaccard_join(spark: SparkSession, tables: str) -> DataFrame:
     """Each document's group of near duplicates, by shingles of four words and a similarity of 85%."""
     return jaccard_join(read_table(spark, tables, "documents"), width=4, percent=85)
+
+
+def phrase_collocations(spark: SparkSession, tables: str) -> DataFrame:
+    """Each language's 2,000 strongest phrases of two to five words that occur at least 100 times."""
+    return mine_collocations(read_table(spark, tables, "documents"))
+
+
+def language_model_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Train a language model on four fifths of the documents, and score every document by it and by counts alone."""
+    docs = read_table(spark, tables, "documents")
+    model = CorpusModel.fit(docs.where(f"NOT ({UNLEARNED})"))
+    return model.score(docs).selectExpr(
+        "doc_id",
+        f"{UNLEARNED} AS held_out",
+        "n_tokens",
+        "n_known",
+        f"{model.n_tokens}L AS train_tokens",
+        "base_score",
+        "score",
+    )

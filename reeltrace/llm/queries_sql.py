@@ -53,3 +53,35 @@ WITH RECURSIVE texts AS (
 SELECT doc_id, n_shingles, min(other) AS component_id, (SELECT count(*) FROM links WHERE a = doc_id) AS n_links
 FROM sizes JOIN reached USING (doc_id) GROUP BY doc_id, n_shingles
 """
+
+PHRASE_COLLOCATIONS = r"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang, regexp_extract_all(unnest(regexp_split_to_array(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[.,;:!?\x0A-\x0D]')),
+        '[^\x20\x09]+') AS words
+    FROM documents
+), totals AS (
+    SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY lang
+), counts AS (
+    SELECT lang, phrase, string_split(phrase, ' ') AS words, count(*) AS f
+    FROM (SELECT lang, unnest([array_to_string(words[i:i + more], ' ') FOR i IN range(1, len(words) - more + 1)]) phrase
+          FROM pieces, range(5) AS lengths(more))
+    GROUP BY lang, phrase HAVING f >= 100
+), inner_phrases AS (
+    SELECT lang, array_to_string(words[i:j], ' ') AS phrase, max(f) AS longer
+    FROM counts, range(1, 6) AS firsts(i), range(1, 6) AS lasts(j)
+    WHERE i < j AND j <= len(words) AND j - i + 1 < len(words) GROUP BY ALL
+), cuts AS (
+    SELECT lang, phrase, f AS a, k, array_to_string(words[:k], ' ') AS head, array_to_string(words[k + 1:], ' ') AS rest
+    FROM counts LEFT JOIN inner_phrases USING (lang, phrase), range(1, 5) AS places(k)
+    WHERE k < len(words) AND coalesce(longer, 0) < f
+), weakest AS (
+    SELECT c.lang, c.phrase, a, x.f AS l, y.f AS r, n, (1000::HUGEINT * a * n // (x.f::HUGEINT * y.f))::BIGINT AS score
+    FROM cuts c JOIN totals USING (lang)
+    JOIN counts x ON x.lang = c.lang AND x.phrase = head JOIN counts y ON y.lang = c.lang AND y.phrase = rest
+    QUALIFY row_number() OVER (PARTITION BY c.lang, c.phrase ORDER BY score, k) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
+FROM weakest QUALIFY rank <= 2000
+"""
