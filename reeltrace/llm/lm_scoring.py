@@ -42,7 +42,7 @@ _SCORED = """STRUCT<n_tokens: BIGINT, n_known: BIGINT, known_gain: DOUBLE, conte
 
 @dataclass(frozen=True)
 class ModelShape:
-    """``units`` with vectors of so many ``dimensions``, predicted from ``context`` tokens and trained in ``rounds``.
+    """``units`` with an even number of ``dimensions``, predicted from ``context`` tokens and trained in ``rounds``.
 
     The counts of up to ``common_tokens`` tokens of at most 64 bytes travel with the tasks, and the rest are joined.
     """
@@ -55,7 +55,7 @@ class ModelShape:
     seed: int = 0
 
     def __post_init__(self) -> None:
-        if min(self.units, self.dimensions, self.context, self.rounds, self.common_tokens) < 1:
+        if min(self.units, self.dimensions, self.context, self.rounds, self.common_tokens) < 1 or self.dimensions % 2:
             raise ValueError(f"{self} is out of range")
 
 

@@ -1,8 +1,8 @@
 """A log-bilinear model of the next unit (Mnih and Hinton, ICML 2007), trained by noise-contrastive estimation.
 
-The vectors of the units before a token are scaled by their position and summed. A unit's energy is the product of
-that sum with its output vector, plus the logarithm of its prior. Training only has to tell each token from a few
-noise units drawn from the prior (Mnih and Teh, ICML 2012), so it never normalises.
+The vectors of the units before a token are multiplied by their position's matrix and summed. A unit's energy is the
+product of that sum with its output vector, plus the logarithm of its prior. Training only has to tell each token from
+a few noise units drawn from the prior (Mnih and Teh, ICML 2012), so it never normalises.
 
 Scoring normalises exactly, in two steps: over the classes, which are runs of consecutive units and have output
 vectors too, and over the units of the token's class. Both are matrix products for many tokens at once.
@@ -18,7 +18,8 @@ import numpy as np
 
 from reeltrace.llm.arrays import runs
 
-_BATCH_TOKENS = 1024
+_BATCH_TOKENS = 2048
+_SCORED_TOKENS = 768
 _NOISE_UNITS = 16
 _LEARNING_RATE = 0.1
 _FIRST_SPREAD = 0.05
@@ -28,7 +29,7 @@ _FIRST_EFFORT = 0.05
 
 @dataclass
 class LogBilinear:
-    """``vectors`` stacks those of the context units and the start, of the outputs, the classes and the positions.
+    """``vectors`` stacks the context units and the start, the outputs, the classes and the positions' matrices.
 
     ``effort`` is each vector's sum of mean squared gradients, by whose root its steps shrink (Adagrad).
     """
@@ -49,18 +50,17 @@ class LogBilinear:
     @classmethod
     def untrained(cls, prior: np.ndarray, context: int, dimensions: int, seed: int) -> LogBilinear:
         """A model that gives every unit its prior, whatever comes before it."""
-        n_units = len(prior)
-        vectors = np.zeros((2 * n_units + 1 + -(-n_units // _class_size(n_units)) + context, dimensions), np.float32)
-        vectors[: n_units + 1] = np.random.default_rng(seed).normal(0, _FIRST_SPREAD, (n_units + 1, dimensions))
-        vectors[-context:] = 1
+        inputs = np.random.default_rng(seed).normal(0, _FIRST_SPREAD, (len(prior) + 1, dimensions))
+        outputs = np.zeros((len(prior) + math.ceil(len(prior) / _class_size(len(prior))), dimensions))
+        vectors = np.concatenate([inputs, outputs, *[np.eye(dimensions)] * context], dtype=np.float32)
         return cls(prior, context, vectors, np.full(len(vectors), _FIRST_EFFORT, np.float32))
 
     def histories(self, units: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """For each distance, the unit so far before each token of some texts, or the start."""
-        histories = np.empty((self.context, len(units)), np.int32)
+        """For each token of some texts, the units before it, nearest first. The start stands for lacking ones."""
+        histories = np.empty((len(units), self.context), np.int32)
         for distance in range(self.context):
-            histories[distance, 1:] = (histories[distance - 1] if distance else units)[:-1]
-            histories[distance, offsets[:-1]] = self.start
+            histories[1:, distance] = (histories[:, distance - 1] if distance else units)[:-1]
+            histories[offsets[:-1], distance] = self.start
         return histories
 
     def train(self, units: np.ndarray, histories: np.ndarray, random: np.random.Generator) -> np.ndarray:
@@ -68,41 +68,41 @@ class LogBilinear:
         n_batches, n_moves = -(-len(units) // _BATCH_TOKENS), np.zeros(len(self.vectors), np.int64)
         noise = random.choice(len(self.prior), (n_batches, _NOISE_UNITS), p=self.prior)
         for batch in range(n_batches):
-            rows, gradients = self.gradients(units[batch::n_batches], histories[:, batch::n_batches], noise[batch])
+            rows, gradients = self.gradients(units[batch::n_batches], histories[batch::n_batches], noise[batch])
             self.effort[rows] += np.einsum("ij,ij->i", gradients, gradients) / gradients.shape[1]
-            gradients *= (_LEARNING_RATE / np.sqrt(self.effort[rows]))[:, None]
-            self.vectors[rows] = self.vectors.take(rows, 0) + gradients
+            steps = _scaled(gradients, _LEARNING_RATE / np.sqrt(self.effort[rows]))
+            self.vectors[rows] = self.vectors.take(rows, 0) + steps
             n_moves[rows] += 1
         return n_moves
 
     def gradients(self, units: np.ndarray, histories: np.ndarray, noise: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The rows of ``vectors`` that telling tokens from noise depends on, and that log-likelihood's gradients."""
-        seen, scales = self.vectors.take(histories, 0), self.vectors[self._positions :, None]
-        predicted = (seen * scales).sum(axis=0)
-        rows, pulls, back = [], [], 0
+        units, before, matrices = units.astype(np.intp), histories.ravel(), self.vectors[self._positions :]
+        seen = self.vectors.take(before, 0).reshape(len(units), -1)
+        predicted, rows, pulls, back = seen @ matrices, [], [], 0
         for first, size in ((self._outputs, 1), (self._classes, self._class_size)):
             rows += [first + units // size, first + noise // size]
             true, false = self.vectors.take(rows[-2], 0), self.vectors.take(rows[-1], 0)
-            missed = 1 - _chance_of_data(np.einsum("ij,ij->i", predicted, true), len(noise))[:, None]
+            missed = 1 - _chance_of_data(np.einsum("ij,ij->i", predicted, true), len(noise))
             fooled = _chance_of_data(predicted @ false.T, len(noise))
-            pulls += [missed * predicted, -(fooled.T @ predicted)]
-            back = back + missed * true - fooled @ false
-        rows += [histories.ravel(), np.arange(self._positions, len(self.vectors))]
-        pulls += [(scales * back).reshape(-1, back.shape[1]), np.einsum("kij,ij->kj", seen, back)]
-        return _sum_by_row(np.concatenate(rows), np.concatenate(pulls), len(self.vectors))
+            pulls += [_scaled(predicted, missed), -(fooled.T @ predicted)]
+            back = back + _scaled(true, missed) - fooled @ false
+        rows += [before, np.arange(self._positions, len(self.vectors))]
+        pulls += [(back @ matrices.T).reshape(-1, back.shape[1]), seen.T @ back]
+        return _sum_by_row(rows, pulls, len(self.vectors))
 
     def log_probabilities(self, units: np.ndarray, histories: np.ndarray) -> np.ndarray:
         """The natural logarithm of each token's probability. Over all units, those of any history sum to one."""
-        classes = units // self._class_size
-        order, result = np.argsort(classes.astype(np.uint16), kind="stable"), np.empty(len(units))
-        class_vectors, scales = self.vectors[self._classes : self._positions], self.vectors[self._positions :, None]
+        classes = (units // self._class_size).astype(np.uint16)
+        order, result = np.argsort(classes, kind="stable"), np.empty(len(units))
+        class_vectors, matrices = self.vectors[self._classes : self._positions], self.vectors[self._positions :]
         for low, high in pairwise(runs(classes[order]).tolist()):
-            chosen = classes[order[low]]
+            chosen = int(classes[order[low]])
             members = slice(chosen * self._class_size, (chosen + 1) * self._class_size)
             member_vectors = self.vectors[self._outputs : self._classes][members]
-            for first in range(low, high, _BATCH_TOKENS):
-                tokens = order[first : min(first + _BATCH_TOKENS, high)]
-                predicted = (self.vectors.take(histories.take(tokens, 1), 0) * scales).sum(axis=0)
+            for first in range(low, high, _SCORED_TOKENS):
+                tokens = order[first : min(first + _SCORED_TOKENS, high)]
+                predicted = self.vectors.take(histories.take(tokens, 0), 0).reshape(len(tokens), -1) @ matrices
                 of_class = _log_softmax(class_vectors, self._class_prior, predicted, chosen)
                 within = _log_softmax(member_vectors, self.prior[members], predicted, units[tokens] - members.start)
                 result[tokens] = of_class + within
@@ -115,21 +115,38 @@ def _class_size(n_units: int) -> int:
 
 def _chance_of_data(lifts: np.ndarray, n_noise: int) -> np.ndarray:
     """That a unit came from the text and not from the noise, given its energy beyond the prior."""
-    return 0.5 + 0.5 * np.tanh(0.5 * (lifts - math.log(n_noise)))
+    lifts -= math.log(n_noise)
+    lifts *= 0.5
+    chances = np.tanh(lifts, out=lifts)
+    chances += 1
+    chances *= 0.5
+    return chances
 
 
-def _sum_by_row(rows: np.ndarray, values: np.ndarray, n_rows: int) -> tuple[np.ndarray, np.ndarray]:
-    present = np.zeros(n_rows, bool)
-    present[rows] = True
-    distinct, places, width = np.flatnonzero(present), np.empty(n_rows, np.intp), values.shape[1]
-    places[distinct] = np.arange(0, len(distinct) * width, width)
-    sums = np.zeros(len(distinct) * width, values.dtype)
-    np.add.at(sums, (places[rows, None] + np.arange(width)).ravel(), values.ravel())
-    return distinct, sums.reshape(-1, width)
+def _scaled(rows: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,i->ij", rows, factors)
+
+
+def _sum_by_row(rows: list[np.ndarray], values: list[np.ndarray], n_rows: int) -> tuple[np.ndarray, np.ndarray]:
+    """Two neighbouring numbers are added as one complex number, which halves the scattered writes."""
+    present, pairs = np.zeros(n_rows, bool), np.result_type(values[0], np.complex64)
+    present[np.concatenate(rows)] = True
+    distinct, width = np.flatnonzero(present), values[0].shape[1] // 2
+    places, slots = np.empty(n_rows, np.intp), np.arange(len(distinct) * width).reshape(-1, width)
+    places[distinct], sums = np.arange(len(distinct)), np.zeros(slots.size, pairs)
+    for some, pulls in zip(rows, values):
+        np.add.at(sums, slots.take(places[some], 0).ravel(), pulls.view(pairs).ravel())
+    return distinct, sums.view(values[0].dtype).reshape(len(distinct), -1)
 
 
 def _log_softmax(outputs: np.ndarray, prior: np.ndarray, predicted: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-    lifts = outputs @ predicted.T
-    lifts -= lifts.max(axis=0)
+    """Energies are taken relative to the prior's mean, so the sum is at least the priors' and can't vanish."""
+    weights = prior.astype(outputs.dtype)
+    centred = outputs - weights @ outputs / weights.sum()
+    lifts = centred @ predicted.T
     own = lifts[chosen, np.arange(len(predicted))] + np.log(prior[chosen])
-    return own - np.log(prior.astype(lifts.dtype) @ np.exp(lifts, out=lifts), dtype=np.float64)
+    with np.errstate(over="ignore"):
+        totals = np.log(weights @ np.exp(lifts, out=lifts), dtype=np.float64)
+    for token in np.flatnonzero(~np.isfinite(totals)):
+        totals[token] = np.logaddexp.reduce(centred @ predicted[token] + np.log(prior))
+    return own - totals

@@ -50,19 +50,21 @@ def network():
     return untrained
 
 
-def test_the_probabilities_after_any_history_sum_to_one(network):
+@pytest.mark.parametrize("scale", [1, 50], ids=["mild energies", "energies that overflow"])
+def test_the_probabilities_after_any_history_sum_to_one(network, scale):
+    network.vectors *= scale
     for history in ([0, 10], [3, network.start], [network.start] * 2):
-        logs = network.log_probabilities(np.arange(11), np.repeat([history], 11, axis=0).T)
+        logs = network.log_probabilities(np.arange(11), np.repeat([history], 11, axis=0))
         assert np.exp(logs).sum() == pytest.approx(1) and not np.allclose(np.exp(logs), network.prior)
 
 
 def test_the_gradients_are_those_of_the_contrastive_likelihood(network):
     units, noise = np.array([1, 5, 5, 10, 0]), np.array([2, 5, 9])
     histories = network.histories(units, np.array([0, 3, 5]))
-    assert histories.tolist() == [[11, 1, 5, 11, 10], [11, 11, 1, 11, 11]]
+    assert histories.T.tolist() == [[11, 1, 5, 11, 10], [11, 11, 1, 11, 11]]
 
     def likelihood(vectors):
-        predicted, total = vectors[histories[0]] * vectors[-2] + vectors[histories[1]] * vectors[-1], 0
+        predicted, total = vectors[histories[:, 0]] @ vectors[-8:-4] + vectors[histories[:, 1]] @ vectors[-4:], 0
         for outputs, size in ((vectors[12:23], 1), (vectors[23:26], 4)):
             odds = np.exp(predicted @ outputs.T) / len(noise)
             true = odds[np.arange(len(units)), units // size]
@@ -98,7 +100,7 @@ def test_odd_rows_equal_scoring_token_by_token(table, shape):
         history, total = [network.start] * shape.context, 0
         for token in tokens_of(text):
             unit = units.get(token, len(units))
-            (own,) = network.log_probabilities(np.array([unit]), np.array([history]).T)
+            (own,) = network.log_probabilities(np.array([unit]), np.array([history]))
             total += own / math.log(10) + math.log10((counts[token] + 0.5) / mass / network.prior[unit])
             history = [unit, *history[:-1]]
         return pytest.approx(total, rel=1e-4)
