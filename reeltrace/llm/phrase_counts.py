@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from reeltrace.llm.arrays import GOLDEN, from_binary, mix, offsets_of, rows_of, runs, spans, to_binary, to_lists
 from reeltrace.llm.staging import Stage, shuffle_partitions
-from reeltrace.llm.texts import MEGABYTE, sliced, summed, whole_text
+from reeltrace.llm.texts import MEGABYTE, added_up, sliced, summed, whole_text
 from reeltrace.llm.words import hash_spans, spelled, word_bounds
 from reeltrace.runtime import exprs
 
@@ -27,6 +27,7 @@ UNKNOWN_LANGUAGE = "und"
 PIECE_ENDS = b".,;:!?\n\v\f\r"
 BLANKS = b" \t"
 
+_COUNTS = "lang STRING, phrase STRING, count BIGINT"
 _SLICE_BYTES = 2 * MEGABYTE
 _CELL_BITS = np.uint64(32)
 _CELLS_AT_ONCE = 2_000_000
@@ -50,11 +51,18 @@ def frequent_phrases(docs: DataFrame, max_words: int, min_count: int, stage: Sta
 
     def count_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = map(_Pieces, sliced(batches, _SLICE_BYTES))
-        return summed(counts for pieces in parts for counts in pieces.counts(sieve, max_words))
+        for partial in summed(counts for pieces in parts for counts in pieces.counts(sieve, max_words, n_buckets)):
+            ordered = partial.sort_by("bucket")
+            offsets, counts = runs(ordered["bucket"].to_numpy()), ordered.drop_columns("bucket").to_struct_array()
+            yield pa.record_batch({"bucket": ordered["bucket"].take(offsets[:-1]), "counts": to_lists(counts, offsets)})
 
-    partial = texts.mapInArrow(count_phrases, "lang STRING, phrase STRING, count BIGINT")
-    totals = partial.groupBy("lang", "phrase").agg(*exprs("sum(count) AS count"))
-    return stage(totals.where(f"count >= {min_count}"))
+    def add_up(bucket: pa.Table) -> pa.Table:
+        totals = added_up([pa.Table.from_struct_array(pc.list_flatten(bucket["counts"]))])
+        return totals.filter(pc.greater_equal(totals["count"], min_count))
+
+    # A task's counts travel as one list for each bucket, which spares Spark a row for every phrase of every task.
+    partials = texts.mapInArrow(count_phrases, f"bucket BIGINT, counts ARRAY<STRUCT<{_COUNTS}>>")
+    return stage(partials.groupBy("bucket").applyInArrow(add_up, _COUNTS))
 
 
 def _full_cells(texts: DataFrame, n_buckets: int, max_words: int, min_count: int) -> DataFrame:
@@ -142,22 +150,28 @@ class _Pieces:
         self._goes_on[firsts] = self._goes_on[np.searchsorted(starts, np.flatnonzero(kinds == 2))] = False
         coded = rows["lang"].dictionary_encode()
         self._langs, self._lang_of_word = coded.dictionary, coded.indices.to_numpy()[rows_of(firsts)]
+        names, ends = from_binary(self._langs)
+        self._lang_hashes = hash_spans(names, ends[:-1], ends[1:])
 
     def phrases(self, max_words: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For one word, two words and so on: the hash of the phrase at each word, and whether its piece holds it."""
-        names, ends = from_binary(self._langs)
-        words, hashes = hash_spans(*self._words), hash_spans(names, ends[:-1], ends[1:])[self._lang_of_word]
+        words, hashes = hash_spans(*self._words), self._lang_hashes[self._lang_of_word]
         whole = np.ones(len(words), bool)
         for last in range(min(max_words, len(words))):
             hashes = mix(hashes[: len(words) - last] * GOLDEN + words[last:])
             yield hashes, whole
             whole = whole[:-1] & self._goes_on[last + 1 : -1]
 
-    def counts(self, sieve: _Sieve, max_words: int) -> Iterator[pa.Table]:
+    def counts(self, sieve: _Sieve, max_words: int, n_buckets: int) -> Iterator[pa.Table]:
         """Tables of the exact counts of the empty phrase, and of all whose parts pass the sieve."""
+
+        def tally(hashes: np.ndarray, langs: pa.Array, phrases: pa.Array, counts: np.ndarray) -> pa.Table:
+            buckets = (_cells(hashes, n_buckets) >> _CELL_BITS).astype(np.int64)
+            return pa.table({"bucket": buckets, "lang": langs, "phrase": phrases, "count": counts})
+
         spellings, words = spelled(*self._words)
         n_words = np.bincount(self._lang_of_word, minlength=len(self._langs))
-        yield pa.table({"lang": self._langs, "phrase": pa.repeat("", len(n_words)), "count": n_words})
+        yield tally(self._lang_hashes, self._langs, pa.repeat("", len(n_words)), n_words)
         # Equal phrases have equal numbers, and a longer phrase is a shorter one's number and one more word.
         numbers, alive = self._lang_of_word.astype(np.int64), np.ones(len(words) + 1, bool)
         for size, (hashes, whole) in enumerate(self.phrases(max_words), 1):
@@ -171,4 +185,4 @@ class _Pieces:
             sizes = np.full(len(examples), size)
             phrases = pc.binary_join(to_lists(spellings.take(words[spans(examples, sizes)]), offsets_of(sizes)), " ")
             langs = self._langs.take(self._lang_of_word[examples])
-            yield pa.table({"lang": langs, "phrase": phrases, "count": np.bincount(numbers[places])})
+            yield tally(hashes[examples], langs, phrases, np.bincount(numbers[places]))

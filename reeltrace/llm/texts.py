@@ -37,23 +37,24 @@ def sliced(batches: Iterable[pa.RecordBatch], size: int = MEGABYTE) -> Iterator[
     return (batch[part] for batch in batches for part in slices(batch["text"], size))
 
 
-def summed(partials: Iterable[pa.Table], rows: int = 500_000) -> Iterator[pa.RecordBatch]:
-    """Add up ``count``, the last column, by the others. A task holds about so many ``rows`` and then passes them on."""
+def added_up(tables: list[pa.Table]) -> pa.Table:
+    """Add up ``count``, the last column, by the others."""
+    names = tables[0].column_names
+    groups = pa.concat_tables(tables).group_by(names[:-1], use_threads=False)
+    return groups.aggregate([("count", "sum")]).select([*names[:-1], "count_sum"]).rename_columns(names)
 
-    def added(tables: list[pa.Table]) -> pa.Table:
-        names = tables[0].column_names
-        groups = pa.concat_tables(tables).group_by(names[:-1], use_threads=False)
-        return groups.aggregate([("count", "sum")]).select([*names[:-1], "count_sum"]).rename_columns(names)
 
+def summed(partials: Iterable[pa.Table], rows: int = 500_000) -> Iterator[pa.RecordBatch]:
+    """:func:`added_up` for a stream. A task holds about so many ``rows`` and then passes them on."""
     held = []
     for partial in partials:
         held.append(partial)
         if sum(map(len, held)) >= rows or sum(table.nbytes for table in held) >= 64 * rows:
-            held = [added(held)]
+            held = [added_up(held)]
             if 2 * len(held[0]) >= rows or held[0].nbytes >= 32 * rows:
                 yield from held.pop().to_batches()
     if held:
-        yield from added(held).to_batches()
+        yield from added_up(held).to_batches()
 
 
 def map_texts(
