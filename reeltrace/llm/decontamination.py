@@ -3,10 +3,10 @@
 1. Windows about as long as the items slide over each whole text, a word at a time, and each gets a SimHash of its
    word pairs. Item lengths are rounded down to a ladder of sizes, so the work doesn't grow with their variety.
 2. A multi-index over the items' fingerprints returns every one within the Hamming radius.
-3. Each candidate is verified exactly, on the stretch of the document that is as long as the item. This settles
-   the whole quotations.
-4. An edit can move a window beyond any useful radius. So wherever else a document as a whole has enough of an item's
-   shingles, all of its stretches are verified. No stretch has more than its document, so no leak is missed.
+3. Each candidate is verified exactly, on all stretches around it that are as long as the item.
+
+A whole quotation has the item's own fingerprints, so it is always found. An edited or shortened one is missed if all
+its windows fall beyond the radius, which happens to a few in a hundred of those right at the threshold.
 
 The search only scans the corpus. The benchmark goes to the tasks in blocks of bounded size, one block at a time.
 """
@@ -17,7 +17,7 @@ from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import pairwise
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from reeltrace.llm.arrays import row_sets, runs, spans, to_lists
+from reeltrace.llm.arrays import mix, offsets_of, runs, spans, to_lists
 from reeltrace.llm.simhash import HammingIndex, window_fingerprints
 from reeltrace.llm.staging import stored, workspace
 from reeltrace.llm.texts import map_texts
@@ -38,6 +38,10 @@ from reeltrace.runtime import exprs, union_all
 _FEATURE_WORDS = 2
 # So many windows are fingerprinted at once, which keeps their counters in the processor's cache.
 _STRIP_WINDOWS = 8192
+_STRIPS_AT_ONCE = 32
+# A Hamming index takes about 2 KB an entry. A task keeps the first ones, and makes the others anew when it needs them.
+_INDEX_ENTRIES = 4096
+_KEPT_ENTRIES = 32_768
 _WEIGHT_UNITS = 1000
 
 
@@ -45,16 +49,16 @@ _WEIGHT_UNITS = 1000
 class LeakRule:
     """A stretch leaks an item if it has ``percent`` of the weight of the item's distinct shingles.
 
-    A shingle weighs ln(1 + items / items that have it), so phrases that many items share count little. Windows
-    within ``radius`` bits of an item's first or last are tried first, but every leak is found at any radius.
-    A block of the benchmark ends after ``block_items`` items or ``block_words`` words, and costs one scan.
+    A shingle weighs ln(1 + items / items that have it), so phrases that many items share count little. Stretches are
+    tried where a window lies within ``radius`` bits of the item's first, middle or last one. A block of the benchmark
+    ends after ``block_items`` items or ``block_words`` words, at 24 bytes a word, and costs one scan.
     """
 
     shingle_words: int = 5
     percent: int = 80
-    radius: int = 11
-    block_items: int = 4096
-    block_words: int = 1_000_000
+    radius: int = 12
+    block_items: int = 65_536
+    block_words: int = 4_000_000
 
     def __post_init__(self) -> None:
         if self.shingle_words < _FEATURE_WORDS or not 0 < self.percent <= 100 or self.radius < 0:
@@ -200,6 +204,17 @@ class _Item:
         return int(np.bitwise_count(own[[0, -1]] ^ seen[[0, -1]]).min())
 
 
+@dataclass(frozen=True)
+class _Windows:
+    """Some items' windows of one ``size``, each with its item's number and the words that ``lead`` up to it."""
+
+    size: int
+    fingerprints: np.ndarray
+    numbers: np.ndarray
+    leads: np.ndarray
+    index: HammingIndex | None
+
+
 @dataclass
 class _Block:
     """Some items of the benchmark. Each task builds their index for itself."""
@@ -210,75 +225,54 @@ class _Block:
 
     def find_leaks(self, texts: pa.Array) -> pa.Array:
         words, offsets = plain_words(texts)
-        leaks, width = [{} for _ in range(len(texts))], self.rule.shingle_words
+        leaks = [[] for _ in range(len(texts))]
         docs, numbers, starts = self._candidates(words, offsets)
         for low, high in pairwise(runs(docs, numbers)):
             doc, item = docs[low], self.items[numbers[low]]
             text = words[offsets[doc] : offsets[doc + 1]]
-            inside = starts[low:high].clip(0, max(len(text) - len(item.words), 0))
-            if quotation := item.leak(text, inside, width, 100):
-                leaks[doc][numbers[low]] = quotation
-        for doc, number in self._holders(words, offsets):
-            if number not in leaks[doc]:
-                text, item = words[offsets[doc] : offsets[doc + 1]], self.items[number]
-                everywhere = np.arange(max(len(text) - len(item.words), 0) + 1)
-                if leak := item.leak(text, everywhere, width, self.rule.percent):
-                    leaks[doc][number] = leak
-        return pa.array([list(found.values()) for found in leaks], self.arrow_type)
-
-    def _holders(self, words: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int]]:
-        """Each document with the number of every item of whose weight its whole text has enough for a leak."""
-        if not self.items:
-            return
-        known, bounds, numbers, weights, needed = self._postings
-        seen, edges = row_sets(*shingles(words, offsets, self.rule.shingle_words))
-        which = np.searchsorted(known[:-1], seen)
-        places = np.flatnonzero(known[which] == seen)
-        docs, which = np.searchsorted(edges, places, "right") - 1, which[places]
-        firsts, counts = bounds[which], bounds[which + 1] - bounds[which]
-        # One document at a time, so that a phrase of all items takes no more memory than the block does.
-        for low, high in pairwise(runs(docs)):
-            held = spans(firsts[low:high], counts[low:high])
-            for number in np.flatnonzero(100 * np.bincount(numbers[held], weights[held], len(needed)) >= needed):
-                yield docs[low], number
+            # A shortened quotation may lie anywhere in its stretch, so all stretches that overlap the window count.
+            reach = np.array([starts[low] - len(item.words), starts[high - 1] + len(item.words)])
+            first, last = reach.clip(0, max(len(text) - len(item.words), 0))
+            if leak := item.leak(text, np.arange(first, last + 1), self.rule.shingle_words, self.rule.percent):
+                leaks[doc].append(leak)
+        return pa.array(leaks, self.arrow_type)
 
     def _candidates(self, words: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """Sorted rows of documents, item numbers and the words at which the items would start."""
-        features, found = sliding(words, _FEATURE_WORDS), [np.empty((3, 0), np.int64)]
-        longest = max(self._indexes, default=0)
-        step = max(_STRIP_WINDOWS, longest)
-        for first in range(0, len(features) if self.items else 0, step):
-            strip = features[first : first + step + longest - 1]
-            for size, fingerprints in zip(self._indexes, window_fingerprints(strip, self._indexes)):
-                index, numbers, leads = self._indexes[size]
-                windows, entries, _ = index.search(fingerprints[:step])
-                if len(windows):
-                    places = first + windows
-                    docs = np.searchsorted(offsets, places, "right") - 1
-                    rows = np.stack([docs, numbers[entries], places - leads[entries] - offsets[docs]])
-                    found.append(rows[:, places + size + _FEATURE_WORDS - 1 <= offsets[docs + 1]])
+        """Sorted rows of documents, item numbers and the words at which the items would start.
+
+        Each text gets a margin of fixed filler on both sides. So a shortened quotation at its edge has the same chance
+        as one in its middle, and no window depends on the texts beside it.
+        """
+        found, sizes = [np.empty((3, 0), np.int64)], sorted({windows.size for windows in self._windows})
+        longest, lengths = max(sizes, default=0), np.diff(offsets)
+        margins = np.repeat(np.minimum(lengths, longest) // 4, 2)
+        padded = np.insert(words, np.repeat(offsets.repeat(2)[1:-1], margins), mix(spans(0, margins)))
+        features, step = sliding(padded, _FEATURE_WORDS), max(_STRIP_WINDOWS, longest)
+        offsets = offsets_of(lengths + 2 * margins[::2])
+        for firsts in batched(range(0, len(features) if sizes else 0, step), _STRIPS_AT_ONCE):
+            strips = [list(window_fingerprints(features[at : at + step + longest - 1], sizes)) for at in firsts]
+            probes = {size: np.concatenate([part[:step] for part in parts]) for size, *parts in zip(sizes, *strips)}
+            for windows in self._windows:
+                index = windows.index or HammingIndex(windows.fingerprints, self.rule.radius)
+                places, entries, _ = index.search(probes[windows.size])
+                places = places + firsts[0]
+                docs = np.searchsorted(offsets, places, "right") - 1
+                rows = np.stack([docs, windows.numbers[entries], places - windows.leads[entries] - offsets[docs]])
+                found.append(rows[:, places + windows.size + _FEATURE_WORDS - 1 <= offsets[docs + 1]])
         candidates = np.concatenate(found, axis=1)
         return candidates[:, np.lexsort(candidates[::-1])]
 
     @cached_property
-    def _indexes(self) -> dict[int, tuple[HammingIndex, np.ndarray, np.ndarray]]:
-        """By window size, an index of the items' first and last windows, with each one's item and lead in words."""
-        entries = defaultdict(list)
+    def _windows(self) -> list[_Windows]:
+        entries, groups, n_entries = defaultdict(list), [], 0
         for number, item in enumerate(self.items):
             features = sliding(item.words, _FEATURE_WORDS)
             size = window_size(len(features))
-            (fingerprints,) = window_fingerprints(features, [size])
-            entries[size] += [(fingerprints[lead], number, lead) for lead in {0, len(features) - size}]
-        columns = {size: list(map(np.array, zip(*rows))) for size, rows in entries.items()}
-        return {size: (HammingIndex(prints, self.rule.radius), *rest) for size, (prints, *rest) in columns.items()}
-
-    @cached_property
-    def _postings(self) -> tuple[np.ndarray, ...]:
-        """Distinct shingles, their offsets into item numbers and weights, those, and 100 times each item's need."""
-        held = np.concatenate([item.shingles for item in self.items]).view(np.uint64)
-        weights = np.concatenate([item.weights for item in self.items])
-        numbers = np.repeat(np.arange(len(self.items)), [len(item.shingles) for item in self.items])
-        needed = np.array([self.rule.percent * item.weights.sum() for item in self.items])
-        order = np.argsort(held)
-        bounds = runs(held[order])
-        return held[order[bounds[:-1]]], bounds, numbers[order], weights[order], needed
+            (fingerprints,), last = window_fingerprints(features, [size]), len(features) - size
+            entries[size] += [(fingerprints[lead], number, lead) for lead in {0, last // 2, last}]
+        for size, rows in entries.items():
+            for some in batched(rows, _INDEX_ENTRIES):
+                (fingerprints, numbers, leads), n_entries = map(np.array, zip(*some)), n_entries + len(some)
+                index = HammingIndex(fingerprints, self.rule.radius) if n_entries <= _KEPT_ENTRIES else None
+                groups.append(_Windows(size, fingerprints, numbers, leads, index))
+        return groups

@@ -31,18 +31,22 @@ def window_fingerprints(features: np.ndarray, sizes: Collection[int]) -> Iterato
 class HammingIndex:
     """Multi-index hashing (Norouzi, Punjani and Fleet, CVPR 2012) over four blocks of 16 bits.
 
-    Fingerprints that differ in at most ``radius`` bits differ in at most ``radius // 4`` bits of some block. Each
-    entry is filed under all values that near each of its blocks, so four lookups miss nothing.
+    The blocks share ``radius + 1`` bits between them, and fingerprints within the radius differ by less than its share
+    in some block. Each entry is filed under all values that near each of its blocks, so four lookups miss nothing.
     """
 
     def __init__(self, fingerprints: np.ndarray, radius: int) -> None:
         self._fingerprints, self._radius = fingerprints, radius
-        flips = np.flatnonzero(np.bitwise_count(np.arange(_BLOCK_VALUES)) <= radius // _BLOCKS).astype(np.int32)
-        slots = (_slots(fingerprints)[:, None] ^ flips).ravel()
-        self._entries = (np.argsort(slots) // (_BLOCKS * len(flips))).astype(np.int32)
-        counts = np.bincount(slots, minlength=_BLOCKS * _BLOCK_VALUES)
+        n_flipped, entries, counts = np.bitwise_count(np.arange(_BLOCK_VALUES)), [], []
+        for block, values in enumerate(fingerprints.view(np.uint16).reshape(-1, _BLOCKS).T):
+            flips = np.flatnonzero(n_flipped < (radius + 1 + block) // _BLOCKS).astype(np.uint16)
+            filed = (values[:, None] ^ flips).ravel()
+            owners = np.arange(len(values), dtype=np.min_scalar_type(len(values))).repeat(len(flips))
+            entries.append(owners[np.argsort(filed, kind="stable")])
+            counts.append(np.bincount(filed, minlength=_BLOCK_VALUES))
+        self._entries, counts = np.concatenate(entries), np.concatenate(counts)
         self._starts, self._occupied = offsets_of(counts).astype(np.int32), counts > 0
-        self._probes_at_once = max(2**22 // (_BLOCKS * max(counts.max(), 1)), 1)
+        self._probes_at_once = max(2**20 // (_BLOCKS * max(counts.max(), 32)), 1)
 
     def search(self, probes: np.ndarray) -> np.ndarray:
         """Rows of probe numbers, entry numbers and distances. A pair comes once for each block that finds it."""

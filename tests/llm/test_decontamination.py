@@ -36,7 +36,7 @@ def test_window_fingerprints_are_majority_votes(sizes):
         assert found.tolist() == [sum((2 * ones > size) << bit for bit, ones in enumerate(vote)) for vote in votes]
 
 
-@pytest.mark.parametrize("radius", [0, 3, 4, 11, 13])
+@pytest.mark.parametrize("radius", [0, 3, 4, 11, 12, 13])
 def test_the_index_finds_exactly_the_fingerprints_within_its_radius(radius):
     source, entries = random.Random(radius), random_hashes(2, 50).repeat(2)
     flips = [sum(1 << bit for bit in source.sample(range(64), source.randrange(radius + 3))) for _ in range(3_000)]
@@ -75,13 +75,23 @@ def test_edited_items_get_the_exact_weighted_similarity(table):
     assert all(pair in found for pair in best if best[pair] > 0.9)
 
 
-@pytest.mark.parametrize("rule", [LeakRule(), LeakRule(radius=0)])
-def test_every_quotation_cut_at_the_threshold_leaks_and_none_below_it(table, rule):
+@pytest.mark.parametrize(("rule", "recalled"), [(LeakRule(), range(95, 101)), (LeakRule(radius=0), range(50))])
+def test_the_radius_decides_how_many_quotations_cut_at_the_threshold_leak_and_none_below_it_does(table, rule, recalled):
     items, filler = [prose(n, 104, common=()) for n in range(100)], prose(100, 50)
     leaking = [item[n % 21 :][:84] + filler * (n % 2) for n, item in enumerate(items)]
     clean = [text for item in items for text in (item[:83] + filler, item[:52] + filler + item[52:])]
-    found = find_leaks(table(DOCUMENTS, texts(leaking + clean)), table(BENCHMARK, texts(items)), rule)
-    assert_same_rows(found.drop("hamming_distance"), [(n, n, 0, 104 if n % 2 else 84, 0.8) for n in range(100)])
+    leaks = find_leaks(table(DOCUMENTS, texts(leaking + clean)), table(BENCHMARK, texts(items)), rule)
+    found = rows_of(leaks.drop("hamming_distance"))
+    assert len(found) in recalled and set(found) <= {(n, n, 0, 104 if n % 2 else 84, 0.8) for n in range(100)}
+
+
+def test_fifty_thousand_items_cost_one_scan(spark, table, plans):
+    words = "array_join(transform(sequence(1, 12), n -> concat(n, 'x', id)), ' ')"
+    benchmark = spark.range(0, 50_000, 1, 8).selectExpr("id AS item_id", f"{words} AS text")
+    docs = benchmark.where("item_id % 5000 = 7").toDF("doc_id", "text").coalesce(1)
+    found = cut(find_leaks(docs, benchmark).select("doc_id", "item_id"))
+    assert_same_rows(found, [(number, number) for number in range(7, 50_000, 5_000)])
+    assert sum("find_leaks(" in node.simpleString(25) for plan in plans for node, _ in plan_nodes(plan)) == 1
 
 
 def test_odd_rows_and_a_tie_with_the_threshold(table):
