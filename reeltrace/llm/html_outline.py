@@ -8,7 +8,7 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from html.parser import HTMLParser
-from itertools import accumulate, takewhile
+from itertools import accumulate
 
 from xxhash import xxh3_64, xxh3_64_digest
 
@@ -45,15 +45,17 @@ _FURNITURE_WORDS = frozenset(
     notice cookie cookies consent banner popup modal newsletter subscribe ad ads advert adverts advertisement
     advertising sponsor sponsored promo share sharing social related recommended comment comments replies""".split()
 )
-# From one of these words on, a class name describes the page's layout or topic and not the element.
-_STATE_WORDS = frozenset("has no with without is tag category".split())
+# Words that only say where such a thing stands or what it is made of. Any other word makes a name mean something else.
+_LAYOUT_WORDS = frozenset(
+    """site page post posts entry article articles main global primary secondary top bottom left right mobile sticky
+    bar box block area section container wrapper wrap inner panel slot unit list item items links buttons icons
+    form signup user reader""".split()
+)
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # Outside a marked article, a block with this share of its characters in links is a menu.
 _MENU_LINK_SHARE = 0.8
-# An article has at least this share of the text: of the longest article, or of the page if none is marked.
-_ARTICLE_SHARE = 0.25
 
 
 @dataclass(slots=True)
@@ -105,7 +107,7 @@ class Outline:
         kept = [content and not gone for content, gone in zip(self._is_content, self._covered(template))]
         if not (scope := self._articles):
             kept = [keep and not menu for keep, menu in zip(kept, self._is_menu)]
-            scope = self._around_title(kept)
+            scope = [part for part in self.subtrees if part.is_main and any(kept[part.first : part.end])]
         if scope:
             kept = [keep and within for keep, within in zip(kept, self._covered(scope))]
         return " ".join(block for block, keep in zip(self.blocks, kept) if keep)
@@ -114,16 +116,15 @@ class Outline:
     def _is_content(self) -> list[bool]:
         """For each block, whether it lies outside all furniture.
 
-        What looks like furniture but holds the ``main`` element, or the title and most of the text, only wraps the
-        page. The headings in an article's own header are content too.
+        What looks like furniture but holds the ``main`` element only wraps the page, as does a form with the title.
+        The headings in an article's own header are content too.
         """
-        chars = self._running_chars([True] * len(self.blocks))
         in_article = self._covered(part for part in self.subtrees if part.is_article)
         is_heading = self._covered(part for part in self.subtrees if part.tag in _HEADINGS)
         furniture, article_headers = [], []
         for part in self.subtrees:
-            bulk = part.has_title and part.tag != "header" and 2 * (chars[part.end] - chars[part.first]) > chars[-1]
-            if part.is_furniture and not part.has_main and not bulk:
+            is_page = part.has_main or (part.has_title and (part.tag == "form" or part.is_article))
+            if part.is_furniture and not is_page:
                 titles = (part.tag == "header" or part.has_title) and not part.is_article and in_article[part.first]
                 (article_headers if titles else furniture).append(part)
         verdicts = zip(self._covered(furniture), self._covered(article_headers), is_heading)
@@ -131,24 +132,9 @@ class Outline:
 
     @cached_property
     def _articles(self) -> list[Subtree]:
-        """The elements marked as articles, without short teasers beside them."""
+        """The elements that are marked as articles and lie outside all furniture."""
         chars = self._running_chars(self._is_content)
-        marked = [(part, chars[part.end] - chars[part.first]) for part in self.subtrees if part.is_article]
-        longest = max((size for _, size in marked), default=0)
-        return [part for part, size in marked if size and (part.has_title or size >= _ARTICLE_SHARE * longest)]
-
-    def _around_title(self, kept: list[bool]) -> list[Subtree]:
-        """For want of a marked article, the innermost element with the title and a fair share of text, or ``main``."""
-        chars = self._running_chars(kept)
-        title = next((part for part in self.subtrees if part.tag == "h1" and kept[part.first]), None)
-        for part in self.subtrees:
-            size = chars[part.end] - chars[part.first]
-            if size and part.is_main:
-                return [part]
-            if title and part.covers(title) and part.end > title.end:
-                if size - (chars[title.end] - chars[title.first]) >= _ARTICLE_SHARE * chars[-1]:
-                    return [part]
-        return []
+        return [part for part in self.subtrees if part.is_article and chars[part.end] > chars[part.first]]
 
     def _covered(self, subtrees: Iterable[Subtree]) -> list[bool]:
         steps = [0] * (len(self.blocks) + 1)
@@ -188,7 +174,7 @@ class _Parser(HTMLParser):
                 self.handle_data(" ")
             return
         named = {name: value or "" for name, value in attrs}
-        furniture = tag in _FURNITURE_TAGS or (tag not in ("html", "body") and _marks_furniture(named))
+        furniture = tag in _FURNITURE_TAGS or (tag not in ("html", "body") and _marks_furniture(tag, named))
         if tag in _BLOCK_TAGS:
             self._end_implied(tag)
             self._end_block()
@@ -261,12 +247,12 @@ class _Parser(HTMLParser):
         return tag
 
 
-def _marks_furniture(attributes: dict[str, str]) -> bool:
+def _marks_furniture(tag: str, attributes: dict[str, str]) -> bool:
+    """A name counts only as a whole, and never on a heading, whose id is usually made of its own words."""
     if not attributes:
         return False
     if "hidden" in attributes or _HIDDEN_STYLE.search(attributes.get("style", "")):
         return True
-    names = f"{attributes.get('class', '')} {attributes.get('id', '')}".split()
-    spelt = (map(str.lower, _NAME_WORDS.findall(name)) for name in names)
-    own_words = (word for words in spelt for word in takewhile(lambda word: word not in _STATE_WORDS, words))
-    return attributes.get("role") in _FURNITURE_ROLES or not _FURNITURE_WORDS.isdisjoint(own_words)
+    names = [] if tag in _HEADINGS else f"{attributes.get('class', '')} {attributes.get('id', '')}".split()
+    telling = (set(map(str.lower, _NAME_WORDS.findall(name))) - _LAYOUT_WORDS for name in names)
+    return attributes.get("role") in _FURNITURE_ROLES or any(words and words <= _FURNITURE_WORDS for words in telling)

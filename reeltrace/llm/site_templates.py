@@ -80,9 +80,9 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
     collapsed. ``templates`` are by default those that :func:`find_templates` finds in these same pages. They are
     broadcast if they measure small, and else joined in a form that adaptive execution can split.
 
-    Null or empty HTML gives an empty text, and broken markup is read as far as it goes. A page whose URL is null or
-    has no host has no template. Repeated rows and null ids are kept, other columns are ignored, and an empty
-    table gives an empty result.
+    Null or empty HTML gives an empty text, a very long page is taken whole, and broken markup is read as far as it
+    goes. A page whose URL is null or has no host has no template. Repeated rows and null ids are kept, other columns
+    are ignored, and an empty table gives an empty result.
     """
 
     def extract(rows: Iterator[Record]) -> Iterator[Record]:
