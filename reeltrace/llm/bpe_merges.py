@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
+import tiktoken
 
 from reeltrace.llm.arrays import GOLDEN, offsets_of, spans
 from reeltrace.llm.words import Ragged, character_kinds, kind_edges
@@ -24,7 +25,7 @@ _NO_MERGE = np.iinfo(np.int32).max
 
 def split_pieces(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The offsets of all matches of ``SPLIT_PATTERN``, found for all texts at once from their character classes."""
-    kinds = character_kinds(data, _PIECE_KINDS)
+    kinds = character_kinds(data, _piece_kind())
     edges = kind_edges(kinds, offsets)
 
     # White space gives up its last character if text follows. A plain space then joins that text.
@@ -50,6 +51,13 @@ def split_pieces(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(edges)
 
 
+def _piece_kind() -> Callable[[str], int]:
+    """Each Unicode version adds letters, and the ids must follow tiktoken's. So it is asked what a character is."""
+    plain = {"mergeable_ranks": {bytes([byte]): byte for byte in range(256)}, "special_tokens": {}}
+    tests = [tiktoken.Encoding("kind", pat_str=members, **plain).encode_ordinary for members in _PIECE_KINDS]
+    return lambda character: next((kind for kind, matches in enumerate(tests) if matches(character)), len(tests))
+
+
 class Merger:
     """Merges bytes by a table of ranks. A token's rank is also its id."""
 

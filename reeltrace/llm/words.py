@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -58,23 +58,28 @@ def spelled(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[pa.
 def plain_words(texts: pa.Array) -> Ragged:
     """Runs of letters and digits of any script, so that case, punctuation and layout make no difference."""
     data, offsets = from_binary(pa.array([text.casefold() for text in texts.to_pylist()], pa.large_string()))
-    kinds = character_kinds(data, _WORD_KINDS)
+    kinds = character_kinds(data, first_class(_WORD_KINDS))
     edges = kind_edges(kinds, offsets)
     edges[:-1] |= (kinds == 1) & (data >= 0xC0)
     return _words(data, offsets, kinds != 0, edges)
 
 
-def character_kinds(data: np.ndarray, classes: Sequence[str]) -> np.ndarray:
-    """For each byte, the number of the first character class that its character is in, else ``len(classes)``."""
+def first_class(classes: Sequence[str]) -> Callable[[str], int]:
+    """From a character to the number of the first character class that it is in, else to ``len(classes)``."""
     match = regex.compile("|".join(f"({members})" for members in (*classes, ".")), regex.DOTALL).match
-    ascii_kinds = bytes(match(chr(code)).lastindex - 1 for code in range(0x80)).ljust(0x100, b"\0")
+    return lambda character: match(character).lastindex - 1
+
+
+def character_kinds(data: np.ndarray, kind_of: Callable[[str], int]) -> np.ndarray:
+    """For each byte, the kind of its character. Each distinct character is asked about once."""
+    ascii_kinds = bytes(kind_of(chr(code)) for code in range(0x80)).ljust(0x100, b"\0")
     kinds = np.frombuffer(bytearray(data).translate(ascii_kinds), np.uint8)
 
     leads = np.flatnonzero(data >= 0xC0)
     widths = 2 + (data[leads] >= 0xE0) + (data[leads] >= 0xF0)
     coded = pa.array(_eight_bytes(data)[leads] & _LOW_BYTES[widths]).dictionary_encode()
     characters = (value.to_bytes(4, "little").rstrip(b"\0").decode() for value in coded.dictionary.to_pylist())
-    found = np.array([match(character).lastindex - 1 for character in characters], np.uint8)
+    found = np.fromiter(map(kind_of, characters), np.uint8)
     kinds[spans(leads, widths)] = np.repeat(found[coded.indices.to_numpy()], widths)
     return kinds
 

@@ -25,11 +25,17 @@ def encoded(tokenizer, texts):
 
 
 @settings(deadline=None, max_examples=200)
-@given(st.lists(st.lists(st.sampled_from(TRICKY)).map("".join) | st.text(st.characters(max_codepoint=0x52F))))
+@given(st.lists(st.lists(st.sampled_from(TRICKY)).map("".join) | st.text()))
 def test_any_texts_get_the_librarys_ids(tokenizer, library_ids, texts):
     assert encoded(tokenizer, texts) == list(map(library_ids, texts))
 
 
+def test_every_character_of_the_planes_in_use_gets_the_librarys_ids(tokenizer, library_ids):
+    codes = [*range(0xD800), *range(0xE000, 0x40000), *range(0xE0000, 0xE1000)]
+    texts = ["".join(f"{chr(code)}'s1" for code in codes[start : start + 512]) for start in range(0, len(codes), 512)]
+    assert encoded(tokenizer, texts) == list(map(library_ids, texts))
+
+
 def test_pieces_at_the_edge_of_every_bucket_and_beyond(tokenizer, library_ids):
     source = random.Random(1)
     sizes = [size for width in BUCKET_WIDTHS for size in (width, width + 1)] + [20_000]
