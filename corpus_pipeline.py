@@ -6,6 +6,8 @@ the rows that they keep unchanged, whatever other columns those have. An empty t
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,33 +19,49 @@ from reeltrace.llm.queries import read_table
 from reeltrace.llm.staging import stored, workspace
 from reeltrace.llm.texts import prefer_small_batches, whole_text
 
+_log = logging.getLogger(__name__)
+
 
-def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def keep_identified_languages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, model: LanguageModel | None = None
+) -> DataFrame:
     """Drop the documents whose language is too close to call, ties included, and those without any letter.
 
-    The languages are learned from the rows with a ``lang``, and the others are judged like them; if no row has one,
-    nothing can be identified and nothing stays. Repeated rows share their fate.
+    Without a stored ``model``, the languages are learned from the rows with a ``lang``, and the others are judged like
+    them. If no row has one, nothing can be judged: that is logged, and all texts with a letter stay. Very long texts
+    are judged whole, and repeated rows share their fate.
     """
     prefer_small_batches(spark)
-    return docs.where(~LanguageModel.fit(docs).identify("text")["rejected"])
+    model = model or LanguageModel.fit(docs)
+    if not model.dictionaries:
+        _log.warning("no document has a language to learn from, so none is dropped for its language")
+        return docs.where(whole_text("text").rlike(r"\p{L}"))
+    return docs.where(~model.identify("text")["rejected"])
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group that shingles of five words link at a similarity of 80%.
 
-    Null ids rank last, one of several repeated rows stays, and texts without words link with nothing.
+    Null ids rank last, one of several repeated rows stays, very long texts count whole, and texts without words link
+    with nothing.
     """
     prefer_small_batches(spark)
     return drop_near_duplicates(docs, width=5, percent=80)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain an item of the ``benchmark`` table. Null and empty texts stay."""
+    """Drop the documents that contain an item of the ``benchmark`` table, also at exactly the threshold.
+
+    Null and empty texts stay, very long ones are searched to their end, and repeated rows share their fate.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """For each row ``doc_id``, ``n_tokens``, ``token_ids`` and whether they decode to the text. Null is empty."""
+    """For each row ``doc_id``, ``n_tokens``, ``token_ids`` and whether they decode to the text.
+
+    A null text is empty, a very long one is encoded whole, and repeated rows each get their ids.
+    """
     prefer_small_batches(spark)
     trip, digest = Tokenizer.load().round_trip("text"), F.md5(whole_text("text"))
     return docs.select("doc_id", trip.alias("trip"), digest.alias("digest")).selectExpr(

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import regex
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltrace.llm.texts import MEGABYTE, map_texts, whole_text
@@ -40,8 +40,9 @@ class LanguageModel:
         """Learn from ``text`` and ``lang``. Rows with a null ``lang`` or without a letter teach nothing.
 
         Each language gives one passage from each of at most ``sample_rows`` texts. A hash of the text chooses
-        them, so copies count once and neither order nor partitioning matters. More than ``max_languages``
-        labels are an error, which bounds the model.
+        them, so copies count once and neither order nor partitioning matters. The dictionary keeps the first
+        ``dictionary_bytes`` of these passages, which by default may be only half of them. More than
+        ``max_languages`` labels are an error, which bounds the model.
         """
         texts = labelled.where("lang IS NOT NULL").select("lang", whole_text("text").alias("text"))
         start = f"int(pmod(xxhash64(draw), greatest(length(text) - {PASSAGE_SIZE}, 0) + 1)) + 1"
@@ -59,6 +60,16 @@ class LanguageModel:
             raise ValueError(f"the rows have more than {max_languages} languages")
         return cls({row.lang: _normalised(" ".join(row.passages))[:dictionary_bytes] for row in languages})
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> LanguageModel:
+        rows = spark.read.parquet(path).orderBy("rank").collect()
+        return cls({row.lang: bytes(row.dictionary) for row in rows})
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model as a new Parquet table, for corpora that have no labels of their own."""
+        rows = [(rank, *entry) for rank, entry in enumerate(self.dictionaries.items())]
+        spark.createDataFrame(rows, "rank INT, lang STRING, dictionary BINARY").coalesce(1).write.parquet(path)
+
     def identify(self, text: Column | str, min_margin: float = 0.01) -> Column:
         """For each whole text, a struct of ``lang``, ``margin`` and ``rejected``. Nothing but the text is read.
 

@@ -51,7 +51,7 @@ def list_archives(spark: SparkSession, folder: str) -> DataFrame:
 def write_archives(pages: DataFrame, folder: str, fetched_at: datetime) -> DataFrame:
     """Write a response for each row of ``page_id``, ``url`` and ``html``, an archive for each partition.
 
-    The payload is the HTML in UTF-8, empty if null. A null ``page_id`` leaves out the ``WARC-Page-ID`` field.
+    The payload is the HTML in UTF-8, however long, and empty if null. A null ``page_id`` leaves out ``WARC-Page-ID``.
     Repeated rows become separate records and other columns are ignored. Returns the new collection, which is
     empty for an empty table. A folder that holds anything is refused.
     """
@@ -91,9 +91,10 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
 
     The original is the record that ``WARC-Refers-To`` names or, without that field, the preferred response with
     the same digest. The revisit takes its size and payload, and its page id as ``refers_to``. They stay null if the
-    original isn't among the records. Responses pass unchanged, with a null ``refers_to``.
+    original isn't among the records. Responses pass unchanged, with a null ``refers_to``. Columns of that name and
+    of the name ``original`` are dropped first.
     """
-    records = stored(records)
+    records = stored(records.drop("refers_to", "original"))
     taken = [name for name in ("payload_bytes", "payload") if name in records.columns]
     responses = records.where(f"record_type = '{RESPONSE}'")
     revisits = records.where(f"record_type = '{REVISIT}'").drop(*taken)

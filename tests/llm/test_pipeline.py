@@ -3,6 +3,7 @@
 import pytest
 
 import corpus_pipeline
+from reeltrace.llm.language_id import LanguageModel
 from tests.helpers import assert_same_rows
 from tests.llm.corpus import BENCHMARK, DOCUMENTS, edited, prose, with_clashing_columns
 
@@ -41,6 +42,14 @@ def test_each_filter_drops_its_own_cases_and_keeps_all_columns(spark, table, tab
         assert_same_rows(kept.select("doc_id", "text", "lang"), remaining)
 
 
+def test_a_corpus_without_labels_is_kept_or_judged_by_a_stored_model(spark, table, tmp_path):
+    unlabelled = table(DOCUMENTS, [(1, GREEK), (2, "ж"), (3, "12"), (4, None)])
+    assert_same_rows(corpus_pipeline.keep_identified_languages(spark, unlabelled, "").select("doc_id"), [(1,), (2,)])
+    LanguageModel.fit(table(DOCUMENTS, CLEAN[:2])).save(spark, path := str(tmp_path / "model"))
+    judged = corpus_pipeline.keep_identified_languages(spark, unlabelled, "", LanguageModel.load(spark, path))
+    assert_same_rows(judged.select("doc_id"), [(1,)])
+
+
 def test_the_last_stage_encodes_any_row(spark, table, tables, library_ids):
     encoded = corpus_pipeline.encode(spark, with_clashing_columns(table(DOCUMENTS, ROWS)), str(tables))
     expected = [(doc_id, len(library_ids(text or "")), True) for doc_id, text, _ in ROWS]
