@@ -11,6 +11,7 @@ import codecs
 import csv
 import gzip
 import io
+import re
 import zlib
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import chain, islice, zip_longest
@@ -30,7 +31,13 @@ from reeltrace.sources.contents import BLOCK_BYTES, UNREADABLE, Opener, in_readi
 # The columns that a feed's header must name.
 FEED_FIELDS = ("ad_idc", "url", "filename", "publisher_name")
 
+# A file with a longer record, as a quote that is never closed makes, counts as damaged.
+MAX_RECORD_BYTES = 64 * 1024 * 1024
+
 _MAX_FIELD_LENGTH = 2**31 - 1
+# The states of a CSV reader: plain text, a quoted field, which opens only at a field's start, and a stray quote.
+_RECORD = re.compile(rb'(?:[^"\r\n]++|(?<![^,\r\n])"(?:[^"]++|"")*+"|(?<=[^,\r\n])")*+[\r\n]')
+_RECORDS = re.compile(rb"(?:%b)*+" % _RECORD.pattern)
 
 
 class _Damaged(Exception):
@@ -91,13 +98,16 @@ def with_name_day(records: DataFrame) -> DataFrame:
 
 
 def csv_blocks(stream: BinaryIO, packed: bool) -> Iterator[bytes]:
-    """A stream's unpacked bytes in blocks of whole records."""
-    unpacked, held = gzip.GzipFile(fileobj=stream, mode="rb") if packed else stream, bytearray()
+    """A stream's unpacked bytes in blocks of whole records. Where a block ends changes no record."""
+    unpacked, held, enough = gzip.GzipFile(fileobj=stream, mode="rb") if packed else stream, bytearray(), BLOCK_BYTES
     for more in iter(lambda: unpacked.read(BLOCK_BYTES // 8), b""):
-        if len(held) >= BLOCK_BYTES and len(ends := _record_ends(held)):
-            yield bytes(held[: ends[-1]])
-            held = held[ends[-1] :]
         held += more
+        if len(held) > min(enough, MAX_RECORD_BYTES):
+            if len(held) > MAX_RECORD_BYTES and not _RECORD.match(held, 0, MAX_RECORD_BYTES):
+                raise _Damaged("endless_record")
+            if end := _RECORDS.match(held).end():
+                yield bytes(held[:end])
+            held, enough = held[end:], BLOCK_BYTES if end else 2 * enough
     if held:
         yield bytes(held)
 
@@ -140,7 +150,7 @@ def _records(open_content: Opener, packed: bool, fields: Sequence[str]) -> Itera
     except UnicodeDecodeError:
         raise _Damaged("broken_utf8") from None
 
-    header_end = next(iter(_record_ends(head)), len(head))
+    header_end = first.end() if (first := _RECORD.match(head)) else len(head)
     header = next(_rows(head[:header_end]), [])
     places = {name: place for place, name in enumerate(header)}
     if not places.keys() >= set(fields):
@@ -149,13 +159,6 @@ def _records(open_content: Opener, packed: bool, fields: Sequence[str]) -> Itera
     return csv_columns(chain([head[header_end:]], rest), [places[name] for name in fields], len(header))
 
 
-def _record_ends(block: bytes | bytearray) -> np.ndarray:
-    """The positions after the line breaks that lie outside quotes."""
-    data = np.frombuffer(block, np.uint8)
-    breaks, quotes = np.flatnonzero((data == ord("\n")) | (data == ord("\r"))), np.flatnonzero(data == ord('"'))
-    return breaks[np.searchsorted(quotes, breaks) % 2 == 0] + 1
-
-
 def _rows(block: bytes) -> Iterator[list[str]]:
     csv.field_size_limit(_MAX_FIELD_LENGTH)
     return csv.reader(io.StringIO(block.decode(), newline=""))
