@@ -11,7 +11,7 @@ from datetime import UTC, date, datetime
 from functools import partial
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from reeltrace.operators.calendar import on_days, parse_day
@@ -22,28 +22,57 @@ from reeltrace.plans import (
     cycle,
     delivery,
     dispatch,
+    enquiries,
     handoff,
     imports,
+    index_service,
     ingestion,
     resolution,
+    resumption,
+    side_by_side,
     staged_delivery,
     training,
     upkeep,
 )
+from reeltrace.plans.bookkeeping import day_rows
 from reeltrace.plans.reports import CREATIVE_REPORT, URL_REPORT
 from reeltrace.plans.run import Run
-from reeltrace.runtime import build_session
-from reeltrace.schemas import CREATIVE_LEDGER, FETCH_RESPONSES, LEDGERS, MATCHER_RESULTS, URL_LEDGER
+from reeltrace.runtime import build_session, qualified
+from reeltrace.schemas import CREATIVE_LEDGER, FETCH_RESPONSES, FINGERPRINT_INDEX, LEDGERS, MATCHER_RESULTS, URL_LEDGER
 from reeltrace.settings import MatchRule, Settings
+from reeltrace.sources.contents import file_location, measured
 from reeltrace.sources.fetching import Fetcher
 from reeltrace.sources.http import HttpTransfer
 from reeltrace.sources.inbox import Inbox
+from reeltrace.sources.index import IndexUnavailable
 from reeltrace.sources.outbox import Delivered
 from reeltrace.sources.queues import stream_queues
 from reeltrace.sources.state import State
 from reeltrace.streaming import arrivals, monitors, workers
 
 
+def adopt(run: Run, tables: str) -> None:
+    """Start a state from NAME.parquet tables, and lay the ledger and the index out for lookups."""
+    upkeep.adopt_tables(run, tables)
+    run.state.keep_guides(URL_LEDGER, FINGERPRINT_INDEX)
+
+
+def create_index(run: Run, entries: str) -> None:
+    """Store a Parquet table of labels and their hashes as the index, unless there is one."""
+    index_service.create_index(run, FINGERPRINT_INDEX.read(run.spark, entries))
+
+
+def look_up(run: Run, paths: list[str]) -> None:
+    """Print the index entry, if any, that each of some media files matches."""
+    named = day_rows(run.spark, "file_path STRING", [(qualified(run.spark, path),) for path in dict.fromkeys(paths)])
+    _print(index_service.look_up(run, measured(named.selectExpr("*", f"{file_location('file_path')} AS location"))))
+
+
+def trace(run: Run, keys: list[str]) -> None:
+    """Print the state of some records, and the history of their names, digests and labels."""
+    _print(enquiries.trace_records(run.ledger, day_rows(run.spark, "ad_idc STRING", [(key,) for key in keys])))
+
+
 def adopt_database(run: Run, tables: str, placeholder: str | None) -> None:
     """Start a state from NAME.parquet dumps of the five ledgers in their database form."""
     dumps = {table: run.spark.read.parquet(f"{tables}/{table.name}.parquet") for table in LEDGERS}
@@ -91,6 +120,8 @@ def monitor(run: Run, every: str | None, max_files: int | None) -> None:
 
 OPTIONS = {
     "tables": {"required": True, "help": "folder of NAME.parquet tables"},
+    "entries": {"required": True, "help": "Parquet table with a label and hashes in each row"},
+    "keys": {"required": True, "nargs": "+", "metavar": "AD_IDC"},
     "day": {"required": True, "metavar": "yyyyMMdd"},
     "days": {"nargs": "+", "type": parse_day, "metavar": "yyyyMMdd", "help": "default: all days"},
     "log": {"required": True, "help": "Parquet log of matcher calls"},
@@ -112,13 +143,14 @@ OPTIONS = {
     "first_held_out_day": {"required": True, "type": parse_day, "metavar": "yyyyMMdd"},
 }
 JOBS = {
-    "adopt": (upkeep.adopt_tables, "tables"),
+    "adopt": (adopt, "tables"),
     "adopt-database": (adopt_database, "tables", "placeholder"),
     "compact": (upkeep.compact,),
     "merge-labels": (upkeep.merge_duplicate_labels, "percent"),
     "daily-cycle": (cycle.daily_cycle,),
     "feed-to-report": (cycle.feed_to_report,),
     "daily-input": (imports.daily_input,),
+    "import-beside-workers": (side_by_side.import_beside_workers,),
     "load-feeds": (imports.load_all_feeds,),
     "import-files": (imports.import_files, "paths", "given_day"),
     "resolve": (resolution.resolve_urls,),
@@ -127,12 +159,17 @@ JOBS = {
     "dispatch-match-retries": (dispatch.dispatch_match_retries,),
     "requeue": (dispatch.requeue_stalled_tasks,),
     "download": (resolution.download_claimed_urls,),
+    "resume-downloads": (resumption.resume_partial_downloads,),
     "hand-off": (handoff.hand_off_media, "store_root", "extractor"),
     "match": (resolution.match_downloaded_urls,),
     "merge-matcher-log": (merge_matcher_log, "log"),
     "ingest": (ingestion.ingest_creatives,),
     "ingest-day": (ingestion.rerun_day, "day"),
     "rebuild-index": (ingestion.rebuild_index,),
+    "create-index": (create_index, "entries"),
+    "serve-index": (index_service.serve_media_store,),
+    "look-up": (look_up, "paths"),
+    "trace": (trace, "keys"),
     "backfill": (backfill.backfill_unmatched,),
     "propagate-labels": (backfill.propagate_creative_labels,),
     "daily-return": (delivery.daily_return,),
@@ -155,9 +192,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     given = parser.parse_args(arguments)
     job, *options = JOBS[given.job]
     run = _run(build_session(), given)
+    if job not in (adopt, look_up, trace):
+        run.state.keep_guides(URL_LEDGER, FINGERPRINT_INDEX)
     try:
         result = run.state.retrying(partial(job, run, **{option: getattr(given, option) for option in options}))
-    except ingestion.DayRefused as refusal:
+    except (ingestion.DayRefused, IndexUnavailable) as refusal:
         parser.exit(1, f"{refusal}\n")
     if isinstance(result, Delivered) and result.failed:
         parser.exit(1, "".join(f"{day} failed: {error}\n" for day, error in sorted(result.failed.items())))
@@ -172,6 +211,7 @@ def _parser() -> argparse.ArgumentParser:
     common.add_argument("--as-of", type=_instant, help="ISO run time, UTC unless it says otherwise; default: now")
     common.add_argument("--settings", type=Path, help="TOML file that overrides rules and limits")
     common.add_argument("--responses", help="Parquet store of landed responses; default: fetch from the hosts")
+    common.add_argument("--per-host", type=int, default=Fetcher.per_host, help="transfers from one host at a time")
     plug_in = {"type": pkgutil.resolve_name, "metavar": "MODULE:FUNCTION"}
     common.add_argument("--transfer", help="fetches a URL; default: HTTP, unless --responses is given", **plug_in)
     common.add_argument("--decoder", help="gives a file's frame signatures; default: files hold them", **plug_in)
@@ -186,6 +226,12 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _print(answers: DataFrame) -> None:
+    """One JSON line for each of the few rows that the command line asked for."""
+    for (line,) in answers.selectExpr("to_json(struct(*), map('ignoreNullFields', 'false'))").collect():
+        print(line)
+
+
 def _instant(text: str) -> datetime:
     moment = datetime.fromisoformat(text)
     return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
@@ -198,7 +244,7 @@ def _run(spark: SparkSession, given: argparse.Namespace) -> Run:
         as_of=given.as_of or datetime.now(UTC),
         inbox=Inbox(spark, given.inbox or f"{given.state}/inbox"),
         outbox=given.outbox or f"{given.state}/outbox",
-        fetcher=Fetcher(landed, given.transfer or (None if given.responses else HttpTransfer())),
+        fetcher=Fetcher(landed, given.transfer or (None if given.responses else HttpTransfer()), given.per_host),
         extractor=decoded_by(given.decoder) if given.decoder else signature_text,
         settings=Settings.from_mapping(tomllib.loads(given.settings.read_text()) if given.settings else {}),
         media_root=given.media,

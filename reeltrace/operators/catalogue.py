@@ -16,7 +16,14 @@ from itertools import count
 from pyspark.sql import DataFrame
 
 from reeltrace.operators.first_come import CLAIMS_PER_BLOCK, CONTESTED, FREE, TAKEN, sweep
-from reeltrace.operators.similarity import FILES_PER_CROWD, feature_sets, overlaps, probes_of, rank_scenes
+from reeltrace.operators.similarity import (
+    FILES_PER_CROWD,
+    feature_sets,
+    index_overlaps,
+    overlaps,
+    probes_of,
+    rank_scenes,
+)
 from reeltrace.operators.skew import first_rows, having, lacking, lookup, shortlist
 from reeltrace.runtime import cut, cut_measuring, exprs, spill, union_all
 from reeltrace.settings import MatchRule
@@ -25,6 +32,7 @@ _FIRST_FRONT = 16
 # The results of so many passes are stored as one table, which keeps the final plan small.
 _UNITED_PASSES = 32
 _ENTRY_PRECEDES = "(entry_turn IS NULL OR entry_turn < turn)"
+_BEST_IN_TURN = "array_min(filter(_options, option -> option.since IS NULL OR option.since < turn))"
 
 
 def match_or_register(
@@ -62,8 +70,7 @@ def match_or_register(
     choices = per_content.selectExpr(
         "file_md5", f"array_compact(concat(array(indexed, {itself}), coalesce(added, array()))) AS _options"
     )
-    best = "array_min(filter(_options, option -> option.since IS NULL OR option.since < turn))"
-    chosen = lookup(arrivals, choices, "file_md5").selectExpr("*", f"{best} AS _best")
+    chosen = lookup(arrivals, choices, "file_md5").selectExpr("*", f"{_BEST_IN_TURN} AS _best")
     return chosen.selectExpr(
         "* EXCEPT (_options, _best)",
         "IF(_options IS NULL, NULL, _best IS NULL) AS registered",
@@ -72,10 +79,26 @@ def match_or_register(
     )
 
 
-def new_entries(labelled: DataFrame, fingerprints: DataFrame) -> DataFrame:
-    """The index rows for the arrivals that registered."""
-    registered = labelled.where("registered").selectExpr("file_md5", "label")
-    return fingerprints.join(shortlist(registered), "file_md5").selectExpr("label", "hashes")
+def match_in_turn(
+    arrivals: DataFrame, fingerprints: DataFrame, index: DataFrame, rule: MatchRule = MatchRule()
+) -> DataFrame:
+    """Add the best ``label`` and its ``n_shared``, or nulls, to arrivals that never register.
+
+    An entry counts for the arrivals whose ``turn`` comes after its ``since``, and for all if that is null.
+    """
+    samples = having(fingerprints.select("file_md5", "hashes"), arrivals, "file_md5")
+    sets = feature_sets(samples, index.selectExpr("struct(label, since) AS label", "hashes"), rule.entry_percent)
+    hits = index_overlaps(sets, rule).selectExpr("s.file_md5", "struct(-n_shared AS rank, e.label.*) AS option")
+    always, later = "min(option) FILTER (WHERE option.since IS NULL)", "IF(option.since IS NULL, NULL, option)"
+    choices = hits.groupBy("file_md5").agg(*exprs(f"array_append(collect_list({later}), {always}) AS _options"))
+    chosen = lookup(arrivals, choices, "file_md5").selectExpr("*", f"{_BEST_IN_TURN} AS _best")
+    return chosen.selectExpr("* EXCEPT (_options, _best)", "_best.label", "-_best.rank AS n_shared")
+
+
+def new_entries(labelled: DataFrame, fingerprints: DataFrame, *more: str) -> DataFrame:
+    """The index rows for the arrivals that registered, with ``more`` of their columns."""
+    registered = labelled.where("registered").selectExpr("file_md5", "label", *more)
+    return fingerprints.join(shortlist(registered), "file_md5").select(*registered.columns[1:], "hashes")
 
 
 def _hits_on_entries(sets: DataFrame, rule: MatchRule, crowd: int, block: int) -> DataFrame:

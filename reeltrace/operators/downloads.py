@@ -14,7 +14,7 @@ from reeltrace.functions.layout import response_path, storable_name, task_folder
 from reeltrace.functions.sql import once
 from reeltrace.functions.statuses import IS_OWNER
 from reeltrace.functions.urls import fallback_url
-from reeltrace.operators.skew import first_rows, lacking, lookup, pick
+from reeltrace.operators.skew import lacking, lookup, pick
 from reeltrace.runtime import cut, cut_measuring, exprs, spill, union_all
 from reeltrace.schemas import RESPONSES
 from reeltrace.settings import DownloadRule
@@ -24,8 +24,6 @@ from reeltrace.sources.media import MediaStore
 
 NAME = ("file_name", "domain")
 
-_TASKS_PER_LANE = 1_000
-
 
 def is_reusable(rule: DownloadRule) -> str:
     """SQL that is true if a row's name and publisher say enough to stand for its content."""
@@ -75,7 +73,7 @@ def fetch_each(rows: DataFrame, fetcher: Fetcher, store: MediaStore) -> DataFram
     urls, known = rows.selectExpr("url").distinct(), fetcher.known(rows.sparkSession)
     responses, path = pick(known, urls, "url"), response_path("url")
     if fetcher.transfer is not None:
-        lanes = lacking(urls, known, "url").selectExpr(f"array(struct(array(url) AS urls, {path} AS file_path)) tasks")
+        lanes = lacking(urls, known, "url").selectExpr("md5(url) AS lane", "url AS turn", "url", f"{path} AS file_path")
         responses = responses.unionByName(fetcher.fetch(lanes, store))
     responses = cut(responses.selectExpr("*", f"IF(exit_code = 0 AND file_size > 0, {path}, NULL) AS file_path"))
     store.put(responses.where("file_path IS NOT NULL"))
@@ -189,14 +187,14 @@ def _new_owners(tried: DataFrame, rule: DownloadRule) -> DataFrame:
 
 
 def _lanes(pending: DataFrame, rule: DownloadRule) -> DataFrame:
-    """Lists of tasks to try in order until one works.
+    """The addresses to try, in lanes that each end at their first success.
 
-    A name has a single lane, so nothing is fetched for a task that can reuse. While the name goes on failing, each
-    wave feeds its lane the next tasks.
+    A name has a single lane, so nothing is fetched for a task that can reuse. Other tasks share a lane only with those
+    that have the same addresses.
     """
-    reusable, earliest = is_reusable(rule), exprs("min(turn) AS turn", "min_by(untried, turn) AS task")
-    addresses = pending.where(reusable).groupBy(*NAME, "untried.urls").agg(*earliest)
-    in_order = exprs("sort_array(collect_list(struct(place, task))).task AS tasks")
-    lanes = first_rows(addresses, NAME, "turn", _TASKS_PER_LANE).groupBy(*NAME).agg(*in_order)
-    singles = pending.where(f"{reusable} IS NOT TRUE").groupBy("untried.urls").agg(*earliest)
-    return lanes.select("tasks").union(singles.selectExpr("array(task)"))
+    identity = f"IF({is_reusable(rule)}, to_json(struct({', '.join(NAME)})), to_json(untried.urls))"
+    addresses = pending.selectExpr(
+        f"md5({identity}) AS lane", "turn", "untried.file_path", "posexplode(untried.urls) AS (choice, url)"
+    )
+    earliest = exprs("min(struct(turn, choice)) AS turn", "min_by(file_path, turn) AS file_path")
+    return addresses.groupBy("lane", "url").agg(*earliest)

@@ -24,7 +24,8 @@ def file_verdicts(
     """Give each parsed file a ``verdict``, as if files were loaded singly by ``day_order`` and name.
 
     A file loads whole or not at all, and a rejected file reserves no keys. ``item`` rises
-    in that order. ``parsed`` is read several times, so it should be stored.
+    in that order. ``parsed`` is read several times, so it should be stored. ``ledger`` need hold only the rows
+    whose keys occur in it.
     """
     keys = parsed.groupBy("ad_idc", *FILE).agg(*exprs("count(ad_idc) AS n", "count(damage) AS n_damaged"))
     known = parsed.join(ledger.selectExpr("ad_idc"), "ad_idc", "semi").selectExpr(*FILE, "true AS known")

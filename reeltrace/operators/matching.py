@@ -20,6 +20,8 @@ from reeltrace.sources.media import MediaStore
 
 # From located files to the stored output of an extractor, a row for each digest.
 Fingerprinter = Callable[[DataFrame], DataFrame]
+# All entries, or a way to get those that could match some fingerprints under a rule.
+Index = DataFrame | Callable[[DataFrame, MatchRule], DataFrame]
 
 # What a plug-in matcher reports: its exit codes, and the text that precedes a label in its output.
 INDEX_UNAVAILABLE = 201
@@ -55,7 +57,7 @@ def extracted_anew(files: DataFrame, extractor: Extractor = signature_text) -> D
 
 
 def label_files(
-    files: DataFrame, index: DataFrame, rule: MatchRule = MatchRule(), fingerprinter: Fingerprinter = extracted_anew
+    files: DataFrame, index: Index, rule: MatchRule = MatchRule(), fingerprinter: Fingerprinter = extracted_anew
 ) -> DataFrame:
     """Look the media store's files up, once for each digest. Each ``video_path`` gets its best match and a ``finding``.
 
@@ -64,7 +66,8 @@ def label_files(
     """
     fingerprints = fingerprinter(files)
     settled = fingerprints.where(f"outcome != '{EXTRACTOR_FAILED}'").selectExpr("file_md5", "true AS settled")
-    found = settled.join(best_matches(fingerprints, index, rule), "file_md5", "left")
+    entries = index if isinstance(index, DataFrame) else index(fingerprints, rule)
+    found = settled.join(best_matches(fingerprints, entries, rule), "file_md5", "left")
     finding = """CASE WHEN label IS NOT NULL THEN 'matched' WHEN sample_size > 0 THEN 'unmatched'
                       WHEN settled THEN 'invalid' ELSE 'failed' END AS finding"""
     return lookup(files, found, "file_md5").selectExpr(
@@ -76,7 +79,7 @@ def match(
     tasks: DataFrame,
     donors: DataFrame,
     store: MediaStore,
-    index: DataFrame,
+    index: Index,
     rule: MatchRule = MatchRule(),
     fingerprinter: Fingerprinter = extracted_anew,
 ) -> DataFrame:

@@ -11,10 +11,9 @@ from reeltrace.operators.matching import unmatched_digests
 from reeltrace.operators.merges import apply_labels
 from reeltrace.operators.skew import lookup
 from reeltrace.plans.bookkeeping import note_problems
-from reeltrace.plans.ingestion import register
 from reeltrace.plans.run import Run
 from reeltrace.runtime import cut
-from reeltrace.schemas import CREATIVE_LEDGER, FINGERPRINT_INDEX, URL_LEDGER
+from reeltrace.schemas import CREATIVE_LEDGER, URL_LEDGER
 
 JOB = "backfill_unmatched"
 
@@ -36,7 +35,7 @@ def backfill_unmatched(run: Run) -> DataFrame:
     files = run.media.named(waiting)
     fingerprints = run.fingerprints(files)
     arrivals = lookup(waiting, files.selectExpr("file_path AS video_path", "file_md5"), "video_path")
-    index = run.state.read(FINGERPRINT_INDEX)
+    index = run.index.near(fingerprints, run.settings.match)
     labelled = cut(match_or_register(arrivals, fingerprints, index, run.settings.match))
     outcomes = labelled.selectExpr(
         "ledger_md5 AS file_md5",
@@ -44,7 +43,7 @@ def backfill_unmatched(run: Run) -> DataFrame:
         "CASE WHEN registered THEN 'registered' WHEN NOT registered THEN 'matched' ELSE 'error' END AS outcome",
     )
     with run.state.commit() as commit:
-        register(commit, run, new_entries(labelled, fingerprints))
+        run.index.register(commit, new_entries(labelled, fingerprints), run.as_of)
         commit.update(URL_LEDGER, apply_labels(ledger, outcomes.where("label IS NOT NULL"), run.as_of))
         errors = labelled.where("label IS NULL")
         note_problems(commit, run, JOB, errors.selectExpr("turn.url_date", "ledger_md5", "turn.id", "'unreadable'"))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltrace.functions.layout import storable_name
-from reeltrace.functions.sql import literal
+from reeltrace.functions.sql import literal, one_of
 from reeltrace.operators.audits import outdated_results
 from reeltrace.operators.calendar import due_return_days, on_days
 from reeltrace.operators.skew import lookup
@@ -23,7 +23,7 @@ from reeltrace.plans.reports import URL_REPORT
 from reeltrace.plans.run import Run
 from reeltrace.runtime import cut, cut_measuring, union_all
 from reeltrace.schemas import RETURN_DAYS, URL_LEDGER, Table
-from reeltrace.sources.outbox import Delivered, Outbox
+from reeltrace.sources.outbox import LISTED_ENDING, Delivered, Outbox
 from reeltrace.sources.state import Commit, Conflict
 
 JOB = "daily_return"
@@ -68,27 +68,33 @@ def daily_return(run: Run) -> Delivery:
 def redeliver_stale(run: Run) -> Delivered:
     """Send again just the delivered files whose URLs changed after their export, as by a backfill.
 
-    Other files keep their bytes and their manifest lines. A failed day keeps its old times, so it stays stale.
+    Other files keep their bytes and their manifest lines. A failed day keeps its old times, so it stays stale. A day
+    fails too if a stale file that the customer collects isn't in its folder; its other files are still sent.
     """
-    started = run.epoch_now()
+    started, outbox = run.epoch_now(), Outbox(run.spark, run.outbox, URL_REPORT.root)
     outdated = outdated_results(run.state.read(URL_LEDGER), run.state.read(RETURN_DAYS))
     named = outdated.selectExpr("url_date AS day", "csv_file", f"{storable_name(URL_REPORT.name)} AS name")
     stale, stale_days = cut_measuring(named, "collect_set(day)")
 
     def deliver(days: list[date]) -> Delivered:
-        delivered = stale.join(Outbox(run.spark, run.outbox, URL_REPORT.root).listing(days), ["day", "name"], "semi")
+        delivered = stale.join(outbox.listing(days), ["day", "name"], "semi")
         wanted = cut(delivered.selectExpr("day AS url_date", "csv_file"))
         with URL_REPORT.render(lookup(_urls_of(run, days), wanted, "url_date", "csv_file", how="semi")) as export:
             return URL_REPORT.upload(export, run.outbox)
 
     done = day_by_day(sorted(stale_days), deliver)
-    settled = [day for day in stale_days if day not in done.failed]
+    reached = [day for day in stale_days if day not in done.failed]
+    expected = stale.where(f"endswith(name, '{LISTED_ENDING}') AND {one_of('day', reached)}")
+    lost, lacking = cut_measuring(expected.join(outbox.listing(reached), ["day", "name"], "anti"), "collect_set(day)")
+    failed = done.failed | dict.fromkeys(lacking, "a stale file isn't in the delivery folder")
+    settled = [day for day in done.days if day not in failed]
     times = [(day, *(started, run.epoch_now()) * 2) for day in settled]
     with run.state.commit() as commit:
         columns = "daily DATE, ex_start BIGINT, ex_end BIGINT, ul_start BIGINT, ul_end BIGINT"
         record_days(commit, run, RETURN_DAYS, settled, day_rows(run.spark, columns, times))
-        _alert(commit, run, done.days, done.failed)
-    return done
+        _alert(commit, run, settled, failed)
+        note_problems(commit, run, JOB, lost.selectExpr("day", "name", "bigint(NULL)", "'not_in_delivery_folder'"))
+    return Delivered(done.published, settled, failed)
 
 
 def day_by_day(days: list[date], deliver: Callable[[list[date]], Delivered]) -> Delivered:

@@ -21,6 +21,7 @@ from reeltrace.runtime import concurrently, cut, exprs, qualified, union_all
 from reeltrace.schemas import INPUT_DAYS, URL_LEDGER
 from reeltrace.sources.contents import file_location
 from reeltrace.sources.feeds import day_in_name, feed_records, parse_feeds, unreadable_feeds
+from reeltrace.sources.guides import RECORD
 from reeltrace.sources.state import Commit
 
 JOB = "daily_input"
@@ -170,13 +171,10 @@ def _load(
     expected: DataFrame | None = None,
     day: str = "folder_day",
 ) -> tuple[DataFrame, int]:
-    ledger = run.state.read(URL_LEDGER)
     parsed, previous_id = concurrently(
-        run.spark,
-        lambda: cut(parse_feeds(feed_files).hint("rebalance", *FILE, "csv_file_number")),
-        lambda: ledger.agg(F.expr("greatest(max(id), 0)")).first()[0],
+        run.spark, lambda: cut(parse_feeds(feed_files).hint("rebalance", *FILE, "csv_file_number")), run.ledger.last_id
     )
-    verdicts = file_verdicts(parsed, ledger, day_order)
+    verdicts = file_verdicts(parsed, run.ledger.find(RECORD, parsed), day_order)
     commit.append(URL_LEDGER, new_ledger_rows(parsed, verdicts, previous_id, run.as_of, day))
 
     rejected = verdicts.where("verdict != 'loaded'").selectExpr(day, "csv_file", "bigint(NULL)", "verdict")

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from reeltrace.functions.layout import CREATIVE_ROOT, LOCAL_COPY_ROOT, day_path
-from reeltrace.functions.sql import literal, literals, one_of
+from reeltrace.functions.sql import literals, one_of
 from reeltrace.functions.statuses import CREATIVE_FAILURES
 from reeltrace.functions.text import content_id
 from reeltrace.operators.calendar import closed_creative_days, due_creative_days, parse_day
@@ -16,12 +16,14 @@ from reeltrace.operators.catalogue import match_or_register, new_entries
 from reeltrace.operators.creatives import gate_days, verify_creatives
 from reeltrace.operators.fingerprints import content_fingerprints
 from reeltrace.operators.merges import upsert
-from reeltrace.operators.skew import pick, shortlist
 from reeltrace.plans.bookkeeping import day_rows, note_problems, raise_alerts, record_days
+from reeltrace.plans.delivery import day_by_day
 from reeltrace.plans.reports import CREATIVE_REPORT
 from reeltrace.plans.run import Run
-from reeltrace.runtime import cut, cut_measuring
+from reeltrace.runtime import cut
 from reeltrace.schemas import CREATIVE_DAYS, CREATIVE_LEDGER, FINGERPRINT_INDEX, Table
+from reeltrace.sources.index import stamped
+from reeltrace.sources.outbox import Delivered
 from reeltrace.sources.state import Commit
 
 JOB = "ingest_creatives"
@@ -63,7 +65,8 @@ def rerun_open_days(run: Run) -> DataFrame:
 def ingest_days(run: Run, days: Sequence[date], gated: bool = True, finishes: str | None = None) -> DataFrame:
     """Verify, match or register, gate and report the creatives of some days, in the order given.
 
-    Index, ledgers and alerts change in one commit, after the reports are out. A held day still registers.
+    Index, ledgers and alerts change in one commit, after the reports are out. A held day still registers. So does one
+    whose report can't be published: it is alerted and stays due, and holds up no other.
     """
     if not days:
         return _RESULTS.empty(run.spark)
@@ -76,22 +79,30 @@ def ingest_days(run: Run, days: Sequence[date], gated: bool = True, finishes: st
     listed = {day.video_date: day.n_files for day in verdicts}
     released = [day.video_date for day in verdicts if not (gated and day.held)]
 
+    def publish(chosen: list[date]) -> Delivered:
+        report = results.where(one_of("video_date", chosen)).selectExpr("*", "position AS id")
+        with CREATIVE_REPORT.render(report) as export:
+            return CREATIVE_REPORT.upload(export, run.outbox)
+
+    def close_days(commit: Commit) -> None:
+        blocked = day_by_day(released, publish).failed if released else {}
+        closed = [day for day in listed if day not in blocked]
+        records = [(day, listed[day], day in released, started, run.now()) for day in closed]
+        record_days(commit, run, CREATIVE_DAYS, closed, day_rows(run.spark, _DAY_RECORD, records))
+        kinds = dict.fromkeys(days, "list_missing") | dict.fromkeys(listed, "day_held")
+        kinds |= dict.fromkeys(released, "creatives_delivered") | dict.fromkeys(blocked, "report_error")
+        raise_alerts(commit, run, list(kinds.items()))
+        if finishes and not blocked:
+            run.finish(commit, finishes)
+
     with run.state.commit() as commit:
         stale = checked.where("stale").selectExpr("local_path AS file_path", "source_location AS location")
         commit.require(lambda: run.media.put(stale.distinct()))
-        register(commit, run, new_entries(results, fingerprints))
+        commit.require(lambda: close_days(commit))
+        run.index.register(commit, new_entries(results, fingerprints), run.as_of)
         _record_results(commit, run, results, listed)
-        if released:
-            report = results.where(one_of("video_date", released)).selectExpr("*", "position AS id")
-            commit.require(lambda: CREATIVE_REPORT.deliver(report, run.outbox))
-        records = [(day, count, day in released, started, run.now()) for day, count in listed.items()]
-        record_days(commit, run, CREATIVE_DAYS, listed, day_rows(run.spark, _DAY_RECORD, records))
-        kinds = dict.fromkeys(days, "list_missing") | dict.fromkeys(listed, "day_held")
-        raise_alerts(commit, run, list((kinds | dict.fromkeys(released, "creatives_delivered")).items()))
         failures = results.where(one_of("status", CREATIVE_FAILURES))
         note_problems(commit, run, JOB, failures.selectExpr("video_date", "filename", "number", "status"))
-        if finishes:
-            run.finish(commit, finishes)
     return _RESULTS.conform(results.selectExpr("*", f"{one_of('video_date', released)} AS released"))
 
 
@@ -103,27 +114,10 @@ def rebuild_index(run: Run) -> DataFrame:
     )
     labelled = cut(match_or_register(arrivals, contents, FINGERPRINT_INDEX.empty(run.spark), run.settings.match))
     with run.state.commit() as commit:
-        commit.replace(FINGERPRINT_INDEX, _stamped(run, new_entries(labelled, contents)))
+        commit.replace(FINGERPRINT_INDEX, stamped(new_entries(labelled, contents), run.as_of))
     return labelled.selectExpr("file_md5", "IF(registered, 'insert_ok', 'dna_ok') AS status", "label", "n_shared")
 
 
-def register(commit: Commit, run: Run, entries: DataFrame) -> None:
-    """Add entries to the index. One whose label is there already becomes a single entry with the features of both."""
-    index = run.state.read(FINGERPRINT_INDEX)
-    namesakes, count = cut_measuring(pick(index.selectExpr("label", "hashes AS older"), entries, "label"), "count(*)")
-    if not count:
-        commit.append(FINGERPRINT_INDEX, _stamped(run, entries))
-        return
-    both = "array_union(hashes, array_compact(coalesce(older, array()))) AS hashes"
-    merged = entries.join(namesakes, "label", "left").selectExpr("label", both)
-    others = index.join(shortlist(namesakes.select("label")), "label", "anti")
-    commit.replace(FINGERPRINT_INDEX, others.unionByName(_stamped(run, merged)))
-
-
-def _stamped(run: Run, entries: DataFrame) -> DataFrame:
-    return entries.selectExpr("*", f"{literal(run.as_of)} AS registered_at")
-
-
 def _open_days(run: Run, days: Collection[date]) -> list[date]:
     closed = closed_creative_days(run.state.read(CREATIVE_DAYS).where(one_of("video_date", days)))
     return sorted(set(days) - {day for (day,) in closed.collect()})
@@ -135,7 +129,8 @@ def _label(run: Run, checked: DataFrame, fingerprints: DataFrame, days: Sequence
         f"shiftleft(array_position(array({literals(days)}), video_date), 40) + number AS turn",
         f"{content_id('file_md5')} AS own_label",
     )
-    labelled = match_or_register(arrivals, fingerprints, run.state.read(FINGERPRINT_INDEX), run.settings.match)
+    rule = run.settings.match
+    labelled = match_or_register(arrivals, fingerprints, run.index.near(fingerprints, rule), rule)
     return labelled.selectExpr(
         "* EXCEPT (turn, own_label, location, source_location)",
         "label AS match_meta",

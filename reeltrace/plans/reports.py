@@ -68,7 +68,8 @@ class Report:
             return replace(export, slices=export.slices.where(one_of("file.day", days))).publish(target, strict=False)
 
         rendered = [day for (day,) in export.slices.selectExpr("file.day").distinct().collect()]
-        return Outbox(export.slices.sparkSession, target, self.root).deliver(rendered, write, announce)
+        names = export.slices.selectExpr("file.day", "substring_index(file.path, '/', -1) AS name")
+        return Outbox(export.slices.sparkSession, target, self.root).deliver(rendered, names, write, announce)
 
     def read(self, published: DataFrame, target: str) -> DataFrame:
         """The records of published files, each with its ``file`` and ``record_no``."""

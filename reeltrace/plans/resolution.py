@@ -15,7 +15,7 @@ from reeltrace.operators.fingerprints import EXTRACTOR_FAILED
 from reeltrace.operators.matching import classify_runs, ledger_donors, match, run_outcomes
 from reeltrace.operators.merges import apply_downloads, apply_matches, claim
 from reeltrace.operators.similarity import best_matches
-from reeltrace.operators.skew import lookup, pick
+from reeltrace.operators.skew import lookup
 from reeltrace.operators.tasks import MATCH_QUEUE, match_body
 from reeltrace.operators.worklists import (
     due_download_retry,
@@ -24,9 +24,10 @@ from reeltrace.operators.worklists import (
     newest_day,
     retry_horizon,
 )
+from reeltrace.plans.digests import digested_files
 from reeltrace.plans.run import Run
 from reeltrace.runtime import concurrently, cut, union_all
-from reeltrace.schemas import FINGERPRINT_INDEX, MERGED_RUNS, RESPONSES, UNKNOWN_RUNS, URL_LEDGER
+from reeltrace.schemas import MERGED_RUNS, RESPONSES, UNKNOWN_RUNS, URL_LEDGER
 from reeltrace.sources.fetching import Fetcher
 
 JOB = "resolve_urls"
@@ -88,17 +89,21 @@ def prefetch(run: Run) -> DataFrame:
 
 
 def extract_features(run: Run) -> DataFrame:
-    """Make sure that every stored content outside the index has features, and return them or why it has none."""
-    labelled = run.media.below().where("file_md5 IS NOT NULL").selectExpr("*", f"{content_id('file_md5')} AS label")
-    files = cut(lookup(cut(labelled), run.state.read(FINGERPRINT_INDEX).select("label"), "label", how="anti"))
+    """Make sure that every stored content outside the index has features, and return them or why it has none.
+
+    A file that hasn't changed since the last call isn't opened.
+    """
+    labelled = _readable_files(run).selectExpr("*", f"{content_id('file_md5')} AS label")
+    files = cut(lookup(labelled, run.index.entries().select("label"), "label", how="anti"))
     described = files.select("file_md5").distinct().join(run.fingerprints(files), "file_md5", "left")
     return described.fillna({"outcome": EXTRACTOR_FAILED})
 
 
 def label_store(run: Run) -> DataFrame:
     """The best index entry, if any, of every stored file that has a fingerprint. Stored features are reused."""
-    files = cut(run.media.below().where("file_md5 IS NOT NULL").select("file_path", "file_md5", "location"))
-    best = best_matches(run.fingerprints(files), run.state.read(FINGERPRINT_INDEX), run.settings.match)
+    files, rule = _readable_files(run), run.settings.match
+    fingerprints = run.fingerprints(files)
+    best = best_matches(fingerprints, run.index.near(fingerprints, rule), rule)
     return lookup(files, best, "file_md5", how="inner").drop("file_md5", "location")
 
 
@@ -107,7 +112,7 @@ def merge_matcher_runs(run: Run, matcher_results: DataFrame) -> None:
     seen = union_all(run.state.read(table).selectExpr("run_id") for table in (MERGED_RUNS, UNKNOWN_RUNS))
     runs = classify_runs(matcher_results).where("outcome != 'extracted'").distinct().join(seen, "run_id", "anti")
     runs = cut(runs)
-    rows = cut(pick(run.state.read(URL_LEDGER), run_outcomes(runs), "id"))
+    rows = cut(run.ledger.with_ids(run_outcomes(runs)))
     placed = lookup(runs, rows.selectExpr("id AS url_id", "true AS known"), "url_id")
     with run.state.commit() as commit:
         commit.update(URL_LEDGER, apply_matches(rows, run_outcomes(runs), run.as_of))
@@ -125,7 +130,12 @@ def store_files(run: Run, outcomes: DataFrame) -> None:
 
 def match_tasks(run: Run, tasks: DataFrame, donors: DataFrame) -> DataFrame:
     """Settle match tasks against the media store and the index as they are now."""
-    return match(tasks, donors, run.media, run.state.read(FINGERPRINT_INDEX), run.settings.match, run.fingerprints)
+    return match(tasks, donors, run.media, run.index.near, run.settings.match, run.fingerprints)
+
+
+def _readable_files(run: Run) -> DataFrame:
+    described = digested_files(run.state, run.media)
+    return described.where("file_md5 IS NOT NULL").select("file_path", "file_md5", "location")
 
 
 def _store_fetched(run: Run, outcomes: DataFrame) -> None:

@@ -12,12 +12,15 @@ from typing import Concatenate
 from pyspark.sql import DataFrame, SparkSession
 
 from reeltrace.operators.fingerprints import EXTRACTOR_FAILED, Extractor, file_fingerprints, signature_text
-from reeltrace.operators.skew import lookup, picker
+from reeltrace.operators.narrowing import Wanted
+from reeltrace.operators.skew import lookup
 from reeltrace.runtime import qualified
 from reeltrace.schemas import FEATURES, MEDIA_FILES
 from reeltrace.settings import Settings
 from reeltrace.sources.fetching import Fetcher
 from reeltrace.sources.inbox import Inbox
+from reeltrace.sources.index import StoredIndex
+from reeltrace.sources.ledger import Ledger
 from reeltrace.sources.media import MediaStore
 from reeltrace.sources.state import Commit, State
 
@@ -55,6 +58,14 @@ class Run:
         packed = self.state.read(MEDIA_FILES) if self.state.folders(MEDIA_FILES) else None
         return MediaStore(self.spark, qualified(self.spark, self.media_root or f"{self.state.root}/media"), packed)
 
+    @property
+    def ledger(self) -> Ledger:
+        return Ledger(self.state)
+
+    @property
+    def index(self) -> StoredIndex:
+        return StoredIndex(self.state)
+
     def now(self) -> datetime:
         """``as_of`` plus the time that the run has taken so far, for recording how long stages take."""
         return self.as_of + timedelta(seconds=time.monotonic() - self._started)
@@ -74,12 +85,12 @@ class Run:
 
         Nothing is stored, or returned, for a digest on which the extractor fails, so the next run tries it again.
         """
-        among_wanted = picker(files, "file_md5")
-        unknown = lookup(files, among_wanted(self.state.read(FEATURES).select("file_md5")), "file_md5", how="anti")
+        wanted = Wanted(files, "file_md5")
+        unknown = lookup(files, self.state.find(FEATURES, wanted).select("file_md5"), "file_md5", how="anti")
         extracted = file_fingerprints(unknown, self.extractor)
         with self.state.commit() as commit:
             commit.append(FEATURES, extracted.where(f"outcome != '{EXTRACTOR_FAILED}'"))
-        return among_wanted(self.state.read(FEATURES))
+        return self.state.find(FEATURES, wanted)
 
 
 def retried[**Options, Result](

@@ -45,7 +45,8 @@ def upload_staged(run: Run, days: Iterable[date] | None, staging: str, destinati
     source, target = (Outbox(run.spark, folder, URL_REPORT.root) for folder in (staging, destination))
 
     def upload(chosen: list[date]) -> Delivered:
-        return target.deliver(chosen, lambda healthy: _compress(staged_files(source, healthy), target))
+        names = staged_files(source, chosen).selectExpr("day", "uploaded_name AS name")
+        return target.deliver(chosen, names, lambda healthy: _compress(staged_files(source, healthy), target))
 
     waiting = sorted([*staged.days, *(day for day, status in statuses.items() if status != "upload_ok")])
     started, done = run.epoch_now(), day_by_day(waiting, upload)

@@ -12,7 +12,7 @@ from reeltrace.functions.sql import literal
 from reeltrace.operators.catalogue import match_or_register
 from reeltrace.operators.database_form import as_text, typed
 from reeltrace.operators.merges import apply_labels
-from reeltrace.operators.skew import lookup, shortlist
+from reeltrace.operators.skew import lookup
 from reeltrace.plans.run import Run
 from reeltrace.runtime import cut_measuring, qualified, union_all
 from reeltrace.schemas import (
@@ -77,7 +77,7 @@ def merge_duplicate_labels(run: Run, percent: int = MatchRule.sample_percent) ->
     renames = merged.selectExpr("label AS match_meta", "kept_label AS label")
     stamped = merged.selectExpr("*", f"{literal(run.as_of)} AS merged_at")
     with run.state.commit() as commit:
-        commit.replace(FINGERPRINT_INDEX, index.join(shortlist(merged.select("label")), "label", "anti"))
+        commit.remove(FINGERPRINT_INDEX, merged)
         for ledger in (URL_LEDGER, CREATIVE_LEDGER):
             commit.update(ledger, apply_labels(run.state.read(ledger), renames, run.as_of, key="match_meta"))
         commit.replace(STREAM_DONORS, _renamed(run.state.read(STREAM_DONORS), "match_meta", merged))
@@ -86,11 +86,10 @@ def merge_duplicate_labels(run: Run, percent: int = MatchRule.sample_percent) ->
 
 
 def compact(run: Run) -> None:
-    """Rewrite the ledgers, the index, the features and the logs into few files, and log the unused folders."""
+    """Merge the small folders of the ledgers, the index, the features and the logs, and log the unused folders."""
     with run.state.commit() as commit:
         for table in GROWING_TABLES:
-            if len(run.state.folders(table)) > 1:
-                commit.replace(table, run.state.read(table))
+            commit.compact(table)
     for folder in run.state.unused_folders():
         _log.info("no longer used: %s", folder)
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reeltrace.functions.statuses import LACKS_FILE
 from reeltrace.operators.downloads import download, is_reusable, ledger_owners, try_fallbacks, with_owner
-from reeltrace.plans import handoff, resolution
+from reeltrace.plans import handoff, resolution, resumption
 from reeltrace.queries.snapshot import read, trial_run
 from reeltrace.runtime import scratch_folder
 from reeltrace.schemas import FETCH_RESPONSES, URL_LEDGER
@@ -65,3 +65,14 @@ def media_file_handoff(spark: SparkSession, tables: str) -> DataFrame:
     """Keep the claimed URLs' downloads and features as files, and give what each match task's path really holds."""
     tasks = handoff.hand_off_media(trial_run(spark, tables), scratch_folder(spark, "media"))
     return tasks.select("id", "outcome", "file_md5", "video_path", "opened_md5", "opened_size", "n_hashes")
+
+
+def resume_partial_downloads(spark: SparkSession, tables: str) -> DataFrame:
+    """Go on with every failed download from the bytes that it has, and give what came and the row that it left."""
+    run = trial_run(spark, tables)
+    outcomes = resumption.resume_partial_downloads(run)
+    received = outcomes.selectExpr("id", "resumed_from", "file_size - resumed_from AS n_received")
+    stored = run.state.read(URL_LEDGER).selectExpr(
+        "id", "file_size", "status", "IF(status = 'download_success', file_md5, NULL) AS file_md5", "download_count"
+    )
+    return received.join(stored, "id")

@@ -30,3 +30,22 @@ SELECT w.id, reusable, o.id AS owner_id, o.file_md5, o.video_path, (w.url_date -
 FROM waiting w LEFT JOIN owners o
   ON if(reusable, w.file_name, NULL) = o.file_name AND w.domain = o.domain AND w.url_date <= o.url_date + 60
 QUALIFY row_number() OVER (PARTITION BY w.id ORDER BY o.id) = 1"""
+
+_STORABLE = "{0} NOT IN ('', '.', '..') AND strlen({0}) <= 255 AND NOT (contains({0}, '/') OR contains({0}, chr(0)))"
+
+RESUME_PARTIAL_DOWNLOADS = f"""
+WITH failed AS (
+    SELECT *, if({_STORABLE.format("csv_file")} AND {_STORABLE.format("file_name")},
+                 concat_ws('/', 'video', strftime(url_date, '%Y%m%d'), csv_file,
+                           floor(coalesce(csv_file_number, 0) / 10000)::BIGINT, id, file_name), NULL) AS file_path
+    FROM url_ledger WHERE status = 'download_failed'
+), resumed AS (
+    SELECT id, download_count, exit_code, coalesce(m.content, ''::BLOB) AS held,
+           held || coalesce(r.content[octet_length(held) + 1:], ''::BLOB) AS whole
+    FROM failed LEFT JOIN media_files m USING (file_path) LEFT JOIN fetch_responses r USING (url)
+)
+SELECT id, octet_length(held) AS resumed_from, octet_length(whole) - resumed_from AS n_received,
+       octet_length(whole) AS file_size,
+       if(exit_code = 0 AND file_size > 0, 'download_success', 'download_failed') AS status,
+       if(status = 'download_success', md5(whole), NULL) AS file_md5, coalesce(download_count, 0) + 1 AS download_count
+FROM resumed"""

@@ -78,7 +78,7 @@ def ledger_scan(spark: SparkSession, tables: str, days: date | Iterable[date] |
         return read_days(spark, table, f"{folder}/{table.name}", days).selectExpr(
             f"'{ledger}' AS ledger",
             "id",
-            f"{table.part} AS ledger_day",
+            f"{table.day} AS ledger_day",
             f"{number} AS item_no",
             f"{name} AS item_name",
             "status",

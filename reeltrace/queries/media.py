@@ -4,20 +4,29 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
+from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reeltrace.functions.sql import literal, literals
 from reeltrace.operators.blobs import copies
 from reeltrace.operators.families import families
 from reeltrace.operators.fingerprints import content_fingerprints, signature_text
 from reeltrace.operators.similarity import similar_pairs, sweep_thresholds
 from reeltrace.operators.sketches import common_features, likely_duplicates, likely_matches
-from reeltrace.plans import ingestion, resolution
-from reeltrace.queries.snapshot import read, trial_run
-from reeltrace.schemas import FINGERPRINT_INDEX, MEDIA_FILES
+from reeltrace.plans import index_service, ingestion, resolution
+from reeltrace.plans.digests import digested_files
+from reeltrace.queries.snapshot import TAKEN_AT, read, trial_run
+from reeltrace.runtime import cut
+from reeltrace.schemas import FINGERPRINT_INDEX, INDEX_ANSWERS, MEDIA_FILES
 from reeltrace.settings import MatchRule, Settings
 from reeltrace.sources.contents import located
+from reeltrace.sources.media import MediaStore
+from reeltrace.sources.state import State
+
+# When the jobs that keep up with the media store ran before the snapshot was taken.
+EARLIER_RUNS = (datetime(2024, 4, 23, tzinfo=UTC), datetime(2024, 4, 30, tzinfo=UTC))
 
 
 def blob_digest(spark: SparkSession, tables: str) -> DataFrame:
@@ -25,6 +34,14 @@ def blob_digest(spark: SparkSession, tables: str) -> DataFrame:
     return copies(read(spark, tables, MEDIA_FILES))
 
 
+def incremental_blob_digest(spark: SparkSession, tables: str) -> DataFrame:
+    """Keep the store's digests current over two runs, and give each file's with whether the second had to open it."""
+    run = trial_run(spark, tables)
+    arrived = read(spark, tables, MEDIA_FILES).where(f"modified_at < {literal(EARLIER_RUNS[-1])}")
+    digested_files(run.state, MediaStore.of(arrived))
+    return digested_files(run.state, run.media).select("file_path", "file_size", "file_md5", "opened")
+
+
 def fingerprint_extract(spark: SparkSession, tables: str) -> DataFrame:
     """Extract and store the features of each distinct content outside the index, or why it has none."""
     return resolution.extract_features(trial_run(spark, tables)).selectExpr(
@@ -51,6 +68,18 @@ def match_or_register(spark: SparkSession, tables: str) -> DataFrame:
     return ingestion.rebuild_index(trial_run(spark, tables))
 
 
+def serve_stored_index(spark: SparkSession, tables: str) -> DataFrame:
+    """Store the index once, let three separate runs answer the files that have arrived, and give all answers."""
+    run, times = trial_run(spark, tables, adopted=[MEDIA_FILES]), (*EARLIER_RUNS, TAKEN_AT)
+    index_service.create_index(run, read(spark, tables, FINGERPRINT_INDEX))
+    requests = cut(index_service.as_requests(run.media.below()))
+    for as_of in times:
+        run = replace(run, state=State(spark, run.state.root), as_of=as_of)
+        index_service.serve(run, requests.where(f"{as_of == TAKEN_AT} OR modified_at < {literal(as_of)}"))
+    run_no = f"int(array_position(array({literals(times)}), answered_at)) AS run_no"
+    return run.state.read(INDEX_ANSWERS).selectExpr("file_path", "kind", run_no, "outcome", "label", "n_shared")
+
+
 def near_duplicate_pairs(spark: SparkSession, tables: str) -> DataFrame:
     """All pairs of distinct contents that show the same creative."""
     return similar_pairs(_fingerprints(spark, tables, storable=False))

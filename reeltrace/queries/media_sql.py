@@ -20,6 +20,11 @@ WITH files AS (
 SELECT *, {_CONTENT_ID} AS content_id, nullif(count(file_md5) OVER (PARTITION BY file_md5), 0) AS n_copies
 FROM files"""
 
+INCREMENTAL_BLOB_DIGEST = """
+SELECT file_path, coalesce(octet_length(content), 0) AS file_size, md5(content) AS file_md5,
+       content IS NULL OR epoch_us(modified_at) >= epoch_us(TIMESTAMP '2024-04-30') AS opened
+FROM media_files"""
+
 FINGERPRINT_EXTRACT = f"""
 WITH {FINGERPRINTS},
 lists AS (

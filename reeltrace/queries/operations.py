@@ -9,13 +9,23 @@ from reeltrace.functions.layout import FEED_ROOT
 from reeltrace.functions.sql import one_of
 from reeltrace.functions.text import unpack_names
 from reeltrace.operators.calendar import listed_files, stage_times, work_calendar
-from reeltrace.plans import cycle, delivery, imports, ingestion
+from reeltrace.plans import backfill, cycle, delivery, enquiries, imports, ingestion, side_by_side
 from reeltrace.plans.reports import URL_REPORT
 from reeltrace.plans.run import Run
 from reeltrace.queries.exports import RESULT_FIELDS
 from reeltrace.queries.snapshot import TAKEN_AT, read, restore_feeds, restore_lists, trial_run
 from reeltrace.runtime import concurrently, union_all
-from reeltrace.schemas import ALERTS, CREATIVE_DAYS, FEED_FILES, INPUT_DAYS, LIST_LINES, RETURN_DAYS
+from reeltrace.schemas import (
+    ALERTS,
+    CREATIVE_DAYS,
+    FEED_FILES,
+    FINGERPRINT_INDEX,
+    INPUT_DAYS,
+    LIST_LINES,
+    RETURN_DAYS,
+    URL_LEDGER,
+)
+from reeltrace.sources.feeds import feed_records, parse_feeds
 
 
 def due_days(spark: SparkSession, tables: str) -> DataFrame:
@@ -49,7 +59,32 @@ def feed_to_report(spark: SparkSession, tables: str) -> DataFrame:
 
 def daily_cycle(spark: SparkSession, tables: str) -> DataFrame:
     """Run one full day of all jobs, and sum up the ledger that it leaves by feed day."""
-    return cycle.daily_cycle(trial_run(spark, tables))
+    run = trial_run(spark, tables)
+    run.state.keep_guides(URL_LEDGER, FINGERPRINT_INDEX)
+    return cycle.daily_cycle(run)
+
+
+def import_beside_workers(spark: SparkSession, tables: str) -> DataFrame:
+    """Import, download and match at the same time, and give every ledger row afterwards with the job that wrote it.
+
+    Lookups read the snapshot's media alone, so that no download of the same minute can change their answer.
+    """
+    run = trial_run(spark, tables)
+    shift = side_by_side.import_beside_workers(run, lookup_root=f"{run.state.root}/snapshot_media")
+    written = {"import": shift.imported.rows(run), "download": shift.downloads, "match": shift.matches}
+    writers = union_all(rows.selectExpr("id", f"'{job}' AS written_by") for job, rows in written.items())
+    stored = ("url_date", "status", "brother_id", "file_md5", "match_meta", "download_count", "query_count")
+    rows = run.state.read(URL_LEDGER).join(writers, "id", "left")
+    return rows.selectExpr("ad_idc", "IF(written_by = 'import', 0, id) AS old_id", "id", "written_by", *stored)
+
+
+def trace_records(spark: SparkSession, tables: str) -> DataFrame:
+    """Load the waiting feeds, spread the creatives' labels, and then trace every record key that a feed names."""
+    run = trial_run(spark, tables)
+    run.state.keep_guides(URL_LEDGER)
+    imports.load_all_feeds(run)
+    backfill.propagate_creative_labels(run)
+    return enquiries.trace_records(run.ledger, feed_records(parse_feeds(run.inbox.feeds())))
 
 
 def daily_alerts(spark: SparkSession, tables: str) -> DataFrame:

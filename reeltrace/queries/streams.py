@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reeltrace.functions.layout import CREATIVE_ROOT, FEED_ROOT
+from reeltrace.functions.statuses import AWAITS_DOWNLOAD, AWAITS_MATCH
+from reeltrace.operators.downloads import with_owner
+from reeltrace.operators.skew import lookup
 from reeltrace.operators.tasks import MATCH_QUEUE
 from reeltrace.plans.run import Run
 from reeltrace.queries.feeds import IMPORTED_COLUMNS
@@ -84,6 +87,17 @@ def stream_download_to_label(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def worker_reuse_lookup(spark: SparkSession, tables: str) -> DataFrame:
+    """For each URL in progress, the owner or donor that spares its worker the work, found by key and without a scan."""
+    run, ledger = trial_run(spark, tables), read(spark, tables, URL_LEDGER)
+    run.state.keep_guides(URL_LEDGER)
+    claimed, downloaded = ledger.where(AWAITS_DOWNLOAD), ledger.where(AWAITS_MATCH).select("id", "status", "file_md5")
+    owned = with_owner(claimed, workers.owners_for(run, claimed))
+    donors = workers.donors_for(run, downloaded).selectExpr("file_md5", "id AS donor_id", "match_meta")
+    by_name = owned.selectExpr("id", "status", "owner.id AS owner_id", "owner.file_md5")
+    return union_all([by_name, lookup(downloaded, donors, "file_md5")])
+
+
 def stream_matcher_results(spark: SparkSession, tables: str) -> DataFrame:
     """Follow the plug-in matcher's log, and give each URL's latest state."""
     run = trial_run(spark, tables)

@@ -18,3 +18,17 @@ SELECT d.message_id AS download_message_id, m.message_id AS match_message_id, ur
 FROM messages d JOIN messages m USING (url_id)
 WHERE d.queue_name IN ('download', 'download_retry') AND m.queue_name = 'match'
   AND epoch_us(m.sent_at) - epoch_us(d.sent_at) BETWEEN 0 AND 3600000000"""
+
+WORKER_REUSE_LOOKUP = """
+SELECT w.id, w.status, o.id AS owner_id, o.file_md5, NULL AS donor_id, NULL AS match_meta
+FROM (FROM url_ledger WHERE status = 'downloading') w
+LEFT JOIN (FROM url_ledger WHERE brother_id = id AND strlen(file_name) > 10 AND domain != '') o
+  ON w.file_name = o.file_name AND w.domain = o.domain AND w.url_date <= o.url_date + 60
+QUALIFY row_number() OVER (PARTITION BY w.id ORDER BY o.id) = 1
+UNION ALL
+SELECT id, status, NULL, file_md5, donor_id, label
+FROM url_ledger LEFT JOIN (
+    SELECT file_md5, min(id) AS donor_id, arg_min(match_meta, id) AS label
+    FROM url_ledger WHERE status = 'query_success' AND match_meta IS NOT NULL GROUP BY 1
+) USING (file_md5)
+WHERE status IN ('download_success', 'query')"""

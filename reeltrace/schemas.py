@@ -6,26 +6,38 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+# No partition of a ledger spans more ids than this, so it bounds what a change of one row rewrites.
+IDS_PER_RANGE = 2**17
+ID_RANGE = f"id DIV {IDS_PER_RANGE}"
+
+_MEGABYTE = 1024 * 1024
+
 
 @dataclass(frozen=True)
 class Table:
     """A declared schema. A table that is updated has a ``key``, and a ``part`` by which it is partitioned.
 
-    The number of parts follows the calendar or is fixed, whatever the traffic.
+    A ledger names its ``day`` column. A table that is searched by some columns is ``bucketed_by`` their hash, into
+    folders of about ``bucket_bytes``. Any number of writers may add to a ``shared`` table at once, because none
+    decides by what it holds.
     """
 
     name: str
     ddl: str
     key: tuple[str, ...] = ()
     part: str | None = None
+    day: str | None = None
+    bucketed_by: tuple[str, ...] = ()
+    bucket_bytes: int = 64 * _MEGABYTE
+    shared: bool = False
 
     @property
     def types(self) -> dict[str, str]:
         return dict(field.split() for field in self.ddl.split(","))
 
     def read(self, spark: SparkSession, *paths: str) -> DataFrame:
-        """Read Parquet files. A declared column that they lack is null."""
-        return spark.read.schema(self.ddl).parquet(*paths)
+        """Read Parquet files. A declared column that they lack is null, but a lost or damaged file is an error."""
+        return spark.read.schema(self.ddl).options(ignoreMissingFiles=False, ignoreCorruptFiles=False).parquet(*paths)
 
     def empty(self, spark: SparkSession) -> DataFrame:
         nulls = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.types.items())
@@ -44,14 +56,16 @@ URL_LEDGER = Table(
     file_size BIGINT, duration INT, video_path STRING, feature_dir STRING, query_count INT, match_meta STRING,
     created_at TIMESTAMP, updated_at TIMESTAMP, file_from_stream BOOLEAN, label_from_stream BOOLEAN""",
     key=("id",),
-    part="url_date",
+    part=f"concat(coalesce(string(url_date), 'none'), '_', {ID_RANGE})",
+    day="url_date",
 )
 CREATIVE_LEDGER = Table(
     "creative_ledger",
     """id BIGINT, status STRING, video_date DATE, video_path STRING, number BIGINT, file_size BIGINT,
     match_meta STRING, filename STRING, created_at TIMESTAMP, updated_at TIMESTAMP""",
     key=("id",),
-    part="video_date",
+    part=f"concat(coalesce(string(video_date), 'none'), '_', {ID_RANGE})",
+    day="video_date",
 )
 INPUT_DAYS = Table(
     "input_days",
@@ -69,10 +83,37 @@ CREATIVE_DAYS = Table(
     """id BIGINT, video_date DATE, num BIGINT, status BOOLEAN, started_at TIMESTAMP, ended_at TIMESTAMP,
     created_at TIMESTAMP, updated_at TIMESTAMP""",
 )
-FINGERPRINT_INDEX = Table("fingerprint_index", "label STRING, hashes ARRAY<STRING>, registered_at TIMESTAMP")
+URL_KEYS = Table(
+    "url_keys",
+    "key BIGINT, place STRING, first_id BIGINT",
+    bucketed_by=("key",),
+    bucket_bytes=4 * _MEGABYTE,
+    shared=True,
+)
+FINGERPRINT_INDEX = Table(
+    "fingerprint_index", "label STRING, hashes ARRAY<STRING>, registered_at TIMESTAMP", bucketed_by=("label",)
+)
+POSTINGS = Table(
+    "postings",
+    "feature BIGINT, label STRING, size INT",
+    bucketed_by=("feature",),
+    bucket_bytes=4 * _MEGABYTE,
+    shared=True,
+)
+INDEX_ANSWERS = Table(
+    "index_answers",
+    """file_path STRING, modified_at TIMESTAMP, kind STRING, outcome STRING, label STRING, n_shared INT,
+    answered_at TIMESTAMP""",
+    bucketed_by=("file_path",),
+)
 MERGED_LABELS = Table("merged_labels", "label STRING, kept_label STRING, n_shared INT, merged_at TIMESTAMP")
 MEDIA_FILES = Table("media_files", "file_path STRING, modified_at TIMESTAMP, content BINARY")
-FEATURES = Table("features", "file_md5 STRING, outcome STRING, n_frames INT, hashes ARRAY<STRING>")
+DIGESTS = Table(
+    "digests", "file_path STRING, modified_at TIMESTAMP, file_size BIGINT, file_md5 STRING", bucketed_by=("file_path",)
+)
+FEATURES = Table(
+    "features", "file_md5 STRING, outcome STRING, n_frames INT, hashes ARRAY<STRING>", bucketed_by=("file_md5",)
+)
 
 FEED_FILES = Table("feed_files", "csv_file STRING, folder_day DATE, modified_at TIMESTAMP, content BINARY")
 LIST_LINES = Table("list_lines", "root_dir STRING, folder_day DATE, line_no BIGINT, line_text STRING")
@@ -86,9 +127,11 @@ MATCHER_RESULTS = Table(
     "run_id BIGINT, url_id BIGINT, step STRING, exit_code INT, output_text STRING, finished_at TIMESTAMP",
 )
 
-ALERTS = Table("alerts", "alert_day DATE, kind STRING, audience STRING, raised_at TIMESTAMP")
+ALERTS = Table("alerts", "alert_day DATE, kind STRING, audience STRING, raised_at TIMESTAMP", shared=True)
 PROBLEMS = Table(
-    "problems", "job STRING, day DATE, subject STRING, position BIGINT, problem STRING, raised_at TIMESTAMP"
+    "problems",
+    "job STRING, day DATE, subject STRING, position BIGINT, problem STRING, raised_at TIMESTAMP",
+    shared=True,
 )
 QUARANTINE = Table(
     "quarantine",
@@ -114,9 +157,14 @@ MATCH_LOG = Table(
 STREAM_OWNERS = Table(
     "stream_owners",
     "id BIGINT, message_id BIGINT, file_name STRING, domain STRING, url_date DATE, file_md5 STRING, video_path STRING",
+    bucketed_by=("file_name", "domain"),
+    bucket_bytes=4 * _MEGABYTE,
 )
 STREAM_DONORS = Table(
-    "stream_donors", "message_id BIGINT, id BIGINT, file_md5 STRING, match_meta STRING, feature_dir STRING"
+    "stream_donors",
+    "message_id BIGINT, id BIGINT, file_md5 STRING, match_meta STRING, feature_dir STRING",
+    bucketed_by=("file_md5",),
+    bucket_bytes=4 * _MEGABYTE,
 )
 SENT_TASKS = Table(
     "sent_tasks", "message_id BIGINT, source STRING, queue_name STRING, sent_at TIMESTAMP, url_id BIGINT"
@@ -126,7 +174,7 @@ URL_MATCH_STATE = Table(
     """url_id BIGINT, n_attempts BIGINT, last_run_id BIGINT, last_outcome STRING, status STRING,
     match_meta STRING""",
     key=("url_id",),
-    part="pmod(shiftright(url_id, 20), 4096)",
+    part=f"concat(pmod(shiftright(url_id, 20), 4096), '_', url_id DIV {IDS_PER_RANGE})",
 )
 QUEUE_VOLUME = Table(
     "queue_volume",
@@ -149,6 +197,8 @@ GROWING_TABLES = (
     URL_LEDGER,
     CREATIVE_LEDGER,
     FINGERPRINT_INDEX,
+    INDEX_ANSWERS,
+    DIGESTS,
     FEATURES,
     ALERTS,
     PROBLEMS,

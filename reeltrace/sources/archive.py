@@ -15,7 +15,7 @@ from reeltrace.sources import files
 
 def write_by_day(table: Table, rows: DataFrame, folder: str) -> None:
     """Write a ledger to a new folder, one subfolder per day. A large day is written by several tasks."""
-    table.conform(rows).hint("rebalance", table.part).write.partitionBy(table.part).parquet(folder)
+    table.conform(rows).hint("rebalance", table.day).write.partitionBy(table.day).parquet(folder)
 
 
 def read_days(
@@ -23,7 +23,7 @@ def read_days(
 ) -> DataFrame:
     """Read one day, several or all. The folders of other days aren't even listed."""
     folder = qualified(spark, folder)
-    paths = [folder] if days is None else [f"{folder}/{table.part}={day}" for day in as_days(days)]
+    paths = [folder] if days is None else [f"{folder}/{table.day}={day}" for day in as_days(days)]
     present = list(filter(files.exists, paths))
     if not present:
         return table.empty(spark)

@@ -5,73 +5,144 @@ A *response* has a ``url``, an ``exit_code``, ``elapsed_ms``, and the size, dige
 
 from __future__ import annotations
 
-import hashlib
 import time
 from collections.abc import Callable, Iterator
+from contextlib import suppress
 from dataclasses import dataclass
+from functools import partial
+from itertools import groupby
+from operator import itemgetter
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reeltrace.operators.skew import task_count
-from reeltrace.runtime import cut
+from reeltrace.operators.skew import first_rows, lookup, task_count
+from reeltrace.runtime import cut, cut_measuring, union_all
 from reeltrace.schemas import RESPONSES
 from reeltrace.sources import files
-from reeltrace.sources.batches import Record, flat_map
-from reeltrace.sources.contents import file_location, located
+from reeltrace.sources.batches import Record, flat_map, map_rows
+from reeltrace.sources.contents import BLOCK_BYTES, UNREADABLE, Opener, digest_of, file_location, located, map_contents
 from reeltrace.sources.media import MediaStore
+from reeltrace.sources.transfers import OK, TRANSFER_CRASHED, Blocks, as_transfer, extend, receive, take_up
 
-Transfer = Callable[[str], tuple[int, bytes]]
+# So many of a lane's attempts are picked out by many tasks. Only if all fail does the rest go to the lane's own task.
+LANE_HEAD = 1_000
 
-TRANSFER_CRASHED = 1
+_HOST = r"lower(regexp_extract(url, r'\A(?:[\w+.-]+://)?(?:[^/?#]*@)?([^/?#]*)', 1))"
 
 
 @dataclass(frozen=True)
 class Fetcher:
     """Answers from ``landed``, a table like ``FETCH_RESPONSES`` or ``RESPONSES``, and then through ``transfer``.
 
-    ``transfer`` runs inside tasks. It takes a URL and returns an exit code, 0 for success, and the bytes
-    received. Without one, a URL that ``landed`` lacks counts as unreachable.
+    ``transfer`` runs inside tasks, and is anything that :func:`~reeltrace.sources.transfers.as_transfer` accepts.
+    Without one, a URL that ``landed`` lacks counts as unreachable. A job has at most ``per_host`` transfers from one
+    host under way at a time; a lane counts for the host of its first address.
     """
 
     landed: DataFrame | None = None
-    transfer: Transfer | None = None
+    transfer: Any = None
+    per_host: int = 8
 
     def known(self, spark: SparkSession) -> DataFrame:
         landed = RESPONSES.empty(spark) if self.landed is None else self.landed
         return located(landed) if "content" in landed.columns else _as_responses(landed)
 
-    def fetch(self, lanes: DataFrame, store: MediaStore) -> DataFrame:
-        """Try the ``urls`` of each row's ``tasks`` in order until one works. Returns one response per URL tried.
+    def fetch(self, attempts: DataFrame, store: MediaStore) -> DataFrame:
+        """Try the ``url`` of each ``lane``'s attempts by ``turn`` until one works. Returns a response per URL tried.
 
-        The task that fetches a file also writes it, to the successful task's ``file_path`` in the store.
+        The task that fetches a file also writes it, to the attempt's ``file_path`` in the store.
         """
-        transfer = self.transfer
-
-        def walk(lane: Record) -> Iterator[Record]:
-            targets = {}
-            for task in lane["tasks"]:
-                targets |= {url: task["target"] for url in task["urls"] if url not in targets}
-            for url, target in targets.items():
-                started = time.monotonic()
-                try:
-                    exit_code, content = transfer(url)
-                except Exception:
-                    exit_code, content = TRANSFER_CRASHED, b""
-                elapsed_ms, size = int(1000 * (time.monotonic() - started)) + 1, len(content or b"")
-                response = {"url": url, "exit_code": exit_code, "elapsed_ms": elapsed_ms, "file_size": size}
-                if exit_code == 0 and content:
-                    files.write_bytes(target, content)
-                    yield response | {"file_md5": hashlib.md5(content).hexdigest(), "file": target}
-                    return
-                yield response
-
-        tasks = f"transform(tasks, task -> struct(task.urls AS urls, {store.uri('task.file_path')} AS target)) AS tasks"
-        dealt = lanes.selectExpr(tasks).repartition(task_count(lanes.sparkSession), "tasks")
-        tried = cut(flat_map(dealt, walk, RESPONSES.ddl))
-        best = F.expr("max_by(struct(*), struct(file IS NOT NULL, file_size, file)) AS best")
+        attempts = attempts.selectExpr("lane", "turn", "url", f"{store.uri('file_path')} AS target")
+        host = f"first({_HOST}) OVER (PARTITION BY lane ORDER BY turn) AS host"
+        heads = cut(first_rows(attempts, ["lane"], "turn", LANE_HEAD).selectExpr("*", host))
+        used_up = f"place = {LANE_HEAD} AND file IS NULL"
+        tried, n_used_up = cut_measuring(self._walk(heads), f"count_if({used_up})")
+        if n_used_up:
+            ends = heads.join(tried.where(used_up), ["lane", "place"], "semi").selectExpr("lane", "host", "turn last")
+            rest = lookup(attempts, ends, "lane", how="inner", where="turn > last")
+            tried = tried.unionByName(cut(self._walk(rest)))
+        best = F.expr(f"max_by(struct({', '.join(RESPONSES.types)}), struct(file IS NOT NULL, file_size, file)) best")
         return _as_responses(tried.groupBy("url").agg(best).select("best.*"))
 
+    def resume(self, tasks: DataFrame, store: MediaStore) -> DataFrame:
+        """Append to the file at each task's ``video_path`` what the content of its ``url`` has beyond the file's end.
+
+        Adds the length ``resumed_from``, ``exit_code``, ``elapsed_ms``, the new ``file_size`` and, if the file is
+        complete, ``file_md5``. A task that Spark repeats goes on from the file as it finds it, and reports the same.
+        """
+        spark = tasks.sparkSession
+        if spark.conf.get("spark.speculation", "false").lower() == "true":
+            raise RuntimeError("two speculative attempts would append to the same file; turn spark.speculation off")
+        blank = ("0L AS resumed_from", "0L AS file_size", "string(NULL) AS file_md5")
+        placed = tasks.selectExpr("*", f"{store.uri('video_path')} AS target", *blank).repartition(task_count(spark))
+        responses = self.known(spark).select("url", "exit_code", "elapsed_ms", "location")
+        begun = cut(lookup(flat_map(placed, _measure_start, placed.schema), responses, "url"))
+        is_landed, is_live = "location.file IS NOT NULL", f"(location IS NULL AND {self.transfer is not None})"
+        results = [begun.where(f"NOT ({is_landed} OR {is_live})")]
+        results.append(map_contents(begun.where(is_landed), _resume_landed, begun.schema))
+        if self.transfer is not None:
+            live = self._by_host(begun.where(is_live), _HOST, "target")
+            results.append(flat_map(live, partial(_resume_live, self.transfer), begun.schema))
+        return cut(union_all(results).drop("target", "location"))
+
+    def _walk(self, attempts: DataFrame) -> DataFrame:
+        """Read each lane as a sorted stream, and leave it at its first success."""
+        given = self.transfer
+
+        def walk(rows: Iterator[Record]) -> Iterator[Record]:
+            for _, lane in groupby(rows, itemgetter("lane")):
+                for attempt in lane:
+                    started = time.monotonic()
+                    response = receive(as_transfer(given)(attempt["url"], 0), attempt["target"])
+                    yield attempt | response | {"elapsed_ms": _milliseconds_since(started)}
+                    if "file" in response:
+                        break
+
+        dealt = self._by_host(attempts, "host", "lane").sortWithinPartitions("lane", "turn")
+        return map_rows(dealt.drop("turn"), walk, f"{RESPONSES.ddl}, lane STRING, place INT")
+
+    def _by_host(self, rows: DataFrame, host: str, key: str) -> DataFrame:
+        """A task makes one transfer at a time, so dealing a host's rows to few tasks limits its connections."""
+        line = F.expr(f"pmod(xxhash64({key}), {self.per_host})")
+        return rows.repartition(task_count(rows.sparkSession), F.expr(host), line)
+
+
+def _measure_start(row: Record) -> Iterator[Record]:
+    with suppress(OSError):
+        row["resumed_from"] = row["file_size"] = take_up(row["target"])
+    yield row
+
+
+def _resume_landed(row: Record, open_content: Opener) -> Iterator[Record]:
+    def beyond(offset: int) -> Blocks:
+        with suppress(*UNREADABLE), open_content() as source:
+            for position in range(offset, source.size(), BLOCK_BYTES):
+                yield position, source.read_at(min(BLOCK_BYTES, source.size() - position), position)
+
+    yield _extended(row, beyond, row["exit_code"])
+
+
+def _resume_live(transfer: Any, row: Record) -> Iterator[Record]:
+    started = time.monotonic()
+    extended = _extended(row, partial(as_transfer(transfer), row["url"]))
+    yield extended | {"elapsed_ms": _milliseconds_since(started)}
+
+
+def _extended(row: Record, blocks_from: Callable[[int], Blocks], ending: int | None = OK) -> Record:
+    try:
+        exit_code = extend(blocks_from, row["target"])
+    except OSError:
+        exit_code = TRANSFER_CRASHED
+    row = row | {"exit_code": ending if exit_code == OK else exit_code, "file_size": files.length(row["target"])}
+    complete = row["exit_code"] == OK and row["file_size"] > 0
+    return row | digest_of(partial(files.open_file, row["target"])) if complete else row
+
+
+def _milliseconds_since(started: float) -> int:
+    return int(1000 * (time.monotonic() - started)) + 1
+
 
 def _as_responses(stored: DataFrame) -> DataFrame:
     return stored.selectExpr("* EXCEPT (file)", f"{file_location('file')} AS location")

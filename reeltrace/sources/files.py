@@ -13,6 +13,8 @@ from pyarrow import fs
 
 # Hadoop's names for file systems that Arrow knows under another one.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+# Object stores, which rename a folder by copying its files one by one.
+_OBJECT_STORES = ("s3", "s3a", "s3n", "gs", "wasb", "wasbs")
 
 
 def locate(uri: str) -> tuple[fs.FileSystem, str]:
@@ -41,6 +43,29 @@ def is_folder(uri: str) -> bool:
     return system.get_file_info(path).type == fs.FileType.Directory
 
 
+def length(uri: str) -> int:
+    """The bytes of a file, or 0 if there is none."""
+    system, path = locate(uri)
+    return system.get_file_info(path).size or 0
+
+
+def size(uri: str) -> int:
+    """The bytes of a file, or of those in a folder that Spark would read."""
+    entries = list_folder(uri, recursive=True) if is_folder(uri) else []
+    return length(uri) + sum(info.size for _, info in entries if info.is_file and info.base_name[0] not in "._")
+
+
+def renames_atomically(uri: str) -> bool:
+    return uri.partition(":")[0].lower() not in _OBJECT_STORES
+
+
+def open_sink(uri: str, append: bool = False) -> pa.NativeFile:
+    """Write straight to a file, from its start or its end."""
+    system, path = locate(uri)
+    system.create_dir(posixpath.dirname(path))
+    return (system.open_append_stream if append else system.open_output_stream)(path, compression=None)
+
+
 def open_file(uri: str) -> pa.NativeFile:
     system, path = locate(uri)
     try:
@@ -84,6 +109,12 @@ def move(source: str, target: str) -> None:
     system.move(locate(source)[1], target_path)
 
 
+def discard_folder(uri: str) -> None:
+    """Remove a folder that the caller has just made, and that nobody else knows of."""
+    system, path = locate(uri)
+    system.delete_dir(path)
+
+
 def claim_folder(uri: str, name: str, content: bytes) -> bool:
     """Create a folder with one file of unique content, unless it exists. Of several rivals exactly one succeeds.
 
@@ -94,8 +125,7 @@ def claim_folder(uri: str, name: str, content: bytes) -> bool:
     try:
         move(draft, uri)
     except OSError:
-        system, path = locate(draft)
-        system.delete_dir(path)
+        discard_folder(draft)
         if not exists(uri):
             raise
     return read_bytes(f"{uri}/{name}") == content

@@ -23,11 +23,11 @@ from reeltrace.sources import files
 from reeltrace.sources.batches import Record, flat_map
 from reeltrace.sources.contents import file_location
 
-_ENTRIES = "file_path STRING, modified_at TIMESTAMP, is_folder BOOLEAN"
+_ENTRIES = "file_path STRING, modified_at TIMESTAMP, listed_size BIGINT, is_folder BOOLEAN"
 
 
 def list_files(spark: SparkSession, root: str, subfolders: Collection[str] = ("",), deep: bool = True) -> DataFrame:
-    """The ``file_path`` from ``root``, ``modified_at`` and ``location`` of each file in or ``deep`` below subfolders.
+    """Each file in or ``deep`` below subfolders: ``file_path``, ``modified_at``, ``listed_size`` and ``location``.
 
     The tree is walked level by level, and the folders of a level are dealt out to the tasks.
     """
@@ -36,7 +36,8 @@ def list_files(spark: SparkSession, root: str, subfolders: Collection[str] = (""
     def entries(row: Record) -> Iterator[Record]:
         for name, info in files.list_folder(f"{root}/{row['file_path']}".rstrip("/")):
             path = f"{row['file_path']}/{name}".lstrip("/")
-            yield {"file_path": path, "modified_at": info.mtime, "is_folder": info.type == FileType.Directory}
+            is_folder = info.type == FileType.Directory
+            yield {"file_path": path, "modified_at": info.mtime, "listed_size": info.size, "is_folder": is_folder}
 
     tops = f"CAST(array({literals(subfolders)}) AS ARRAY<STRING>)[int(id)] AS file_path"
     waiting = spark.range(0, len(subfolders), 1, max(min(len(subfolders), task_count(spark)), 1)).selectExpr(tops)
@@ -46,7 +47,7 @@ def list_files(spark: SparkSession, root: str, subfolders: Collection[str] = (""
         if deep:
             levels.append(flat_map(spread(levels[-1].where("is_folder"), "file_path"), entries, _ENTRIES))
     location = file_location(f"concat({literal(f'{root}/')}, file_path)")
-    return union_all(levels).where("NOT is_folder").selectExpr("file_path", "modified_at", f"{location} AS location")
+    return union_all(levels).where("NOT is_folder").selectExpr("* EXCEPT (is_folder)", f"{location} AS location")
 
 
 def day_files(spark: SparkSession, root: str, root_dir: str, days: Collection[date]) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import time
+from collections.abc import Iterator
 from dataclasses import dataclass
 from http import HTTPStatus
 from http.client import HTTPConnection, HTTPException, HTTPSConnection, IncompleteRead, InvalidURL
@@ -11,8 +12,9 @@ from urllib import request
 from urllib.error import HTTPError
 from urllib.parse import quote
 
+from reeltrace.sources.transfers import OK, TransferFailed
+
 # Exit codes as command-line download tools give them, so landed and live responses read alike.
-OK = 0
 BAD_URL = 1
 NETWORK_FAILURE = 4
 SERVER_REFUSED = 8
@@ -31,44 +33,61 @@ class HttpTransfer:
     total_seconds: float = 900
 
     def __call__(self, url: str) -> tuple[int, bytes]:
+        """The exit code and all bytes received, for content that is known to be small."""
+        received = bytearray()
+        try:
+            for position, block in self.blocks(url):
+                received[position:] = block
+        except TransferFailed as failure:
+            return failure.args[0], bytes(received)
+        return OK, bytes(received)
+
+    def blocks(self, url: str, offset: int = 0) -> Iterator[tuple[int, bytes]]:
+        """The content from ``offset`` on, or from its start if the host can't do otherwise."""
         scheme, host, rest = re.fullmatch(r"(?:([\w+.-]+)://)?([^/?#]*)(.*)", url, re.DOTALL).groups()
         scheme = (scheme or "http").lower()
         # Feeds come from outside, so they must not be able to name a file on the executor.
         if scheme not in ("http", "https") or not host:
-            return BAD_URL, b""
+            raise TransferFailed(BAD_URL)
         address = f"{scheme}://{host}" + quote(rest, safe="%/?#[]@!$&'()*+,;=:~")
-        deadline, received = time.monotonic() + self.total_seconds, bytearray()
+        deadline = time.monotonic() + self.total_seconds
         for _ in range(self.tries):
             try:
-                self._receive(address, received, deadline)
-                return OK, bytes(received)
-            except HTTPError:
-                return SERVER_REFUSED, bytes(received)
-            except (InvalidURL, ValueError):
-                return BAD_URL, b""
-            except (OSError, HTTPException):
+                for position, block in self._receive(address, offset):
+                    offset = position + len(block)
+                    yield position, block
+                    if block and time.monotonic() >= deadline:
+                        raise TransferFailed(OUT_OF_TIME)
+                return
+            except HTTPError as refusal:
+                if offset and refusal.code == HTTPStatus.REQUESTED_RANGE_NOT_SATISFIABLE:
+                    return
+                raise TransferFailed(SERVER_REFUSED) from refusal
+            except (InvalidURL, ValueError) as error:
+                raise TransferFailed(BAD_URL) from error
+            except (OSError, HTTPException) as error:
                 if time.monotonic() >= deadline:
-                    return OUT_OF_TIME, bytes(received)
-        return NETWORK_FAILURE, bytes(received)
+                    raise TransferFailed(OUT_OF_TIME) from error
+        raise TransferFailed(NETWORK_FAILURE)
 
     def open(self, wanted: request.Request):
         """Send one request. Override this to add credentials or another transport."""
         opener = request.build_opener(_ReadTimeout(self.read_seconds))
         return opener.open(wanted, timeout=self.connect_seconds)
 
-    def _receive(self, address: str, received: bytearray, deadline: float) -> None:
-        headers = {"Range": f"bytes={len(received)}-"} if received else {}
+    def _receive(self, address: str, position: int) -> Iterator[tuple[int, bytes]]:
+        headers = {"Range": f"bytes={position}-"} if position else {}
         with self.open(request.Request(address, headers=headers)) as response:
             if response.status != HTTPStatus.PARTIAL_CONTENT:
-                received.clear()
+                position = 0
+                yield position, b""
             announced = response.headers.get("Content-Length", "")
-            expected = len(received) + int(announced) if announced.isdecimal() else 0
+            expected = position + int(announced) if announced.isdecimal() else 0
             while block := response.read1(_READ_BYTES):
-                received.extend(block)
-                if time.monotonic() >= deadline:
-                    raise TimeoutError(address)
-            if len(received) < expected:
-                raise IncompleteRead(b"", expected - len(received))
+                yield position, block
+                position += len(block)
+            if position < expected:
+                raise IncompleteRead(b"", expected - position)
 
 
 class _ReadTimeout(request.HTTPHandler, request.HTTPSHandler):

@@ -17,6 +17,7 @@ from reeltrace.sources import files
 from reeltrace.sources.batches import Record
 from reeltrace.sources.contents import Opener, blocks, file_location, located, map_contents, measured
 from reeltrace.sources.folders import list_files
+from reeltrace.sources.transfers import UNFINISHED_NAME
 
 _DESCRIBED = Table("files", "file_path STRING, modified_at TIMESTAMP, file_size BIGINT, file_md5 STRING")
 
@@ -43,13 +44,14 @@ class MediaStore:
 
     def below(self, folders: Collection[str] = ("",)) -> DataFrame:
         """All files below some folders, with their ``modified_at``. An unreadable one has no digest."""
-        found = []
-        if present := [folder for folder in folders if self.root and files.is_folder(f"{self.root}/{folder}")]:
-            found.append(measured(list_files(self.spark, self.root, present)))
-        if self.packed is not None:
-            tests = [f"startswith(file_path, {literal(f'{folder}/')})" if folder else "true" for folder in folders]
-            found.append(located(self.packed).where(" OR ".join(tests) or "false"))
-        return self._first_of(found)
+        ordinary = [measured(listed.drop("listed_size")) for listed in self._ordinary(folders)]
+        return self._first_of(ordinary + self._packed(folders))
+
+    def listing(self) -> DataFrame:
+        """Every file's path, time and location, and the ``listed_size`` of an ordinary one. No file is opened."""
+        columns = ("file_path", "modified_at", "bigint(NULL) AS listed_size", "location")
+        found = self._ordinary([""]) + [cells.selectExpr(*columns) for cells in self._packed([""])]
+        return self._first_of(found) if found else self._first_of([]).selectExpr(*columns)
 
     def named(self, rows: DataFrame) -> DataFrame:
         """The readable files that a ``video_path`` column names, stored for repeated use."""
@@ -82,6 +84,15 @@ class MediaStore:
         if self.packed is not None:
             self.put(pick(located(self.packed), rows.selectExpr("video_path AS file_path"), "file_path"), True)
 
+    def _ordinary(self, folders: Collection[str]) -> list[DataFrame]:
+        present = [folder for folder in folders if self.root and files.is_folder(f"{self.root}/{folder}")]
+        finished = f"file_path NOT RLIKE r'{UNFINISHED_NAME}'"
+        return [list_files(self.spark, self.root, present).where(finished)] if present else []
+
+    def _packed(self, folders: Collection[str]) -> list[DataFrame]:
+        tests = [f"startswith(file_path, {literal(f'{folder}/')})" if folder else "true" for folder in folders]
+        return [] if self.packed is None else [located(self.packed).where(" OR ".join(tests) or "false")]
+
     def _first_of(self, found: list[DataFrame]) -> DataFrame:
         if not found:
             return _DESCRIBED.empty(self.spark).selectExpr("*", f"{file_location('file_path')} AS location")

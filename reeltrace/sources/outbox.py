@@ -25,6 +25,7 @@ MANIFEST_GAP = "    "
 
 # Stands for a line feed within a listed name. No name can hold a slash.
 _LINE_FEED = "/n"
+_LISTED_NAME = rf"replace(left(line_text, length(line_text) - {len(MANIFEST_GAP) + 32}), '{_LINE_FEED}', '\n')"
 
 
 @dataclass(frozen=True)
@@ -43,20 +44,16 @@ class Outbox:
         self.spark, self.target, self.root_dir = spark, qualified(spark, target), root_dir
 
     def deliver(
-        self, days: Collection[date], write: Callable[[list[date]], DataFrame], announce: bool = True
+        self, days: Collection[date], names: DataFrame, write: Callable[[list[date]], DataFrame], announce: bool = True
     ) -> Delivered:
-        """Empty the days' manifests, let ``write`` put their files in place, and write the manifests anew.
+        """Take ``(day, name)`` rows off their manifests, let ``write`` put those files in place, and list them anew.
 
         ``write`` returns stored rows with each ``file``'s ``path`` and ``day``, its ``file_md5`` and its ``error``. A
-        day on which anything can't be written gets no manifest, and doesn't hold up the others.
+        day on which anything can't be written lists only its untouched files, and doesn't hold up the others.
         """
-        used, failed = [day for day in days if files.is_folder(self._folder(day))], {}
-        for day in used:
-            try:
-                if files.exists(manifest := f"{self._folder(day)}/{LIST_NAME}"):
-                    files.write_bytes(manifest, b"")
-            except OSError as error:
-                failed[day] = str(error)
+        used = [day for day in days if files.is_folder(self._folder(day))]
+        announced = [day for day in used if files.exists(f"{self._folder(day)}/{LIST_NAME}")]
+        failed = _errors(self._withdraw(names, announced)) if announced else {}
 
         def healthy(candidates: Collection[date]) -> list[date]:
             return sorted(set(candidates) - set(failed))
@@ -75,23 +72,31 @@ class Outbox:
     def manifest_lines(self) -> DataFrame:
         """Read all manifests as the customer would: each line's ``listed_md5``, and whether it is ``verified``."""
         days = folders.day_folders(self.target, self.root_dir)
-        name = rf"replace(left(line_text, length(line_text) - {len(MANIFEST_GAP) + 32}), '{_LINE_FEED}', '\n')"
         uri = f"concat({literal(f'{self.target}/')}, {in_day_folder(self.root_dir, 'day', 'name')})"
         listed = (
             folders.read_lists(self.spark, self.target, self.root_dir, days)
-            .selectExpr("folder_day AS day", f"{name} AS name", "right(line_text, 32) AS listed_md5")
+            .selectExpr("folder_day AS day", f"{_LISTED_NAME} AS name", "right(line_text, 32) AS listed_md5")
             .selectExpr("*", f"{file_location(uri)} AS location")
         )
         return measured(listed).selectExpr(*listed.columns, "listed_md5 <=> file_md5 AS verified")
 
+    def _withdraw(self, names: DataFrame, days: list[date]) -> DataFrame:
+        lines = folders.read_lists(self.spark, self.target, self.root_dir, days).where(one_of("folder_day", days))
+        listed = lines.selectExpr("folder_day AS day", f"{_LISTED_NAME} AS name", "right(line_text, 32) AS file_md5")
+        return self._write_manifests([listed.join(names, ["day", "name"], "anti")], days)
+
     def _announce(self, written: DataFrame, days: list[date], used: list[date]) -> DataFrame:
         new = written.where(one_of("file.day", days)).selectExpr(
             "file.day", "substring_index(file.path, '/', -1) AS name", "file_md5"
         )
         listed = f"endswith(name, '{LISTED_ENDING}')"
-        entries = [new.where(listed), self.spark.sql(f"SELECT explode(array({literals(days)})) AS day")]
+        entries = [new.where(listed)]
         if used:
             entries.append(measured(self.listing(used).where(listed).join(new, ["day", "name"], "anti")))
+        return self._write_manifests(entries, days)
+
+    def _write_manifests(self, entries: list[DataFrame], days: list[date]) -> DataFrame:
+        entries = [*entries, self.spark.sql(f"SELECT explode(array({literals(days)})) AS day")]
         line = rf"coalesce(concat(replace(name, '\n', '{_LINE_FEED}'), '{MANIFEST_GAP}', file_md5, '\n'), '')"
         manifest = f"struct({in_day_folder(self.root_dir, 'day', literal(LIST_NAME))} AS path, day)"
         with render_lines(union_all(entries), Filing(["day"], ["name"], manifest), line) as export:

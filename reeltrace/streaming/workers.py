@@ -7,7 +7,8 @@ A task may disagree with its ledger row, and overwrites that row. So the workers
 they make or overwrite in two small tables, and skip their own ledger changes when they look for more. Batch
 boundaries then can't affect a decision, while everything that other jobs store is seen.
 
-Every stored table is narrowed to the batch's keys at its scan, so a small batch shuffles none of them.
+A batch reads only the buckets and partitions that hold its keys, and narrows those at their scan. So its cost doesn't
+grow with the ledger or the index, and a small batch shuffles no stored table.
 """
 
 from __future__ import annotations
@@ -19,16 +20,24 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reeltrace.functions.layout import task_folder
 from reeltrace.functions.sql import literal, one_of
-from reeltrace.operators.downloads import download, ledger_owners
+from reeltrace.operators.downloads import download, is_reusable, ledger_owners
 from reeltrace.operators.matching import ledger_donors
 from reeltrace.operators.merges import apply_downloads, apply_matches
-from reeltrace.operators.skew import pick
 from reeltrace.operators.tasks import DOWNLOAD_QUEUES, MATCH_QUEUE, match_body, read_download_tasks, read_match_tasks
 from reeltrace.plans.dispatch import unseen_messages
 from reeltrace.plans.resolution import match_tasks, store_files
 from reeltrace.plans.run import Run
 from reeltrace.runtime import cut, cut_measuring, union_all
-from reeltrace.schemas import DOWNLOAD_LOG, MATCH_LOG, QUARANTINE, STREAM_DONORS, STREAM_OWNERS, URL_LEDGER
+from reeltrace.schemas import (
+    DOWNLOAD_LOG,
+    FINGERPRINT_INDEX,
+    MATCH_LOG,
+    QUARANTINE,
+    STREAM_DONORS,
+    STREAM_OWNERS,
+    URL_LEDGER,
+)
+from reeltrace.sources.guides import DONOR, OWNER
 from reeltrace.sources.queues import MESSAGE_KEY, RELAYED_SOURCE, received, stream_queues
 from reeltrace.streaming.runner import for_each_batch
 
@@ -74,14 +83,15 @@ def download_batch(run: Run, messages: DataFrame) -> None:
         return
     tasks = cut(read_download_tasks(fresh))
     passing = fresh.where(f"queue_name = '{MATCH_QUEUE}'").selectExpr(*MESSAGE_KEY, "body", "'relayed' AS outcome")
-    owners = pick(union_all([_owners(run.state.read(URL_LEDGER)), run.state.read(STREAM_OWNERS)]), tasks, "file_name")
+    run.state.keep_guides(URL_LEDGER)
+    owners = owners_for(run, tasks)
     outcomes = download(_valid(tasks), owners, run.fetcher, run.media, run.settings.download, _MESSAGE_FOLDER)
     store_files(run, outcomes)
     handled = outcomes.selectExpr("*", "turn.*")
     onward = union_all([handled.where("outcome != 'failed'").selectExpr("*", f"{match_body()} AS body"), passing])
 
     def record() -> None:
-        touched = cut(pick(run.state.read(URL_LEDGER), outcomes, "id"))
+        touched = cut(run.ledger.with_ids(outcomes))
         with run.state.commit() as commit:
             commit.append(DOWNLOAD_LOG, union_all([handled, passing]))
             commit.append(QUARANTINE, tasks.where("verdict != 'valid'"))
@@ -98,12 +108,12 @@ def match_batch(run: Run, messages: DataFrame) -> None:
     tasks, count = cut_measuring(read_match_tasks(unseen_messages(run, messages, MATCH_LOG, QUARANTINE)), "count(*)")
     if not count:
         return
-    donors = pick(union_all([_donors(run.state.read(URL_LEDGER)), run.state.read(STREAM_DONORS)]), tasks, "file_md5")
-    outcomes = cut(match_tasks(run, _valid(tasks), donors))
+    run.state.keep_guides(URL_LEDGER, FINGERPRINT_INDEX)
+    outcomes = cut(match_tasks(run, _valid(tasks), donors_for(run, tasks)))
     handled = outcomes.selectExpr("*", "turn.*")
 
     def record() -> None:
-        touched = cut(pick(run.state.read(URL_LEDGER), outcomes, "id"))
+        touched = cut(run.ledger.with_ids(outcomes))
         with run.state.commit() as commit:
             commit.append(MATCH_LOG, handled)
             commit.append(QUARANTINE, tasks.where("verdict != 'valid'"))
@@ -113,13 +123,24 @@ def match_batch(run: Run, messages: DataFrame) -> None:
     run.state.retrying(record)
 
 
+def owners_for(run: Run, tasks: DataFrame) -> DataFrame:
+    """The owners, from the ledger and from earlier batches, of those of the tasks' names that can be reused."""
+    named = tasks.where(is_reusable(run.settings.download))
+    return union_all([ledger_owners(run.ledger.find(OWNER, named)), run.state.find(STREAM_OWNERS, named)])
+
+
+def donors_for(run: Run, tasks: DataFrame) -> DataFrame:
+    """The ledger's first donor of each of the tasks' digests, and those from earlier batches."""
+    return union_all([ledger_donors(run.ledger.find_first(DONOR, tasks)), run.state.find(STREAM_DONORS, tasks)])
+
+
 def _valid(tasks: DataFrame) -> DataFrame:
     return tasks.where("verdict = 'valid'").selectExpr("*", f"struct({', '.join(MESSAGE_KEY)}) AS turn")
 
 
 def _owners(ledger: DataFrame) -> DataFrame:
-    return ledger_owners(ledger.where("file_from_stream IS NOT TRUE"))
+    return ledger_owners(ledger.where(OWNER.where))
 
 
 def _donors(ledger: DataFrame) -> DataFrame:
-    return ledger_donors(ledger.where("label_from_stream IS NOT TRUE"))
+    return ledger_donors(ledger.where(DONOR.where))

@@ -1,10 +1,12 @@
 import os
 import time
+from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from itertools import count
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql.classic.dataframe import DataFrame
@@ -12,7 +14,8 @@ from pyspark.sql.classic.dataframe import DataFrame
 from reeltrace.queries.snapshot import trial_run
 from reeltrace.runtime import build_session, cut
 from reeltrace.sources import files
-from tests.helpers import Stopped, assert_promised_schema
+from reeltrace.sources.partitions import Shelf
+from tests.helpers import Stopped, assert_promised_schema, local
 from tests.model import Model
 from tests.snapshots import awkward_tables, write_snapshot, write_table
 
@@ -138,6 +141,36 @@ def plans(monkeypatch):
     return gathered
 
 
+@pytest.fixture
+def rows_read(monkeypatch):
+    """Gives, by table name, how many rows lie in the state's files that were opened since it was last called."""
+    opened, read = defaultdict(dict), Shelf.read
+
+    def watched(shelf, folders):
+        rows = read(shelf, folders)
+        opened[shelf.table.name] |= {path: pq.read_metadata(local(path)).num_rows for path in rows.inputFiles()}
+        return rows
+
+    def since_last():
+        sizes = {name: sum(counts.values()) for name, counts in opened.items()}
+        opened.clear()
+        return sizes
+
+    monkeypatch.setattr(Shelf, "read", watched)
+    return since_last
+
+
+@pytest.fixture
+def small_buckets(monkeypatch):
+    """Give some tables buckets of so few bytes that a test's rows fill many."""
+
+    def shrink(size, *tables):
+        for table in tables:
+            monkeypatch.setitem(vars(table), "bucket_bytes", size)
+
+    return shrink
+
+
 @pytest.fixture
 def stop_at_commit(monkeypatch):
     """Make the process seem to die just before, or just after, the n-th commit from now is recorded."""

@@ -330,6 +330,13 @@ class Model:
             row.update(tried[row["file_md5"]])
         return reached
 
+    def propagate_labels(self):
+        creatives = sorted(self.table("creative_ledger"), key=itemgetter("id"))
+        sound = [row for row in creatives if row["status"] in ("dna_ok", "insert_ok") and row["match_meta"] is not None]
+        labels = {row["filename"][:32]: row["match_meta"] for row in sound}
+        for row in self.ledger:
+            row["match_meta"] = labels.get(row["file_md5"], row["match_meta"])
+
     def daily_return(self):
         """The days published."""
         stages = {row["daily"]: row["status"] for row in self.table("return_days")}

@@ -1,5 +1,7 @@
 """A new installation driven from the command line, from plain folders to delivered files."""
 
+import json
+
 import pytest
 
 from reeltrace.cli import JOBS, main
@@ -10,7 +12,7 @@ from tests.model import content_id, md5
 from tests.snapshots import clip, days_ago, keyed_feed, response, write_table
 
 
-def test_from_folders_through_the_queues_to_result_files(spark, tmp_path):
+def test_from_folders_through_the_queues_to_result_files(spark, tmp_path, capsys):
     spot, feed = clip(1, 30), keyed_feed(days_ago(1), "url_20240429-1.csv.gz", ["edit", "other", "gone"])
     listing = f"{feed['csv_file']} {md5(feed['content'])}\n".encode()
     put(tmp_path / "in/DailyInput/2024_04/20240429", {feed["csv_file"]: feed["content"], "filelist.txt": listing})
@@ -31,6 +33,12 @@ def test_from_folders_through_the_queues_to_result_files(spark, tmp_path):
     with pytest.raises(SystemExit, match="1"):
         main(["ingest-day", "--day=20240430", *common])
 
+    put(tmp_path, {"sample": clip(5, 30)})
+    main(["trace", "--keys", "edit", *common])
+    main(["look-up", "--paths", str(tmp_path / "sample"), *common])
+    traced, found = map(json.loads, capsys.readouterr().out.splitlines())
+    assert traced["match_meta"] == found["label"] == content_id(md5(spot)) and found["n_shared"] == 26
+
 
 @pytest.mark.parametrize("job", JOBS)
 def test_every_job_explains_itself(job, capsys):

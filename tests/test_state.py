@@ -1,11 +1,13 @@
 """Commits are all or nothing, and no writer undoes another."""
 
 from concurrent.futures import ThreadPoolExecutor
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from reeltrace.schemas import CREATIVE_LEDGER, URL_LEDGER
+from reeltrace.schemas import CREATIVE_LEDGER, IDS_PER_RANGE, URL_LEDGER
+from reeltrace.sources.partitions import name_of
 from reeltrace.sources.queues import read_queues
 from reeltrace.sources.state import Conflict, State
 from tests.helpers import Stopped, assert_same_rows, column_of, local
@@ -30,8 +32,8 @@ def test_updates_rewrite_only_their_days_and_leave_older_views_alone(spark, tmp_
             commit.append(URL_LEDGER, rows([100 + step], "added"))
         expected |= dict.fromkeys(ids, f"step {step}") | {100 + step: "added"}
         assert_same_rows(State(spark, tmp_path).read(URL_LEDGER).select("id", "status"), expected.items())
-        replaced = {folder.rpartition("=")[2] for folder in before - set(state.folders(URL_LEDGER))}
-        assert replaced == {str(days_ago(n // 10)) for n in ids if n != 50}
+        replaced = {name_of(folder) for folder in before - set(state.folders(URL_LEDGER))}
+        assert replaced == {f"{days_ago(n // 10)}_0" for n in ids if n != 50}
     assert set(column_of(first_version, "status").values()) == {"new"}
     assert state.read(URL_LEDGER, [days_ago(3)]).count() == 10
     in_use = {local(path).parent for path in state.read(URL_LEDGER).inputFiles()}
@@ -51,6 +53,65 @@ def test_adopted_rows_without_a_day_are_updated_and_not_adopted_again(spark, tmp
     assert_same_rows(state.read(CREATIVE_LEDGER).select("id", "status"), [(1, "dna_ok"), (2, "dna_ok"), (3, None)])
 
 
+def test_an_update_rewrites_one_range_of_its_day(spark, tmp_path, frame, monkeypatch):
+    monkeypatch.setattr("reeltrace.sources.partitions.SMALL_LEDGER_BYTES", 0)
+    state, ids = State(spark, tmp_path / "state"), range(0, 6 * IDS_PER_RANGE, IDS_PER_RANGE // 4)
+    write_table(tmp_path / "old.parquet", URL_LEDGER, map(url_row, ids))
+    with state.commit() as commit:
+        commit.adopt(URL_LEDGER, tmp_path / "old.parquet")
+    for number in (ids[0], ids[9]):
+        before = set(state.folders(URL_LEDGER))
+        with state.commit() as commit:
+            commit.update(URL_LEDGER, frame(URL_LEDGER, [url_row(number, status="downloading")]))
+    (written,) = set(state.folders(URL_LEDGER)) - before
+    assert len(before) == 6 and sorted(column_of(URL_LEDGER.read(spark, written), "status")) == list(ids[8:12])
+
+
+@pytest.mark.parametrize("adopted", [False, True], ids=["partitioned", "adopted"])
+def test_changes_to_other_rows_survive_and_only_the_same_row_conflicts(spark, tmp_path, rows, adopted):
+    with State(spark, tmp_path).commit() as commit:
+        start = rows(range(30), "new")
+        commit.adopt(URL_LEDGER, *start.inputFiles()) if adopted else commit.append(URL_LEDGER, start)
+    first, second, importer, rival, late_importer = (State(spark, tmp_path) for _ in range(5))
+    with first.commit() as commit:
+        commit.update(URL_LEDGER, rows([1, 11], "first"))
+    with importer.commit() as commit:
+        commit.append(URL_LEDGER, rows([30], "new").withColumn("url_date", F.lit(days_ago(0))))
+    with second.commit() as commit:
+        commit.update(URL_LEDGER, rows([2, 21], "second"))
+    with pytest.raises(Conflict, match="same rows"), rival.commit() as commit:
+        commit.update(URL_LEDGER, rows([3, 11], "rival"))
+    with pytest.raises(Conflict, match="members"), late_importer.commit() as commit:
+        commit.append(URL_LEDGER, rows([30], "twice"))
+    expected = dict.fromkeys(range(31), "new") | {1: "first", 11: "first", 2: "second", 21: "second"}
+    assert_same_rows(State(spark, tmp_path).read(URL_LEDGER).select("id", "status"), expected.items())
+
+
+def test_compaction_merges_only_split_partitions_and_loses_no_later_row(spark, tmp_path, rows):
+    state = State(spark, tmp_path)
+    for ids in ([1, 11], [2]):
+        with state.commit() as commit:
+            commit.append(URL_LEDGER, rows(ids, "new"))
+    whole, compactor = state.folders(URL_LEDGER, [days_ago(1)]), State(spark, tmp_path)
+    with state.commit() as commit:
+        commit.append(URL_LEDGER, rows([3], "new"))
+    with compactor.commit() as commit:
+        commit.compact(URL_LEDGER)
+    state.refresh()
+    assert state.folders(URL_LEDGER, [days_ago(1)]) == whole and len(state.folders(URL_LEDGER)) == 3
+    assert_same_rows(state.read(URL_LEDGER).select("id"), [(1,), (2,), (3,), (11,)])
+
+
+def test_retries_have_a_limit_and_object_stores_are_refused(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("reeltrace.sources.state.ATTEMPTS", 3)
+    job = Mock(side_effect=Conflict)
+    with pytest.raises(Conflict):
+        State(spark, tmp_path).retrying(job)
+    assert job.call_count == 3
+    with pytest.raises(ValueError, match="renamed"):
+        State(spark, "s3a://made-up-bucket/state")
+
+
 def test_a_failed_action_leaves_everything_as_it_was(spark, tmp_path, rows):
     state = State(spark, tmp_path)
     with pytest.raises(ZeroDivisionError), state.commit() as commit:
