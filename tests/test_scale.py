@@ -120,7 +120,7 @@ def test_a_small_batch_shuffles_no_stored_table(start, frame, settings, plans):
         workers.match_batch(run, read_queues(run.spark, run.state.queue_root, "match"))
 
     scans = [(node, above) for plan in plans for node, above in plan_nodes(plan) if "parquet" in node.nodeName()]
-    stored = [above for scan, above in scans if re.search("ledger|_log|stream_", scan.relation().inputFiles()[0])]
+    stored = [above for scan, above in scans if re.search("url_|_log|stream_", scan.relation().inputFiles()[0])]
     assert len(stored) >= 8
     for above in stored:
         names = (node.nodeName() for node in above)
