@@ -14,7 +14,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltrace.llm.arrays import row_sets
@@ -28,11 +28,13 @@ from reeltrace.llm.set_blocks import (
     into_blocks,
     linked_groups,
     reaches,
+    spanning_links,
 )
 from reeltrace.llm.staging import Stage
 from reeltrace.llm.texts import row_key
 from reeltrace.llm.token_order import SLICE_BYTES, ordered_sets
 from reeltrace.llm.words import Ragged, shingles, spaced_words
+from reeltrace.operators.skew import lookup, shortlist
 from reeltrace.runtime import exprs
 
 # The document frequencies at which the fragments of shared n-grams start.
@@ -57,20 +59,29 @@ def jaccard_join(
     return groups.selectExpr("doc.doc_id", "size AS n_shingles", "first.doc_id AS component_id", "n_links")
 
 
-def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, block_sets: int = BLOCK_SETS) -> DataFrame:
     """Keep, with all its columns, the document with the smallest id in each component of :func:`jaccard_join`.
 
     A tie in the id goes to the smaller hash of the text. Of rows with the same id and text exactly one stays,
     the first by its other columns as JSON. Documents without words stay, since they link with nothing.
+
+    No links are counted, so a crowd of near copies costs work in proportion to its size. The keys of the rows that go
+    are broadcast if they measure small; otherwise the texts are shuffled once.
     """
-    keepers = _groups(docs, width, percent, BLOCK_SETS, SLICE_BYTES).where("doc = first").select("doc").distinct()
-    others = F.to_json(F.col("row").dropFields("text"))
+    groups = _groups(docs, width, percent, block_sets, SLICE_BYTES, count_links=False)
+    fates = groups.groupBy("doc").agg(*exprs("bool_or(doc = first) AS leads", "count(*) AS n_rows"))
+    singled_out = shortlist(fates.where("NOT leads OR n_rows > 1").select("doc", "leads"))
     rows = docs.select(row_key().alias("doc"), F.struct("*").alias("row"))
-    once = rows.withColumn("copy", F.row_number().over(Window.partitionBy("doc").orderBy(others))).where("copy = 1")
-    return once.join(keepers, "doc").select("row.*")
+    kept, repeated = lookup(rows, singled_out, "doc", how="anti"), singled_out.where("leads")
+    if not repeated.isEmpty():
+        first = F.min_by("row", F.to_json(F.col("row").dropFields("text")))
+        kept = kept.union(lookup(rows, repeated, "doc", how="semi").groupBy("doc").agg(first))
+    return kept.select("row.*")
 
 
-def _groups(docs: DataFrame, width: int, percent: int, block_sets: int, slice_bytes: int) -> DataFrame:
+def _groups(
+    docs: DataFrame, width: int, percent: int, block_sets: int, slice_bytes: int, count_links: bool = True
+) -> DataFrame:
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("width must be positive, and percent from 1 to 100")
 
@@ -79,12 +90,14 @@ def _groups(docs: DataFrame, width: int, percent: int, block_sets: int, slice_by
 
     def find_links(nodes: DataFrame, stage: Stage) -> DataFrame:
         placed = into_blocks(nodes, percent, stage, block_sets)
+        if count_links:
+            return compare(placed, candidate_tiles(placed, percent), stage)
+        return spanning_links(placed, percent, stage, block_sets, partial(compare, stage=stage))
+
+    def compare(placed: DataFrame, pairs: DataFrame, stage: Stage) -> DataFrame:
         segments = stage(_segments(placed))
-        fragments = (
-            candidate_tiles(placed, percent)
-            .join(segments.toDF("left", "fragment", "left_segments"), "left")
-            .join(segments.toDF("right", "fragment", "right_segments"), ["right", "fragment"])
-        )
+        lefts = pairs.join(segments.toDF("left", "fragment", "left_segments"), "left")
+        fragments = lefts.join(segments.toDF("right", "fragment", "right_segments"), ["right", "fragment"])
         content = exprs("collect_list(struct(left_segments, right_segments)) AS content")
         tiles = fragments.repartition("left", "right").groupBy("left", "right").agg(*content)
         return compare_tiles(tiles, partial(_sum_fragments, percent=percent))

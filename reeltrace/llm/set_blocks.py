@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from reeltrace.llm.arrays import rows_of
 from reeltrace.llm.components import smallest_reachable
 from reeltrace.llm.staging import Stage, stored, workspace
-from reeltrace.operators.skew import lookup
+from reeltrace.operators.skew import having, lookup
 from reeltrace.runtime import exprs
 
 BLOCK_SETS = 512
@@ -111,7 +111,7 @@ def linked_groups(sets: DataFrame, find_links: Callable[[DataFrame, Stage], Data
 
 
 def into_blocks(nodes: DataFrame, percent: int, stage: Stage, block_sets: int, within: str = "0") -> DataFrame:
-    """Add each set's ``block``. Sets share one only if they agree on the expression ``within``.
+    """Add each set's ``block``, and the ``lead`` one of its crowd. Sets share them only if they agree on ``within``.
 
     A set goes to the bundle of its prefix that is in most other prefixes, which keeps near copies together and
     mere sharers of a common passage apart. Where too many sets go to one bundle, a hash splits them.
@@ -126,7 +126,8 @@ def into_blocks(nodes: DataFrame, percent: int, stage: Stage, block_sets: int, w
     )
     n_blocks = f"ceil(greatest(count(*) / {block_sets}, sum(n_bundles) / {BLOCK_BUNDLES})) AS n_blocks"
     split = lookup(homes, homes.groupBy("home").agg(*exprs(n_blocks)), "home")
-    blocks = split.selectExpr("node", "xxhash64(home, pmod(xxhash64(node), n_blocks)) AS block")
+    block = "xxhash64(home, pmod(xxhash64(node), n_blocks)) AS block"
+    blocks = split.selectExpr("node", block, "xxhash64(home, 0L) AS lead")
     return stage(nodes.join(blocks, "node"))
 
 
@@ -151,6 +152,37 @@ def candidate_tiles(placed: DataFrame, percent: int, partition: str = "0", probe
     )
 
 
+def spanning_links(
+    placed: DataFrame, percent: int, stage: Stage, block_sets: int, compare: Callable[[DataFrame, DataFrame], DataFrame]
+) -> DataFrame:
+    """Enough links to give the exact components, from a number of tiles that is linear in a crowd of near copies.
+
+    Each block of a crowd first meets only the crowd's lead. A large component that results is dealt into blocks of its
+    own, and those meet all others but never each other. ``compare`` takes placed sets and their tiles.
+    """
+    split = placed.where("block != lead")
+    if split.isEmpty():
+        return compare(placed, candidate_tiles(placed, percent))
+    crowded = having(placed, split, "lead")
+    with_lead = crowded.selectExpr("least(block, lead) AS left", "greatest(block, lead) AS right").distinct()
+    early = stage(compare(crowded, with_lead))
+    roots = smallest_reachable(early.selectExpr("node AS a", "root AS b"), stage)
+    large = roots.groupBy("root").count().where(f"count >= {block_sets}")
+    crowds = having(roots, large, "root").union(large.select("root", "root")).toDF("node", "crowd")
+    nodes = stage(placed.drop("block", "lead").join(crowds, "node", "left"))
+    placed = into_blocks(nodes, percent, stage, block_sets, "coalesce(crowd, -1)")
+
+    whole = F.expr("IF(crowd IS NULL, block, xxhash64(crowd))")
+    parts = placed.select(whole, "block", "crowd").distinct()
+    tiles = (
+        candidate_tiles(placed.withColumn("block", whole), percent)
+        .join(parts.toDF("left", "one", "crowd"), "left")
+        .where("left != right OR crowd IS NULL")
+        .join(parts.toDF("right", "other", "other_crowd"), "right")
+    )
+    return early.union(compare(placed, tiles.selectExpr("least(one, other) AS left", "greatest(one, other) AS right")))
+
+
 def compare_tiles(tiles: DataFrame, compare: Callable[[pa.Scalar], Comparison]) -> DataFrame:
     """Run ``compare`` on the ``content`` of each ``(left, right)`` tile.
 
