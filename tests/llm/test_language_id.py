@@ -1,8 +1,10 @@
 """Held-out accuracy, and what is rejected."""
 
+import re
 import zlib
 
 import pytest
+import zstandard
 
 from reeltrace.llm.language_id import LanguageModel
 from reeltrace.llm.queries import language_guesses
@@ -19,6 +21,26 @@ def guesses(table, model, texts):
     return rows_of(docs.withColumn("guess", model.identify("text")).orderBy("doc_id").select("guess.*"))
 
 
+def test_guesses_equal_compressing_each_passage_from_scratch(spark, corpus):
+    docs = spark.read.parquet(f"{corpus}/documents.parquet")
+    model = LanguageModel.fit(docs, dictionary_bytes=20_000)
+    frame = {"format": zstandard.FORMAT_ZSTD1_MAGICLESS, "write_content_size": False, "window_log": 16}
+    search = {"strategy": zstandard.STRATEGY_GREEDY, "min_match": 4, "search_log": 4, "hash_log": 17, "chain_log": 17}
+    parameters = zstandard.ZstdCompressionParameters(**frame, **search)
+
+    def size(passage, content):
+        dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        dictionary.precompute_compress(compression_params=parameters)
+        return len(zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters).compress(passage))
+
+    for text, guess in docs.where("doc_id < 40").select("text", model.identify("text")).collect():
+        data = b" %b " % b" ".join(re.findall(rb"[a-z\x80-\xff]+", text.lower().encode()))
+        passages = [data[at : at + 1024] + bytes(32) for at in range(0, len(data), 1024)]
+        sizes = {lang: sum(size(part, content) for part in passages) for lang, content in model.dictionaries.items()}
+        best, second, *_ = sorted(sizes, key=sizes.get)
+        assert (guess.lang, guess.margin) == (best, pytest.approx(1 - sizes[best] / sizes[second]))
+
+
 def test_held_out_documents_are_identified(spark, corpus):
     result = language_guesses(spark, corpus)
     assert result.columns == ["doc_id", "held_out", "lang_pred", "score", "rejected"]
