@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict, astuple, dataclass
 
 import numpy as np
@@ -56,9 +57,10 @@ def labelled_examples(
 ) -> tuple[DataFrame, MatchRule]:
     """One row per finished digest that has a fingerprint, with its ``recorded_label`` and its ``candidates``.
 
-    Also returns the loosest rule worth trying: the ``current`` one, loosened until every ``training`` row reaches its
-    recorded label. A looser one could only add wrong answers. Candidates are the entries that it admits, best first.
-    Of those with the same entry-side percentage only the best can ever be chosen, so there are at most 101.
+    Also returns the loosest rule worth trying: the ``current`` one, halved for as long as the ``training`` labels that
+    it doesn't reach could lift a looser rule above the best score. So a few wrong labels don't make everything match.
+    Candidates are the entries that it admits, best first. Of those with the same entry-side percentage only the best
+    can ever be chosen, so there are at most 101.
     """
     recorded = (
         ledger.where("status = 'query_success' AND file_md5 IS NOT NULL")
@@ -69,7 +71,42 @@ def labelled_examples(
     files = store.named(recorded)
     recorded = lookup(recorded, files.selectExpr("file_path AS video_path", "file_md5 AS stored_md5"), "video_path")
     sets = feature_sets(fingerprinter(files).selectExpr("file_md5 AS stored_md5", "hashes"), index)
-    loosest = _loosened(current, recorded.where(training), sets)
+    overlaps, floor = _label_overlaps(recorded.where(training), sets), np.array(astuple(current))
+    while True:
+        loosest, beyond = MatchRule(*floor.tolist()), overlaps[(overlaps[:, :2] < floor).any(axis=1)]
+        examples = _with_candidates(recorded, sets, loosest)
+        if not len(beyond):
+            return examples, loosest
+        # A looser rule scores at most what the nearest one within the floor does, plus the further labels it reaches.
+        gains = _gains(examples.where(training), loosest)
+        hopes = _by_rule(np.column_stack([np.maximum(beyond[:, :2], floor), beyond[:, 2]]), loosest)
+        if (gains + hopes).max() <= gains.max():
+            return examples, loosest
+        floor = beyond[:, :2].min(axis=0).clip(floor // 2, floor)
+
+
+def fit_rule(examples: DataFrame, loosest: MatchRule) -> LearnedRule:
+    """Score every pair of whole percentages from the ``loosest`` on, and take the middle of the best ones.
+
+    A candidate is the answer for a rectangle of threshold pairs. Spark sums the rectangles' corners into a
+    grid of 101 by 101 cells, and only that grid is collected.
+    """
+    gains = _gains(examples, loosest)
+    best = np.argwhere(gains == gains.max()) + astuple(loosest)
+    rule = MatchRule(*best[np.abs(best - best.mean(axis=0)).sum(axis=1).argmin()].tolist())
+
+    bands = examples.groupBy(F.expr(_band(rule))).agg(F.expr(f"(count_if({_agrees(rule)}) + 1) / (count(*) + 2)"))
+    seen = dict(bands.collect())
+    return LearnedRule(rule, tuple(seen.get(band, 0.5) for band in range(2 * _BANDS)))
+
+
+def agreement(examples: DataFrame, **rules: MatchRule) -> dict[str, float | None]:
+    """For each named rule, the share of examples to which it gives the recorded label."""
+    shares = (f"avg(int({_agrees(rule)})) AS {name}" for name, rule in rules.items())
+    return examples.agg(*exprs("count(*) AS n_examples", *shares)).first().asDict()
+
+
+def _with_candidates(recorded: DataFrame, sets: DataFrame, loosest: MatchRule) -> DataFrame:
     hits = index_overlaps(sets, loosest).selectExpr(
         "s.stored_md5", f"struct(-n_shared AS rank, e.label, {', '.join(_PERCENTS)}) AS hit"
     )
@@ -80,15 +117,11 @@ def labelled_examples(
         .groupBy("stored_md5")
         .agg(F.expr("sort_array(collect_list(hit)) AS candidates"))
     )
-    return cut(lookup(recorded, lists, "stored_md5", how="inner").drop("video_path", "stored_md5")), loosest
+    return cut(lookup(recorded, lists, "stored_md5", how="inner").drop("video_path", "stored_md5"))
 
 
-def fit_rule(examples: DataFrame, loosest: MatchRule) -> LearnedRule:
-    """Score every pair of whole percentages from the ``loosest`` on, and take the middle of the best ones.
-
-    A candidate is the answer for a rectangle of threshold pairs. Spark sums the rectangles' corners into a
-    grid of 101 by 101 cells, and only that grid is collected.
-    """
+def _gains(examples: DataFrame, loosest: MatchRule) -> np.ndarray:
+    """For every rule from the ``loosest`` on, its right labels minus the labels that it gives to files without one."""
     listed = examples.selectExpr("recorded_label", "candidates", "posexplode(candidates) AS (at, hit)")
     rectangles = listed.selectExpr(
         "hit.sample_percent",
@@ -97,32 +130,25 @@ def fit_rule(examples: DataFrame, loosest: MatchRule) -> LearnedRule:
         "CASE WHEN recorded_label IS NULL THEN -1 WHEN recorded_label = hit.label THEN 1 ELSE 0 END AS gain",
     ).where("entry_percent > outranked_to")
     corners = rectangles.selectExpr("sample_percent", "stack(2, entry_percent, gain, outranked_to, -gain) (e, n)")
-    grid, floor = np.zeros((101, 101), dtype=np.int64), astuple(loosest)
-    for *cell, gain in corners.where("e >= 0").groupBy("sample_percent", "e").sum("n").collect():
-        grid[*cell] = gain
-    gains = np.flip(np.flip(grid).cumsum(axis=0).cumsum(axis=1))[floor[0] :, floor[1] :]
-    best = np.argwhere(gains == gains.max()) + floor
-    rule = MatchRule(*best[np.abs(best - best.mean(axis=0)).sum(axis=1).argmin()].tolist())
-
-    bands = examples.groupBy(F.expr(_band(rule))).agg(F.expr(f"(count_if({_agrees(rule)}) + 1) / (count(*) + 2)"))
-    seen = dict(bands.collect())
-    return LearnedRule(rule, tuple(seen.get(band, 0.5) for band in range(2 * _BANDS)))
+    return _by_rule(corners.where("e >= 0").groupBy("sample_percent", "e").sum("n").collect(), loosest)
 
 
-def agreement(examples: DataFrame, **rules: MatchRule) -> dict[str, float | None]:
-    """For each named rule, the share of examples to which it gives the recorded label."""
-    shares = (f"avg(int({_agrees(rule)})) AS {name}" for name, rule in rules.items())
-    return examples.agg(*exprs("count(*) AS n_examples", *shares)).first().asDict()
+def _by_rule(cells: Iterable[Sequence[int]], loosest: MatchRule) -> np.ndarray:
+    """For every rule from the ``loosest`` on, the sum over the ``(sample percent, entry percent, n)`` that pass it."""
+    grid = np.zeros((101, 101), dtype=np.int64)
+    for *cell, n in cells:
+        grid[*cell] += n
+    return np.flip(np.flip(grid).cumsum(axis=0).cumsum(axis=1))[loosest.sample_percent :, loosest.entry_percent :]
 
 
-def _loosened(rule: MatchRule, recorded: DataFrame, sets: DataFrame) -> MatchRule:
-    """Lower each side of a rule to the least overlap that a file has with its recorded label."""
+def _label_overlaps(recorded: DataFrame, sets: DataFrame) -> np.ndarray:
+    """Rows of two whole percentages and the number of files that overlap their recorded label by those."""
     named = recorded.selectExpr("stored_md5", "recorded_label AS label")
     samples = lookup(named, sets.selectExpr("stored_md5", "item AS sample_item"), "stored_md5", how="inner")
     pairs = lookup(samples, sets.selectExpr("label", "item AS entry_item"), "label", how="inner")
     overlaps = confirm(pairs.select("sample_item", "entry_item"), sets, MatchRule(0, 0)).where("n_shared > 0")
-    least = overlaps.selectExpr(*_PERCENTS).agg(*exprs("min(sample_percent)", "min(entry_percent)")).first()
-    return rule if None in tuple(least) else MatchRule(*map(min, least, astuple(rule)))
+    counts = overlaps.selectExpr(*_PERCENTS).groupBy("sample_percent", "entry_percent").count()
+    return np.array(list(map(tuple, counts.collect())), dtype=np.int64).reshape(-1, 3)
 
 
 def _answer(rule: MatchRule) -> str:

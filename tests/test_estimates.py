@@ -10,12 +10,14 @@ from pathlib import Path
 
 import pytest
 
-from reeltrace.operators.learned_matching import LearnedRule
+from reeltrace.operators.learned_matching import LearnedRule, labelled_examples
 from reeltrace.operators.sketches import common_features
 from reeltrace.plans.training import train_failure_model, train_match_rule
 from reeltrace.queries import insights, media
 from reeltrace.queries.snapshot import trial_run
 from reeltrace.runtime import concurrently
+from reeltrace.schemas import URL_LEDGER
+from reeltrace.settings import MatchRule
 from tests.helpers import assert_promised_schema, column_of
 from tests.model import Index, fingerprint, md5
 from tests.snapshots import clip, days_ago, entry, url_row
@@ -168,3 +170,15 @@ def test_both_models_reach_their_floors_on_the_large_snapshot(spark, tmp_path):
     failures, successes = (sorted(row.failure_score for row in scored if row.failed == side) for side in (True, False))
     wins = sum(bisect_left(successes, score) + bisect_right(successes, score) for score in failures) / 2
     assert wins / len(failures) / len(successes) >= 0.8
+
+
+def test_one_wrong_label_does_not_loosen_the_rule_until_everything_matches(start):
+    shared_and_label = [(15, "spot"), (15, "spot"), (12, None), (12, None), (1, "spot"), (2, None)]
+    rows = [
+        url_row(n, status="query_success", file_md5=str(n), video_path=str(n), match_meta=label)
+        for n, (_, label) in enumerate(shared_and_label)
+    ]
+    files = [media_file(str(n), clip(101 - shared, 200 - shared)) for n, (shared, _) in enumerate(shared_and_label)]
+    run = start(url_ledger=rows, media_files=files, fingerprint_index=[entry("spot", clip(1, 100))])
+    examples, loosest = labelled_examples(run.state.read(URL_LEDGER), run.media, run.index.entries(), "true")
+    assert loosest == MatchRule(11, 11) and examples.where("size(candidates) > 0").count() == 4
