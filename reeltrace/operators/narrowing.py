@@ -29,6 +29,11 @@ class Wanted:
         measures = f"struct({skew.size_of(keys)}, collect_set({bucket_of(columns)}))"
         self.columns, (self.keys, (self._size, self.buckets)) = columns, cut_measuring(keys, measures)
 
+    @classmethod
+    def of(cls, rows: DataFrame | Wanted, columns: tuple[str, ...]) -> Wanted:
+        """Keys that are measured already are taken as they are, so that several lookups can share them."""
+        return rows if isinstance(rows, Wanted) else cls(rows, *columns)
+
     def among(self, rows: DataFrame) -> DataFrame:
         """The rows that have a wanted key.
 

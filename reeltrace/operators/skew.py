@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,16 +43,11 @@ def pick(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
 
     The range of the wanted keys goes to the scan. Ids and paths rise with time, so most row groups drop out.
     """
-    return picker(wanted, key)(rows)
-
-
-def picker(wanted: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
-    """:func:`pick` for several tables, with the keys stored and measured once."""
     keys = wanted.selectExpr(key).where(f"{key} IS NOT NULL").distinct()
     stored, (size, low, high) = cut_measuring(keys, f"struct({size_of(keys)}, min({key}), max({key}))")
     in_range = f"{key} >= {literal(low)} AND {key} <= {literal(high)}"
     # Spark would push a semi join below the projection that digests content, and then shuffle the content.
-    return lambda rows: rows.where(in_range).join(hinted(stored, size), key).selectExpr(*rows.columns)
+    return rows.where(in_range).join(hinted(stored, size), key).selectExpr(*rows.columns)
 
 
 def having(rows: DataFrame, others: DataFrame, *keys: str) -> DataFrame:

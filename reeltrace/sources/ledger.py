@@ -39,13 +39,13 @@ class Ledger:
         last_range = max((number for number in self._ranges().values() if number is not None), default=None)
         return self._in_ranges({last_range}).agg(F.expr("greatest(max(id), 0)")).first()[0]
 
-    def find(self, key: LedgerKey, rows: DataFrame) -> DataFrame:
+    def find(self, key: LedgerKey, rows: DataFrame | Wanted) -> DataFrame:
         """The ledger rows that agree exactly with any of ``rows`` in the key's columns. A null finds nothing."""
-        wanted = Wanted(rows, *key.columns)
+        wanted = Wanted.of(rows, key.columns)
         places = _places(self._leads(key, wanted)) if self.state.is_guided(URL_LEDGER) else None
         return self._read(key, wanted, places)
 
-    def find_first(self, key: LedgerKey, rows: DataFrame) -> DataFrame:
+    def find_first(self, key: LedgerKey, rows: DataFrame | Wanted) -> DataFrame:
         """Of the rows that :meth:`find` gives for each key, the one with the smallest id.
 
         That takes one partition for a key, however many hold it. Only if the row there has lost the key since the last
@@ -53,7 +53,7 @@ class Ledger:
         """
         if not self.state.is_guided(URL_LEDGER):
             return _firsts(key, self.find(key, rows))
-        wanted = Wanted(rows, *key.columns)
+        wanted = Wanted.of(rows, key.columns)
         leads = self._leads(key, wanted)
         earliest = leads.groupBy("key").agg(*exprs("min(first_id) AS id", "min_by(place, first_id) AS place"))
         expected, places = cut_measuring(earliest, "collect_set(place)")

@@ -23,6 +23,7 @@ from reeltrace.functions.sql import literal, one_of
 from reeltrace.operators.downloads import download, is_reusable, ledger_owners
 from reeltrace.operators.matching import ledger_donors
 from reeltrace.operators.merges import apply_downloads, apply_matches
+from reeltrace.operators.narrowing import Wanted
 from reeltrace.operators.tasks import DOWNLOAD_QUEUES, MATCH_QUEUE, match_body, read_download_tasks, read_match_tasks
 from reeltrace.plans.dispatch import unseen_messages
 from reeltrace.plans.resolution import match_tasks, store_files
@@ -125,13 +126,14 @@ def match_batch(run: Run, messages: DataFrame) -> None:
 
 def owners_for(run: Run, tasks: DataFrame) -> DataFrame:
     """The owners, from the ledger and from earlier batches, of those of the tasks' names that can be reused."""
-    named = tasks.where(is_reusable(run.settings.download))
-    return union_all([ledger_owners(run.ledger.find(OWNER, named)), run.state.find(STREAM_OWNERS, named)])
+    names = Wanted(tasks.where(is_reusable(run.settings.download)), *OWNER.columns)
+    return union_all([ledger_owners(run.ledger.find(OWNER, names)), run.state.find(STREAM_OWNERS, names)])
 
 
 def donors_for(run: Run, tasks: DataFrame) -> DataFrame:
     """The ledger's first donor of each of the tasks' digests, and those from earlier batches."""
-    return union_all([ledger_donors(run.ledger.find_first(DONOR, tasks)), run.state.find(STREAM_DONORS, tasks)])
+    digests = Wanted(tasks, *DONOR.columns)
+    return union_all([ledger_donors(run.ledger.find_first(DONOR, digests)), run.state.find(STREAM_DONORS, digests)])
 
 
 def _valid(tasks: DataFrame) -> DataFrame:

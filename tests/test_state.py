@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reeltrace.schemas import CREATIVE_LEDGER, IDS_PER_RANGE, URL_LEDGER
-from reeltrace.sources.partitions import name_of
+from reeltrace.sources.partitions import holding, name_of
 from reeltrace.sources.queues import read_queues
 from reeltrace.sources.state import Conflict, State
 from tests.helpers import Stopped, assert_same_rows, column_of, local
@@ -53,6 +53,21 @@ def test_adopted_rows_without_a_day_are_updated_and_not_adopted_again(spark, tmp
     assert_same_rows(state.read(CREATIVE_LEDGER).select("id", "status"), [(1, "dna_ok"), (2, "dna_ok"), (3, None)])
 
 
+@pytest.mark.parametrize(
+    ("names", "wanted", "chosen"),
+    [
+        (["2024-04-29_0", "2024-04-29_1", "2024-04-30_1"], "2024-04-29", [0, 1]),
+        (["2024-04-29_1", "2024-04-29_10", "2024-04-29", "2024-04-30"], "2024-04-29_1", [0, 2]),
+        (["h0", "h1", "h010", "h011"], "h0110", [0, 3]),
+    ],
+    ids=["a day", "a range, also in a folder of a whole day", "buckets of any depth"],
+)
+def test_a_read_takes_the_covering_partitions_and_all_loose_folders(names, wanted, chosen):
+    written = f"/state/tables/rows-{'0' * 32}"
+    folders, loose = [f"{written}/part={name}" for name in names], [written, "/elsewhere/part=other"]
+    assert holding(loose + folders, [wanted]) == loose + [folders[at] for at in chosen]
+
+
 def test_an_update_rewrites_one_range_of_its_day(spark, tmp_path, frame, monkeypatch):
     monkeypatch.setattr("reeltrace.sources.partitions.SMALL_LEDGER_BYTES", 0)
     state, ids = State(spark, tmp_path / "state"), range(0, 6 * IDS_PER_RANGE, IDS_PER_RANGE // 4)
