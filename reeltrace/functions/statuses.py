@@ -7,6 +7,7 @@ AWAITS_DOWNLOAD = "(status = 'downloading')"
 AWAITS_MATCH = "(status IN ('download_success', 'query'))"
 IS_MATCHED = "(status = 'query_success' AND match_meta IS NOT NULL)"
 IS_UNMATCHED = "(status = 'query_success' AND match_meta IS NULL)"
+IS_OPEN = f"(NOT {IS_MATCHED})"
 
 # Failure statuses of a creative, in the order in which notices list them.
 CREATIVE_FAILURES = ("md5_err", "no_exists", "dna_err")

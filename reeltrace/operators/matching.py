@@ -29,6 +29,9 @@ LOOKUP_DONE = (0, 202)
 LABEL_WORD = "video_name"
 LABEL_PREFIX = "video_name = "
 
+# All that ``ledger_donors`` needs of a row.
+DONOR_COLUMNS = ("id", "status", "file_md5", "match_meta", "feature_dir")
+
 
 def ledger_donors(ledger: DataFrame) -> DataFrame:
     """The rows that can pass their label to an identical file. A miss is never passed on.

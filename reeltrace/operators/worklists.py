@@ -5,6 +5,7 @@ Most rules are SQL predicates, so that the same text selects a row and later gua
 
 from __future__ import annotations
 
+from dataclasses import dataclass, replace
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -19,12 +20,53 @@ from reeltrace.functions.layout import (
     stays_in_folder,
 )
 from reeltrace.functions.sql import literal, one_of
+from reeltrace.functions.statuses import IS_OPEN
 from reeltrace.runtime import exprs
 from reeltrace.settings import ALL_PUBLISHERS, DispatchLimits, Scope
 
 _IN_FLIGHT = "status = 'downloading' AND download_count > 0"
 
 
+@dataclass(frozen=True)
+class WorkList:
+    """The rows that a job picks its work from: those of some statuses, in a scope or anywhere. No match is on a list."""
+
+    statuses: tuple[str, ...]
+    scope: Scope | None = None
+
+    @property
+    def where(self) -> str:
+        return f"({one_of('status', self.statuses)} AND {IS_OPEN} AND {in_scope(self.scope) if self.scope else 'true'})"
+
+    @property
+    def publishers(self) -> tuple[str, ...] | None:
+        """The only publishers on the list, or None if it is open to all."""
+        return self.scope.publishers if self.scope and ALL_PUBLISHERS not in self.scope.publishers else None
+
+    def covers(self, day: str) -> bool:
+        """Whether rows of a feed day, given as ISO text, can be on the list."""
+        return not self.scope or str(self.scope.first_day or day) <= day <= str(self.scope.last_day or day)
+
+
+WITHOUT_FILE = WorkList(("new", "downloading", "download_failed"))
+TO_DOWNLOAD = WorkList(("downloading",))
+FAILED_DOWNLOADS = WorkList(("download_failed",))
+TO_MATCH = WorkList(("download_success", "query"))
+FAILED_MATCHES = WorkList(("query_failed",))
+IN_PROGRESS = WorkList((*TO_DOWNLOAD.statuses, *TO_MATCH.statuses))
+UNMATCHED = WorkList(("query_success",))
+
+
+def new_urls(scope: Scope) -> WorkList:
+    return WorkList(("new",), scope)
+
+
+def recent_downloads(scope: Scope, horizon: date | None) -> WorkList:
+    """The running and the failed downloads in scope, from the retry horizon on."""
+    first_day = max(filter(None, (scope.first_day, horizon)), default=None)
+    return WorkList(("downloading", "download_failed"), replace(scope, first_day=first_day))
+
+
 def in_scope(scope: Scope) -> str:
     return f"(is_valid_url AND {_allowed(scope)} AND {_in_range(scope)})"
 
@@ -54,9 +96,14 @@ def retry_horizon(newest: date | None, limits: DispatchLimits) -> date | None:
     return newest + timedelta(limits.retry_day_offset)
 
 
-def retry_summary(ledger: DataFrame, scope: Scope, limits: DispatchLimits = DispatchLimits()) -> DataFrame:
-    """One row: the horizon, the retries in flight, what waits or was given up, and whether more may start."""
-    newest = newest_day(ledger)
+def retry_summary(
+    ledger: DataFrame, scope: Scope, limits: DispatchLimits = DispatchLimits(), newest: date | None = None
+) -> DataFrame:
+    """One row: the horizon, the retries in flight, what waits or was given up, and whether more may start.
+
+    To count in only a part of the ledger, pass the ``newest`` day of the whole.
+    """
+    newest = newest or newest_day(ledger)
     horizon = retry_horizon(newest, limits)
     recent, small, failed = _recent(horizon), _small(limits), "status = 'download_failed'"
     counts = ledger.where(f"{in_scope(scope)} AND status IN ('downloading', 'download_failed')").agg(

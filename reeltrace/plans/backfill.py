@@ -10,10 +10,12 @@ from reeltrace.operators.creatives import labels_by_digest
 from reeltrace.operators.matching import unmatched_digests
 from reeltrace.operators.merges import apply_labels
 from reeltrace.operators.skew import lookup
+from reeltrace.operators.worklists import UNMATCHED
 from reeltrace.plans.bookkeeping import note_problems
 from reeltrace.plans.run import Run
 from reeltrace.runtime import cut
 from reeltrace.schemas import CREATIVE_LEDGER, URL_LEDGER
+from reeltrace.sources.guides import DIGEST
 
 JOB = "backfill_unmatched"
 
@@ -23,9 +25,8 @@ def backfill_unmatched(run: Run) -> DataFrame:
 
     Returns each ``file_md5`` tried with its ``label`` and ``outcome``: matched, registered or error.
     """
-    ledger = run.state.read(URL_LEDGER)
     waiting = cut(
-        unmatched_digests(ledger, run.today).selectExpr(
+        unmatched_digests(run.ledger.listed(UNMATCHED), run.today).selectExpr(
             "file_md5 AS ledger_md5",
             "video_path",
             "struct(url_date, id) AS turn",
@@ -44,7 +45,7 @@ def backfill_unmatched(run: Run) -> DataFrame:
     )
     with run.state.commit() as commit:
         run.index.register(commit, new_entries(labelled, fingerprints), run.as_of)
-        commit.update(URL_LEDGER, apply_labels(ledger, outcomes.where("label IS NOT NULL"), run.as_of))
+        commit.update(URL_LEDGER, _relabelled(run, outcomes.where("label IS NOT NULL")))
         errors = labelled.where("label IS NULL")
         note_problems(commit, run, JOB, errors.selectExpr("turn.url_date", "ledger_md5", "turn.id", "'unreadable'"))
         run.finish(commit, JOB)
@@ -55,4 +56,8 @@ def propagate_creative_labels(run: Run) -> None:
     """Put each creative's label on every URL whose file has the same digest."""
     labels = labels_by_digest(run.state.read(CREATIVE_LEDGER))
     with run.state.commit() as commit:
-        commit.update(URL_LEDGER, apply_labels(run.state.read(URL_LEDGER), labels, run.as_of))
+        commit.update(URL_LEDGER, _relabelled(run, labels))
+
+
+def _relabelled(run: Run, labels: DataFrame) -> DataFrame:
+    return apply_labels(run.ledger.find(DIGEST, labels), labels, run.as_of)

@@ -20,9 +20,15 @@ from reeltrace.operators.tasks import (
     tasks_in_progress,
 )
 from reeltrace.operators.worklists import (
+    FAILED_MATCHES,
+    IN_PROGRESS,
+    WorkList,
     due_download_retry,
     due_first_download,
     due_match_retry,
+    new_urls,
+    recent_downloads,
+    retry_horizon,
     retry_summary,
 )
 from reeltrace.plans.run import Run, retried
@@ -34,39 +40,40 @@ from reeltrace.sources.queues import MESSAGE_KEY, received
 @retried
 def dispatch_new_downloads(run: Run) -> None:
     """Drain the backlog of new URLs in scope onto the download queue, oldest first."""
-    due, batch_size = due_first_download(run.settings.scope), run.settings.dispatch.download_batch
-    _drain(run, due, DOWNLOAD_QUEUE, download_body("0"), ["url_date", "id"], batch_size)
+    scope, order, batch_size = run.settings.scope, ["url_date", "id"], run.settings.dispatch.download_batch
+    _drain(run, new_urls(scope), due_first_download(scope), DOWNLOAD_QUEUE, download_body("0"), order, batch_size)
 
 
 @retried
 def dispatch_match_retries(run: Run) -> None:
     """Queue all recent failed lookups again."""
-    limits = run.settings.dispatch
-    _drain(run, due_match_retry(limits, run.as_of), MATCH_QUEUE, match_body(True), ["id"], limits.match_batch)
+    due, batch_size = due_match_retry(run.settings.dispatch, run.as_of), run.settings.dispatch.match_batch
+    _drain(run, FAILED_MATCHES, due, MATCH_QUEUE, match_body(True), ["id"], batch_size)
 
 
 @retried
 def dispatch_download_retries(run: Run) -> None:
     """Queue one batch of failed downloads, fewest attempts first, unless too many retries are in flight."""
-    scope, limits, ledger = run.settings.scope, run.settings.dispatch, run.state.read(URL_LEDGER)
-    backlog = retry_summary(ledger, scope, limits).first()
+    scope, limits, newest = run.settings.scope, run.settings.dispatch, run.ledger.newest_day()
+    recent = run.ledger.listed(recent_downloads(scope, retry_horizon(newest, limits)))
+    backlog = retry_summary(recent, scope, limits, newest).first()
     if not backlog.may_retry or not backlog.n_retryable:
         return
     due, order = due_download_retry(scope, limits, backlog.horizon_day), ["attempts", "url_date", "id"]
-    waiting = ledger.where(due).selectExpr("*", "coalesce(download_count, 0) AS attempts")
+    waiting = recent.where(due).selectExpr("*", "coalesce(download_count, 0) AS attempts")
     tasks = waiting.orderBy(*order).limit(limits.retry_batch).selectExpr(
         *order, "updated_at", f"'{RETRY_QUEUE}' AS queue_name", f"{download_body('attempts')} AS body"
     )
     batch = cut(tasks)
     with run.state.commit() as commit:
-        commit.update(URL_LEDGER, claim_batch(ledger.where(due), batch, run.as_of))
+        commit.update(URL_LEDGER, claim_batch(recent.where(due), batch, run.as_of))
         commit.send(batch, order, run.as_of, limits.retry_batch)
 
 
 @retried
 def requeue_stalled_tasks(run: Run, patience: timedelta = timedelta(days=1)) -> None:
     """Send again the task of every row that has been in progress for too long, as after losing a queue."""
-    stalled = run.state.read(URL_LEDGER).where(f"updated_at < {literal(run.as_of - patience)}")
+    stalled = run.ledger.listed(IN_PROGRESS).where(f"updated_at < {literal(run.as_of - patience)}")
     with run.state.commit() as commit:
         commit.send(tasks_in_progress(stalled), ["url_date", "id"], run.as_of, run.settings.dispatch.download_batch)
 
@@ -87,8 +94,8 @@ def unseen_messages(run: Run, messages: DataFrame, *logs: Table) -> DataFrame:
     return arrived.join(pick(union_all(kept), messages, "message_id"), list(MESSAGE_KEY), "anti")
 
 
-def _drain(run: Run, due: str, queue: str, body: str, order: Sequence[str], batch_size: int) -> None:
-    rows = run.state.read(URL_LEDGER).where(due)
+def _drain(run: Run, work: WorkList, due: str, queue: str, body: str, order: Sequence[str], batch_size: int) -> None:
+    rows = run.ledger.listed(work).where(due)
     with run.state.commit() as commit:
         commit.update(URL_LEDGER, claim(rows, due, run.as_of))
         tasks = rows.selectExpr(*order, f"'{queue}' AS queue_name", f"{body} AS body")

@@ -11,11 +11,11 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 
 from reeltrace.functions.layout import storable_path
-from reeltrace.functions.statuses import AWAITS_MATCH
 from reeltrace.operators.fingerprints import EXTRACTOR_FAILED, FRAMES_PER_FEATURE
 from reeltrace.operators.merges import update
 from reeltrace.operators.skew import lookup
 from reeltrace.operators.tasks import MATCH_QUEUE, read_match_tasks
+from reeltrace.operators.worklists import TO_MATCH
 from reeltrace.plans.bookkeeping import note_problems
 from reeltrace.plans.resolution import download_claimed_urls
 from reeltrace.plans.run import Run
@@ -77,7 +77,7 @@ def extract_for_tasks(run: Run, extractor: PathExtractor = write_signature_featu
             found["problem"] = EXTRACTOR_FAILED
         yield found
 
-    waiting = run.state.read(URL_LEDGER).where(AWAITS_MATCH)
+    waiting = run.ledger.listed(TO_MATCH)
     queued = read_match_tasks(read_queues(run.spark, run.state.queue_root, MATCH_QUEUE))
     current = waiting.selectExpr("id", "url_date", "file_md5", "video_path AS row_path")
     asked = queued.select("id", "video_path").distinct()

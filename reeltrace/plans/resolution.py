@@ -2,26 +2,34 @@
 
 Fetched bytes and extracted features are caches and are stored as soon as they exist. The ledger changes
 in one commit at the end of a job, so a job that is run again after a stop counts no attempt twice.
+
+A job reads the partitions that hold its work, and of the ledger's history only the owners and donors that it asks for.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from reeltrace.functions.statuses import AWAITS_DOWNLOAD, AWAITS_MATCH, LACKS_FILE
+from reeltrace.functions.statuses import AWAITS_DOWNLOAD, AWAITS_MATCH
 from reeltrace.functions.text import content_id
-from reeltrace.operators.downloads import download, fetch_each, ledger_owners, with_response
+from reeltrace.operators.downloads import download, fetch_each, is_reusable, ledger_owners, with_response
 from reeltrace.operators.fingerprints import EXTRACTOR_FAILED
-from reeltrace.operators.matching import classify_runs, ledger_donors, match, run_outcomes
+from reeltrace.operators.matching import DONOR_COLUMNS, classify_runs, ledger_donors, match, run_outcomes
 from reeltrace.operators.merges import apply_downloads, apply_matches, claim
 from reeltrace.operators.similarity import best_matches
 from reeltrace.operators.skew import lookup
 from reeltrace.operators.tasks import MATCH_QUEUE, match_body
 from reeltrace.operators.worklists import (
+    FAILED_MATCHES,
+    IN_PROGRESS,
+    TO_DOWNLOAD,
+    TO_MATCH,
+    WITHOUT_FILE,
     due_download_retry,
     due_first_download,
     due_match_retry,
-    newest_day,
+    new_urls,
+    recent_downloads,
     retry_horizon,
 )
 from reeltrace.plans.digests import digested_files
@@ -29,6 +37,7 @@ from reeltrace.plans.run import Run
 from reeltrace.runtime import concurrently, cut, union_all
 from reeltrace.schemas import MERGED_RUNS, RESPONSES, UNKNOWN_RUNS, URL_LEDGER
 from reeltrace.sources.fetching import Fetcher
+from reeltrace.sources.guides import ANY_DONOR, ANY_OWNER
 
 JOB = "resolve_urls"
 
@@ -38,17 +47,18 @@ def resolve_urls(run: Run) -> None:
 
     Failures are retried once per run time, so repeating a pass that has finished changes nothing.
     """
-    scope, limits, ledger = run.settings.scope, run.settings.dispatch, run.state.read(URL_LEDGER)
-    due = due_first_download(scope)
+    scope, limits = run.settings.scope, run.settings.dispatch
+    lists, due = [new_urls(scope), IN_PROGRESS], due_first_download(scope)
     if not run.has_finished(JOB):
-        retry = due_download_retry(scope, limits, retry_horizon(newest_day(ledger), limits))
-        due = f"({due} OR {retry} OR {due_match_retry(limits, run.as_of)})"
+        horizon = retry_horizon(run.ledger.newest_day(), limits)
+        lists += [recent_downloads(scope, horizon), FAILED_MATCHES]
+        due = f"({due} OR {due_download_retry(scope, limits, horizon)} OR {due_match_retry(limits, run.as_of)})"
     active = f"{due} OR {AWAITS_DOWNLOAD} OR {AWAITS_MATCH}"
-    claimed = cut(claim(ledger.where(active), due, run.as_of))
-    downloads = _download_claimed(run, claimed, ledger)
+    claimed = cut(claim(run.ledger.listed(*lists).where(active), due, run.as_of))
+    downloads = _download_claimed(run, claimed)
     progressed = apply_downloads(claimed, downloads, run.as_of).unionByName(claimed.where(AWAITS_MATCH))
     _, downloaded = concurrently(run.spark, lambda: _store_fetched(run, downloads), lambda: cut(progressed))
-    matched = apply_matches(downloaded, _match_downloaded(run, downloaded, ledger), run.as_of)
+    matched = apply_matches(downloaded, _match_downloaded(run, downloaded), run.as_of)
     with run.state.commit() as commit:
         commit.update(URL_LEDGER, matched.unionByName(downloaded.where(f"NOT {AWAITS_MATCH}")))
         run.finish(commit, JOB)
@@ -56,24 +66,24 @@ def resolve_urls(run: Run) -> None:
 
 def download_claimed_urls(run: Run) -> DataFrame:
     """Get the file of every claimed row and queue each success for matching. Returns the outcomes."""
-    ledger = run.state.read(URL_LEDGER)
-    outcomes = _download_claimed(run, ledger, ledger)
+    claimed = run.ledger.listed(TO_DOWNLOAD)
+    outcomes = _download_claimed(run, claimed)
     tasks = outcomes.where("outcome != 'failed'").selectExpr(
         "turn", f"'{MATCH_QUEUE}' AS queue_name", f"{match_body()} AS body"
     )
     with run.state.commit() as commit:
         commit.require(lambda: store_files(run, outcomes))
-        commit.update(URL_LEDGER, apply_downloads(ledger.where(AWAITS_DOWNLOAD), outcomes, run.as_of))
+        commit.update(URL_LEDGER, apply_downloads(claimed, outcomes, run.as_of))
         commit.send(tasks, ["turn"], run.now(), run.settings.dispatch.match_batch)
     return outcomes
 
 
 def match_downloaded_urls(run: Run) -> DataFrame:
     """Label every row that has a file and no answer yet. Returns the outcomes."""
-    ledger = run.state.read(URL_LEDGER)
-    outcomes = cut(_match_downloaded(run, ledger, ledger))
+    downloaded = run.ledger.listed(TO_MATCH)
+    outcomes = cut(_match_downloaded(run, downloaded))
     with run.state.commit() as commit:
-        commit.update(URL_LEDGER, apply_matches(ledger.where(AWAITS_MATCH), outcomes, run.as_of))
+        commit.update(URL_LEDGER, apply_matches(downloaded, outcomes, run.as_of))
     return outcomes
 
 
@@ -82,7 +92,7 @@ def prefetch(run: Run) -> DataFrame:
 
     The ledger doesn't change. Later jobs can use the state's ``RESPONSES`` as ``Fetcher(landed=...)``.
     """
-    waiting = run.state.read(URL_LEDGER).where(LACKS_FILE).selectExpr("id", "url")
+    waiting = run.ledger.listed(WITHOUT_FILE).selectExpr("id", "url")
     with run.state.commit() as commit:
         commit.replace(RESPONSES, fetch_each(waiting, run.fetcher, run.media))
     return with_response(waiting, Fetcher(run.state.read(RESPONSES)).known(run.spark)).drop("url")
@@ -142,10 +152,12 @@ def _store_fetched(run: Run, outcomes: DataFrame) -> None:
     run.media.put(outcomes.where("outcome = 'fetched'").selectExpr("video_path AS file_path", "location"))
 
 
-def _download_claimed(run: Run, rows: DataFrame, ledger: DataFrame) -> DataFrame:
+def _download_claimed(run: Run, rows: DataFrame) -> DataFrame:
     tasks = rows.where(AWAITS_DOWNLOAD).selectExpr("*", "struct(url_date, id) AS turn")
-    return download(tasks, ledger_owners(ledger), run.fetcher, run.media, run.settings.download)
+    owners = run.ledger.find(ANY_OWNER, tasks.where(is_reusable(run.settings.download)))
+    return download(tasks, ledger_owners(owners), run.fetcher, run.media, run.settings.download)
 
 
-def _match_downloaded(run: Run, rows: DataFrame, ledger: DataFrame) -> DataFrame:
-    return match_tasks(run, rows.where(AWAITS_MATCH).selectExpr("*", "id AS turn"), ledger_donors(ledger))
+def _match_downloaded(run: Run, rows: DataFrame) -> DataFrame:
+    tasks = rows.where(AWAITS_MATCH).selectExpr("*", "id AS turn")
+    return match_tasks(run, tasks, ledger_donors(run.ledger.find_first(ANY_DONOR, tasks, DONOR_COLUMNS)))

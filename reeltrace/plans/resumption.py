@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from reeltrace.functions.layout import storable_name, task_folder
 from reeltrace.operators.merges import apply_downloads
 from reeltrace.operators.tasks import MATCH_QUEUE, match_body
+from reeltrace.operators.worklists import FAILED_DOWNLOADS
 from reeltrace.plans.run import Run
 from reeltrace.runtime import cut
 from reeltrace.schemas import URL_LEDGER
@@ -24,7 +25,7 @@ def resume_partial_downloads(run: Run, store_root: str | None = None) -> DataFra
     ``resumed_from`` and its ``file_size`` now.
     """
     run = replace(run, media_root=store_root or run.media_root)
-    failed = run.state.read(URL_LEDGER).where(f"status = 'download_failed' AND NOT {run.has_finished(JOB)}")
+    failed = run.ledger.listed(FAILED_DOWNLOADS).where(f"NOT {run.has_finished(JOB)}")
     path = f"concat({task_folder()}, '/', {storable_name('file_name')}) AS video_path"
     tasks = cut(failed.selectExpr("id", "url", "url_date", "csv_file", "csv_file_number", path))
     run.media.unpack(tasks)

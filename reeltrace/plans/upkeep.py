@@ -28,6 +28,7 @@ from reeltrace.schemas import (
 )
 from reeltrace.settings import MatchRule
 from reeltrace.sources import files
+from reeltrace.sources.guides import LABEL
 
 _log = logging.getLogger(__name__)
 
@@ -76,10 +77,11 @@ def merge_duplicate_labels(run: Run, percent: int = MatchRule.sample_percent) ->
     merged = verdicts.where("n_shared IS NOT NULL")
     renames = merged.selectExpr("label AS match_meta", "kept_label AS label")
     stamped = merged.selectExpr("*", f"{literal(run.as_of)} AS merged_at")
+    labelled = {URL_LEDGER: run.ledger.find(LABEL, renames), CREATIVE_LEDGER: run.state.read(CREATIVE_LEDGER)}
     with run.state.commit() as commit:
         commit.remove(FINGERPRINT_INDEX, merged)
-        for ledger in (URL_LEDGER, CREATIVE_LEDGER):
-            commit.update(ledger, apply_labels(run.state.read(ledger), renames, run.as_of, key="match_meta"))
+        for ledger, rows in labelled.items():
+            commit.update(ledger, apply_labels(rows, renames, run.as_of, key="match_meta"))
         commit.replace(STREAM_DONORS, _renamed(run.state.read(STREAM_DONORS), "match_meta", merged))
         commit.replace(MERGED_LABELS, _renamed(run.state.read(MERGED_LABELS), "kept_label", merged).union(stamped))
     return verdicts

@@ -9,10 +9,12 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from reeltrace.functions.statuses import IS_MATCHED, IS_OWNER
+from reeltrace.functions.statuses import IS_MATCHED, IS_OPEN, IS_OWNER
 from reeltrace.operators.similarity import with_features
+from reeltrace.operators.worklists import WorkList
 from reeltrace.runtime import exprs
 from reeltrace.schemas import FINGERPRINT_INDEX, POSTINGS, URL_KEYS, URL_LEDGER, Table
 
@@ -36,30 +38,52 @@ RECORD = LedgerKey("record", ("ad_idc",))
 NAME = LedgerKey("name", ("file_name", "domain"))
 DIGEST = LedgerKey("digest", ("file_md5",))
 LABEL = LedgerKey("label", ("match_meta",))
+ANY_OWNER = LedgerKey("any owner", NAME.columns, IS_OWNER)
+ANY_DONOR = LedgerKey("any donor", DIGEST.columns, IS_MATCHED)
 # The workers keep the owners and donors that they make themselves in tables of their own.
 OWNER = LedgerKey("owner", NAME.columns, f"{IS_OWNER} AND file_from_stream IS NOT TRUE")
 DONOR = LedgerKey("donor", DIGEST.columns, f"{IS_MATCHED} AND label_from_stream IS NOT TRUE")
+STATUS = LedgerKey("status", ("status",), IS_OPEN)
+# Rows out of scope stay new for ever, so the status alone would lead to every partition.
+STATUS_IN_SCOPE = LedgerKey("status in scope", ("status", "domain"), f"{IS_OPEN} AND is_valid_url")
+
+LEDGER_KEYS = (RECORD, NAME, DIGEST, LABEL, ANY_OWNER, ANY_DONOR, OWNER, DONOR, STATUS, STATUS_IN_SCOPE)
 
 
 @dataclass(frozen=True)
 class Guide:
-    """A guide's table, and how its rows follow from those of the table that it leads into."""
+    """A guide's table, and how its rows follow from those of the table that it leads into.
+
+    A stored guide that was made for other ``keys`` would lack rows, so it counts as absent.
+    """
 
     table: Table
     derive: Callable[[DataFrame], DataFrame]
+    keys: str
 
 
 def key_places(ledger: DataFrame) -> DataFrame:
     """One row for each key and partition, however many ledger rows have the key there."""
-    keys = ", ".join(f"IF({key.where}, {key.hashed}, NULL)" for key in (RECORD, NAME, DIGEST, LABEL, OWNER, DONOR))
+    keys = ", ".join(f"IF({key.where}, {key.hashed}, NULL)" for key in LEDGER_KEYS)
     held = ledger.selectExpr(f"explode(array({keys})) AS key", f"{URL_LEDGER.part} AS place", "id")
     return held.where("key IS NOT NULL").groupBy("key", "place").agg(*exprs("min(id) AS first_id"))
 
 
+def work_keys(spark: SparkSession, work: WorkList) -> DataFrame:
+    """Each ``key`` under which :func:`key_places` files the rows of a work list."""
+    values, key = spark.range(1, numPartitions=1), STATUS if work.publishers is None else STATUS_IN_SCOPE
+    for column, choices in zip(key.columns, (work.statuses, work.publishers)):
+        values = values.withColumn(column, F.explode(F.lit(list(choices)).cast("ARRAY<STRING>")))
+    return values.selectExpr(f"{key.hashed} AS key")
+
+
 def postings(index: DataFrame) -> DataFrame:
     """One row for each feature of each entry, with the entry's number of features."""
     entries = with_features(index.select("label", "hashes")).selectExpr("*", "size(features) AS size")
     return entries.selectExpr("explode(features) AS feature", "label", "size")
 
 
-GUIDES = {URL_LEDGER.name: Guide(URL_KEYS, key_places), FINGERPRINT_INDEX.name: Guide(POSTINGS, postings)}
+GUIDES = {
+    URL_LEDGER.name: Guide(URL_KEYS, key_places, ", ".join(key.name for key in LEDGER_KEYS)),
+    FINGERPRINT_INDEX.name: Guide(POSTINGS, postings, "feature"),
+}

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,9 +13,10 @@ from pyspark.sql import functions as F
 from reeltrace.functions.sql import literal
 from reeltrace.operators.narrowing import Wanted
 from reeltrace.operators.skew import having, hinted, size_of
-from reeltrace.runtime import cut, cut_measuring, exprs
+from reeltrace.operators.worklists import WorkList, newest_day
+from reeltrace.runtime import concurrently, cut, cut_measuring, exprs
 from reeltrace.schemas import ID_RANGE, URL_KEYS, URL_LEDGER
-from reeltrace.sources.guides import LedgerKey
+from reeltrace.sources.guides import LedgerKey, work_keys
 from reeltrace.sources.partitions import name_of
 from reeltrace.sources.state import State
 
@@ -39,30 +43,48 @@ class Ledger:
         last_range = max((number for number in self._ranges().values() if number is not None), default=None)
         return self._in_ranges({last_range}).agg(F.expr("greatest(max(id), 0)")).first()[0]
 
+    def newest_day(self) -> date | None:
+        """The latest feed day, read from that day's partitions alone."""
+        days = sorted(day for day in map(_day_of, self._ranges()) if day[0].isdigit())
+        return newest_day(self.state.read(URL_LEDGER, days[-1:]))
+
+    def listed(self, *lists: WorkList) -> DataFrame:
+        """The rows that are on any of some work lists, each once.
+
+        Only partitions of a list's days are read, and only those that have held such a row since the last compaction.
+        """
+        places = concurrently(self.state.spark, *(partial(self._places_of, work) for work in lists))
+        return self.state.read(URL_LEDGER, set().union(*places)).where(" OR ".join(work.where for work in lists))
+
     def find(self, key: LedgerKey, rows: DataFrame | Wanted) -> DataFrame:
         """The ledger rows that agree exactly with any of ``rows`` in the key's columns. A null finds nothing."""
         wanted = Wanted.of(rows, key.columns)
         places = _places(self._leads(key, wanted)) if self.state.is_guided(URL_LEDGER) else None
         return self._read(key, wanted, places)
 
-    def find_first(self, key: LedgerKey, rows: DataFrame | Wanted) -> DataFrame:
-        """Of the rows that :meth:`find` gives for each key, the one with the smallest id.
+    def find_first(self, key: LedgerKey, rows: DataFrame | Wanted, columns: Sequence[str] = ("*",)) -> DataFrame:
+        """Of the rows that :meth:`find` gives for each key, the one with the smallest id. ``columns`` must hold both.
 
         That takes one partition for a key, however many hold it. Only if the row there has lost the key since the last
         compaction are the others read.
         """
         if not self.state.is_guided(URL_LEDGER):
-            return _firsts(key, self.find(key, rows))
+            return _firsts(key, self.find(key, rows).select(*columns))
         wanted = Wanted.of(rows, key.columns)
         leads = self._leads(key, wanted)
         earliest = leads.groupBy("key").agg(*exprs("min(first_id) AS id", "min_by(place, first_id) AS place"))
         expected, places = cut_measuring(earliest, "collect_set(place)")
         if not places:
             return URL_LEDGER.empty(self.state.spark)
-        met = _firsts(key, self._read(key, wanted, places)).selectExpr("*", f"{key.hashed} AS key")
+        met = _firsts(key, self._read(key, wanted, places).select(*columns)).selectExpr("*", f"{key.hashed} AS key")
         confirmed = cut(met.join(expected, ["key", "id"], "semi"))
         others = self._read(key, wanted, _places(having(leads, expected.join(confirmed, "key", "anti"), "key")))
-        return _firsts(key, others.unionByName(confirmed.drop("key")))
+        return _firsts(key, others.select(*columns).unionByName(confirmed.drop("key")))
+
+    def _places_of(self, work: WorkList) -> list[str]:
+        guided = self.state.is_guided(URL_LEDGER)
+        places = _places(self.state.find(URL_KEYS, work_keys(self.state.spark, work))) if guided else self._ranges()
+        return [place for place in places if work.covers(_day_of(place))]
 
     def _leads(self, key: LedgerKey, wanted: Wanted) -> DataFrame:
         return self.state.find(URL_KEYS, wanted.keys.selectExpr(f"{key.hashed} AS key"))
@@ -80,6 +102,10 @@ class Ledger:
         return self.state.read(URL_LEDGER, parts)
 
 
+def _day_of(place: str) -> str:
+    return place.partition("_")[0]
+
+
 def _places(leads: DataFrame) -> list[str]:
     return [place for (place,) in leads.select("place").distinct().collect()]
 

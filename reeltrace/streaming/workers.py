@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from reeltrace.functions.layout import task_folder
 from reeltrace.functions.sql import literal, one_of
 from reeltrace.operators.downloads import download, is_reusable, ledger_owners
-from reeltrace.operators.matching import ledger_donors
+from reeltrace.operators.matching import DONOR_COLUMNS, ledger_donors
 from reeltrace.operators.merges import apply_downloads, apply_matches
 from reeltrace.operators.narrowing import Wanted
 from reeltrace.operators.tasks import DOWNLOAD_QUEUES, MATCH_QUEUE, match_body, read_download_tasks, read_match_tasks
@@ -133,7 +133,8 @@ def owners_for(run: Run, tasks: DataFrame) -> DataFrame:
 def donors_for(run: Run, tasks: DataFrame) -> DataFrame:
     """The ledger's first donor of each of the tasks' digests, and those from earlier batches."""
     digests = Wanted(tasks, *DONOR.columns)
-    return union_all([ledger_donors(run.ledger.find_first(DONOR, digests)), run.state.find(STREAM_DONORS, digests)])
+    firsts = run.ledger.find_first(DONOR, digests, DONOR_COLUMNS)
+    return union_all([ledger_donors(firsts), run.state.find(STREAM_DONORS, digests)])
 
 
 def _valid(tasks: DataFrame) -> DataFrame:
