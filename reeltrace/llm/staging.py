@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from itertools import count
@@ -14,6 +15,10 @@ Stage = Callable[[DataFrame], DataFrame]
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# By session, how many blocks are releasing shuffles, and the setting that the first of them found.
+_releasing: dict[SparkSession, tuple[int, str]] = {}
+_releasing_lock = threading.Lock()
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -21,13 +26,23 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Actions inside give their shuffle files back as they end, not at some later garbage collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    """Actions inside give their shuffle files back as they end, not at some later garbage collection.
+
+    Spark offers this only for a whole session, so it holds until the last of any overlapping blocks ends. A job that
+    must keep its shuffle files meanwhile belongs in a ``newSession()``.
+    """
+    with _releasing_lock:
+        n_blocks, before = _releasing.get(spark) or (0, spark.conf.get(_SHUFFLE_CLEANUP))
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+        _releasing[spark] = n_blocks + 1, before
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        with _releasing_lock:
+            if n_left := _releasing.pop(spark)[0] - 1:
+                _releasing[spark] = n_left, before
+            else:
+                spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
 def stored(rows: DataFrame, folder: str | None = None) -> DataFrame:
