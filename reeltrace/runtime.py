@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
 from functools import reduce
 from typing import Any
 from urllib.parse import urlsplit
@@ -17,6 +19,8 @@ from pyspark.sql import functions as F
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch scope", default=None)
+
 
 def build_session(master: str | None = None, options: dict[str, str] | None = None) -> SparkSession:
     """Start a session with the settings that suit the jobs. Any other session works too."""
@@ -71,13 +75,27 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{qualified(spark, shared_folder(spark))}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove, on leaving, every :func:`temporary_folder` that the block and its :func:`concurrently` actions made.
+
+    Other threads keep theirs. No frame that reads such a folder may be used afterwards.
+    """
+    with ExitStack() as cleanup:
+        cleanup.callback(_scope.reset, _scope.set(cleanup))
+        yield
+
+
 def temporary_folder(spark: SparkSession, purpose: str) -> str:
-    """Like :func:`scratch_folder`, for data that nobody reads after the application, which removes it as it ends."""
+    """Like :func:`scratch_folder`, but removed at the end of the :func:`scratch_scope`, or else of the application."""
     folder, context = scratch_folder(spark, purpose), spark.sparkContext
     path = context._jvm.org.apache.hadoop.fs.Path(folder)
     system = path.getFileSystem(context._jsc.hadoopConfiguration())
     system.mkdirs(path)
     system.deleteOnExit(path)
+    if cleanup := _scope.get():
+        cleanup.callback(system.cancelDeleteOnExit, path)
+        cleanup.callback(system.delete, path, True)
     return f"{folder}/data"
 
 
@@ -94,7 +112,7 @@ def cut_measuring(rows: DataFrame, aggregate: str) -> tuple[DataFrame, Any]:
 
 
 def spill(rows: DataFrame) -> DataFrame:
-    """Cut lineage through a Parquet table that lasts as long as the application.
+    """Cut lineage through a Parquet table in a :func:`temporary_folder`.
 
     Loops use this for what they carry over: a checkpoint inherits its plan's size estimate, and those
     estimates multiply from one pass to the next.
@@ -110,7 +128,7 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     if len(actions) < 2:
         return [action() for action in actions]
     with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
 
 

@@ -3,6 +3,7 @@
 import re
 import subprocess
 import sys
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
@@ -14,7 +15,7 @@ from reeltrace.operators.fingerprints import content_fingerprints
 from reeltrace.operators.similarity import feature_sets, rank_scenes
 from reeltrace.plans import imports, ingestion, resolution
 from reeltrace.queries import downloads, insights, matching
-from reeltrace.runtime import concurrently, cut, scratch_folder, shared_folder
+from reeltrace.runtime import concurrently, cut, scratch_folder, scratch_scope, shared_folder, temporary_folder
 from reeltrace.schemas import FEED_FILES, TASK_MESSAGES
 from reeltrace.settings import MatchRule
 from reeltrace.sources.feeds import parse_feeds
@@ -147,6 +148,21 @@ print(*spill(spark.range(3)).inputFiles())
     assert list(tmp_path.glob("spill-*")) == [foreign]
 
 
+def test_a_scope_removes_its_own_temporary_folders_even_after_an_error(spark):
+    def make():
+        return local(temporary_folder(spark, "spill")).parent
+
+    earlier = make()
+    with pytest.raises(ZeroDivisionError), scratch_scope(), ThreadPoolExecutor(1) as other_job:
+        own, foreign = [make(), *concurrently(spark, make, make)], other_job.submit(make).result()
+        with scratch_scope():
+            inner = make()
+        assert all(folder.exists() for folder in own) and not inner.exists()
+        raise ZeroDivisionError
+    assert not any(folder.exists() for folder in own)
+    assert earlier.exists() and foreign.exists() and make().exists()
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
