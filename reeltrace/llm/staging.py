@@ -15,9 +15,19 @@ Stage = Callable[[DataFrame], DataFrame]
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-# By session, how many blocks are releasing shuffles, and the setting that the first of them found.
-_releasing: dict[SparkSession, tuple[int, str]] = {}
-_releasing_lock = threading.Lock()
+
+class _Blocks(dict[SparkSession, tuple[int, str]]):
+    """By session, how many blocks are releasing shuffles, and the setting that the first of them found."""
+
+    def __init__(self) -> None:
+        self.lock = threading.Lock()
+
+    def __reduce__(self) -> tuple[type, tuple]:
+        """Modules travel to tasks by value, and neither a lock nor a session can."""
+        return type(self), ()
+
+
+_releasing = _Blocks()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -31,14 +41,14 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     Spark offers this only for a whole session, so it holds until the last of any overlapping blocks ends. A job that
     must keep its shuffle files meanwhile belongs in a ``newSession()``.
     """
-    with _releasing_lock:
+    with _releasing.lock:
         n_blocks, before = _releasing.get(spark) or (0, spark.conf.get(_SHUFFLE_CLEANUP))
         spark.conf.set(_SHUFFLE_CLEANUP, "true")
         _releasing[spark] = n_blocks + 1, before
     try:
         yield
     finally:
-        with _releasing_lock:
+        with _releasing.lock:
             if n_left := _releasing.pop(spark)[0] - 1:
                 _releasing[spark] = n_left, before
             else:

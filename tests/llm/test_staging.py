@@ -2,6 +2,9 @@
 
 from contextlib import ExitStack
 
+from pyspark import cloudpickle
+
+from reeltrace.llm import staging
 from reeltrace.llm.staging import releasing_shuffles
 
 CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -16,3 +19,8 @@ def test_overlapping_writes_all_release_their_shuffles_and_restore_the_setting(s
         first.close()
         assert spark.conf.get(CLEANUP) == "true" and other_session.conf.get(CLEANUP) == "false"
     assert spark.conf.get(CLEANUP) == "false"
+
+
+def test_the_module_can_travel_to_a_task_during_a_write(spark):
+    with releasing_shuffles(spark):
+        assert cloudpickle.loads(cloudpickle.dumps(staging)) is not staging
