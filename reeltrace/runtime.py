@@ -7,8 +7,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import ExitStack, contextmanager
-from contextvars import ContextVar, copy_context
+from contextlib import contextmanager
 from functools import reduce
 from typing import Any
 from urllib.parse import urlsplit
@@ -19,7 +18,8 @@ from pyspark.sql import functions as F
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
-_scope: ContextVar[ExitStack | None] = ContextVar("scratch scope", default=None)
+# The thread-local Spark property that names the folder of the innermost scratch scope.
+_SCOPE = "reeltrace.scratch.scope"
 
 
 def build_session(master: str | None = None, options: dict[str, str] | None = None) -> SparkSession:
@@ -76,26 +76,28 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove, on leaving, every :func:`temporary_folder` that the block and its :func:`concurrently` actions made.
 
     Other threads keep theirs. No frame that reads such a folder may be used afterwards.
     """
-    with ExitStack() as cleanup:
-        cleanup.callback(_scope.reset, _scope.set(cleanup))
+    folder, context = scratch_folder(spark, "scope"), spark.sparkContext
+    system, path = _made_until_exit(spark, folder)
+    outer = context.getLocalProperty(_SCOPE)
+    context.setLocalProperty(_SCOPE, folder)
+    try:
         yield
+    finally:
+        context.setLocalProperty(_SCOPE, outer)
+        system.delete(path, True)
+        system.cancelDeleteOnExit(path)
 
 
 def temporary_folder(spark: SparkSession, purpose: str) -> str:
     """Like :func:`scratch_folder`, but removed at the end of the :func:`scratch_scope`, or else of the application."""
-    folder, context = scratch_folder(spark, purpose), spark.sparkContext
-    path = context._jvm.org.apache.hadoop.fs.Path(folder)
-    system = path.getFileSystem(context._jsc.hadoopConfiguration())
-    system.mkdirs(path)
-    system.deleteOnExit(path)
-    if cleanup := _scope.get():
-        cleanup.callback(system.cancelDeleteOnExit, path)
-        cleanup.callback(system.delete, path, True)
+    if scope := spark.sparkContext.getLocalProperty(_SCOPE):
+        return f"{scope}/{purpose}-{uuid.uuid4().hex}"
+    _made_until_exit(spark, folder := scratch_folder(spark, purpose))
     return f"{folder}/data"
 
 
@@ -128,7 +130,7 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     if len(actions) < 2:
         return [action() for action in actions]
     with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
 
 
@@ -140,3 +142,13 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 def exprs(*texts: str) -> list[Column]:
     """Columns from SQL expressions, for methods such as ``agg`` that don't take text."""
     return [F.expr(text) for text in texts]
+
+
+def _made_until_exit(spark: SparkSession, folder: str) -> tuple[Any, Any]:
+    """Create a folder that ends with the application at the latest, and return its Hadoop file system and path."""
+    context = spark.sparkContext
+    path = context._jvm.org.apache.hadoop.fs.Path(folder)
+    system = path.getFileSystem(context._jsc.hadoopConfiguration())
+    system.mkdirs(path)
+    system.deleteOnExit(path)
+    return system, path

@@ -34,7 +34,7 @@ def for_each_batch(
 
     def on_batch(batch: DataFrame, _batch_id: int) -> None:
         state = State(run.spark, run.state.root)
-        with scratch_scope():
+        with scratch_scope(run.spark):
             state.retrying(lambda: handle(replace(run, state=state, as_of=run.now()), batch))
 
     settings = stream.sparkSession.conf

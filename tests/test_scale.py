@@ -15,7 +15,7 @@ from reeltrace.operators.fingerprints import content_fingerprints
 from reeltrace.operators.similarity import feature_sets, rank_scenes
 from reeltrace.plans import imports, ingestion, resolution
 from reeltrace.queries import downloads, insights, matching
-from reeltrace.runtime import concurrently, cut, scratch_folder, scratch_scope, shared_folder, temporary_folder
+from reeltrace.runtime import concurrently, cut, scratch_folder, scratch_scope, shared_folder, spill
 from reeltrace.schemas import FEED_FILES, TASK_MESSAGES
 from reeltrace.settings import MatchRule
 from reeltrace.sources.feeds import parse_feeds
@@ -150,12 +150,12 @@ print(*spill(spark.range(3)).inputFiles())
 
 def test_a_scope_removes_its_own_temporary_folders_even_after_an_error(spark):
     def make():
-        return local(temporary_folder(spark, "spill")).parent
+        return local(spill(spark.range(1)).inputFiles()[0]).parent
 
     earlier = make()
-    with pytest.raises(ZeroDivisionError), scratch_scope(), ThreadPoolExecutor(1) as other_job:
+    with pytest.raises(ZeroDivisionError), scratch_scope(spark), ThreadPoolExecutor(1) as other_job:
         own, foreign = [make(), *concurrently(spark, make, make)], other_job.submit(make).result()
-        with scratch_scope():
+        with scratch_scope(spark):
             inner = make()
         assert all(folder.exists() for folder in own) and not inner.exists()
         raise ZeroDivisionError
