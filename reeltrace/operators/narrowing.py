@@ -16,23 +16,27 @@ BUCKET_BITS = 14
 _FILTER_WORDS = 2**21
 
 
-def bucket_of(columns: tuple[str, ...], bits: int = BUCKET_BITS) -> str:
-    """SQL for the name of a key's bucket: the leading bits of its hash. A shorter name covers all that it starts."""
-    return f"concat('h', left(lpad(bin(xxhash64({', '.join(columns)})), 64, '0'), {bits}))"
+def bucket_of(columns: tuple[str, ...], bits: int = BUCKET_BITS, stride: int = 1) -> str:
+    """SQL for the name of a key's bucket: the leading bits of its hash. A shorter name covers all that it starts.
+
+    With a ``stride``, so many consecutive whole numbers have the same hash.
+    """
+    terms = columns if stride == 1 else [f"{column} DIV {stride}" for column in columns]
+    return f"concat('h', left(lpad(bin(xxhash64({', '.join(terms)})), 64, '0'), {bits}))"
 
 
 class Wanted:
     """The distinct ``keys`` in some columns of ``rows``, stored and measured once. A key with a null isn't wanted."""
 
-    def __init__(self, rows: DataFrame, *columns: str):
+    def __init__(self, rows: DataFrame, *columns: str, stride: int = 1):
         keys = rows.select(*columns).dropna().distinct()
-        measures = f"struct({skew.size_of(keys)}, collect_set({bucket_of(columns)}))"
+        measures = f"struct({skew.size_of(keys)}, collect_set({bucket_of(columns, stride=stride)}))"
         self.columns, (self.keys, (self._size, self.buckets)) = columns, cut_measuring(keys, measures)
 
     @classmethod
-    def of(cls, rows: DataFrame | Wanted, columns: tuple[str, ...]) -> Wanted:
+    def of(cls, rows: DataFrame | Wanted, columns: tuple[str, ...], stride: int = 1) -> Wanted:
         """Keys that are measured already are taken as they are, so that several lookups can share them."""
-        return rows if isinstance(rows, Wanted) else cls(rows, *columns)
+        return rows if isinstance(rows, Wanted) else cls(rows, *columns, stride=stride)
 
     def among(self, rows: DataFrame) -> DataFrame:
         """The rows that have a wanted key.

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 
 from reeltrace.functions.sql import literal
 from reeltrace.operators.merges import claim, claim_batch
-from reeltrace.operators.skew import pick
 from reeltrace.operators.tasks import (
     DOWNLOAD_QUEUE,
     MATCH_QUEUE,
@@ -32,8 +31,9 @@ from reeltrace.operators.worklists import (
     retry_summary,
 )
 from reeltrace.plans.run import Run, retried
-from reeltrace.runtime import cut, union_all
+from reeltrace.runtime import cut
 from reeltrace.schemas import DOWNLOAD_TASKS, QUARANTINE, URL_LEDGER, Table
+from reeltrace.sources.logs import unlogged
 from reeltrace.sources.queues import MESSAGE_KEY, received
 
 
@@ -88,10 +88,7 @@ def screen_download_tasks(run: Run, messages: DataFrame) -> None:
 
 def unseen_messages(run: Run, messages: DataFrame, *logs: Table) -> DataFrame:
     """Each message once, unless one of the ``logs`` has one with the same source, queue and id."""
-    arrived = received(messages).distinct()
-    if not (kept := [run.state.read(log).select(*MESSAGE_KEY) for log in logs if run.state.folders(log)]):
-        return arrived
-    return arrived.join(pick(union_all(kept), messages, "message_id"), list(MESSAGE_KEY), "anti")
+    return unlogged(run.state, received(messages), MESSAGE_KEY, *logs)
 
 
 def _drain(run: Run, work: WorkList, due: str, queue: str, body: str, order: Sequence[str], batch_size: int) -> None:

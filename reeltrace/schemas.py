@@ -11,6 +11,7 @@ IDS_PER_RANGE = 2**17
 ID_RANGE = f"id DIV {IDS_PER_RANGE}"
 
 _MEGABYTE = 1024 * 1024
+_LOG_STRIDE = 2**14
 
 
 @dataclass(frozen=True)
@@ -18,8 +19,8 @@ class Table:
     """A declared schema. A table that is updated has a ``key``, and a ``part`` by which it is partitioned.
 
     A ledger names its ``day`` column. A table that is searched by some columns is ``bucketed_by`` their hash, into
-    folders of about ``bucket_bytes``. Any number of writers may add to a ``shared`` table at once, because none
-    decides by what it holds.
+    folders of about ``bucket_bytes``; of a whole number, ``stride`` consecutive values share a bucket. Any number of
+    writers may add to a ``shared`` table at once, because none decides by what it holds.
     """
 
     name: str
@@ -29,6 +30,7 @@ class Table:
     day: str | None = None
     bucketed_by: tuple[str, ...] = ()
     bucket_bytes: int = 64 * _MEGABYTE
+    stride: int = 1
     shared: bool = False
 
     @property
@@ -48,6 +50,11 @@ class Table:
         return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in self.types.items()))
 
 
+def _log(name: str, ddl: str, by: str) -> Table:
+    """A table that is searched by an id that rises with time, so that even a large batch asks for few buckets."""
+    return Table(name, ddl, bucketed_by=(by,), bucket_bytes=4 * _MEGABYTE, stride=_LOG_STRIDE)
+
+
 URL_LEDGER = Table(
     "url_ledger",
     """id BIGINT, ad_idc STRING, file_name STRING, url STRING, url_date DATE, domain STRING, file_md5 STRING,
@@ -133,26 +140,31 @@ PROBLEMS = Table(
     "job STRING, day DATE, subject STRING, position BIGINT, problem STRING, raised_at TIMESTAMP",
     shared=True,
 )
-QUARANTINE = Table(
+QUARANTINE = _log(
     "quarantine",
     "message_id BIGINT, source STRING, queue_name STRING, verdict STRING, missing_keys STRING, body STRING",
+    by="message_id",
 )
 SET_ASIDE = Table("set_aside", "ledger STRING, problem STRING, raw STRING")
-DOWNLOAD_TASKS = Table(
+DOWNLOAD_TASKS = _log(
     "download_tasks",
     """message_id BIGINT, source STRING, queue_name STRING, id BIGINT, url STRING, domain STRING, csv_file STRING,
     csv_file_number BIGINT, file_name STRING, url_date DATE, download_count INT""",
+    by="message_id",
 )
-MERGED_RUNS = Table("merged_runs", "run_id BIGINT, url_id BIGINT, outcome STRING, label STRING")
-UNKNOWN_RUNS = Table("unknown_runs", MERGED_RUNS.ddl)
+MERGED_RUNS = _log("merged_runs", "run_id BIGINT, url_id BIGINT, outcome STRING, label STRING", by="run_id")
+UNKNOWN_RUNS = _log("unknown_runs", MERGED_RUNS.ddl, by="run_id")
 
-DOWNLOAD_LOG = Table(
+DOWNLOAD_LOG = _log(
     "download_log",
     """message_id BIGINT, source STRING, queue_name STRING, id BIGINT, outcome STRING, brother_id BIGINT,
     file_md5 STRING""",
+    by="message_id",
 )
-MATCH_LOG = Table(
-    "match_log", "message_id BIGINT, source STRING, queue_name STRING, id BIGINT, outcome STRING, match_meta STRING"
+MATCH_LOG = _log(
+    "match_log",
+    "message_id BIGINT, source STRING, queue_name STRING, id BIGINT, outcome STRING, match_meta STRING",
+    by="message_id",
 )
 STREAM_OWNERS = Table(
     "stream_owners",
@@ -166,8 +178,8 @@ STREAM_DONORS = Table(
     bucketed_by=("file_md5",),
     bucket_bytes=4 * _MEGABYTE,
 )
-SENT_TASKS = Table(
-    "sent_tasks", "message_id BIGINT, source STRING, queue_name STRING, sent_at TIMESTAMP, url_id BIGINT"
+SENT_TASKS = _log(
+    "sent_tasks", "message_id BIGINT, source STRING, queue_name STRING, sent_at TIMESTAMP, url_id BIGINT", by="url_id"
 )
 URL_MATCH_STATE = Table(
     "url_match_state",

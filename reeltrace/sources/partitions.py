@@ -65,7 +65,7 @@ class Shelf:
         n_full = sum(map(files.size, loose)) // table.bucket_bytes if table.bucketed_by else 0
         if not n_full:
             return loose
-        bucket = F.expr(bucket_of(table.bucketed_by, min(n_full.bit_length(), BUCKET_BITS)))
+        bucket = F.expr(bucket_of(table.bucketed_by, min(n_full.bit_length(), BUCKET_BITS), table.stride))
         dealt = self.read(loose).withColumn("part", bucket).hint("rebalance", "part")
         buckets = self.write_parts(dealt.sortWithinPartitions("part", *table.bucketed_by))
         files.discard_folder(*loose)
@@ -85,7 +85,8 @@ class Shelf:
 
     def without(self, folders: Collection[str], keys: DataFrame) -> tuple[list[str], list[str]]:
         """The folders of a bucketed table that hold any of some keys, and their copies without those rows."""
-        wanted, identity = Wanted(keys, *self.table.bucketed_by), rf"_metadata.file_path, r'{_OWN_FOLDER}/[^/]*\z'"
+        wanted = Wanted.of(keys, self.table.bucketed_by, self.table.stride)
+        identity = rf"_metadata.file_path, r'{_OWN_FOLDER}/[^/]*\z'"
         candidates = holding(folders, wanted.buckets)
         if not (candidates and wanted.buckets):
             return [], []

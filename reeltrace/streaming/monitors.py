@@ -10,9 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reeltrace.functions.sql import one_of
 from reeltrace.operators.matching import classify_runs
-from reeltrace.operators.skew import pick
 from reeltrace.operators.tasks import DOWNLOAD_QUEUES, MATCH_QUEUE, with_url_id
-from reeltrace.plans.dispatch import unseen_messages
 from reeltrace.plans.run import Run
 from reeltrace.runtime import cut, exprs, union_all
 from reeltrace.schemas import HANDOFFS, QUEUE_VOLUME, SENT_TASKS, URL_MATCH_STATE, Table
@@ -70,12 +68,15 @@ def track_handoffs(
 ) -> StreamingQuery:
     """Append to ``HANDOFFS`` each download task with each match task that follows it for the same URL in time.
 
-    A batch meets itself and the stored messages of its URLs, so a message is paired however late it comes.
+    A batch meets itself and the stored messages of its URLs, so a message is paired however late it comes. Those
+    also reveal a redelivery, which names the same URL.
     """
 
     def pair(run: Run, batch: DataFrame) -> None:
-        new = cut(with_url_id(unseen_messages(run, batch, SENT_TASKS)))
-        sent = union_all([new.selectExpr("*", "true AS is_new"), pick(run.state.read(SENT_TASKS), new, "url_id")])
+        arrived = cut(with_url_id(received(batch).distinct()))
+        earlier = run.state.find(SENT_TASKS, arrived)
+        new = cut(arrived.join(earlier, list(MESSAGE_KEY), "anti"))
+        sent = union_all([new.selectExpr("*", "true AS is_new"), earlier])
         with run.state.commit() as commit:
             commit.append(SENT_TASKS, new)
             commit.append(HANDOFFS, _new_handoffs(sent, within_seconds))
