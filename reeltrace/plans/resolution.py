@@ -34,10 +34,11 @@ from reeltrace.operators.worklists import (
 )
 from reeltrace.plans.digests import digested_files
 from reeltrace.plans.run import Run
-from reeltrace.runtime import concurrently, cut, union_all
+from reeltrace.runtime import concurrently, cut
 from reeltrace.schemas import MERGED_RUNS, RESPONSES, UNKNOWN_RUNS, URL_LEDGER
 from reeltrace.sources.fetching import Fetcher
 from reeltrace.sources.guides import ANY_DONOR, ANY_OWNER
+from reeltrace.sources.logs import unlogged
 
 JOB = "resolve_urls"
 
@@ -119,9 +120,8 @@ def label_store(run: Run) -> DataFrame:
 
 def merge_matcher_runs(run: Run, matcher_results: DataFrame) -> None:
     """Merge a plug-in matcher's log into the ledger, each run once. Runs for unknown ids are set aside."""
-    seen = union_all(run.state.read(table).selectExpr("run_id") for table in (MERGED_RUNS, UNKNOWN_RUNS))
-    runs = classify_runs(matcher_results).where("outcome != 'extracted'").distinct().join(seen, "run_id", "anti")
-    runs = cut(runs)
+    logged = classify_runs(matcher_results).where("outcome != 'extracted'")
+    runs = cut(unlogged(run.state, logged, ["run_id"], MERGED_RUNS, UNKNOWN_RUNS))
     rows = cut(run.ledger.with_ids(run_outcomes(runs)))
     placed = lookup(runs, rows.selectExpr("id AS url_id", "true AS known"), "url_id")
     with run.state.commit() as commit:
