@@ -14,6 +14,7 @@ from reeltrace.operators.database_form import as_text, typed
 from reeltrace.operators.merges import apply_labels
 from reeltrace.operators.skew import lookup
 from reeltrace.plans.run import Run
+from reeltrace.plans.tidying import COMPACTING
 from reeltrace.runtime import cut_measuring, qualified, union_all
 from reeltrace.schemas import (
     CORE_TABLES,
@@ -88,8 +89,15 @@ def merge_duplicate_labels(run: Run, percent: int = MatchRule.sample_percent) ->
 
 
 def compact(run: Run) -> None:
-    """Merge the small folders of the ledgers, the index, the features and the logs, and log the unused folders."""
+    """Merge the small folders of the ledgers, the index, the features and the logs, and log the unused folders.
+
+    Streams merge no folders from its start until it, or a later compaction, has ended.
+    """
+    with run.state.commit() as commit:
+        commit.mark(COMPACTING, True)
+    run.state.refresh()
     with run.state.commit() as commit:
+        commit.mark(COMPACTING, None)
         for table in GROWING_TABLES:
             commit.compact(table)
     for folder in run.state.unused_folders():

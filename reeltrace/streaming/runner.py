@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from reeltrace.plans.run import Run
+from reeltrace.plans.tidying import merge_small_writes
 from reeltrace.runtime import scratch_scope
 from reeltrace.sources.state import State
 
@@ -28,14 +29,15 @@ def for_each_batch(
 
     Each batch has a view of its own that starts from the newest commit, so streams and jobs don't wait for each
     other; ``run.state`` shows their work after a refresh. Streaming state, which may hold every id ever seen, is kept
-    in RocksDB and not on the heap, unless the session names a store. A batch's temporary tables end with it, so a
-    stream may run for ever.
+    in RocksDB and not on the heap, unless the session names a store. A batch's temporary tables end with it and the
+    small folders of many are merged, so a stream may run for ever.
     """
 
     def on_batch(batch: DataFrame, _batch_id: int) -> None:
         state = State(run.spark, run.state.root)
         with scratch_scope(run.spark):
             state.retrying(lambda: handle(replace(run, state=state, as_of=run.now()), batch))
+        merge_small_writes(state)
 
     settings = stream.sparkSession.conf
     settings.set(_STATE_STORE, settings.get(_STATE_STORE, _ROCKSDB))
