@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from reeltrace.functions.layout import storable_name
 from reeltrace.functions.sql import literal, one_of
-from reeltrace.operators.audits import outdated_results
+from reeltrace.operators.audits import outdated_results, with_changed
 from reeltrace.operators.calendar import due_return_days, on_days
 from reeltrace.operators.skew import lookup
 from reeltrace.plans.bookkeeping import day_rows, note_problems, raise_alerts, record_days
@@ -65,6 +65,13 @@ def daily_return(run: Run) -> Delivery:
     return Delivery(done.published, done.days, done.failed, resumed)
 
 
+def stale_results(run: Run) -> DataFrame:
+    """The delivered files with URLs that changed after their export. Only days that changed since then are read."""
+    deliveries = run.state.read(RETURN_DAYS)
+    changed = with_changed(run.ledger.last_changes(), deliveries).where("changed").select("url_date")
+    return outdated_results(_urls_of(run, [day for (day,) in changed.collect()]), deliveries)
+
+
 def redeliver_stale(run: Run) -> Delivered:
     """Send again just the delivered files whose URLs changed after their export, as by a backfill.
 
@@ -72,8 +79,7 @@ def redeliver_stale(run: Run) -> Delivered:
     fails too if a stale file that the customer collects isn't in its folder; its other files are still sent.
     """
     started, outbox = run.epoch_now(), Outbox(run.spark, run.outbox, URL_REPORT.root)
-    outdated = outdated_results(run.state.read(URL_LEDGER), run.state.read(RETURN_DAYS))
-    named = outdated.selectExpr("url_date AS day", "csv_file", f"{storable_name(URL_REPORT.name)} AS name")
+    named = stale_results(run).selectExpr("url_date AS day", "csv_file", f"{storable_name(URL_REPORT.name)} AS name")
     stale, stale_days = cut_measuring(named, "collect_set(day)")
 
     def deliver(days: list[date]) -> Delivered:

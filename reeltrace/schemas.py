@@ -92,7 +92,7 @@ CREATIVE_DAYS = Table(
 )
 URL_KEYS = Table(
     "url_keys",
-    "key BIGINT, place STRING, first_id BIGINT",
+    "key BIGINT, place STRING, first_id BIGINT, last_change TIMESTAMP",
     bucketed_by=("key",),
     bucket_bytes=4 * _MEGABYTE,
     shared=True,

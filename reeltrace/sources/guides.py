@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reeltrace.functions.sql import literal
 from reeltrace.functions.statuses import IS_MATCHED, IS_OPEN, IS_OWNER
 from reeltrace.operators.similarity import with_features
 from reeltrace.operators.worklists import WorkList
@@ -30,8 +31,8 @@ class LedgerKey:
     @property
     def hashed(self) -> str:
         """SQL for a value of this key as ``URL_KEYS`` has it, or null if a column is null."""
-        given = " AND ".join(f"{column} IS NOT NULL" for column in self.columns)
-        return f"IF({given}, xxhash64('{self.name}', {', '.join(self.columns)}), NULL)"
+        given = " AND ".join(f"{column} IS NOT NULL" for column in self.columns) or "true"
+        return f"IF({given}, xxhash64({', '.join([literal(self.name), *self.columns])}), NULL)"
 
 
 RECORD = LedgerKey("record", ("ad_idc",))
@@ -46,8 +47,10 @@ DONOR = LedgerKey("donor", DIGEST.columns, f"{IS_MATCHED} AND label_from_stream
 STATUS = LedgerKey("status", ("status",), IS_OPEN)
 # Rows out of scope stay new for ever, so the status alone would lead to every partition.
 STATUS_IN_SCOPE = LedgerKey("status in scope", ("status", "domain"), f"{IS_OPEN} AND is_valid_url")
+# Every partition is filed under this key, with the time of its last change.
+ANY_ROW = LedgerKey("any row", ())
 
-LEDGER_KEYS = (RECORD, NAME, DIGEST, LABEL, ANY_OWNER, ANY_DONOR, OWNER, DONOR, STATUS, STATUS_IN_SCOPE)
+LEDGER_KEYS = (RECORD, NAME, DIGEST, LABEL, ANY_OWNER, ANY_DONOR, OWNER, DONOR, STATUS, STATUS_IN_SCOPE, ANY_ROW)
 
 
 @dataclass(frozen=True)
@@ -65,8 +68,9 @@ class Guide:
 def key_places(ledger: DataFrame) -> DataFrame:
     """One row for each key and partition, however many ledger rows have the key there."""
     keys = ", ".join(f"IF({key.where}, {key.hashed}, NULL)" for key in LEDGER_KEYS)
-    held = ledger.selectExpr(f"explode(array({keys})) AS key", f"{URL_LEDGER.part} AS place", "id")
-    return held.where("key IS NOT NULL").groupBy("key", "place").agg(*exprs("min(id) AS first_id"))
+    held = ledger.selectExpr(f"explode(array({keys})) AS key", f"{URL_LEDGER.part} AS place", "id", "updated_at")
+    facts = exprs("min(id) AS first_id", f"max(IF(key = {ANY_ROW.hashed}, updated_at, NULL)) AS last_change")
+    return held.where("key IS NOT NULL").groupBy("key", "place").agg(*facts)
 
 
 def work_keys(spark: SparkSession, work: WorkList) -> DataFrame:

@@ -16,7 +16,7 @@ from reeltrace.operators.skew import having, hinted, size_of
 from reeltrace.operators.worklists import WorkList, newest_day
 from reeltrace.runtime import concurrently, cut, cut_measuring, exprs
 from reeltrace.schemas import ID_RANGE, URL_KEYS, URL_LEDGER
-from reeltrace.sources.guides import LedgerKey, work_keys
+from reeltrace.sources.guides import ANY_ROW, LedgerKey, work_keys
 from reeltrace.sources.partitions import name_of
 from reeltrace.sources.state import State
 
@@ -48,6 +48,16 @@ class Ledger:
         days = sorted(day for day in map(_day_of, self._ranges()) if day[0].isdigit())
         return newest_day(self.state.read(URL_LEDGER, days[-1:]))
 
+    def last_changes(self) -> DataFrame:
+        """Each ``url_date`` with an ``updated_at`` that none of its rows passes. With a guide, no partition is read."""
+        if self.state.is_guided(URL_LEDGER):
+            leads = self.state.find(URL_KEYS, self.state.spark.sql(f"SELECT {ANY_ROW.hashed} AS key"))
+            day = "try_cast(substring_index(place, '_', 1) AS DATE) AS url_date"
+            changes = leads.selectExpr(day, "last_change AS updated_at")
+        else:
+            changes = self.state.read(URL_LEDGER)
+        return changes.groupBy("url_date").agg(*exprs("max(updated_at) AS updated_at"))
+
     def listed(self, *lists: WorkList) -> DataFrame:
         """The rows that are on any of some work lists, each once.
 
