@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltrace.operators.skew import first_rows, lookup, task_count
-from reeltrace.runtime import cut, cut_measuring, union_all
+from reeltrace.runtime import cut, cut_measuring, spill, union_all
 from reeltrace.schemas import RESPONSES
 from reeltrace.sources import files
 from reeltrace.sources.batches import Record, flat_map, map_rows
@@ -28,6 +28,8 @@ from reeltrace.sources.transfers import OK, TRANSFER_CRASHED, Blocks, as_transfe
 
 # So many of a lane's attempts are picked out by many tasks. Only if all fail does the rest go to the lane's own task.
 LANE_HEAD = 1_000
+# If no more lanes than this go on at other hosts, they share one host's connections and need just one more pass.
+FEW_LANES = 256
 
 _HOST = r"lower(regexp_extract(url, r'\A(?:[\w+.-]+://)?(?:[^/?#]*@)?([^/?#]*)', 1))"
 
@@ -38,7 +40,7 @@ class Fetcher:
 
     ``transfer`` runs inside tasks, and is anything that :func:`~reeltrace.sources.transfers.as_transfer` accepts.
     Without one, a URL that ``landed`` lacks counts as unreachable. A job has at most ``per_host`` transfers from one
-    host under way at a time; a lane counts for the host of its first address.
+    host under way at a time, also where a lane's addresses lie on several hosts.
     """
 
     landed: DataFrame | None = None
@@ -54,15 +56,15 @@ class Fetcher:
 
         The task that fetches a file also writes it, to the attempt's ``file_path`` in the store.
         """
-        attempts = attempts.selectExpr("lane", "turn", "url", f"{store.uri('file_path')} AS target")
-        host = f"first({_HOST}) OVER (PARTITION BY lane ORDER BY turn) AS host"
-        heads = cut(first_rows(attempts, ["lane"], "turn", LANE_HEAD).selectExpr("*", host))
-        used_up = f"place = {LANE_HEAD} AND file IS NULL"
-        tried, n_used_up = cut_measuring(self._walk(heads), f"count_if({used_up})")
-        if n_used_up:
-            ends = heads.join(tried.where(used_up), ["lane", "place"], "semi").selectExpr("lane", "host", "turn last")
+        attempts = attempts.selectExpr("lane", "turn", "url", f"{_HOST} AS host", f"{store.uri('file_path')} AS target")
+        heads = cut(first_rows(attempts, ["lane"], "turn", LANE_HEAD))
+        tried = self._follow(heads)
+        used_up = tried.where(f"place = {LANE_HEAD} AND file IS NULL")
+        if not used_up.isEmpty():
+            ends = heads.join(used_up, ["lane", "place"], "semi").selectExpr("lane", "turn AS last")
             rest = lookup(attempts, ends, "lane", how="inner", where="turn > last")
-            tried = tried.unionByName(cut(self._walk(rest)))
+            place = "row_number() OVER (PARTITION BY lane ORDER BY turn) AS place"
+            tried = tried.unionByName(self._follow(rest.selectExpr("*", place)))
         best = F.expr(f"max_by(struct({', '.join(RESPONSES.types)}), struct(file IS NOT NULL, file_size, file)) best")
         return _as_responses(tried.groupBy("url").agg(best).select("best.*"))
 
@@ -87,21 +89,37 @@ class Fetcher:
             results.append(flat_map(live, partial(_resume_live, self.transfer), begun.schema))
         return cut(union_all(results).drop("target", "location"))
 
+    def _follow(self, attempts: DataFrame) -> DataFrame:
+        """Walk the lanes in passes. One that comes to another host goes on in the next, among that host's lanes."""
+        attempts, passes = attempts.select("lane", "place", "url", "host", "target"), []
+        while True:
+            walked, n_moving = cut_measuring(self._walk(attempts), "count(next_place)")
+            passes.append(walked.where("next_place IS NULL"))
+            if not n_moving:
+                return union_all(passes)
+            moving = walked.where("next_place IS NOT NULL").select("lane", "next_place")
+            rest = lookup(attempts, moving, "lane", how="inner", where="place >= next_place").drop("next_place")
+            attempts = spill(rest) if n_moving > FEW_LANES else rest.withColumn("host", F.lit(""))
+
     def _walk(self, attempts: DataFrame) -> DataFrame:
-        """Read each lane as a sorted stream, and leave it at its first success."""
+        """Read each lane as a sorted stream. Leave it at its first success, or at another host's ``next_place``."""
         given = self.transfer
 
         def walk(rows: Iterator[Record]) -> Iterator[Record]:
             for _, lane in groupby(rows, itemgetter("lane")):
                 for attempt in lane:
+                    if attempt["host"] != attempt["first_host"]:
+                        yield {"lane": attempt["lane"], "next_place": attempt["place"]}
+                        break
                     started = time.monotonic()
                     response = receive(as_transfer(given)(attempt["url"], 0), attempt["target"])
                     yield attempt | response | {"elapsed_ms": _milliseconds_since(started)}
                     if "file" in response:
                         break
 
-        dealt = self._by_host(attempts, "host", "lane").sortWithinPartitions("lane", "turn")
-        return map_rows(dealt.drop("turn"), walk, f"{RESPONSES.ddl}, lane STRING, place INT")
+        led = attempts.selectExpr("*", "first(host) OVER (PARTITION BY lane ORDER BY place) AS first_host")
+        dealt = self._by_host(led, "first_host", "lane").sortWithinPartitions("lane", "place")
+        return map_rows(dealt, walk, f"{RESPONSES.ddl}, lane STRING, place INT, next_place INT")
 
     def _by_host(self, rows: DataFrame, host: str, key: str) -> DataFrame:
         """A task makes one transfer at a time, so dealing a host's rows to few tasks limits its connections."""

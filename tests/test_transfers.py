@@ -13,6 +13,7 @@ from reeltrace.operators import downloads
 from reeltrace.plans import resolution
 from reeltrace.plans.resumption import resume_partial_downloads
 from reeltrace.schemas import URL_LEDGER
+from reeltrace.sources import fetching
 from reeltrace.sources.fetching import Fetcher
 from reeltrace.sources.queues import read_queues
 from reeltrace.sources.transfers import TRANSFER_CRASHED, TransferFailed, as_transfer, extend, receive
@@ -110,3 +111,20 @@ def test_thousands_of_leading_failures_cost_one_pass_and_a_host_gets_few_connect
     outcomes = resolution.download_claimed_urls(run).groupBy("outcome").count()
     assert_same_rows(outcomes, [("failed", 10_000), ("fetched", 60), ("reused", 98)])
     assert len(settlements) == 2 and len(list(tmp_path.glob("task *"))) <= 2
+
+
+@pytest.mark.parametrize("few_lanes", [0, 256], ids=["host by host", "in one last pass"])
+def test_a_host_gets_few_connections_from_lanes_that_began_elsewhere(spark, start, tmp_path, monkeypatch, few_lanes):
+    monkeypatch.setattr(fetching, "FEW_LANES", few_lanes)
+    hosts = "array(concat('down', id), 'down', 'mirror', 'unneeded')"
+    attempts = spark.range(40).selectExpr("string(id) AS lane", f"posexplode({hosts}) AS (turn, host)")
+    attempts = attempts.selectExpr("lane", "turn", "concat(host, '.example/', lane) AS url", "lane AS file_path")
+
+    def transfer(url):
+        host, lane = url.split(".example/")
+        (tmp_path / f"{host} {lane}").touch(exist_ok=False)
+        return (0, b"task %d" % TaskContext.get().taskAttemptId()) if host == "mirror" else (4, b"")
+
+    responses = Fetcher(transfer=transfer, per_host=2).fetch(attempts, start().media).collect()
+    assert sorted(row.exit_code for row in responses) == [0] * 40 + [4] * 80 and not list(tmp_path.glob("unneeded *"))
+    assert len({row.file_md5 for row in responses if row.exit_code == 0}) <= 2
