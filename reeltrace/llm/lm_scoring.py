@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltrace.llm.arrays import from_binary, row_sums, rows_of, to_lists
@@ -36,6 +36,7 @@ END = ""
 _SMOOTHING = 0.5
 _SLICE_BYTES = 4 * MEGABYTE
 _COMMON_TOKEN_BYTES = 64
+_COUNTS = "token STRING, count BIGINT"
 _SCORED = """STRUCT<n_tokens: BIGINT, n_known: BIGINT, known_gain: DOUBLE, context_gain: DOUBLE,
     others: ARRAY<STRUCT<token: STRING, n: BIGINT>>>"""
 
@@ -83,7 +84,7 @@ class CorpusModel:
             return summed(pa.table({"token": tokens, "count": np.bincount(numbers)}) for tokens, numbers, _ in parts)
 
         texts = docs.select(whole_text("text").alias("text"))
-        partial = texts.mapInArrow(count_tokens, "token STRING, count BIGINT")
+        partial = texts.mapInArrow(count_tokens, _COUNTS)
         counts = stored(partial.groupBy("token").agg(*exprs("sum(count) AS count")))
         n_tokens, n_distinct, common = _summary(counts, shape.common_tokens)
         mass = n_tokens + _SMOOTHING * (n_distinct + 1)
@@ -95,6 +96,30 @@ class CorpusModel:
             network = _trained(network, common["token"][: len(own)].combine_chunks(), share, (shape.seed, number))
         return cls(counts, n_tokens, n_distinct, common, network)
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> CorpusModel:
+        """A model as :meth:`save` left it. The counts stay in their table, which must outlast the model's use."""
+        counts = spark.read.schema(_COUNTS).parquet(f"{folder}/counts")
+        common = spark.read.schema(_COUNTS).parquet(f"{folder}/common").toArrow()
+        (saved,) = spark.read.parquet(f"{folder}/network").toArrow().to_pylist()
+        effort = np.array(saved["effort"], np.float32)
+        vectors = np.array(saved["vectors"], np.float32).reshape(len(effort), -1)
+        network = LogBilinear(np.array(saved["prior"]), saved["context"], vectors, effort)
+        return cls(counts, saved["n_tokens"], saved["n_distinct"], _by_rank(common), network)
+
+    def save(self, folder: str) -> None:
+        """Write the model as three new Parquet tables, so that later applications score by it without training.
+
+        Nothing is overwritten. The network comes last, so a folder whose writing stopped halfway can't be loaded.
+        """
+        spark, network = self.counts.sparkSession, self.network
+        totals = {"n_tokens": self.n_tokens, "n_distinct": self.n_distinct, "context": network.context}
+        weights = {"prior": network.prior, "vectors": network.vectors.ravel(), "effort": network.effort}
+        one_row = pa.table({name: [value] for name, value in (totals | weights).items()})
+        self.counts.write.parquet(f"{folder}/counts", compression="zstd")
+        for name, table in (("common", self.common), ("network", one_row)):
+            spark.createDataFrame(table).write.parquet(f"{folder}/{name}")
+
     def score(self, docs: DataFrame) -> DataFrame:
         """For each row ``doc_id``, ``n_tokens``, ``n_known`` (seen in training), ``base_score`` and ``score``.
 
@@ -148,8 +173,11 @@ def _summary(counts: DataFrame, limit: int) -> tuple[int, int, pa.Table]:
     bands = sorted(banded.groupBy("band").agg(*exprs("count(*) AS n", "sum(count) AS total")).collect(), reverse=True)
     fitting = [band.band for band, n in zip(bands, accumulate(band.n for band in bands)) if n <= limit]
     common = banded.where(F.col("band").isin(fitting) & (F.col("band") >= 0)).drop("band").toArrow()
-    ordered = common.sort_by([("count", "descending"), ("token", "ascending")]).combine_chunks()
-    return sum(band.total for band in bands), sum(band.n for band in bands), ordered
+    return sum(band.total for band in bands), sum(band.n for band in bands), _by_rank(common)
+
+
+def _by_rank(counts: pa.Table) -> pa.Table:
+    return counts.sort_by([("count", "descending"), ("token", "ascending")]).combine_chunks()
 
 
 def _trained(network: LogBilinear, units: pa.Array, texts: DataFrame, seed: tuple[int, int]) -> LogBilinear:

@@ -9,10 +9,12 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.errors import AnalysisException
 
 from reeltrace.llm.lm_scoring import END, CorpusModel, ModelShape
 from reeltrace.llm.log_bilinear import LogBilinear
 from reeltrace.llm.queries import language_model_scores
+from reeltrace.runtime import scratch_scope
 from tests.llm.corpus import DOCUMENTS, with_clashing_columns
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -116,6 +118,19 @@ def test_empty_tables_and_a_very_long_text(table):
     assert tuple(model.score(table(DOCUMENTS, [(1, "on and " * 800_000)])).first()) == (1, 1_600_001, 0, 0, 0)
 
 
+@pytest.mark.parametrize("texts", [[], [None, "a b a b rare É", " ".join(chant(0))]], ids=["empty", "trained"])
+def test_a_saved_model_outlasts_its_training_and_gives_the_same_scores(spark, table, tmp_path, texts):
+    docs, folder = table(DOCUMENTS, [(1, "a b rare unseen"), (2, None), (3, " ".join(chant(1)))]), str(tmp_path / "lm")
+    with scratch_scope(spark):
+        model = CorpusModel.fit(table(DOCUMENTS, list(enumerate(texts))), ModelShape(8, rounds=1, common_tokens=20))
+        expected = sorted(model.score(docs).collect())
+        model.save(folder)
+    loaded = CorpusModel.load(spark, folder)
+    assert sorted(loaded.score(docs).collect()) == expected
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        loaded.save(folder)
+
+
 def test_held_out_documents_score_better_than_by_counts(spark, corpus):
     texts = dict(spark.read.parquet(f"{corpus}/documents.parquet").select("doc_id", "text").collect())
     held_out = {doc for doc in texts if zlib.crc32(str(doc).encode()) % 5 == 1}
