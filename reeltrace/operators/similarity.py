@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltrace.functions.sql import once
-from reeltrace.operators.skew import pick
+from reeltrace.operators.skew import hinted, pick, size_of
 from reeltrace.runtime import cut, cut_measuring, exprs, union_all
 from reeltrace.settings import MatchRule
 
@@ -37,6 +37,10 @@ _MAX_TILES = 64
 _FEW_FEATURES = 2_000_000
 _FEW_SHARE = 0.02
 
+# One set in so many is drawn, and a feature that so many of those hold is common. That never changes a result.
+_DRAW_ONE_IN = 64
+_COMMON_IN_DRAW = 4
+
 
 def with_features(rows: DataFrame) -> DataFrame:
     """The rows that have any ``hashes``, with those replaced by their distinct 64-bit keys as ``features``."""
@@ -72,22 +76,20 @@ def rank_scenes(sets: DataFrame, rule: MatchRule, mutual: bool = False) -> DataF
     match each other and not only index entries.
     """
     postings = sets.selectExpr("item", "is_sample", "explode(features) AS feature")
-    # Grouping by the inverted key makes the join shuffle the groups anew, so that it can split a hot feature.
-    holders = postings.groupBy(F.expr("~feature AS inverted")).agg(
-        *exprs(
-            "count_if(is_sample) AS n_samples",
-            "count_if(NOT is_sample) AS n_entries",
-            "shiftright(bit_xor(xxhash64(item)), 1) AS scene",
-        )
-    )
-    useful = holders.where(f"n_samples > 0 AND (n_entries > 0 OR ({mutual} AND n_samples > 1))")
-    # Spark can't estimate what an explode yields and might try to broadcast it.
-    shared = postings.join(useful.hint("merge"), F.expr("feature = ~inverted"))
+    useful = f"n_samples > 0 AND (n_entries > 0 OR ({mutual} AND n_samples > 1))"
+    drawn = postings.where(f"xxhash64(item) % {_DRAW_ONE_IN} = 0").groupBy("feature").count()
+    common = drawn.where(f"count >= {_COMMON_IN_DRAW}").select("feature")
+    common, n_bytes = cut_measuring(common, size_of(common))
+    if n_bytes:
+        rare, frequent = (postings.join(hinted(common, n_bytes), "feature", how) for how in ("anti", "semi"))
+        shared = _rare_scenes(rare, useful).unionByName(_common_scenes(frequent, useful))
+    else:
+        shared = _rare_scenes(postings, useful)
     reach = "sum(n) OVER (PARTITION BY item ORDER BY n_samples + n_entries DESC, scene DESC)"
     gathered = (
         shared.repartition("item")
         .groupBy("item", "scene", "n_samples", "n_entries")
-        .agg(F.expr("count(*) AS n"))
+        .agg(F.expr("sum(n) AS n"))
         .selectExpr("*", f"{reach} AS reach")
         .groupBy("item")
         .agg(
@@ -99,7 +101,8 @@ def rank_scenes(sets: DataFrame, rule: MatchRule, mutual: bool = False) -> DataF
     )
     sample_percent = min(rule.sample_percent, rule.entry_percent) if mutual else rule.sample_percent
     needed = f"IF(is_sample, {sample_percent}, {rule.entry_percent}) * bigint(size)"
-    ranked = gathered.join(sets.drop("features"), "item").selectExpr("*", f"{needed} AS needed")
+    # Spark can't estimate what an explode yields and might try to broadcast it.
+    ranked = gathered.hint("merge").join(sets.drop("features"), "item").selectExpr("*", f"{needed} AS needed")
     return ranked.where("100L * size(features) >= needed")
 
 
@@ -205,5 +208,37 @@ def sweep_thresholds(fingerprints: DataFrame, index: DataFrame, percents: Sequen
     )
 
 
+def _rare_scenes(postings: DataFrame, useful: str) -> DataFrame:
+    """Each item's ``useful`` scenes, with their ``n`` features, from a single shuffle of the postings.
+
+    A feature's holders are listed, so they must be few. In that list an index entry is its item's inverse.
+    """
+    listed = "sort_array(collect_list(holder)) AS holders"
+    dealt = postings.selectExpr("feature", "IF(is_sample, item, ~item) AS holder").repartition("feature")
+    features = dealt.groupBy("feature").agg(F.expr(listed)).where("size(holders) > 1")
+    counted = features.selectExpr(
+        "holders", "size(filter(holders, holder -> holder >= 0)) AS n_samples", "size(holders) - n_samples AS n_entries"
+    )
+    scenes = counted.where(useful).groupBy(*counted.columns).agg(F.expr("count(*) AS n"))
+    held = scenes.selectExpr("*", "transform(holders, holder -> greatest(holder, ~holder)) AS items")
+    named = held.selectExpr("*", "shiftright(aggregate(items, 0L, (mix, item) -> mix ^ xxhash64(item)), 1) AS scene")
+    counts = ("bigint(n_samples) AS n_samples", "bigint(n_entries) AS n_entries", "n")
+    return named.selectExpr("explode(items) AS item", "scene", *counts)
+
+
+def _common_scenes(postings: DataFrame, useful: str) -> DataFrame:
+    """Like :func:`_rare_scenes` for any number of holders, but with a row for each of a scene's features."""
+    # Grouping by the inverted key makes the join shuffle the groups anew, so that it can split a hot feature.
+    holders = postings.groupBy(F.expr("~feature AS inverted")).agg(
+        *exprs(
+            "count_if(is_sample) AS n_samples",
+            "count_if(NOT is_sample) AS n_entries",
+            "shiftright(bit_xor(xxhash64(item)), 1) AS scene",
+        )
+    )
+    shared = postings.join(holders.where(useful).hint("merge"), F.expr("feature = ~inverted"))
+    return shared.selectExpr("item", "scene", "n_samples", "n_entries", "1L AS n")
+
+
 def _suffices(count: str, rule: MatchRule) -> str:
     return f"100L * {count} >= greatest({rule.sample_percent}L * s.size, {rule.entry_percent}L * e.size)"

@@ -20,7 +20,8 @@ class Table:
 
     A ledger names its ``day`` column. A table that is searched by some columns is ``bucketed_by`` their hash, into
     folders of about ``bucket_bytes``; of a whole number, ``stride`` consecutive values share a bucket. Any number of
-    writers may add to a ``shared`` table at once, because none decides by what it holds.
+    writers may add to a ``shared`` table at once, because none decides by what it holds. A ``bulky`` table is
+    compressed harder.
     """
 
     name: str
@@ -32,6 +33,7 @@ class Table:
     bucket_bytes: int = 64 * _MEGABYTE
     stride: int = 1
     shared: bool = False
+    bulky: bool = False
 
     @property
     def types(self) -> dict[str, str]:
@@ -65,6 +67,7 @@ URL_LEDGER = Table(
     key=("id",),
     part=f"concat(coalesce(string(url_date), 'none'), '_', {ID_RANGE})",
     day="url_date",
+    bulky=True,
 )
 CREATIVE_LEDGER = Table(
     "creative_ledger",
@@ -98,7 +101,10 @@ URL_KEYS = Table(
     shared=True,
 )
 FINGERPRINT_INDEX = Table(
-    "fingerprint_index", "label STRING, hashes ARRAY<STRING>, registered_at TIMESTAMP", bucketed_by=("label",)
+    "fingerprint_index",
+    "label STRING, hashes ARRAY<STRING>, registered_at TIMESTAMP",
+    bucketed_by=("label",),
+    bulky=True,
 )
 POSTINGS = Table(
     "postings",
@@ -119,7 +125,10 @@ DIGESTS = Table(
     "digests", "file_path STRING, modified_at TIMESTAMP, file_size BIGINT, file_md5 STRING", bucketed_by=("file_path",)
 )
 FEATURES = Table(
-    "features", "file_md5 STRING, outcome STRING, n_frames INT, hashes ARRAY<STRING>", bucketed_by=("file_md5",)
+    "features",
+    "file_md5 STRING, outcome STRING, n_frames INT, hashes ARRAY<STRING>",
+    bucketed_by=("file_md5",),
+    bulky=True,
 )
 
 FEED_FILES = Table("feed_files", "csv_file STRING, folder_day DATE, modified_at TIMESTAMP, content BINARY")

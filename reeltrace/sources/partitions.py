@@ -12,7 +12,7 @@ from collections import Counter
 from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from reeltrace.functions.sql import one_of
@@ -25,6 +25,16 @@ from reeltrace.sources import files
 # A ledger of no more than this, about one full partition, gains nothing from being split.
 SMALL_LEDGER_BYTES = 16 * 1024 * 1024
 
+# Rows go to their folders without a shuffle if that gives a partition no more files than this, on average,
+_FILES_PER_PART = 3
+# or a bucket no smaller ones than this.
+_LEAST_FILE_BYTES = 512 * 1024
+
+# Snappy can't shrink digests in hex, while Zstandard's fastest level halves them.
+_ZSTANDARD = {"compression": "zstd", "parquet.compression.codec.zstd.level": 1}
+
+_TASK = "spark_partition_id() AS _task"
+_CLUSTERED = f"approx_count_distinct(xxhash64(_task, part)) <= {_FILES_PER_PART} * approx_count_distinct(part)"
 _OWN_FOLDER = r"/tables/(\w+-[0-9a-f]{32}(?:/part=([^/]+))?)"
 
 
@@ -62,25 +72,37 @@ class Shelf:
         if table.part:
             return self.write_parts(self.with_part(rows).hint("rebalance", "part"))
         loose = self.write_loose(rows)
-        n_full = sum(map(files.size, loose)) // table.bucket_bytes if table.bucketed_by else 0
-        if not n_full:
+        n_bytes = sum(map(files.size, loose)) if table.bucketed_by else 0
+        if n_bytes < table.bucket_bytes:
             return loose
-        bucket = F.expr(bucket_of(table.bucketed_by, min(n_full.bit_length(), BUCKET_BITS), table.stride))
-        dealt = self.read(loose).withColumn("part", bucket).hint("rebalance", "part")
+        stored, bits = self.read(loose), min((n_bytes // table.bucket_bytes).bit_length(), BUCKET_BITS)
+        dealt = stored.withColumn("part", F.expr(bucket_of(table.bucketed_by, bits, table.stride)))
+        if n_bytes < _LEAST_FILE_BYTES * 2**bits * stored.rdd.getNumPartitions():
+            dealt = dealt.hint("rebalance", "part")
         buckets = self.write_parts(dealt.sortWithinPartitions("part", *table.bucketed_by))
         files.discard_folder(*loose)
         return buckets
 
+    def copy(self, folders: Collection[str]) -> list[str]:
+        """Write the rows of some folders anew. Loose ones that are clustered already are split without a shuffle."""
+        if self.table.part and not any(map(name_of, folders)) and self.is_clustered(folders):
+            return self.write_parts(self.with_part(self.read(folders)))
+        return self.write(self.read(folders))
+
+    def is_clustered(self, folders: Collection[str]) -> bool:
+        """Whether a scan of some folders meets each partition's rows in only a few of its tasks."""
+        return self.with_part(self.read(folders)).selectExpr("part", _TASK).agg(F.expr(_CLUSTERED)).first()[0]
+
     def with_part(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr("*", f"coalesce(string({self.table.part}), 'none') AS part")
 
     def write_parts(self, rows: DataFrame) -> list[str]:
-        rows.write.partitionBy("part").parquet(folder := self._new_folder())
+        self._writer(rows).partitionBy("part").parquet(folder := self._new_folder())
         return [f"{folder}/{name}" for name, _ in files.list_folder(folder) if name.startswith("part=")]
 
     def write_loose(self, rows: DataFrame) -> list[str]:
         written = Observation()
-        rows.observe(written, F.expr("count(*) AS n")).write.parquet(folder := self._new_folder())
+        self._writer(rows.observe(written, F.expr("count(*) AS n"))).parquet(folder := self._new_folder())
         return [folder] if written.get["n"] else []
 
     def without(self, folders: Collection[str], keys: DataFrame) -> tuple[list[str], list[str]]:
@@ -113,6 +135,9 @@ class Shelf:
         merged = [folder for folder in folders if folder in writes or folder.rpartition("/")[0] in writes]
         return merged if len(writes) > 1 else []
 
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write.options(**_ZSTANDARD) if self.table.bulky else rows.write
+
     def _new_folder(self) -> str:
         return f"{self.root}/tables/{self.table.name}-{uuid.uuid4().hex}"
 
