@@ -22,7 +22,12 @@ def bucket_of(columns: tuple[str, ...], bits: int = BUCKET_BITS, stride: int = 1
     With a ``stride``, so many consecutive whole numbers have the same hash.
     """
     terms = columns if stride == 1 else [f"{column} DIV {stride}" for column in columns]
-    return f"concat('h', left(lpad(bin(xxhash64({', '.join(terms)})), 64, '0'), {bits}))"
+    return bucket_of_hash(f"xxhash64({', '.join(terms)})", bits)
+
+
+def bucket_of_hash(hashed: str, bits: int = BUCKET_BITS) -> str:
+    """:func:`bucket_of` a key of which only the ``xxhash64`` is at hand."""
+    return f"concat('h', left(lpad(bin({hashed}), 64, '0'), {bits}))"
 
 
 class Wanted:

@@ -43,7 +43,12 @@ _COMMON_IN_DRAW = 4
 
 
 def with_features(rows: DataFrame) -> DataFrame:
-    """The rows that have any ``hashes``, with those replaced by their distinct 64-bit keys as ``features``."""
+    """The rows that have any ``hashes``, with those replaced by their distinct 64-bit keys as ``features``.
+
+    Keys take a quarter of the bytes, so this belongs before any join. Rows that have them already stay as they are.
+    """
+    if "hashes" not in rows.columns:
+        return rows
     keys = "array_distinct(transform(array_compact(hashes), hash -> xxhash64(hash)))"
     return rows.selectExpr("* EXCEPT (hashes)", f"{once(keys)} AS features").where("size(features) > 0")
 
@@ -54,11 +59,11 @@ def feature_sets(samples: DataFrame, index: DataFrame | None = None, entry_perce
     If the samples are few beside the index, as in a streaming batch, their features are broadcast and only
     entries that share ``entry_percent`` with all of them together are kept. The index then isn't shuffled.
     """
-    rows = samples.selectExpr("*", "true AS is_sample")
+    rows = with_features(samples.selectExpr("*", "true AS is_sample"))
     if index is not None:
-        rows = union_all([rows, index.selectExpr("label", "hashes", "false AS is_sample")])
+        rows = union_all([rows, with_features(index.selectExpr("label", "hashes", "false AS is_sample"))])
     sets, (n_asked, n_all) = cut_measuring(
-        with_features(rows).selectExpr("monotonically_increasing_id() AS item", "size(features) AS size", "*"),
+        rows.selectExpr("monotonically_increasing_id() AS item", "size(features) AS size", "*"),
         "struct(sum(IF(is_sample, size, 0)), sum(size))",
     )
     if not n_all or n_asked > min(_FEW_FEATURES, _FEW_SHARE * n_all):

@@ -12,7 +12,6 @@ from typing import Concatenate
 from pyspark.sql import DataFrame, SparkSession
 
 from reeltrace.operators.fingerprints import EXTRACTOR_FAILED, Extractor, file_fingerprints, signature_text
-from reeltrace.operators.narrowing import Wanted
 from reeltrace.operators.skew import lookup
 from reeltrace.runtime import qualified
 from reeltrace.schemas import FEATURES, MEDIA_FILES
@@ -85,12 +84,12 @@ class Run:
 
         Nothing is stored, or returned, for a digest on which the extractor fails, so the next run tries it again.
         """
-        wanted = Wanted(files, "file_md5")
-        unknown = lookup(files, self.state.find(FEATURES, wanted).select("file_md5"), "file_md5", how="anti")
+        known = self.state.find(FEATURES, files)
+        unknown = lookup(files, known.select("file_md5"), "file_md5", how="anti")
         extracted = file_fingerprints(unknown, self.extractor)
         with self.state.commit() as commit:
             commit.append(FEATURES, extracted.where(f"outcome != '{EXTRACTOR_FAILED}'"))
-        return self.state.find(FEATURES, wanted)
+        return known.unionByName(commit.written(FEATURES))
 
 
 def retried[**Options, Result](

@@ -108,7 +108,7 @@ FINGERPRINT_INDEX = Table(
 )
 POSTINGS = Table(
     "postings",
-    "feature BIGINT, label STRING, size INT",
+    "feature BIGINT, entry BIGINT, size INT",
     bucketed_by=("feature",),
     bucket_bytes=4 * _MEGABYTE,
     shared=True,

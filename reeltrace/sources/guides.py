@@ -82,12 +82,12 @@ def work_keys(spark: SparkSession, work: WorkList) -> DataFrame:
 
 
 def postings(index: DataFrame) -> DataFrame:
-    """One row for each feature of each entry, with the entry's number of features."""
+    """One row for each feature of each entry, with the hash of the entry's label and its number of features."""
     entries = with_features(index.select("label", "hashes")).selectExpr("*", "size(features) AS size")
-    return entries.selectExpr("explode(features) AS feature", "label", "size")
+    return entries.selectExpr("explode(features) AS feature", "xxhash64(label) AS entry", "size")
 
 
 GUIDES = {
     URL_LEDGER.name: Guide(URL_KEYS, key_places, ", ".join(key.name for key in LEDGER_KEYS)),
-    FINGERPRINT_INDEX.name: Guide(POSTINGS, postings, "feature"),
+    FINGERPRINT_INDEX.name: Guide(POSTINGS, postings, "feature, entry"),
 }

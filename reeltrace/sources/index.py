@@ -10,11 +10,13 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reeltrace.functions.sql import literal
-from reeltrace.operators.narrowing import Wanted
+from reeltrace.operators.narrowing import Wanted, bucket_of_hash
 from reeltrace.operators.similarity import with_features
-from reeltrace.runtime import concurrently, cut_measuring
+from reeltrace.operators.skew import hinted, size_of
+from reeltrace.runtime import cut_measuring
 from reeltrace.schemas import FINGERPRINT_INDEX, POSTINGS, Table
 from reeltrace.settings import MatchRule
 from reeltrace.sources import files
@@ -22,6 +24,8 @@ from reeltrace.sources.state import Commit, State
 
 # An index without postings gets them when it has so many entries for each sample of a lookup.
 _ENTRIES_PER_SAMPLE = 10
+# A lookup of more samples reads about every bucket of postings, so it may as well count the entries first.
+_FEW_SAMPLES = 1_000
 
 
 class IndexUnavailable(RuntimeError):
@@ -40,17 +44,21 @@ class StoredIndex:
     def near(self, fingerprints: DataFrame, rule: MatchRule) -> DataFrame:
         """Entries among which are all that match any of some stored rows with ``hashes``.
 
-        Postings can't narrow down a lookup that is about as large as the index, so none are made for its sake.
+        Postings can't narrow down a lookup that is about as large as the index, so none are made or read for its sake.
         """
-        if not self.state.is_guided(FINGERPRINT_INDEX):
+        n_samples = fingerprints.count()
+        if n_samples > _FEW_SAMPLES or not self.state.is_guided(FINGERPRINT_INDEX):
             entries = self.entries()
-            n_samples, n_entries = concurrently(self.state.spark, fingerprints.count, entries.count)
-            if n_entries <= _ENTRIES_PER_SAMPLE * n_samples or not n_samples:
+            if entries.count() <= _ENTRIES_PER_SAMPLE * n_samples or not n_samples:
                 return entries if n_samples else entries.limit(0)
             self.state.keep_guides(FINGERPRINT_INDEX)
         asked = with_features(fingerprints.select("hashes")).selectExpr("explode(features) AS feature")
-        shared = self._find(POSTINGS, asked).groupBy("label", "size").count()
-        return self._find(FINGERPRINT_INDEX, shared.where(f"100 * count >= {rule.entry_percent}L * size"))
+        shared = self._find(POSTINGS, asked).groupBy("entry", "size").count()
+        likely = shared.where(f"100 * count >= {rule.entry_percent}L * size").select("entry")
+        measures = f"struct({size_of(likely)}, collect_set({bucket_of_hash('entry')}))"
+        likely, (size, buckets) = cut_measuring(likely, measures)
+        entries = self._read(FINGERPRINT_INDEX, buckets).where("label IS NOT NULL")
+        return entries.join(hinted(likely, size), F.expr("xxhash64(label) = entry"), "semi")
 
     def register(self, commit: Commit, entries: DataFrame, at: datetime) -> None:
         """Add ``(label, hashes)`` rows. One whose label is there already becomes one entry with all their features."""

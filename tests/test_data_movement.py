@@ -2,12 +2,15 @@
 
 import pytest
 
+from reeltrace.operators import skew
+from reeltrace.operators.catalogue import match_in_turn, match_or_register
 from reeltrace.operators.similarity import feature_sets, rank_scenes
-from reeltrace.schemas import FEATURES, URL_LEDGER
+from reeltrace.schemas import FEATURES, FINGERPRINT_INDEX, URL_LEDGER
 from reeltrace.settings import MatchRule
 from reeltrace.sources import files
 from reeltrace.sources.state import State
-from tests.helpers import assert_same_rows, plan_nodes, rows_of
+from tests.helpers import assert_same_rows, column_of, plan_nodes, rows_of
+from tests.snapshots import clip, entry, media
 
 NO_AUTOMATIC_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -71,3 +74,27 @@ def test_scenes_are_the_same_whichever_features_count_as_common(spark, monkeypat
         monkeypatch.setattr("reeltrace.operators.similarity._COMMON_IN_DRAW", n_holders)
         found.append(dict(rank_scenes(sets, MatchRule()).selectExpr("item", "sort_array(scenes)").collect()))
     assert found[0] and found[0] == found[1] == found[2]
+
+
+def test_a_lookup_as_large_as_the_index_reads_no_postings(start, frame, rows_read):
+    spots = [entry(f"spot{n}", clip(10 * n, 10 * n + 4)) for n in range(1_100)]
+    run = start(fingerprint_index=spots)
+    run.state.keep_guides(FINGERPRINT_INDEX)
+    for n_samples, reads_postings in ((3, True), (1_100, False)):
+        near = run.index.near(frame(FINGERPRINT_INDEX, spots[:n_samples]), run.settings.match)
+        assert_same_rows(near.select("label"), [(spot["label"],) for spot in spots[:n_samples]])
+        assert ("postings" in rows_read()) == reads_postings
+
+
+def test_new_files_are_matched_without_shuffling_their_hashes(start, frame, settings, monkeypatch, plans):
+    settings(NO_AUTOMATIC_BROADCASTS)
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
+    run = start(media_files=[media("a", clip(1, 10)), media("b", clip(50, 60))])
+    arrivals = run.media.below().selectExpr("*", "file_path AS turn", "file_path AS own_label")
+    inputs = arrivals, run.fingerprints(arrivals), frame(FINGERPRINT_INDEX, [entry("spot", clip(2, 11))])
+    assert column_of(match_or_register(*inputs), "label", "turn") == {"a": "spot", "b": "b"}
+    assert column_of(match_in_turn(*inputs[:2], inputs[2].selectExpr("*", "'' AS since")), "label", "turn") == {
+        "a": "spot",
+        "b": None,
+    }
+    assert not times_moved(plans, "hashes")
