@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from reeltrace.operators.skew import lookup
-from reeltrace.runtime import concurrently, cut, exprs
+from reeltrace.runtime import concurrently, cut, exprs, spill
 from reeltrace.sources.guides import DIGEST, LABEL, NAME, RECORD, LedgerKey
 from reeltrace.sources.ledger import Ledger
 
@@ -23,7 +23,8 @@ def trace_records(ledger: Ledger, enquiries: DataFrame) -> DataFrame:
     ``n_same_…`` counts the rows that have the same, itself included, and ``…_since`` is their first day. A null or
     empty value has no history. Only the partitions that hold one of these values are read.
     """
-    asked = cut(_filled(enquiries, RECORD).distinct())
+    # Spark underrates enquiries that were parsed or exploded, and would broadcast them. A table has its true size.
+    asked = spill(_filled(enquiries, RECORD).distinct())
     found = ledger.find_first(RECORD, asked).selectExpr("ad_idc", "true AS found", *_FIELDS)
     traced = records = cut(asked.join(found, "ad_idc", "left").fillna({"found": False}))
     histories = concurrently(ledger.state.spark, *(partial(history, ledger, key, records) for key in HISTORIES))

@@ -17,7 +17,7 @@ from reeltrace.operators.feeds import FILE, file_verdicts, new_ledger_rows, over
 from reeltrace.operators.manifests import day_verdicts, entries
 from reeltrace.plans.bookkeeping import day_rows, note_problems, raise_alerts, record_days
 from reeltrace.plans.run import Run
-from reeltrace.runtime import concurrently, cut, exprs, qualified, union_all
+from reeltrace.runtime import concurrently, cut, exprs, qualified, spill, union_all
 from reeltrace.schemas import INPUT_DAYS, URL_LEDGER
 from reeltrace.sources.contents import file_location
 from reeltrace.sources.feeds import day_in_name, feed_records, parse_feeds, unreadable_feeds
@@ -171,9 +171,9 @@ def _load(
     expected: DataFrame | None = None,
     day: str = "folder_day",
 ) -> tuple[DataFrame, int]:
-    parsed, previous_id = concurrently(
-        run.spark, lambda: cut(parse_feeds(feed_files).hint("rebalance", *FILE, "csv_file_number")), run.ledger.last_id
-    )
+    records = parse_feeds(feed_files).hint("rebalance", *FILE, "csv_file_number")
+    # In a checkpoint the records would seem as small as the list of their files, and Spark would broadcast them.
+    parsed, previous_id = concurrently(run.spark, lambda: spill(records), run.ledger.last_id)
     verdicts = file_verdicts(parsed, run.ledger.find(RECORD, parsed), day_order)
     commit.append(URL_LEDGER, new_ledger_rows(parsed, verdicts, previous_id, run.as_of, day))
 

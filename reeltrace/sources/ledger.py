@@ -14,7 +14,7 @@ from reeltrace.functions.sql import literal
 from reeltrace.operators.narrowing import Wanted
 from reeltrace.operators.skew import having, hinted, size_of
 from reeltrace.operators.worklists import WorkList, newest_day
-from reeltrace.runtime import concurrently, cut, cut_measuring, exprs
+from reeltrace.runtime import concurrently, cut_measuring, exprs
 from reeltrace.schemas import ID_RANGE, URL_KEYS, URL_LEDGER
 from reeltrace.sources.guides import ANY_ROW, LedgerKey, work_keys
 from reeltrace.sources.partitions import name_of
@@ -83,11 +83,13 @@ class Ledger:
         wanted = Wanted.of(rows, key.columns)
         leads = self._leads(key, wanted)
         earliest = leads.groupBy("key").agg(*exprs("min(first_id) AS id", "min_by(place, first_id) AS place"))
-        expected, places = cut_measuring(earliest, "collect_set(place)")
+        expected, (places, n_expected) = cut_measuring(earliest, "struct(collect_set(place), count(*))")
         if not places:
             return URL_LEDGER.empty(self.state.spark)
         met = _firsts(key, self._read(key, wanted, places).select(*columns)).selectExpr("*", f"{key.hashed} AS key")
-        confirmed = cut(met.join(expected, ["key", "id"], "semi"))
+        confirmed, n_confirmed = cut_measuring(met.join(expected, ["key", "id"], "semi"), "count(*)")
+        if n_confirmed == n_expected:
+            return confirmed.select(*met.columns).drop("key")
         others = self._read(key, wanted, _places(having(leads, expected.join(confirmed, "key", "anti"), "key")))
         return _firsts(key, others.select(*columns).unionByName(confirmed.drop("key")))
 

@@ -5,12 +5,15 @@ import pytest
 from reeltrace.operators import skew
 from reeltrace.operators.catalogue import match_in_turn, match_or_register
 from reeltrace.operators.similarity import feature_sets, rank_scenes
-from reeltrace.schemas import FEATURES, FINGERPRINT_INDEX, URL_LEDGER
+from reeltrace.plans import enquiries, imports
+from reeltrace.schemas import FEATURES, FEED_FILES, FINGERPRINT_INDEX, URL_LEDGER
 from reeltrace.settings import MatchRule
 from reeltrace.sources import files
+from reeltrace.sources.feeds import feed_records, parse_feeds
 from reeltrace.sources.state import State
-from tests.helpers import assert_same_rows, column_of, plan_nodes, rows_of
-from tests.snapshots import clip, entry, media
+from tests.helpers import assert_same_rows, column_of, local, plan_nodes, put, rows_of
+from tests.model import md5
+from tests.snapshots import clip, days_ago, entry, keyed_feed, media, url_row
 
 NO_AUTOMATIC_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -98,3 +101,16 @@ def test_new_files_are_matched_without_shuffling_their_hashes(start, frame, sett
         "b": None,
     }
     assert not times_moved(plans, "hashes")
+
+
+def test_the_records_of_one_long_feed_are_loaded_and_traced_without_a_broadcast(start, settings, monkeypatch, plans):
+    keys = [md5(b"%d" % n) for n in range(5_000)]
+    run = start(in_folders=[FEED_FILES], url_ledger=[url_row(n) for n in range(1, 5_000)])
+    feed = keyed_feed(days_ago(1), "long.csv", keys)
+    put(local(run.inbox.root), {f"DailyInput/{days_ago(1):%Y_%m/%Y%m%d}/long.csv": feed["content"]})
+    settings({"spark.sql.autoBroadcastJoinThreshold": "5k"})
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 5_000)
+    imports.load_all_feeds(run)
+    traced = enquiries.trace_records(run.ledger, feed_records(parse_feeds(run.inbox.feeds())))
+    assert column_of(traced, "n_same_name", "ad_idc") == dict.fromkeys(keys, 1)
+    assert not any(times_moved(plans, column, by="BroadcastExchange") for column in ("ad_idc", "_ad_idc"))
