@@ -30,6 +30,30 @@ def bucket_of_hash(hashed: str, bits: int = BUCKET_BITS) -> str:
     return f"concat('h', left(lpad(bin({hashed}), 64, '0'), {bits}))"
 
 
+class RowKeys:
+    """Stored ``keys`` of a measured ``size``, by which a table's rows are kept or dropped.
+
+    Ids that are too many to broadcast become the bits of 64-bit words, so that neighbours share a row. Only if even the
+    words measure large is the table shuffled.
+    """
+
+    def __init__(self, keys: DataFrame, size: int):
+        self._on = keys.columns
+        if size > skew.BROADCAST_BYTES and [kind for _, kind in keys.dtypes] == ["bigint"]:
+            (key,) = keys.columns
+            word, bit = f"shiftright({key}, 6)", f"shiftleft(1L, int({key} & 63))"
+            words = keys.groupBy(F.expr(f"{word} AS _word")).agg(*exprs(f"bit_or({bit}) AS _bits"))
+            keys, size = cut_measuring(words, f"{skew.size_of(words.select('_word'))} + 8 * count(*)")
+            self._on = F.expr(f"{word} = _word AND (_bits & {bit}) != 0")
+        self._keys, self.are_broadcast = skew.hinted(keys, size), size <= skew.BROADCAST_BYTES
+
+    def among(self, rows: DataFrame) -> DataFrame:
+        return rows.join(self._keys, self._on, "semi")
+
+    def others(self, rows: DataFrame) -> DataFrame:
+        return rows.join(self._keys, self._on, "anti")
+
+
 class Wanted:
     """The distinct ``keys`` in some columns of ``rows``, stored and measured once. A key with a null isn't wanted."""
 

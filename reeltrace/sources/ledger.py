@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltrace.functions.sql import literal
-from reeltrace.operators.narrowing import Wanted
-from reeltrace.operators.skew import having, hinted, size_of
+from reeltrace.operators.narrowing import RowKeys, Wanted
+from reeltrace.operators.skew import having, size_of
 from reeltrace.operators.worklists import WorkList, newest_day
 from reeltrace.runtime import concurrently, cut_measuring, exprs
 from reeltrace.schemas import ID_RANGE, URL_KEYS, URL_LEDGER
@@ -36,7 +36,7 @@ class Ledger:
         measures = f"struct({size_of(ids)}, min(id), max(id), collect_set({ID_RANGE}))"
         ids, (size, low, high, ranges) = cut_measuring(ids, measures)
         near = self._in_ranges(set(ranges)).where(f"id >= {literal(low)} AND id <= {literal(high)}")
-        return near.join(hinted(ids, size), "id", "semi")
+        return RowKeys(ids, size).among(near)
 
     def last_id(self) -> int:
         """The largest id, and at least 0."""

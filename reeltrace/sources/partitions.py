@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from reeltrace.functions.sql import one_of
-from reeltrace.operators.narrowing import BUCKET_BITS, Wanted, bucket_of
-from reeltrace.operators.skew import hinted, shortlist, size_of
+from reeltrace.operators.narrowing import BUCKET_BITS, RowKeys, Wanted, bucket_of
+from reeltrace.operators.skew import shortlist, size_of
 from reeltrace.runtime import cut_measuring, exprs
 from reeltrace.schemas import Table
 from reeltrace.sources import files
@@ -150,7 +150,7 @@ class Update:
         placed = shelf.with_part(shelf.table.conform(rows))
         measures = f"struct({size_of(placed.select(*key))}, collect_set(part))"
         self.changed, (key_bytes, self.parts) = cut_measuring(placed, measures)
-        self._on_keys = hinted(self.changed.select(*key), key_bytes), list(key)
+        self._keys = RowKeys(self.changed.select(*key), key_bytes)
         self.old, self.new, self._seen = [], [], holding(folders, self.parts)
         if self.parts:
             self._merge(self._seen, self.changed)
@@ -174,8 +174,8 @@ class Update:
     def _merge(self, folders: list[str], changed: DataFrame) -> None:
         """If the changed keys measure small, the other rows of a partition aren't shuffled."""
         shelf, names = self._shelf, set(map(name_of, folders))
-        kept = shelf.with_part(shelf.read(folders).join(*self._on_keys, "anti"))
-        if None not in names:
+        kept = shelf.with_part(self._keys.others(shelf.read(folders)))
+        if None not in names and self._keys.are_broadcast:
             written = shelf.write_parts(changed.hint("rebalance", "part").unionByName(kept))
         elif names == {None} and sum(map(files.size, folders)) <= SMALL_LEDGER_BYTES:
             written = shelf.write_loose(changed.unionByName(kept).drop("part"))
@@ -185,7 +185,7 @@ class Update:
 
     def _differ(self, before: Collection[str], after: Collection[str]) -> bool:
         earlier, later = (
-            self._shelf.read(folders).join(*self._on_keys, "semi").selectExpr("struct(*) AS row", f"{sign} AS sign")
+            self._keys.among(self._shelf.read(folders)).selectExpr("struct(*) AS row", f"{sign} AS sign")
             for folders, sign in ((before, -1), (after, 1))
         )
         return not earlier.union(later).groupBy("row").agg(*exprs("sum(sign) AS n")).where("n != 0").isEmpty()

@@ -10,6 +10,7 @@ from reeltrace.schemas import FEATURES, FEED_FILES, FINGERPRINT_INDEX, URL_LEDGE
 from reeltrace.settings import MatchRule
 from reeltrace.sources import files
 from reeltrace.sources.feeds import feed_records, parse_feeds
+from reeltrace.sources.ledger import Ledger
 from reeltrace.sources.state import State
 from tests.helpers import assert_same_rows, column_of, local, plan_nodes, put, rows_of
 from tests.model import md5
@@ -114,3 +115,19 @@ def test_the_records_of_one_long_feed_are_loaded_and_traced_without_a_broadcast(
     traced = enquiries.trace_records(run.ledger, feed_records(parse_feeds(run.inbox.feeds())))
     assert column_of(traced, "n_same_name", "ad_idc") == dict.fromkeys(keys, 1)
     assert not any(times_moved(plans, column, by="BroadcastExchange") for column in ("ad_idc", "_ad_idc"))
+
+
+@pytest.mark.parametrize(("limit", "n_shuffles"), [(5_000, 1), (0, 3)], ids=["many ids", "many words of ids"])
+def test_a_large_batch_changes_its_rows_without_scattering_the_others(
+    spark, adopted, settings, monkeypatch, plans, limit, n_shuffles
+):
+    with (state := adopted()).commit() as commit:
+        commit.compact(URL_LEDGER)
+    settings(NO_AUTOMATIC_BROADCASTS | {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", limit)
+    touched = Ledger(state).with_ids(spark.range(-999, 4_000, 3))
+    with state.commit() as commit:
+        commit.update(URL_LEDGER, touched.selectExpr("* EXCEPT (status)", "'query' AS status"))
+    assert times_moved(plans, "url") <= n_shuffles and len(state.read(URL_LEDGER).inputFiles()) <= 2 * 8
+    expected = [(n, None if n % 3 else "query") for n in range(-1_000, 3_000)]
+    assert_same_rows(state.read(URL_LEDGER).select("id", "status"), expected)
