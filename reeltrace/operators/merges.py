@@ -105,10 +105,9 @@ def apply_matches(ledger: DataFrame, outcomes: DataFrame, as_of: datetime, strea
 
 def apply_labels(ledger: DataFrame, labels: DataFrame, as_of: datetime, key: str = "file_md5") -> DataFrame:
     """Put each ``key``'s ``label`` on all its rows, whatever their status. Equal labels aren't touched."""
-    current = ledger.where(f"{key} IS NOT NULL").selectExpr("id", key, "match_meta AS old_label")
-    outdated = lookup(current, labels, key, how="inner", where="old_label IS DISTINCT FROM label")
-    values = {"match_meta": "new.label", "label_from_stream": "false"}
-    return update(ledger, shortlist(outdated.selectExpr("id", "label")), values, as_of)
+    current, given = ledger.where(f"id IS NOT NULL AND {key} IS NOT NULL"), shortlist(labels.select(key, "label"))
+    outdated = lookup(current, given, key, how="inner", where="match_meta IS DISTINCT FROM label")
+    return assign(outdated, {"match_meta": "label", "label_from_stream": "false"}, as_of).drop("label")
 
 
 def _raised(counter: str) -> str:

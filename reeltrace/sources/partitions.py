@@ -147,9 +147,10 @@ class Update:
 
     def __init__(self, shelf: Shelf, folders: Collection[str], rows: DataFrame):
         self._shelf, key = shelf, shelf.table.key
-        placed = shelf.with_part(shelf.table.conform(rows))
-        measures = f"struct({size_of(placed.select(*key))}, collect_set(part))"
-        self.changed, (key_bytes, self.parts) = cut_measuring(placed, measures)
+        placed = shelf.with_part(shelf.table.conform(rows)).selectExpr("*", _TASK)
+        measures = f"struct({size_of(placed.select(*key))}, collect_set(part), {_CLUSTERED})"
+        placed, (key_bytes, self.parts, self._is_clustered) = cut_measuring(placed, measures)
+        self.changed = placed.drop("_task")
         self._keys = RowKeys(self.changed.select(*key), key_bytes)
         self.old, self.new, self._seen = [], [], holding(folders, self.parts)
         if self.parts:
@@ -172,13 +173,14 @@ class Update:
         return True
 
     def _merge(self, folders: list[str], changed: DataFrame) -> None:
-        """If the changed keys measure small, the other rows of a partition aren't shuffled."""
+        """If the changed keys measure small, only rows that aren't clustered by partition yet are shuffled."""
         shelf, names = self._shelf, set(map(name_of, folders))
         kept = shelf.with_part(self._keys.others(shelf.read(folders)))
-        if None not in names and self._keys.are_broadcast:
-            written = shelf.write_parts(changed.hint("rebalance", "part").unionByName(kept))
-        elif names == {None} and sum(map(files.size, folders)) <= SMALL_LEDGER_BYTES:
+        if names == {None} and sum(map(files.size, folders)) <= SMALL_LEDGER_BYTES:
             written = shelf.write_loose(changed.unionByName(kept).drop("part"))
+        elif self._keys.are_broadcast and (None not in names or shelf.is_clustered(folders)):
+            dealt = changed if self._is_clustered else changed.hint("rebalance", "part")
+            written = shelf.write_parts(dealt.unionByName(kept))
         else:
             written = shelf.write_parts(changed.unionByName(kept).hint("rebalance", "part"))
         self.old, self.new = self.old + folders, self.new + written

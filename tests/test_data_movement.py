@@ -4,6 +4,7 @@ import pytest
 
 from reeltrace.operators import skew
 from reeltrace.operators.catalogue import match_in_turn, match_or_register
+from reeltrace.operators.merges import apply_labels
 from reeltrace.operators.similarity import feature_sets, rank_scenes
 from reeltrace.plans import enquiries, imports
 from reeltrace.schemas import FEATURES, FEED_FILES, FINGERPRINT_INDEX, URL_LEDGER
@@ -13,7 +14,7 @@ from reeltrace.sources.feeds import feed_records, parse_feeds
 from reeltrace.sources.ledger import Ledger
 from reeltrace.sources.state import State
 from tests.helpers import assert_same_rows, column_of, local, plan_nodes, put, rows_of
-from tests.model import md5
+from tests.model import NOW, md5
 from tests.snapshots import clip, days_ago, entry, keyed_feed, media, url_row
 
 NO_AUTOMATIC_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -131,3 +132,15 @@ def test_a_large_batch_changes_its_rows_without_scattering_the_others(
     assert times_moved(plans, "url") <= n_shuffles and len(state.read(URL_LEDGER).inputFiles()) <= 2 * 8
     expected = [(n, None if n % 3 else "query") for n in range(-1_000, 3_000)]
     assert_same_rows(state.read(URL_LEDGER).select("id", "status"), expected)
+
+
+def test_labels_reach_many_rows_without_a_shuffle_of_the_ledger(spark, adopted, settings, monkeypatch, plans):
+    settings(NO_AUTOMATIC_BROADCASTS)
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 5_000)
+    monkeypatch.setattr("reeltrace.sources.partitions.SMALL_LEDGER_BYTES", 0)
+    labels = spark.range(30).selectExpr("'digest' || id AS file_md5", "'spot' || id AS label")
+    with (state := adopted()).commit() as commit:
+        commit.update(URL_LEDGER, apply_labels(state.read(URL_LEDGER), labels, NOW))
+    assert not times_moved(plans, "url") and len(state.folders(URL_LEDGER)) == 8
+    expected = [(n, f"spot{n % 50}" if n % 50 < 30 else None) for n in range(-1_000, 3_000)]
+    assert_same_rows(state.read(URL_LEDGER).select("id", "match_meta"), expected)
