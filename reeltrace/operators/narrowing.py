@@ -77,7 +77,7 @@ class Wanted:
             return rows.join(F.broadcast(self.keys), list(self.columns), "semi").select(*rows.columns)
         word, bits = self._filter_place
         likely = rows.join(F.broadcast(self._filter), F.expr(f"{word} = _word AND (_bits & {bits}) = {bits}"), "semi")
-        return skew.lookup(likely, self.keys, *self.columns, how="semi")
+        return skew.lookup(likely, skew.hinted(self.keys, self._size), *self.columns, how="semi")
 
     @property
     def _filter_place(self) -> tuple[str, str]:

@@ -114,5 +114,5 @@ def size_of(rows: DataFrame) -> str:
 
 
 def hinted(rows: DataFrame, size: int) -> DataFrame:
-    """Rows that a join broadcasts if their measured size allows it, and else shuffles."""
-    return F.broadcast(rows) if size <= BROADCAST_BYTES else rows
+    """Rows that a join broadcasts if their measured size allows it, and else shuffles, whatever Spark estimates."""
+    return F.broadcast(rows) if size <= BROADCAST_BYTES else rows.hint("merge")

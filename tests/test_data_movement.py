@@ -5,6 +5,7 @@ import pytest
 from reeltrace.operators import skew
 from reeltrace.operators.catalogue import match_in_turn, match_or_register
 from reeltrace.operators.merges import apply_labels
+from reeltrace.operators.narrowing import Wanted
 from reeltrace.operators.similarity import feature_sets, rank_scenes
 from reeltrace.plans import enquiries, imports
 from reeltrace.schemas import FEATURES, FEED_FILES, FINGERPRINT_INDEX, URL_LEDGER
@@ -13,7 +14,7 @@ from reeltrace.sources import files
 from reeltrace.sources.feeds import feed_records, parse_feeds
 from reeltrace.sources.ledger import Ledger
 from reeltrace.sources.state import State
-from tests.helpers import assert_same_rows, column_of, local, plan_nodes, put, rows_of
+from tests.helpers import assert_same_rows, column_of, executed_plan, local, plan_nodes, put, rows_of
 from tests.model import NOW, md5
 from tests.snapshots import clip, days_ago, entry, keyed_feed, media, url_row
 
@@ -144,3 +145,13 @@ def test_labels_reach_many_rows_without_a_shuffle_of_the_ledger(spark, adopted,
     assert not times_moved(plans, "url") and len(state.folders(URL_LEDGER)) == 8
     expected = [(n, f"spot{n % 50}" if n % 50 < 30 else None) for n in range(-1_000, 3_000)]
     assert_same_rows(state.read(URL_LEDGER).select("id", "match_meta"), expected)
+
+
+def test_keys_that_measure_large_are_not_broadcast_however_small_they_seem(spark, settings, monkeypatch):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "1k"})
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 1_000)
+    rows, keys = spark.range(50_000), spark.range(1).selectExpr("explode(sequence(id, 19999)) AS id")
+    picked, found = skew.pick(rows, keys, "id"), Wanted(keys, "id").among(rows)
+    assert picked.count() == found.count() == 20_000
+    # The one broadcast is that of the Bloom filter.
+    assert [executed_plan(frame).count("BroadcastExchange") for frame in (picked, found)] == [0, 1]
