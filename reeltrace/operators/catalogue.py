Stop serve_stored_index from reading back what it just derived

Symptom: serve_stored_index read 3.8 million rows to answer 98,000 files.
Evidence: Postings were written, read back only to size their buckets and written again, and every comparison and registration searched the feature store anew. A new index was also copied right after it was stored.
Fix: Derive each result once. Postings and ledger keys go straight to buckets sized from their source files, and a run keeps its feature keys and new entries for the later steps, which pick the downloads' keys from them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2340 -> 1797 s, shuffle 4.60 -> 4.42 GB, spill 0.00 -> 0.00 GB, read 11.97 -> 7.96 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 177 -> 177 MB; at 6 GB of input CPU 7195 -> 6829 s, shuffle 39.07 -> 34.25 GB, spill 6.36 -> 6.60 GB, read 70.59 -> 48.57 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 1953 -> 2136 s, shuffle 4.60 -> 4.42 GB, spill 0.00 -> 0.00 GB, read 11.97 -> 7.96 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 177 -> 177 MB.

@@ -25,7 +25,7 @@ from reeltrace.operators.similarity import (
     rank_scenes,
     with_features,
 )
-from reeltrace.operators.skew import first_rows, having, lacking, lookup, shortlist
+from reeltrace.operators.skew import first_rows, having, lacking, lookup, pick, shortlist
 from reeltrace.runtime import cut, cut_measuring, exprs, spill, union_all
 from reeltrace.settings import MatchRule
 
@@ -54,7 +54,7 @@ def match_or_register(
     contents = arrivals.groupBy("file_md5").agg(
         *exprs("min(turn) AS turn", "max(turn) AS last_turn", "min_by(own_label, turn) AS label")
     )
-    newcomers = with_features(fingerprints.select("file_md5", "hashes")).join(contents, "file_md5")
+    newcomers = with_features(fingerprints).select("file_md5", "features").join(contents, "file_md5")
     sets = feature_sets(newcomers, index, rule.entry_percent)
     hits = _hits_on_entries(sets, rule, crowd, block)
 
@@ -87,9 +87,7 @@ def match_in_turn(
 
     An entry counts for the arrivals whose ``turn`` comes after its ``since``, and for all if that is null.
     """
-    digests = arrivals.select("file_md5").distinct()
-    # Spark would push a semi join below the step that makes the keys, and then shuffle the hashes.
-    samples = with_features(fingerprints.select("file_md5", "hashes")).join(digests, "file_md5")
+    samples = pick(with_features(fingerprints).select("file_md5", "features"), arrivals, "file_md5")
     sets = feature_sets(samples, index.selectExpr("struct(label, since) AS label", "hashes"), rule.entry_percent)
     hits = index_overlaps(sets, rule).selectExpr("s.file_md5", "struct(-n_shared AS rank, e.label.*) AS option")
     always, later = "min(option) FILTER (WHERE option.since IS NULL)", "IF(option.since IS NULL, NULL, option)"

@@ -25,6 +25,7 @@ from reeltrace.runtime import cut, cut_measuring, exprs, union_all
 from reeltrace.settings import MatchRule
 
 BEST_FIRST = "struct(-n_shared AS rank, label)"
+FEATURE_KEYS = "array_distinct(transform(array_compact(hashes), hash -> xxhash64(hash)))"
 
 # A scene that more samples than this hold is crowded.
 FILES_PER_CROWD = 128
@@ -49,8 +50,7 @@ def with_features(rows: DataFrame) -> DataFrame:
     """
     if "hashes" not in rows.columns:
         return rows
-    keys = "array_distinct(transform(array_compact(hashes), hash -> xxhash64(hash)))"
-    return rows.selectExpr("* EXCEPT (hashes)", f"{once(keys)} AS features").where("size(features) > 0")
+    return rows.selectExpr("* EXCEPT (hashes)", f"{once(FEATURE_KEYS)} AS features").where("size(features) > 0")
 
 
 def feature_sets(samples: DataFrame, index: DataFrame | None = None, entry_percent: int = 0) -> DataFrame:

@@ -12,6 +12,7 @@ from reeltrace.functions.sql import literal
 from reeltrace.functions.text import content_id
 from reeltrace.operators.catalogue import match_in_turn, match_or_register, new_entries
 from reeltrace.operators.matching import label_files
+from reeltrace.operators.similarity import FEATURE_KEYS
 from reeltrace.operators.skew import lookup
 from reeltrace.plans.digests import digested_files
 from reeltrace.plans.run import Run, retried
@@ -27,12 +28,13 @@ _CREATED = "index created"
 @retried
 def create_index(run: Run, entries: DataFrame) -> None:
     """Store ``(label, hashes)`` rows as the index, with postings. An index that exists already keeps its entries."""
+    # Starting the guide afterwards would copy the entries that were just stored.
+    run.state.keep_guides(FINGERPRINT_INDEX)
     if not _exists(run):
         features = "array_distinct(flatten(collect_list(hashes))) AS hashes"
         with run.state.commit() as commit:
             commit.append(FINGERPRINT_INDEX, stamped(entries.groupBy("label").agg(*exprs(features)), run.as_of))
             commit.mark(_CREATED, True)
-    run.state.keep_guides(FINGERPRINT_INDEX)
 
 
 @retried
@@ -66,14 +68,16 @@ def serve(run: Run, requests: DataFrame) -> DataFrame:
     if not count:
         return INDEX_ANSWERS.empty(run.spark)
     fingerprints, rule = run.fingerprints(waiting), run.settings.match
-    known = run.index.near(fingerprints, rule).select("label", "hashes")
+    # Each use of the fingerprints searches the feature store anew, and only new entries need more than the keys.
+    extracted = cut(fingerprints.selectExpr("file_md5", "outcome = 'ok' AS usable", f"{FEATURE_KEYS} AS features"))
+    samples = extracted.where("size(features) > 0")
+    known = run.index.near(samples, rule).select("label", "hashes")
     arrivals = waiting.where(f"kind = '{CREATIVE}'").selectExpr("*", f"{content_id('file_md5')} AS own_label")
-    creatives = cut(match_or_register(arrivals, fingerprints, known, rule))
-    added = new_entries(creatives, fingerprints, "turn AS since")
-    downloads = match_in_turn(waiting.where(f"kind != '{CREATIVE}'"), fingerprints, union_all([added, known]), rule)
+    creatives = cut(match_or_register(arrivals, samples, known, rule))
+    added = cut(new_entries(creatives, fingerprints, "turn AS since"))
+    downloads = match_in_turn(waiting.where(f"kind != '{CREATIVE}'"), samples, union_all([added, known]), rule)
 
-    extracted = fingerprints.selectExpr("file_md5", "outcome = 'ok' AS usable")
-    settled = lookup(union_all([creatives, downloads]), extracted, "file_md5")
+    settled = lookup(union_all([creatives, downloads]), extracted.drop("features"), "file_md5")
     answers = settled.where("file_md5 IS NULL OR usable IS NOT NULL").selectExpr(
         "turn.*",
         "kind",

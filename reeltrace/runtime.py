@@ -125,6 +125,11 @@ def spill(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def scanned_bytes(scan: DataFrame) -> int:
+    """The size of the files behind a plain scan, as Spark has listed them. No job runs."""
+    return int(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side, so that small ones don't leave the cluster idle."""
     if len(actions) < 2:

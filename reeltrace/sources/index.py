@@ -42,7 +42,7 @@ class StoredIndex:
         return self._read(FINGERPRINT_INDEX)
 
     def near(self, fingerprints: DataFrame, rule: MatchRule) -> DataFrame:
-        """Entries among which are all that match any of some stored rows with ``hashes``.
+        """Entries among which are all that match any of some stored rows with ``hashes``, or with their ``features``.
 
         Postings can't narrow down a lookup that is about as large as the index, so none are made or read for its sake.
         """
@@ -52,7 +52,7 @@ class StoredIndex:
             if entries.count() <= _ENTRIES_PER_SAMPLE * n_samples or not n_samples:
                 return entries if n_samples else entries.limit(0)
             self.state.keep_guides(FINGERPRINT_INDEX)
-        asked = with_features(fingerprints.select("hashes")).selectExpr("explode(features) AS feature")
+        asked = with_features(fingerprints).selectExpr("explode(features) AS feature")
         shared = self._find(POSTINGS, asked).groupBy("entry", "size").count()
         likely = shared.where(f"100 * count >= {rule.entry_percent}L * size").select("entry")
         measures = f"struct({size_of(likely)}, collect_set({bucket_of_hash('entry')}))"

@@ -75,14 +75,25 @@ class Shelf:
         n_bytes = sum(map(files.size, loose)) if table.bucketed_by else 0
         if n_bytes < table.bucket_bytes:
             return loose
-        stored, bits = self.read(loose), min((n_bytes // table.bucket_bytes).bit_length(), BUCKET_BITS)
-        dealt = stored.withColumn("part", F.expr(bucket_of(table.bucketed_by, bits, table.stride)))
-        if n_bytes < _LEAST_FILE_BYTES * 2**bits * stored.rdd.getNumPartitions():
-            dealt = dealt.hint("rebalance", "part")
-        buckets = self.write_parts(dealt.sortWithinPartitions("part", *table.bucketed_by))
+        stored = self.read(loose)
+        buckets = self.write_sized(stored, n_bytes, stored.rdd.getNumPartitions())
         files.discard_folder(*loose)
         return buckets
 
+    def write_sized(self, rows: DataFrame, n_bytes: int, n_tasks: int) -> list[str]:
+        """Like :meth:`write`, for about ``n_bytes`` of a bucketed table that come from so many tasks.
+
+        The rows go straight to their buckets, instead of being written and read back just to be measured.
+        """
+        table = self.table
+        if n_bytes < table.bucket_bytes:
+            return self.write(rows)
+        bits = min((n_bytes // table.bucket_bytes).bit_length(), BUCKET_BITS)
+        dealt = table.conform(rows).withColumn("part", F.expr(bucket_of(table.bucketed_by, bits, table.stride)))
+        if n_bytes < _LEAST_FILE_BYTES * 2**bits * n_tasks:
+            dealt = dealt.hint("rebalance", "part")
+        return self.write_parts(dealt.sortWithinPartitions("part", *table.bucketed_by))
+
     def copy(self, folders: Collection[str]) -> list[str]:
         """Write the rows of some folders anew. Loose ones that are clustered already are split without a shuffle."""
         if self.table.part and not any(map(name_of, folders)) and self.is_clustered(folders):
