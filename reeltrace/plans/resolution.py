@@ -67,7 +67,7 @@ def resolve_urls(run: Run) -> None:
 
 def download_claimed_urls(run: Run) -> DataFrame:
     """Get the file of every claimed row and queue each success for matching. Returns the outcomes."""
-    claimed = run.ledger.listed(TO_DOWNLOAD)
+    claimed = cut(run.ledger.listed(TO_DOWNLOAD))
     outcomes = _download_claimed(run, claimed)
     tasks = outcomes.where("outcome != 'failed'").selectExpr(
         "turn", f"'{MATCH_QUEUE}' AS queue_name", f"{match_body()} AS body"
@@ -81,7 +81,7 @@ def download_claimed_urls(run: Run) -> DataFrame:
 
 def match_downloaded_urls(run: Run) -> DataFrame:
     """Label every row that has a file and no answer yet. Returns the outcomes."""
-    downloaded = run.ledger.listed(TO_MATCH)
+    downloaded = cut(run.ledger.listed(TO_MATCH))
     outcomes = cut(_match_downloaded(run, downloaded))
     with run.state.commit() as commit:
         commit.update(URL_LEDGER, apply_matches(downloaded, outcomes, run.as_of))

@@ -164,8 +164,16 @@ class Update:
         self.changed = placed.drop("_task")
         self._keys = RowKeys(self.changed.select(*key), key_bytes)
         self.old, self.new, self._seen = [], [], holding(folders, self.parts)
-        if self.parts:
-            self._merge(self._seen, self.changed)
+
+    def begin(self, folders: Collection[str]) -> bool:
+        """Merge into none but the table's current ``folders``. False if others changed any of these very rows.
+
+        A copy of a folder that others have replaced since the job started would only be thrown away.
+        """
+        if set(self._seen) - set(folders) and not self.catch_up(folders):
+            return False
+        self._merge(self._seen, self.changed)
+        return True
 
     def catch_up(self, folders: Collection[str]) -> bool:
         """Merge again just the partitions that others have replaced. False if they changed any of these very rows."""
