Read only the needed ledger keys in stream_download_to_label

Symptom: stream_download_to_label read 15.2 million rows for 91,000 messages.
Evidence: A search for owners or donors read all eleven kinds of key in the ledger's key table, 1.6 to 1.8 million rows, and the donor search read them again when a donor had changed.
Fix: Sort the key table's buckets by kind, so that a lookup reads just its own kind's pages, once. Rows name their partition by day and id instead of by text, which keeps them narrow. An existing state makes its key table anew once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3116 -> 2204 s, shuffle 2.70 -> 2.75 GB, spill 0.00 -> 0.00 GB, read 5.97 -> 5.27 GB, longest task 26 -> 18 s, peak JVM execution memory of a task 386 -> 386 MB; at 6 GB of input CPU 11753 -> 9090 s, shuffle 18.98 -> 19.03 GB, spill 0.92 -> 1.14 GB, read 36.00 -> 31.70 GB, longest task 50 -> 52 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 3197 -> 2894 s, shuffle 2.69 -> 2.74 GB, spill 0.00 -> 0.00 GB, read 5.89 -> 5.21 GB, longest task 25 -> 23 s, peak JVM execution memory of a task 386 -> 386 MB.

@@ -19,9 +19,9 @@ class Table:
     """A declared schema. A table that is updated has a ``key``, and a ``part`` by which it is partitioned.
 
     A ledger names its ``day`` column. A table that is searched by some columns is ``bucketed_by`` their hash, into
-    folders of about ``bucket_bytes``; of a whole number, ``stride`` consecutive values share a bucket. Any number of
-    writers may add to a ``shared`` table at once, because none decides by what it holds. A ``bulky`` table is
-    compressed harder.
+    folders of about ``bucket_bytes``; of a whole number, ``stride`` consecutive values share a bucket. A filter on the
+    columns that a bucket is ``sorted_by`` first skips most of its pages. Any number of writers may add to a ``shared``
+    table at once, because none decides by what it holds. A ``bulky`` table is compressed harder.
     """
 
     name: str
@@ -32,6 +32,7 @@ class Table:
     bucketed_by: tuple[str, ...] = ()
     bucket_bytes: int = 64 * _MEGABYTE
     stride: int = 1
+    sorted_by: tuple[str, ...] = ()
     shared: bool = False
     bulky: bool = False
 
@@ -95,9 +96,10 @@ CREATIVE_DAYS = Table(
 )
 URL_KEYS = Table(
     "url_keys",
-    "key BIGINT, place STRING, first_id BIGINT, last_change TIMESTAMP",
+    "key BIGINT, kind INT, url_date DATE, id BIGINT, last_change TIMESTAMP",
     bucketed_by=("key",),
     bucket_bytes=4 * _MEGABYTE,
+    sorted_by=("kind",),
     shared=True,
 )
 FINGERPRINT_INDEX = Table(

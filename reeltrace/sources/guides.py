@@ -17,7 +17,7 @@ from reeltrace.functions.statuses import IS_MATCHED, IS_OPEN, IS_OWNER
 from reeltrace.operators.similarity import with_features
 from reeltrace.operators.worklists import WorkList
 from reeltrace.runtime import exprs
-from reeltrace.schemas import FINGERPRINT_INDEX, POSTINGS, URL_KEYS, URL_LEDGER, Table
+from reeltrace.schemas import FINGERPRINT_INDEX, ID_RANGE, POSTINGS, URL_KEYS, URL_LEDGER, Table
 
 
 @dataclass(frozen=True)
@@ -66,11 +66,15 @@ class Guide:
 
 
 def key_places(ledger: DataFrame) -> DataFrame:
-    """One row for each key and partition, however many ledger rows have the key there."""
+    """One row for each key and partition, however many ledger rows have the key there.
+
+    The ``url_date`` and ``id`` of the first of those tell the partition. ``kind`` is a position in ``LEDGER_KEYS``.
+    """
     keys = ", ".join(f"IF({key.where}, {key.hashed}, NULL)" for key in LEDGER_KEYS)
-    held = ledger.selectExpr(f"explode(array({keys})) AS key", f"{URL_LEDGER.part} AS place", "id", "updated_at")
-    facts = exprs("min(id) AS first_id", f"max(IF(key = {ANY_ROW.hashed}, updated_at, NULL)) AS last_change")
-    return held.where("key IS NOT NULL").groupBy("key", "place").agg(*facts)
+    held = ledger.selectExpr(f"posexplode(array({keys})) AS (kind, key)", "url_date", "id", "updated_at")
+    groups = held.where("key IS NOT NULL").groupBy("key", "kind", "url_date", F.expr(f"{ID_RANGE} AS id_range"))
+    facts = exprs("min(id) AS id", f"max(IF(key = {ANY_ROW.hashed}, updated_at, NULL)) AS last_change")
+    return groups.agg(*facts).drop("id_range")
 
 
 def work_keys(spark: SparkSession, work: WorkList) -> DataFrame:
@@ -88,6 +92,6 @@ def postings(index: DataFrame) -> DataFrame:
 
 
 GUIDES = {
-    URL_LEDGER.name: Guide(URL_KEYS, key_places, ", ".join(key.name for key in LEDGER_KEYS)),
+    URL_LEDGER.name: Guide(URL_KEYS, key_places, "by kind: " + ", ".join(key.name for key in LEDGER_KEYS)),
     FINGERPRINT_INDEX.name: Guide(POSTINGS, postings, "feature, entry"),
 }

@@ -14,9 +14,9 @@ from reeltrace.functions.sql import literal
 from reeltrace.operators.narrowing import RowKeys, Wanted
 from reeltrace.operators.skew import having, size_of
 from reeltrace.operators.worklists import WorkList, newest_day
-from reeltrace.runtime import concurrently, cut_measuring, exprs
+from reeltrace.runtime import concurrently, cut, cut_measuring, exprs
 from reeltrace.schemas import ID_RANGE, URL_KEYS, URL_LEDGER
-from reeltrace.sources.guides import ANY_ROW, LedgerKey, work_keys
+from reeltrace.sources.guides import ANY_ROW, LEDGER_KEYS, LedgerKey, work_keys
 from reeltrace.sources.partitions import name_of
 from reeltrace.sources.state import State
 
@@ -52,8 +52,7 @@ class Ledger:
         """Each ``url_date`` with an ``updated_at`` that none of its rows passes. With a guide, no partition is read."""
         if self.state.is_guided(URL_LEDGER):
             leads = self.state.find(URL_KEYS, self.state.spark.sql(f"SELECT {ANY_ROW.hashed} AS key"))
-            day = "try_cast(substring_index(place, '_', 1) AS DATE) AS url_date"
-            changes = leads.selectExpr(day, "last_change AS updated_at")
+            changes = leads.selectExpr("url_date", "last_change AS updated_at")
         else:
             changes = self.state.read(URL_LEDGER)
         return changes.groupBy("url_date").agg(*exprs("max(updated_at) AS updated_at"))
@@ -81,8 +80,8 @@ class Ledger:
         if not self.state.is_guided(URL_LEDGER):
             return _firsts(key, self.find(key, rows).select(*columns))
         wanted = Wanted.of(rows, key.columns)
-        leads = self._leads(key, wanted)
-        earliest = leads.groupBy("key").agg(*exprs("min(first_id) AS id", "min_by(place, first_id) AS place"))
+        leads = cut(self._leads(key, wanted))
+        earliest = leads.groupBy("key").agg(*exprs("min(id) AS id", f"min_by({URL_LEDGER.part}, id) AS place"))
         expected, (places, n_expected) = cut_measuring(earliest, "struct(collect_set(place), count(*))")
         if not places:
             return URL_LEDGER.empty(self.state.spark)
@@ -99,7 +98,9 @@ class Ledger:
         return [place for place in places if work.covers(_day_of(place))]
 
     def _leads(self, key: LedgerKey, wanted: Wanted) -> DataFrame:
-        return self.state.find(URL_KEYS, wanted.keys.selectExpr(f"{key.hashed} AS key"))
+        leads = self.state.find(URL_KEYS, wanted.keys.selectExpr(f"{key.hashed} AS key"))
+        # The hash implies the kind, but only a filter on the kind lets the scan skip the pages of the others.
+        return leads.where(f"kind = {LEDGER_KEYS.index(key)}").select("key", "url_date", "id")
 
     def _read(self, key: LedgerKey, wanted: Wanted, places: list[str] | None) -> DataFrame:
         return wanted.among(self.state.read(URL_LEDGER, places).where(key.where))
@@ -119,7 +120,7 @@ def _day_of(place: str) -> str:
 
 
 def _places(leads: DataFrame) -> list[str]:
-    return [place for (place,) in leads.select("place").distinct().collect()]
+    return [place for (place,) in leads.selectExpr(URL_LEDGER.part).distinct().collect()]
 
 
 def _firsts(key: LedgerKey, rows: DataFrame) -> DataFrame:

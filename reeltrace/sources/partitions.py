@@ -92,7 +92,7 @@ class Shelf:
         dealt = table.conform(rows).withColumn("part", F.expr(bucket_of(table.bucketed_by, bits, table.stride)))
         if n_bytes < _LEAST_FILE_BYTES * 2**bits * n_tasks:
             dealt = dealt.hint("rebalance", "part")
-        return self.write_parts(dealt.sortWithinPartitions("part", *table.bucketed_by))
+        return self.write_parts(dealt.sortWithinPartitions("part", *table.sorted_by, *table.bucketed_by))
 
     def copy(self, folders: Collection[str]) -> list[str]:
         """Write the rows of some folders anew. Loose ones that are clustered already are split without a shuffle."""
